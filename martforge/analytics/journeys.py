@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martforge.functions.events import CART, PURCHASE, REMOVE_FROM_CART, VIEW, is_type
 from martforge.functions.times import MICROS_PER_SECOND, epoch_hours, epoch_micros
-from martforge.operators.joins import salted_join
+from martforge.operators.expand import expand
+from martforge.operators.joins import lookup_join, salted_join
 from martforge.operators.mart import HEAVY_THRESHOLD, mark_heavy
 from martforge.operators.ordered import running
 from martforge.operators.prepare import in_sessions, timed
@@ -88,31 +89,25 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 def match_last_views(events: DataFrame) -> DataFrame:
     """Each purchase with the buyer's latest view of the product at or before it, however long ago.
 
-    This is an as-of join. Views and purchases are merged into one row per user, product and moment, and
-    the latest view is carried along them. Of views at one moment, the highest price counts.
+    This is an as-of join. Views and purchases are merged into one row per user, product, moment and
+    price, and the latest view is carried along them. Of views at one moment, the highest price counts.
     """
     pair, time = ["user_id", "product_id"], F.col("event_time")
     steps = timed(events).where(is_type(VIEW, PURCHASE))
-    purchases = steps.where(is_type(PURCHASE)).select(*pair, "event_time", "price")
-
-    bought_pairs = steps.groupBy(*pair).agg(F.count("*").alias("events"), F.bool_or(is_type(PURCHASE)).alias("bought"))
+    pairs = steps.groupBy(*pair).agg(F.count("*").alias("events"), F.bool_or(is_type(PURCHASE)).alias("bought"))
     moments = (
-        salted_join(steps, bought_pairs.where("bought"), pair, "left_semi", weight="events")
-        .groupBy(*pair, "event_time")
-        .agg(
-            F.max(F.when(is_type(VIEW), F.col("price"))).alias("view_price"),
-            F.count_if(is_type(PURCHASE)).alias("purchases"),
-        )
+        lookup_join(steps, pairs.where("bought"), pair, "left_semi", weight="events")
+        .groupBy(*pair, "event_time", "price")
+        .agg(F.bool_or(is_type(VIEW)).alias("viewed"), F.count_if(is_type(PURCHASE)).alias("purchases"))
     )
-    view = F.when(F.col("view_price").isNotNull(), F.struct(time.alias("view_time"), "view_price"))
+    view = F.when(F.col("viewed"), F.struct(time.alias("view_time"), F.col("price").alias("view_price")))
     matches = running(materialize(moments, "moments"), pair, time, epoch_hours(time), F.max, {"view": view})
     waited = (epoch_micros(time) - epoch_micros(F.col("view.view_time"))) / MICROS_PER_SECOND
-    return salted_join(purchases, matches.where(F.col("purchases") > 0), [*pair, "event_time"]).select(
+    return expand(matches, F.col("purchases"), "copy_no", spread_by="event_time").select(
         *pair,
         time.alias("purchase_time"),
         F.col("price").alias("purchase_price"),
-        "view.view_time",
-        "view.view_price",
+        "view.*",
         waited.alias("seconds_to_buy"),
     )
 

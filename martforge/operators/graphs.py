@@ -6,48 +6,53 @@ shared scratch folder as it goes. No node's neighbours are ever gathered in a li
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import salted_join
-from martforge.sources.scratch import Iterates, materialize
+from martforge.sources.scratch import Iterates, materialize_measured
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.001
 
+# Steps between two writes run as one query, in which the edges are shuffled only once.
+_RANK_STEPS_PER_WRITE = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges ``a``-``b`` with the smallest node that they are connected to.
+    """Label the nodes of the undirected edges ``a``-``b`` with the smallest node that they reach.
 
     Returns ``node`` and ``component`` for every node that is not itself the smallest of its component.
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014): the edges never grow in number, and a chain takes logarithmically many passes.
     """
     states = Iterates(edges.sparkSession, "components")
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links, measured = states.save(links.distinct())
-    moved = measured["rows"]
-    while moved:
-        links, measured = states.save(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        moved = measured["moved"]
+    links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links, measured = states.save(links.where(F.col("high") > F.col("low")).distinct(), moved=F.count("*"))
+    while measured["moved"]:
+        size = measured["rows"]
+        links, measured = states.save(_small_star(_large_star(links, size), size), moved=F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Move the low end of each link on to that node's own lowest neighbour."""
-    lowest = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-    return salted_join(links.select("high", F.col("low").alias("via")), lowest, ["via"], "left").select(
-        "high", F.coalesce("lowest", "via").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    return salted_join(links, lowest, ["low"], "left", most_rows=size).select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Attach each node, and all of its lower neighbours, to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
     stays = F.col("low") == F.col("lowest")
+    attached = F.when(stays, F.col("high")).otherwise(F.col("low"))
     return (
-        salted_join(links, lowest, ["high"], weight="degree")
-        .groupBy(F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("lowest").alias("low"))
+        salted_join(links, lowest, ["high"], weight="degree", most_rows=size)
+        .groupBy(attached.alias("high"), F.col("lowest").alias("low"))
         .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
     )
 
@@ -55,31 +60,64 @@ def _small_star(links: DataFrame) -> DataFrame:
 def bipartite_core(edges: DataFrame, left: str, right: str, min_links: int) -> DataFrame:
     """The largest subset of distinct ``edges`` in which every node has at least ``min_links`` of them.
 
-    Nodes with too few links are peeled off, side by side in turn, until a pass removes nothing.
+    Nodes with too few links are peeled off, one side after the other, until a pass removes nothing.
     """
     states = Iterates(edges.sparkSession, "core")
-    size = None
+    size = top_degree = None
     while True:
-        for side in (left, right):
-            strong = edges.groupBy(side).count().where(F.col("count") >= min_links)
-            edges = salted_join(edges, strong, [side], "left_semi", weight="count")
-        edges, measured = states.save(edges)
+        edges = edges.select(left, right)
+        for side, degree in ((left, "left_degree"), (right, "right_degree")):
+            strong = edges.groupBy(side).agg(F.count("*").alias(degree)).where(F.col(degree) >= min_links)
+            edges = salted_join(edges, strong, [side], weight=degree, most_rows=top_degree)
+        edges, measured = states.save(edges, top_degree=F.max(F.greatest("left_degree", "right_degree")))
         if measured["rows"] in (size, 0):
-            return edges
-        size = measured["rows"]
+            return edges.select(left, right)
+        size, top_degree = measured["rows"], measured["top_degree"]
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
-    """placeholder"""
-    out = edges.groupBy("source").agg(F.sum("weight").alias("out"), F.count("*").alias("degree"))
-    shares = materialize(salted_join(edges, out, ["source"], weight="degree").select("source", "target", (damping * F.col("weight") / F.col("out")).alias("share")), "shares")
+    """The PageRank ``score`` of each ``node`` over the edges ``source``, ``target`` and ``weight``.
+
+    A node without outgoing edges spreads its score evenly. That only rescales the solution of
+    ``x = (1 - damping) + damping * P x``, so this system is iterated and the scores are normalised once.
+    When a step changes no score by more than ``e * (1 - damping)``, every score is within a share ``e``
+    of the solution. So ``tolerance`` bounds the relative error of each single score.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    shares, top_degree = _damped_shares(nodes, edges, damping)
     states = Iterates(edges.sparkSession, "page-rank")
-    scores, measured = states.save(nodes.select("node", F.lit(1.0).alias("score")), total=F.sum("score"))
-    while True:
-        inflow = shares.join(scores, F.col("source") == F.col("node")).select(F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow"))
-        nxt = inflow.unionByName(scores.select("node", "score"), allowMissingColumns=True).groupBy("node").agg((1 - damping + F.coalesce(F.sum("inflow"), F.lit(0.0))).alias("score"), F.max("score").alias("before"))
-        scores, measured = states.save(nxt, total=F.sum("score"), change=F.max(F.abs(F.col("score") - F.col("before"))))
-        if (measured["change"] or 0) <= (1 - damping) * tolerance / 2.01:
-            return scores.select("node", (F.col("score") / measured["total"]).alias("score"))
+    score, is_own = F.col("score"), F.col("source") == F.col("target")
+    next_score = (1 - damping + F.sum(F.col("share") * score)).alias("score")
+    history = [F.max(F.when(is_own, F.col(old))).alias(new) for old, new in (("score", "last"), ("last", "last_but_one"))]
+
+    scores = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("score"), F.lit(1.0).alias("last"))
+    for write_no in count():
+        for _ in range(_RANK_STEPS_PER_WRITE):
+            flows = salted_join(shares, scores.hint("shuffle_hash"), ["source"], most_rows=top_degree)
+            scores = flows.groupBy(F.col("target").alias("source")).agg(next_score, *history)
+        scores, measured = states.save(scores, total=F.sum(score), change=F.max(F.abs(score - F.col("last"))))
+        # Normalising can double the error.
+        if (measured["change"] or 0) <= (1 - damping) * tolerance / (2 + tolerance):
+            break
+        if write_no == 0:
+            # The slowest part of the error shrinks by exactly the damping per step, so it can be taken out
+            # (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+            scores = scores.withColumn("score", (score - damping**2 * F.col("last_but_one")) / (1 - damping**2))
+    return scores.select(F.col("source").alias("node"), (score / (measured["total"] or 1.0)).alias("score"))
+
+
+def _damped_shares(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
+    """The part of its source's score that each edge passes on, and the most edges that any source has.
+
+    Every node also gets an empty edge to itself, which keeps it in the result of each step.
+    """
+    sources = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"), F.count("*").alias("degree"))
+    shares = salted_join(edges, sources, ["source"], weight="degree").select(
+        "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"), "degree"
+    )
+    loops = nodes.select("node", "node", F.lit(0.0), F.lit(0))
+    shares, measured = materialize_measured(shares.union(loops), "shares", top_degree=F.max("degree"))
+    return shares.drop("degree"), measured["top_degree"] or 0

@@ -28,15 +28,24 @@ _HASH_ENTRY_BYTES = 32
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", weight: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: str | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with the rows of each hot key spread over many tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the lookup rows of hot keys
     are copied. ``weight`` names a lookup column that tells about how many rows each key has; without
-    it they are counted. A wrong weight costs balance, never correctness. Starts no job.
+    it they are counted. A wrong weight costs balance, never correctness. A caller that has measured a
+    bound on the rows of any one key passes it as ``most_rows``, which saves the salting if none can be
+    hot. Starts no job.
     """
     keys = list(keys)
+    if most_rows is not None and most_rows <= ROWS_PER_SALT:
+        return _rows_first(rows.join(lookup, keys, how), rows)
     sizes = lookup.select(*keys, F.col(weight).alias("count")) if weight else rows.groupBy(*keys).count()
     hot_keys = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)

@@ -1,11 +1,10 @@
 """Exact overlaps between items that belong to groups: products in baskets, or in users' histories.
 
-The input is a written table of distinct ``item`` and ``group`` pairs.
+The input, ``members``, is a written table of distinct ``item`` and ``group`` pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,124 +16,131 @@ from martforge.sources.scratch import materialize, materialize_measured
 # A group with more items than this is large: its items are not simply paired with each other.
 LARGE_GROUP = 128
 
-Needed = Callable[[Column, Column], Column]
+_PAIR = ("item_a", "item_b", "size_a", "size_b")
 
 
-def overlapping_pairs(members: DataFrame, min_size: int, min_shared: int = 1, min_similarity: float = 0.0) -> DataFrame:
-    """All pairs of items that share at least ``min_shared`` groups and reach a Jaccard ``min_similarity``.
+def overlapping_pairs(
+    members: DataFrame, min_size: int, min_shared: int = 1, min_similarity: float = 0.0
+) -> DataFrame:
+    """All pairs of items that share ``min_shared`` groups or more and reach a Jaccard ``min_similarity``.
 
     An item's size is its number of groups, and only items of ``min_size`` or more take part. Returns
     ``item_a`` below ``item_b``, ``size_a``, ``size_b`` and the exact number of ``shared`` groups.
 
-    Pairing the items of a huge group would be quadratic, and prefix filtering (Chaudhuri et al., 2006)
-    avoids it without losing a pair. An item that needs t shared groups with any partner holds back its
-    t - 1 largest large groups: a true partner must still meet it in one of the others. Only the few pairs
+    Pairing the items of a huge group would be quadratic. Prefix filtering (Chaudhuri et al., 2006) avoids
+    that without losing a pair: an item that needs t shared groups with any partner holds back its t - 1
+    largest large groups, because a true partner must still meet it in one of the others. Only the pairs
     that could still qualify are then looked up in the groups that were held back.
     """
-    size, group_size = F.col("size"), F.col("group_size")
-    item_sizes = members.groupBy("item").agg(F.count("*").alias("size")).where(size >= min_size)
-    sized = materialize(salted_join(members, item_sizes, ["item"], weight="size"), "sized-members")
-    group_sizes = sized.groupBy("group").agg(F.count("*").alias("group_size")).where(group_size > 1)
-    sized = salted_join(sized, group_sizes, ["group"], weight="group_size")
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    needed_by_item = _at_least(min_shared, min_similarity * F.col("size"))
+    needed_by_pair = _at_least(min_shared, min_similarity / (1 + min_similarity) * (size_a + size_b))
 
-    # An item is in at most one large group per LARGE_GROUP rows of the input, which bounds this window.
-    largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"), "group")
-    least_needed = F.greatest(F.lit(min_shared), _at_least(min_similarity * size))
-    in_large = sized.where(group_size > LARGE_GROUP).withColumn("held", F.row_number().over(largest_first) < least_needed)
-    in_small = sized.where(group_size <= LARGE_GROUP).withColumn("held", F.lit(False))
-    marked, measured = materialize_measured(in_small.unionByName(in_large), "marked-members", held=F.count_if("held"))
+    marked, most_held = _hold_back(_with_sizes(members, min_size), needed_by_item)
+    pairs = _count_meetings(marked.where(F.col("held_no").isNull()), needed_by_pair)
+    if most_held:
+        pairs = _add_held_groups(pairs.where(shared + most_held >= needed_by_pair), marked, needed_by_pair)
+    return pairs.where((shared >= min_shared) & (shared / (size_a + size_b - shared) >= min_similarity))
 
-    def needed(size_a: Column, size_b: Column) -> Column:
-        return F.greatest(F.lit(min_shared), _at_least(min_similarity / (1 + min_similarity) * (size_a + size_b)))
 
-    pairs = _count_meetings(marked.where(~F.col("held")), needed)
-    if measured["held"]:
-        pairs = _add_held_groups(pairs, marked, needed)
-    shared = F.col("shared")
-    return pairs.where((shared >= min_shared) & (shared / (F.col("size_a") + F.col("size_b") - shared) >= min_similarity))
+def frequent_sets(members: DataFrame, support: int) -> DataFrame:
+    """Every set of two or more items that ``support`` groups or more contain: sorted ``items`` and ``groups``.
 
+    Sets grow one item at a time until none is frequent (Zaki's Eclat, 2000, level by level). A set grows
+    only by an item that is frequent together with its last one, so the work follows the frequent sets
+    and not the size of the groups. Items are taken from rare to common, which leaves a best seller,
+    though it is in many groups, almost nothing to be extended by.
+    """
+    a_is_rarer = F.col("size_a") <= F.col("size_b")
+    rare_first = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
+    pairs = overlapping_pairs(members, min_size=support, min_shared=support).select(
+        rare_first.alias("items"), F.col("shared").alias("groups"), F.least("size_a", "size_b").alias("rarer_size")
+    )
+    pairs, measured = materialize_measured(pairs, "frequent-pairs", most_rows=F.max("rarer_size"))
+    followers = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
+    most_rows = measured["most_rows"]
+
+    def grow(occurrences: DataFrame) -> DataFrame:
+        return (
+            occurrences.select("group", "items", F.element_at("items", -1).alias("last"))
+            .join(followers, "last")
+            .join(members, ["group", "item"], "left_semi")
+            .select("group", F.array_append("items", F.col("item")).alias("items"))
+        )
+
+    levels = [pairs.select("items", "groups")]
+    occurrences = grow(members.select("group", F.array("item").alias("items")))
+    while measured["rows"]:
+        grown = grow(occurrences)
+        frequent = grown.groupBy("items").agg(F.count("*").alias("groups")).where(F.col("groups") >= support)
+        kept = salted_join(grown, frequent, ["items"], weight="groups", most_rows=most_rows)
+        occurrences, measured = materialize_measured(kept, "occurrences")
+        levels.append(occurrences.select("items", "groups"))
+    return reduce(DataFrame.union, levels).distinct().withColumn("items", F.sort_array("items"))
 
-def _at_least(bound: Column) -> Column:
-    """The least whole number that reaches a bound, never too high through floating-point error."""
-    return F.ceil(bound * (1 - 1e-12))
 
+def _at_least(count: int, bound: Column) -> Column:
+    """The least whole number that reaches both, never too high through floating-point error."""
+    return F.greatest(F.lit(count), F.ceil(bound * (1 - 1e-12)))
 
-def _count_meetings(members: DataFrame, needed: Needed) -> DataFrame:
+
+def _with_sizes(members: DataFrame, min_size: int) -> DataFrame:
+    """Add ``size`` and ``group_size``, and drop the items and groups that can be in no pair."""
+    items = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sized = salted_join(members, items, ["item"], weight="size")
+    sized, measured = materialize_measured(sized, "sized-members")
+    groups = sized.groupBy("group").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    return salted_join(sized, groups, ["group"], weight="group_size", most_rows=measured["rows"])
+
+
+def _hold_back(sized: DataFrame, needed: Column) -> tuple[DataFrame, int]:
+    """Number as ``held_no`` the groups that each item holds back; also return the most that any holds."""
+    is_large = F.col("group_size") > LARGE_GROUP
+    # There is at most one large group per LARGE_GROUP rows of the input, which bounds this window.
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("group_size"), "group"))
+    in_large = sized.where(is_large).withColumn("held_no", F.when(place < needed, place))
+    marked = in_large.unionByName(sized.where(~is_large), allowMissingColumns=True)
+    marked, measured = materialize_measured(marked, "marked-members", most_held=F.max("held_no"))
+    return marked, measured["most_held"] or 0
+
+
+def _count_meetings(members: DataFrame, needed: Column) -> DataFrame:
     """Count the groups in which two items of compatible sizes meet. A large group is joined in tiles."""
     tiles = F.ceil(F.col("group_size") / LARGE_GROUP)
 
-    def side(suffix: str, tile: Column) -> DataFrame:
-        named = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "size"))
+    def side(end: str, tile: Column) -> DataFrame:
+        named = (F.col(name).alias(f"{name}_{end}") for name in ("item", "size"))
         return members.select("group", tile.alias("tile"), *named)
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
         side("a", F.pmod(F.xxhash64("item"), tiles))
         .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["group", "tile"])
-        .where((F.col("item_a") < F.col("item_b")) & (F.least(size_a, size_b) >= needed(size_a, size_b)))
-        .groupBy("item_a", "item_b", "size_a", "size_b")
+        .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _add_held_groups(pairs: DataFrame, marked: DataFrame, needed: Needed) -> DataFrame:
+def _add_held_groups(pairs: DataFrame, marked: DataFrame, needed: Column) -> DataFrame:
     """Complete the counts of the pairs that the held-back groups could still lift to what they need.
 
     All items hold back from the same end of one order of the groups. So the shared groups that a pair did
-    not meet in were all held back by one of the two, and are no more than the larger holding.
+    not meet in were all held back by the same one of the two, and are no more than the larger holding.
     """
-    held = marked.where("held").select("item", "group")
-    holdings = held.groupBy("item").count()
-    most_held = holdings.agg(F.max("count")).scalar()
-    lacking = needed(F.col("size_a"), F.col("size_b")) - F.col("shared")
-    hopeful = pairs.where(lacking <= most_held)
+    held = marked.where(F.col("held_no").isNotNull()).select("item", "group")
+    holdings = materialize(held.groupBy("item").count(), "holdings")
     for end in ("a", "b"):
-        hopeful = hopeful.join(holdings.toDF(f"item_{end}", f"held_{end}"), f"item_{end}", "left")
-    hopeful = hopeful.where(lacking <= F.greatest("held_a", "held_b", F.lit(0))).select(*pairs.columns)
-    hopeful = materialize(hopeful, "hopeful-pairs")
+        pairs = pairs.join(holdings.toDF(f"item_{end}", f"held_{end}"), f"item_{end}", "left")
+    hopeful = pairs.where(F.col("shared") + F.greatest("held_a", "held_b", F.lit(0)) >= needed)
+    hopeful = materialize(hopeful.select(*_PAIR, "shared"), "hopeful-pairs")
 
-    directions = F.array(*(F.struct(F.col(x).alias("item"), F.col(y).alias("other")) for x, y in _BOTH_WAYS))
     in_large = marked.where(F.col("group_size") > LARGE_GROUP).select(F.col("item").alias("other"), "group")
-    pair = ["item_a", "item_b", "size_a", "size_b"]
+    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "other")
     found = (
-        hopeful.select(*pair, F.inline(directions))
+        hopeful.select(*_PAIR, both_ways)
         .join(held, "item")
         .join(in_large, ["other", "group"], "left_semi")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.count_distinct("group").alias("shared"))
     )
-    return hopeful.unionByName(found).groupBy(*pair).agg(F.sum("shared").alias("shared"))
-
-
-_BOTH_WAYS = (("item_a", "item_b"), ("item_b", "item_a"))
-
-
-def frequent_sets(members: DataFrame, support: int) -> DataFrame:
-    """Every set of two or more items that ``support`` or more groups contain: sorted ``items`` and ``groups``.
-
-    Sets grow one item at a time until none is frequent (Zaki's Eclat, 2000, level by level). A set
-    grows only by an item that is frequent together with its last one, so the work follows the frequent
-    sets and not the size of the groups. Items are taken from rare to common, which leaves a best seller,
-    though it is in many groups, almost nothing to be extended by.
-    """
-    pairs = overlapping_pairs(members, min_size=support, min_shared=support)
-    ends = F.sort_array(F.array(*(F.struct(F.col(f"size_{end}").alias("size"), F.col(f"item_{end}").alias("item")) for end in "ab")))
-    links, measured = materialize_measured(
-        pairs.select(ends[0]["item"].alias("last"), ends[1]["item"].alias("item"), F.col("shared").alias("groups")), "frequent-pairs"
-    )
-    levels = [links.select(F.array("last", "item").alias("items"), "groups")]
-    occurrences = members.select("group", F.array("item").alias("items"))
-    grow = lambda rows: (
-        rows.withColumn("last", F.element_at("items", -1))
-        .join(links.drop("groups"), "last")
-        .join(members, ["group", "item"], "left_semi")
-        .select("group", F.array_append("items", F.col("item")).alias("items"))
-    )
-    occurrences = grow(occurrences)
-    while measured["rows"]:
-        grown = grow(occurrences)
-        frequent = grown.groupBy("items").agg(F.count("*").alias("groups")).where(F.col("groups") >= support)
-        occurrences, measured = materialize_measured(salted_join(grown, frequent, ["items"], weight="groups"), "occurrences")
-        levels.append(occurrences.select("items", "groups").distinct())
-        occurrences = occurrences.drop("groups")
-    return reduce(DataFrame.unionByName, levels).withColumn("items", F.sort_array("items"))
+    return hopeful.union(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

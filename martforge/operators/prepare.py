@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.events import is_number
+from martforge.functions.times import midnight
 from martforge.session import session_settings
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,11 @@ def timed(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull())
 
 
+def before(events: DataFrame, day: date) -> DataFrame:
+    """The events that happened before a day began."""
+    return events.where(F.col("event_time") < midnight(day))
+
+
 def in_sessions(events: DataFrame) -> DataFrame:
     """The events whose time and session are both known."""
     return timed(events).where(F.col("user_session").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.events import mean_price, merged_price_totals, price_totals
@@ -64,46 +64,50 @@ def apply_deliveries(events: DataFrame, load_dates: Iterable[date], output: str,
     return fresh
 
 
-def merge_into_mart(store: TableStore, batch: DataFrame, threshold: int = HEAVY_THRESHOLD, top: int = TOP_RANKS) -> None:
-    """Add a batch to the stored totals and rewrite the mart from them.
+def merge_into_mart(
+    store: TableStore, batch: DataFrame, threshold: int = HEAVY_THRESHOLD, top: int = TOP_RANKS
+) -> None:
+    """Add a batch to the stored totals per user, product and category, and rewrite the mart from them.
 
-    A user who turns heavy brings all earlier events along. They wait in ``light_activity``, which is
-    only appended to and never holds more than ``threshold`` rows of one user.
+    A user who turns heavy brings all earlier events along. For that, each batch appends its totals per
+    user and product to ``activity``, the one large table. It is never rewritten, and only the rows of the
+    users who have just turned heavy are taken from it.
     """
     if store.progress.setdefault("threshold", threshold) != threshold:
         raise ValueError(f"the totals in {store.root} were kept for a threshold of {store.progress['threshold']}")
-    events = mart_input(batch)
-    users = _merge_user_totals(store, events)
-
-    touches = events.select("user_id", "category_id", "product_id")
-    waiting = store.read("light_activity", touches.schema)
-    turned_heavy = steps.heavy_users(users, threshold).where(F.col("earlier_events") <= threshold)
-    active_heavy = steps.heavy_users(users, threshold).where(F.col("user_events") > F.col("earlier_events"))
-    marked = lookup_join(touches, active_heavy.select("user_id", "user_events"), ["user_id"], "left", "user_events")
-    store.append("light_activity", marked.where(F.col("user_events").isNull()).drop("user_events"))
-
-    added = steps.product_demand(
-        marked.where(F.col("user_events").isNotNull())
-        .drop("user_events")
-        .unionByName(lookup_join(waiting, turned_heavy.select("user_id"), ["user_id"], "left_semi"))
-    )
-    demand = _with_stored(store, "demand", added).groupBy("category_id", "product_id")
-    demand = store.replace("demand", demand.agg(F.sum("whale_interactions").alias("whale_interactions")))
+    added = mart_input(batch).groupBy("user_id", "category_id", "product_id").agg(*price_totals())
+    earlier = store.read("activity", added.schema)
+    added = store.append("activity", added)
 
-    categories = _with_stored(store, "categories", events.groupBy("category_id").agg(*price_totals()))
-    categories = store.replace("categories", categories.groupBy("category_id").agg(*merged_price_totals()))
+    was_heavy = F.col("earlier_events") > threshold
+    active_heavy = steps.heavy_users(_merge_user_totals(store, added), threshold).where(
+        F.col("user_events") > F.col("earlier_events")
+    )
+    activity = added.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    gained = (
+        lookup_join(activity, active_heavy, ["user_id"], weight="user_events")
+        .where(F.col("is_new") | ~was_heavy)
+        .select("category_id", "product_id", F.col("total_events").alias("whale_interactions"))
+    )
+    interactions = F.sum("whale_interactions").alias("whale_interactions")
+    demand = _add_to(store, "demand", gained, ["category_id", "product_id"], [interactions])
+    categories = _add_to(store, "categories", added.drop("user_id", "product_id"), ["category_id"], merged_price_totals())
     stats = categories.select("*", mean_price())
     store.replace(MART_TABLE, steps.attach_category_stats(steps.top_products(demand, top), stats))
 
 
-def _merge_user_totals(store: TableStore, events: DataFrame) -> DataFrame:
+def _merge_user_totals(store: TableStore, activity: DataFrame) -> DataFrame:
     """Store each user's ``user_events`` with this batch and ``earlier_events`` without it."""
-    added = steps.user_activity(events).withColumn("earlier_events", F.lit(0).cast("long"))
+    added = activity.select("user_id", F.col("total_events").alias("user_events"), F.lit(0).alias("earlier_events"))
     known = store.read("users", added.schema).withColumn("earlier_events", F.col("user_events"))
     sums = [F.sum(name).alias(name) for name in ("user_events", "earlier_events")]
     return store.replace("users", known.unionByName(added).groupBy("user_id").agg(*sums))
 
 
+def _add_to(store: TableStore, name: str, added: DataFrame, key: list[str], merged: list[Column]) -> DataFrame:
+    return store.replace(name, store.read(name, added.schema).unionByName(added).groupBy(*key).agg(*merged))
+
+
 def merge_into_daily_categories(store: TableStore, batch: DataFrame) -> None:
     """Restate the category statistics of the event days that a batch has events for, however late.
 
@@ -172,7 +176,3 @@ def _newest_facts(entries: DataFrame) -> DataFrame:
             "branded.brand_seen",
         )
     )
-
-
-def _with_stored(store: TableStore, name: str, added: DataFrame) -> DataFrame:
-    return store.read(name, added.schema).unionByName(added)

@@ -1,8 +1,7 @@
 """Which carts convert: a purchase of the same product by the same user follows within the hour.
 
-A join of two streams would pair every cart with every purchase in reach, and would hold back an
-unconverted cart until the watermark passes it. Here each batch is matched, together with the recent
-events that are kept for it, in one ordered pass, and every cart has a current answer at all times.
+A join of two streams would pair every cart with every purchase in reach. Here carts and purchases are
+merged into one row per moment and matched in one ordered pass.
 """
 
 from __future__ import annotations
@@ -14,72 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.events import CART, PURCHASE, is_type
-from martforge.functions.times import epoch_hours, epoch_micros, midnight
+from martforge.functions.times import epoch_hours, epoch_micros
 from martforge.operators.ordered import running
-from martforge.sources.store import TableStore
-from martforge.streaming.jobs import StreamJob, store_sink
+from martforge.streaming.jobs import StreamJob
 from martforge.streaming.lateness import ALLOWED_DAYS_LATE, on_time_events
+from martforge.streaming.settling import read_settling, settling_sink
 
-CONVERSION_MINUTES = 60
+CONVERSION_TIME = timedelta(hours=1)
 
+_PAIR = ("user_id", "product_id")
 _MOMENTS_SCHEMA = (
     "user_id bigint, product_id bigint, event_time timestamp_ntz, carted boolean, bought boolean,"
-    " purchase_time timestamp_ntz, settled boolean"
+    " purchase_time timestamp_ntz"
 )
 
 
 def cart_conversions(
-    events: DataFrame, output: str, minutes: int = CONVERSION_MINUTES, allowed_days: int = ALLOWED_DAYS_LATE
+    events: DataFrame, output: str, within: timedelta = CONVERSION_TIME, allowed_days: int = ALLOWED_DAYS_LATE
 ) -> StreamJob:
-    """Keep at ``output`` each distinct cart event with the first purchase from then to ``minutes`` later.
+    """Keep at ``output`` each distinct cart event with the first purchase from then to ``within`` later.
 
     One purchase may convert several carts, in any session, and may be delivered before them.
     """
     steps = on_time_events(events, allowed_days).where(is_type(CART, PURCHASE))
     moments = steps.select(
-        "user_id", "product_id", "event_time", is_type(CART).alias("carted"), is_type(PURCHASE).alias("bought"), "load_date"
+        *_PAIR, "event_time", is_type(CART).alias("carted"), is_type(PURCHASE).alias("bought"), "load_date"
     )
-    merge = partial(_match_batch, reach=timedelta(minutes=minutes), lateness=timedelta(days=allowed_days))
-    return StreamJob(events.sparkSession, [store_sink(moments, output, merge)])
+    reach = F.col("event_time") + F.lit(within)
+    sink = settling_sink(moments, output, partial(_match, within=within), reach, allowed_days)
+    return StreamJob(events.sparkSession, [sink])
 
 
 def read_cart_conversions(spark: SparkSession, output: str) -> DataFrame:
-    """All carts so far: the settled ones, and those that a purchase still on its way could change."""
-    store = TableStore(spark, output)
-    waiting = store.read("recent", _MOMENTS_SCHEMA).where(F.col("carted") & ~F.col("settled"))
-    return (
-        store.read("settled_carts", _MOMENTS_SCHEMA)
-        .unionByName(waiting)
-        .select(
-            "user_id",
-            "product_id",
-            F.col("event_time").alias("cart_time"),
-            "purchase_time",
-            F.col("purchase_time").isNotNull().alias("converted"),
-        )
-    )
+    """All carts so far, including those that a purchase still on its way could convert."""
+    carts = read_settling(spark, output, _MOMENTS_SCHEMA).where("carted")
+    converted = F.col("purchase_time").isNotNull().alias("converted")
+    return carts.select(*_PAIR, F.col("event_time").alias("cart_time"), "purchase_time", converted)
 
 
-def _match_batch(store: TableStore, batch: DataFrame, reach: timedelta, lateness: timedelta) -> None:
-    last_delivery = batch.agg(F.max("load_date")).first()[0]
-    if last_delivery is None:
-        return
-    pair, time = ["user_id", "product_id"], F.col("event_time")
-    moments = (
-        store.read("recent", _MOMENTS_SCHEMA)
-        .where(~F.col("settled"))
-        .unionByName(batch, allowMissingColumns=True)
-        .groupBy(*pair, "event_time")
-        .agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
-    )
+def _match(steps: DataFrame, within: timedelta) -> DataFrame:
+    time, purchase_time = F.col("event_time"), F.col("purchase_time")
+    moments = steps.groupBy(*_PAIR, "event_time").agg(*(F.bool_or(name).alias(name) for name in ("carted", "bought")))
     # Walking back in time, the earliest purchase seen so far is the next one.
-    next_purchase = {"purchase_time": F.when(F.col("bought"), time)}
-    matched = running(moments, pair, -epoch_micros(time), -epoch_hours(time), F.min, next_purchase).withColumns(
-        {
-            "purchase_time": F.when(F.col("purchase_time") <= time + F.lit(reach), F.col("purchase_time")),
-            # No later delivery can bring an on-time event within reach of a settled moment.
-            "settled": time + F.lit(reach) < midnight(last_delivery - lateness),
-        }
-    )
-    recent = store.replace("recent", matched)
-    store.append("settled_carts", recent.where(F.col("carted") & F.col("settled")))
+    purchases = {"purchase_time": F.when(F.col("bought"), time)}
+    matched = running(moments, _PAIR, -epoch_micros(time), -epoch_hours(time), F.min, purchases)
+    return matched.withColumn("purchase_time", F.when(purchase_time <= time + F.lit(within), purchase_time))

@@ -20,11 +20,12 @@ def distinct_events(events: DataFrame, output: str, allowed_days: int = ALLOWED_
     event to one task, which a client stuck in a retry loop can flood. An aggregation merges them before
     the shuffle, and an event is new if the first batch that had it is also the last.
     """
-    batch_time = F.current_timestamp()
     new_events = (
         watermarked(events, allowed_days)
+        # In a stream this is the batch's start, which the checkpoint keeps for a repeat of the batch.
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("instant", *EVENT_FIELDS)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .select(*EVENT_FIELDS)
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,25 +12,22 @@ from martforge.session import session_settings
 from martforge.sources.store import TableStore
 from martforge.sources.tables import SCHEMAS
 
-# A query copies the session's settings when it starts.
-_QUERY_SETTINGS = {
-    # Session windows are merged in every task before the shuffle, so a busy user sends visits, not events.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Expired state is dropped with the next batch of data, not in an extra, empty one.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Expired state is dropped with the next batch of data, not in an extra, empty one.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The streaming queries of one job, defined but not started."""
+    """The streaming queries of one job, defined but not started, and the SQL settings that they need."""
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries from their checkpoints, for instance with ``processingTime="1 minute"``."""
-        with session_settings(self.spark, _QUERY_SETTINGS):
+        # A query copies the session's settings when it starts.
+        with session_settings(self.spark, {**_QUERY_SETTINGS, **self.settings}):
             return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers]
 
     def drain(self) -> None:

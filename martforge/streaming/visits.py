@@ -2,54 +2,65 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.events import PURCHASE, is_type
-from martforge.sources.store import TableStore
-from martforge.streaming.jobs import StreamJob, checkpoint_of, store_sink
-from martforge.streaming.lateness import ALLOWED_DAYS_LATE, watermarked
+from martforge.functions.times import to_instant
+from martforge.streaming.jobs import StreamJob
+from martforge.streaming.lateness import ALLOWED_DAYS_LATE, on_time_events
+from martforge.streaming.settling import read_settling, settling_sink
+
+SILENCE = timedelta(minutes=30)
 
-VISITS_TABLE = "visits"
-VISITS_SCHEMA = (
-    "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, purchases bigint, spend double"
+_VISITS_SCHEMA = (
+    "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, purchases bigint,"
+    " spend double"
 )
-SILENCE_MINUTES = 30
 
 
 def visits(
-    events: DataFrame, output: str, silence_minutes: int = SILENCE_MINUTES, allowed_days: int = ALLOWED_DAYS_LATE
+    events: DataFrame, output: str, silence: timedelta = SILENCE, allowed_days: int = ALLOWED_DAYS_LATE
 ) -> StreamJob:
-    """Append each visit to ``visits`` at ``output`` once no on-time event can change it any more.
+    """Keep every user's visits at ``output``. A gap of more than ``silence`` ends a visit.
 
-    A gap of more than ``silence_minutes`` ends a visit. A late event may join two visits into one.
+    Visits have no maximum length, and an event that is delivered later may join two into one.
     """
     is_purchase = is_type(PURCHASE)
-    closed = (
-        watermarked(events, allowed_days)
-        .groupBy(F.session_window("instant", f"{silence_minutes} minutes"), "user_id")
-        .agg(
-            F.min("event_time").alias("visit_start"),
-            F.max("event_time").alias("visit_end"),
-            F.count("*").alias("events"),
-            F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, F.col("price")).otherwise(0.0)).alias("spend"),
-        )
-        .drop("session_window")
+    single_event_visits = on_time_events(events, allowed_days).select(
+        "user_id",
+        F.col("event_time").alias("visit_start"),
+        F.col("event_time").alias("visit_end"),
+        F.lit(1).alias("events"),
+        F.when(is_purchase, 1).otherwise(0).alias("purchases"),
+        F.when(is_purchase, F.col("price")).otherwise(0.0).alias("spend"),
+        "load_date",
     )
+    reach = F.col("visit_end") + F.lit(silence)
+    sink = settling_sink(single_event_visits, output, partial(_join_visits, silence=silence), reach, allowed_days)
+    # Visits are joined in every task before the shuffle, so a busy user sends visits and not events.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    return StreamJob(events.sparkSession, [sink], settings)
 
-    def append(store: TableStore, batch: DataFrame) -> None:
-        store.append(VISITS_TABLE, batch)
 
-    return StreamJob(events.sparkSession, [store_sink(closed, output, append)])
+def read_visits(spark: SparkSession, output: str) -> DataFrame:
+    """All visits so far, those still open included."""
+    return read_settling(spark, output, _VISITS_SCHEMA)
 
 
-def read_visits(spark: SparkSession, output: str) -> DataFrame:
-    """All visits so far: the stored ones, and those still open in the query's state as of the same batch."""
-    store = TableStore(spark, output)
-    closed = store.read(VISITS_TABLE, VISITS_SCHEMA)
-    if "batch" not in store.progress:
-        return closed
-    state = spark.read.format("statestore").option("batchId", store.progress["batch"]).load(checkpoint_of(output))
-    # Each aggregate above keeps exactly its result as state, in the same order.
-    return closed.union(state.select("value.*").drop("session_window"))
+def _join_visits(pieces: DataFrame, silence: timedelta) -> DataFrame:
+    """Join the pieces of each visit. A piece's session window is its own length plus the silence."""
+    extent = (F.col("visit_end") - F.col("visit_start") + F.lit(silence)).cast("decimal(18, 6)")
+    return (
+        pieces.withColumn("instant", to_instant(F.col("visit_start")))
+        .groupBy("user_id", F.session_window("instant", F.make_interval(secs=extent)))
+        .agg(
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
+            *(F.sum(name).alias(name) for name in ("events", "purchases", "spend")),
+        )
+        .drop("session_window")
+    )

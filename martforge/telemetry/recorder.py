@@ -1,4 +1,4 @@
-"""Recording a run while it happens, as rows of the telemetry tables."""
+"""Recording a run while it happens: a stopwatch for its steps, and what its Spark jobs cost."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark import SparkJobInfo
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.functions.units import BYTES_PER_MIB
 from martforge.sources import event_log
-from martforge.sources.tables import SCHEMAS, small_table
-from martforge.telemetry.reports import build_reports
+from martforge.sources.tables import SCHEMAS, small_table, table_path
+from martforge.telemetry.applications import stage_totals
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +27,23 @@ _STATUS_WAIT_SECONDS = 2.0
 
 @dataclass(frozen=True)
 class RunSetting:
-    """The flags of a run. ``nodes`` only labels it: the size of the cluster is chosen when it is submitted."""
+    """The flags of a run. ``nodes`` only labels it: the cluster's size is chosen when it is submitted."""
 
     nodes: int = 1
     optimized: bool = False
     multiply: int = 1
 
+    @property
+    def experiment(self) -> str:
+        """The label of the run's report. Runs that differ only in ``multiply`` share it."""
+        return f"{self.nodes}Node_Opt-{self.optimized}"
+
+
+class _Span(NamedTuple):
+    step: str
+    start_ms: int
+    end_ms: int
+
 
 class RunRecorder:
     """Times the steps of one run and notes the Spark jobs that they start."""
@@ -41,55 +55,64 @@ class RunRecorder:
         self._tracker = spark.sparkContext.statusTracker()
         self._started_at = datetime.now(UTC)
         self._clock_at_start = time.monotonic()
-        self._spans: list[tuple] = []
-        self._job_ids: set[int] = set()
+        self._spans: list[_Span] = []
+        self._earlier_jobs = self._known_jobs()
+        self._heap_mib = 0.0
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
-        """Time a block as one step. Spark is lazy, so the block must run an action to have done its work."""
-        log.info("step %s", name)
-        earlier_jobs = self._known_jobs()
+        """Time a block as one step. Spark is lazy, so the block must run an action to do its work."""
+        log.info("%s: step %s", self.setting.experiment, name)
         start_ms = self._now_ms()
         yield
-        self._spans.append((self.run_id, len(self._spans) + 1, name, start_ms, self._now_ms()))
-        self._job_ids |= self._known_jobs() - earlier_jobs
+        self._spans.append(_Span(name, start_ms, self._now_ms()))
+        runtime = self.spark._jvm.java.lang.Runtime.getRuntime()
+        self._heap_mib = (runtime.totalMemory() - runtime.freeMemory()) / BYTES_PER_MIB
 
     def report(self) -> DataFrame:
-        """The run's report, built by the same job that reports on stored telemetry."""
+        """The run's report as one row. Its memory is the heap of the session's own JVM after the last step."""
+        jobs = self._settled_jobs()
+        stage_ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
+        stages = filter(None, map(self._tracker.getStageInfo, stage_ids))
+        metrics = {
+            "jobs_count": len(jobs),
+            "stages_count": len(stage_ids),
+            "stages_completed": sum(stage.numCompletedTasks > 0 for stage in stages),
+            **self._shuffle_volumes(stage_ids),
+        }
+        timings = {span.step: _seconds(span.end_ms - span.start_ms) for span in self._spans}
+        wall_time = _seconds(self._spans[-1].end_ms - self._spans[0].start_ms)
+        log.info("%s took %.2f s: %s", self.setting.experiment, wall_time, metrics)
+        report = (self.run_id, self.setting.experiment, wall_time, round(self._heap_mib, 2), metrics, timings)
+        return small_table(self.spark, [report], SCHEMAS["run_history"])
+
+    def register(self, data_dir: str) -> None:
+        """Append the run to the tables ``step_spans`` and ``mart_runs``, for the analyses of many runs."""
+        setting, started_at = self.setting, self._started_at.replace(tzinfo=None)
         app_id = self.spark.sparkContext.applicationId
-        setting = self.setting
-        started_at = self._started_at.replace(tzinfo=None)
-        run = (self.run_id, app_id, started_at, setting.nodes, setting.optimized, setting.multiply, self._heap_mib())
-        jobs = [(app_id, job.jobId, None, job.status, list(job.stageIds)) for job in self._settled_jobs()]
-        return build_reports(
-            small_table(self.spark, [run], SCHEMAS["mart_runs"]),
-            small_table(self.spark, self._spans, SCHEMAS["step_spans"]),
-            self._stage_records(app_id, {stage_id for *_, stage_ids in jobs for stage_id in stage_ids}),
-            small_table(self.spark, jobs, SCHEMAS["job_records"]),
-        )
-
-    def _stage_records(self, app_id: str, stage_ids: set[int]) -> DataFrame:
-        """The run's stages. Their status is always known, but their bytes only from the event log."""
-        rows = []
-        for stage_id in sorted(stage_ids):
-            stage = self._tracker.getStageInfo(stage_id)
-            ran = stage is not None and stage.numCompletedTasks > 0
-            rows.append((app_id, stage_id, "COMPLETE" if ran else "SKIPPED"))
-        stages = small_table(self.spark, rows, "app_id string, stage_id bigint, status string")
-
-        path = event_log.own_event_log(self.spark)
-        if path is None:
-            log.warning("shuffle volumes are reported as 0: this session writes no uncompressed event log")
-            attempts = small_table(self.spark, [], SCHEMAS["stage_records"])
-        else:
-            attempts = event_log.read_stage_attempts(self.spark, path)
-        return stages.join(attempts.select("stage_id", "shuffle_read_bytes", "shuffle_write_bytes"), "stage_id", "left")
-
-    def _settled_jobs(self) -> list:
-        """The run's jobs. Their status trails their end by a moment, which is waited for."""
+        run = (self.run_id, app_id, started_at, setting.nodes, setting.optimized, setting.multiply, self._heap_mib)
+        spans = [(self.run_id, seq, *span) for seq, span in enumerate(self._spans, start=1)]
+        for name, rows in (("step_spans", spans), ("mart_runs", [run])):
+            table = small_table(self.spark, rows, SCHEMAS[name])
+            table.coalesce(1).write.mode("append").parquet(table_path(data_dir, name))
+
+    def _shuffle_volumes(self, stage_ids: list[int]) -> dict[str, float]:
+        """The status tracker knows no byte counts, so these come from the application's event log."""
+        names = ("shuffle_read_mb", "shuffle_write_mb")
+        totals = None
+        if path := event_log.own_event_log(self.spark):
+            attempts = event_log.read_stage_attempts(self.spark, path).where(F.col("stage_id").isin(stage_ids))
+            totals = stage_totals(attempts).first()
+        if totals is None:
+            log.warning("shuffle volumes are reported as 0: no uncompressed event log shows this run's stages")
+        return {name: round(totals[name], 2) if totals else 0.0 for name in names}
+
+    def _settled_jobs(self) -> list[SparkJobInfo]:
+        """The jobs started since the recorder was made. Their status trails their end by a moment, which is waited for."""
+        job_ids = self._known_jobs() - self._earlier_jobs
         deadline = time.monotonic() + _STATUS_WAIT_SECONDS
         while True:
-            jobs = [job for job in map(self._tracker.getJobInfo, sorted(self._job_ids)) if job]
+            jobs = list(filter(None, map(self._tracker.getJobInfo, job_ids)))
             if all(job.status != "RUNNING" for job in jobs) or time.monotonic() > deadline:
                 return jobs
             time.sleep(0.05)
@@ -102,7 +125,6 @@ class RunRecorder:
         """Epoch milliseconds that never run backwards, even if the system clock is set."""
         return int((self._started_at.timestamp() + time.monotonic() - self._clock_at_start) * 1000)
 
-    def _heap_mib(self) -> float:
-        """The heap in use in the session's own JVM."""
-        runtime = self.spark._jvm.java.lang.Runtime.getRuntime()
-        return (runtime.totalMemory() - runtime.freeMemory()) / BYTES_PER_MIB
+
+def _seconds(milliseconds: int) -> float:
+    return round(milliseconds / 10) / 100
