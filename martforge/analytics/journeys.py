@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martforge.functions.events import CART, PURCHASE, REMOVE_FROM_CART, VIEW, is_type
 from martforge.functions.times import MICROS_PER_SECOND, epoch_hours, epoch_micros
 from martforge.operators.expand import expand
-from martforge.operators.joins import lookup_join, salted_join
+from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, mark_heavy
 from martforge.operators.ordered import running
 from martforge.operators.prepare import in_sessions, timed
@@ -40,28 +40,29 @@ def conversion_funnel(events: DataFrame, threshold: int = HEAVY_THRESHOLD) -> Da
     def converts(cart_time: str) -> Column:
         return F.col(cart_time).between(first_view, last_purchase)
 
-    outcomes = journeys.withColumns(
-        {
-            "viewed": F.lit(True),
-            "carted": F.col("last_cart") >= first_view,
-            "bought": converts("first_cart") | converts("last_cart"),
-        }
+    # Four times decide nearly every journey. Only where the first cart is too early and the last too late
+    # can one in between still convert. Just those few journeys keep their identity and revisit their events.
+    is_undecided = (F.col("first_cart") < first_view) & (F.col("last_cart") > last_purchase)
+    identity = F.struct("user_id", "user_session", "product_id", "first_view", "last_purchase")
+    tallies = journeys.groupBy("category_id", "is_heavy", F.when(is_undecided, identity).alias("undecided")).agg(
+        F.count("*").alias("viewed"),
+        F.count_if(F.col("last_cart") >= first_view).alias("carted"),
+        F.count_if(converts("first_cart") | converts("last_cart")).alias("bought"),
     )
-    # Four times decide nearly every journey. Only where the first cart is too early and the last too
-    # late can one in between still convert, and just those few journeys go back to their events.
-    undecided = journeys.where((F.col("first_cart") < first_view) & (F.col("last_cart") > last_purchase))
-    carts = steps.where(is_type(CART)).select(*_JOURNEY, "event_time")
+    tallies = materialize(tallies, "funnel")
+    undecided = tallies.where(F.col("undecided").isNotNull()).select("category_id", "is_heavy", "undecided.*")
     bought_between = (
-        salted_join(carts, undecided, _JOURNEY)
+        lookup_join(steps.where(is_type(CART)), undecided, _JOURNEY)
         .where(converts("event_time"))
-        .select(*_JOURNEY, "is_heavy", F.lit(True).alias("bought"))
+        .select(*_JOURNEY, "is_heavy", F.lit(1).alias("bought"))
         .distinct()
     )
     return (
-        outcomes.unionByName(bought_between, allowMissingColumns=True)
+        tallies.unionByName(bought_between, allowMissingColumns=True)
         .groupBy("category_id", "is_heavy")
-        .agg(*(F.count_if(stage).alias(stage) for stage in ("viewed", "carted", "bought")))
-        .withColumns({"cart_rate": F.col("carted") / F.col("viewed"), "buy_rate": F.try_divide("bought", "carted")})
+        .agg(*(F.sum(stage).alias(stage) for stage in ("viewed", "carted", "bought")))
+        .withColumn("cart_rate", F.col("carted") / F.col("viewed"))
+        .withColumn("buy_rate", F.try_divide("bought", "carted"))
     )
 
 

@@ -84,8 +84,10 @@ def hot_keys(events: DataFrame, columns: Sequence[str] = HOT_KEY_COLUMNS, share:
         top = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
         return F.struct(F.lit(name).alias("key_name"), top.alias("leaders"))
 
+    # Grouping by a constant gives no row when there are no sketches, which the merge could not cope with.
     return (
-        partial.agg(F.sum("all_events").alias("all_events"), F.array(*map(leaders, columns)).alias("columns"))
+        partial.groupBy(F.lit(True))
+        .agg(F.sum("all_events").alias("all_events"), F.array(*map(leaders, columns)).alias("columns"))
         .select("all_events", F.inline("columns"))
         .select("all_events", "key_name", F.inline("leaders").alias("key_value", "events"))
         .where(F.col("events") >= 0.75 * share * F.col("all_events"))

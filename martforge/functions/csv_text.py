@@ -35,6 +35,14 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(UTC_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def parsed_once(*columns: Column) -> Column:
+    """Select these named columns in such a way that later filters test their values.
+
+    Spark would otherwise push a filter below the selection and parse the text again for every test.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line of any width, unquoted and untrimmed.
 

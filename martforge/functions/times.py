@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+SECONDS_PER_DAY = 86_400
 
 
 def midnight(day: date) -> Column:
@@ -30,14 +30,9 @@ def epoch_hours(time: Column) -> Column:
     return (time - _epoch()).cast("interval hour").cast("long")
 
 
-def to_instant(time: Column) -> Column:
-    """Read a zoneless time as UTC. Watermarks accept only instants."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def to_zoneless(instant: Column) -> Column:
-    """The UTC clock time of an instant; the inverse of :func:`to_instant`."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+def event_hour() -> Column:
+    """The start of the clock hour of ``event_time``. ``date_trunc`` would go through the session's zone."""
+    return event_day().cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("event_time"))
 
 
 def event_day() -> Column:

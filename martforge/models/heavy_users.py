@@ -8,48 +8,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.times import event_day
+from martforge.functions.units import total
 from martforge.models.regression import learn_chance
 from martforge.operators.mart import HEAVY_THRESHOLD
 from martforge.operators.prepare import before
+from martforge.sources.scratch import materialize_measured
 
-HORIZON_DAYS = 21
-RECENT_DAYS = 14
+HORIZON = timedelta(weeks=3)
+# A user's pace is measured over at most this many days.
+PACE_DAYS = 56
 
 
 def predict_heavy_users(
-    events: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, threshold: int = HEAVY_THRESHOLD
+    events: DataFrame, cutoff: date, horizon: timedelta = HORIZON, threshold: int = HEAVY_THRESHOLD
 ) -> DataFrame:
-    """For each user who is known but not heavy at ``cutoff``, the ``probability`` of being so within the horizon.
+    """For each user known but not heavy at ``cutoff``, the ``probability`` of being heavy within the horizon.
 
     The model is trained on the same question asked one horizon earlier, whose answers are all known by
     the cutoff. Later events only fill in ``became_heavy``, against which the probabilities can be judged.
     """
-    horizon = timedelta(days=horizon_days)
-    examples = _light_users(events, cutoff - horizon, cutoff, threshold)
+    daily = before(events, cutoff + horizon).groupBy("user_id", event_day().alias("day")).count()
+    daily, measured = materialize_measured(daily, "user-days", first_day=F.min("day"))
+    first_day = measured["first_day"] or cutoff
+
+    examples = _light_users(daily, first_day, cutoff - horizon, cutoff, threshold)
     chance = learn_chance(examples, _features(threshold), F.col("became_heavy"))
-    return _light_users(events, cutoff, cutoff + horizon, threshold).select(
+    return _light_users(daily, first_day, cutoff, cutoff + horizon, threshold).select(
         "user_id", "events_so_far", "became_heavy", chance.alias("probability")
     )
 
 
-def _light_users(events: DataFrame, asked: date, answered: date, threshold: int) -> DataFrame:
+def _light_users(daily: DataFrame, first_day: date, asked: date, answered: date, threshold: int) -> DataFrame:
     """What was known of each light user on the day ``asked``, and whether they were heavy by ``answered``."""
-    age = F.datediff(F.lit(asked), event_day())
-    is_recent = age.between(1, RECENT_DAYS)
+    period = min(max((asked - first_day).days, 1), PACE_DAYS)
+    age, events = F.datediff(F.lit(asked), "day"), F.col("count")
+    in_period = age.between(1, period)
     return (
-        before(events, answered)
+        daily.where(F.col("day") < answered)
         .groupBy("user_id")
         .agg(
-            F.count_if(age >= 1).alias("events_so_far"),
-            F.count_if(is_recent).alias("recent_events"),
-            # One bit per recent day counts the distinct days without a second shuffle.
-            F.bit_count(F.bit_or(F.when(is_recent, F.call_function("shiftleft", F.lit(1), age)).otherwise(0))).alias("recent_days"),
-            (F.count("*") > threshold).alias("became_heavy"),
+            total(F.when(age >= 1, events)).alias("events_so_far"),
+            (F.greatest(F.sum(F.when(in_period, events)), F.lit(1)) / period).alias("events_per_day"),
+            (F.greatest(F.count_if(in_period), F.lit(1)) / period).alias("active_share"),
+            (F.least(F.min(F.when(age >= 1, age)), F.lit(period)) / period).alias("idle_share"),
+            (F.sum(events) > threshold).alias("became_heavy"),
         )
         .where(F.col("events_so_far").between(1, threshold))
     )
 
 
 def _features(threshold: int) -> list[Column]:
-    """How far a user has to go and how fast they move. Neither depends on how long the history is."""
-    return [F.log(threshold + 1 - F.col("events_so_far")), F.log1p("recent_events"), F.log1p("recent_days")]
+    """How far a user has to go and how fast they move. The training history is shorter, hence the rates."""
+    missing_events = threshold + 1 - F.col("events_so_far")
+    return [F.log(missing_events), F.log("events_per_day"), F.log("active_share"), F.col("idle_share")]

@@ -1,9 +1,10 @@
 """A personal top five for every user, where the mart has one per category.
 
 The model is a mixture. A user's next product comes from one of their *shelves*: a category that they have
-browsed, with a chance that grows with the products seen there, or the shop as a whole. On a shelf, a
-product's chance is its share of that shelf's users. Only the first few unseen products of each of a user's
-shelves can be among the best, so the exact top list is found without scoring all products for all users.
+browsed, with a chance that grows with the products seen there, or the shop as a whole. A product stands on
+the shop's shelf and on that of its most usual category, and its chance on a shelf is its share of the
+users there. Only the first few unseen products of each of a user's shelves can be among the best, so the
+exact top list is found without scoring all products for all users.
 """
 
 from __future__ import annotations
@@ -58,9 +59,13 @@ def recommend(events: DataFrame, count: int = RECOMMENDATIONS, shop_weight: floa
 
 def _stock_shelves(seen: DataFrame) -> DataFrame:
     """All shelves laid end to end, each with its most popular product first, and numbered by ``position``."""
-    stock = seen.groupingSets([["category_id", "product_id"], ["product_id"]], "category_id", "product_id").agg(
-        F.count("*").alias("users")
+    products = (
+        seen.groupBy("category_id", "product_id")
+        .count()
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("users"), F.max(F.struct("count", "category_id")).alias("home"))
     )
+    stock = products.withColumn("category_id", F.explode(F.array("home.category_id", F.lit(None)))).drop("home")
     # The shop's own shelf has no category. Wrapped in a struct, that null can be joined on.
     stock = with_position(stock, ["category_id", F.desc("users"), "product_id"]).withColumn("shelf", F.struct("category_id"))
     extents = stock.groupBy("shelf").agg(

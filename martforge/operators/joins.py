@@ -46,12 +46,13 @@ def salted_join(
     keys = list(keys)
     if most_rows is not None and most_rows <= ROWS_PER_SALT:
         return _rows_first(rows.join(lookup, keys, how), rows)
-    sizes = lookup.select(*keys, F.col(weight).alias("count")) if weight else rows.groupBy(*keys).count()
+    sizes = lookup.select(*keys, weight) if weight else rows.groupBy(*keys).count()
     hot_keys = F.broadcast(
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
+        sizes.toDF(*keys, "_rows")
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number also separates identical rows, and a retried task finds the same one.

@@ -51,11 +51,13 @@ def run_measured(
     threshold: int = HEAVY_THRESHOLD,
     top: int = TOP_RANKS,
     slices: int | None = None,
+    telemetry: str | None = None,
 ) -> MeasuredRun:
     """Publish at ``output`` the mart of the events that ``load`` opens, and append a report to ``history``.
 
     Every step writes its whole result and the next reads it. So a step's time is its own work: nothing
     is optimized away because only a count was asked for, and nothing is computed again later.
+    ``telemetry`` is a folder of tables to which the run and its spans are added as well.
     """
     recorder = RunRecorder(spark, setting)
     counts: dict[str, int] = {}
@@ -84,6 +86,8 @@ def run_measured(
             mart = publish(steps.attach_category_stats(leaders, stats), output, MART_TABLE)
             counts[spans.FINAL_AGGREGATION] = mart.count()
         report = append_reports(recorder.report(), history)
+    if telemetry:
+        recorder.register(telemetry)
     return MeasuredRun(steps.sort_mart(mart), report, counts)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martforge.functions.events import mean_price, merged_price_totals, price_totals
 from martforge.functions.times import event_day
 from martforge.operators import mart as steps
+from martforge.operators.dates import distinct_dates
 from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete, timed
@@ -36,18 +37,6 @@ CATALOG_SCHEMA = (
 )
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column, in order. The calendar bounds their number."""
-    return sorted(row[column] for row in rows.select(column).distinct().collect())
-
-
-def delivery_batches(events: DataFrame, batches: int) -> list[list[date]]:
-    """Cut the deliveries, in ``load_date`` order, into at most ``batches`` runs of about equal length."""
-    days = distinct_dates(events, "load_date")
-    runs = (days[len(days) * number // batches : len(days) * (number + 1) // batches] for number in range(batches))
-    return [run for run in runs if run]
-
-
 def apply_deliveries(events: DataFrame, load_dates: Iterable[date], output: str, merge: Merge) -> list[date]:
     """Merge whole deliveries into the store at ``output`` and return those that were new to it.
 

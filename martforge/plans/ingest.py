@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.csv_text import INTEGER, NUMBER, parse_time, split_fields
+from martforge.functions.csv_text import INTEGER, NUMBER, parse_time, parsed_once, split_fields
 from martforge.functions.units import or_zero
 from martforge.operators.joins import lookup_join
 from martforge.operators.prepare import MART_INPUT
@@ -50,6 +50,11 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
     return store.read("events", LANDED_SCHEMA)
 
 
+def read_landed(spark: SparkSession, output: str) -> DataFrame:
+    """All events that :func:`land_exports` has stored at ``output``."""
+    return TableStore(spark, output).read("events")
+
+
 def lines_left_out(files: DataFrame, events: DataFrame) -> DataFrame:
     """The number of lines after the header that gave no event, for each export that has any."""
     landed = events.groupBy("file_name").agg((-F.count("*")).alias("lines"))
@@ -80,8 +85,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(has_bad_value, "bad_value")
         .when(lacks_value, "incomplete")
     )
-    # A filter on the reason would be pushed below the parse and repeat it for every field it tests.
-    return parsed.select("file_name", "line_no", "raw_line", F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    judged = parsed.select("file_name", "line_no", "raw_line", parsed_once(reason.alias("reason")))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def quarantine(lines: DataFrame, output: str) -> DataFrame:
@@ -123,10 +128,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def _fitting_types(value: Column) -> Column:
     """The set of types that can hold a value, as a bit mask."""
+    # A cast that fails costs an exception, so integers are cast once, to the widest type, and compared.
+    integer = F.when(F.octet_length(value) < 10, 0).otherwise(value.try_cast("decimal(38, 0)"))
     integer_types = (
-        F.when(value.try_cast("int").isNotNull(), _mask("int", "bigint", "decimal", "double", "string"))
-        .when(value.try_cast("bigint").isNotNull(), _mask("bigint", "decimal", "double", "string"))
-        .when(value.try_cast("decimal(38, 0)").isNotNull(), _mask("decimal", "double", "string"))
+        F.when(integer.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "decimal", "double", "string"))
+        .when(integer.between(-(2**63), 2**63 - 1), _mask("bigint", "decimal", "double", "string"))
+        .when(integer.isNotNull(), _mask("decimal", "double", "string"))
         .otherwise(_mask("double", "string"))
     )
     return (

@@ -68,7 +68,7 @@ def load_exports(spark: SparkSession, path: str, optimized: bool = False) -> Dat
 
     An optimized run parses it on the way into its cache; a plain run gets a Parquet copy.
     """
-    events = mart_input(read_exports(spark, path))
+    events = mart_input(read_exports(spark, path, columns=MART_INPUT))
     return events if optimized else materialize(events, "clean-events")
 
 

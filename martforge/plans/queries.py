@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import mart as steps
 from martforge.operators import prepare
+from martforge.operators.dates import delivery_batches
 from martforge.plans import experiments, extracts, incremental, ingest, mart
 from martforge.sources import csv_exports
 from martforge.sources.scratch import materialize, new_folder
@@ -166,7 +167,8 @@ def export_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's input from the archived CSV exports: read, cleaned and copied three times."""
-    return prepare.replicate(mart.mart_input(export_events(spark, data_dir)), STRESS_COPIES)
+    events = csv_exports.read_exports(spark, _restored_exports(spark, data_dir), columns=prepare.MART_INPUT)
+    return prepare.replicate(prepare.drop_incomplete(events), STRESS_COPIES)
 
 
 def land_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +228,6 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
 
 def _backfill(spark: SparkSession, data_dir: str, merge: incremental.Merge) -> TableStore:
     events, output = raw_events(spark, data_dir), new_folder(spark, "backfill")
-    for load_dates in incremental.delivery_batches(events, BACKFILL_BATCHES):
+    for load_dates in delivery_batches(events, BACKFILL_BATCHES):
         incremental.apply_deliveries(events, load_dates, output, merge)
     return TableStore(spark, output)

@@ -6,20 +6,21 @@ export in parts, each of which starts with the header.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.csv_text import parse_id, parse_price, parse_time
+from martforge.functions.csv_text import parse_id, parse_price, parse_time, parsed_once
 from martforge.session import session_settings
 from martforge.sources.findings import report_findings
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import EVENT_FIELDS
 
 HEADER = ",".join(EVENT_FIELDS)
+EXPORT_COLUMNS = ("file_name", *EVENT_FIELDS)
 TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -60,24 +61,24 @@ def inspect_exports(spark: SparkSession, path: str, only: Collection[str] | None
     with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
         lines = spark.read.text(path)
     if only is not None:
-        lines = lines.where(_file_path().isin(list(only)))
-    placed = lines.select(
-        _file_path(),
-        _file_name(lines),
-        (F.col("value") == HEADER).alias("is_header"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-    )
-    first_is_header = F.min("place") == F.min(F.when(F.col("is_header"), F.col("place")))
-    files = placed.groupBy("file_path", "file_name").agg(
-        F.coalesce(first_is_header, F.lit(False)).alias("has_header"), (F.count("*") - 1).alias("lines")
+        lines = lines.where(_is_one_of(only))
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    first_is_header = F.min("place") == F.min(F.when(F.col("value") == HEADER, F.col("place")))
+    files = (
+        lines.select("*", _file_path(), place.alias("place"))
+        .groupBy("file_path", *({"file_name"} & set(lines.columns)))
+        .agg(F.coalesce(first_is_header, F.lit(False)).alias("has_header"), (F.count("*") - 1).alias("lines"))
+        .select("file_path", _file_name(lines, F.col("file_path")), "has_header", "lines")
     )
     files = materialize(files, "export-files")
     report_findings(files.where(~F.col("has_header")).select("file_name", "lines"), "export with a wrong header")
     return files
 
 
-def read_exports(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
-    """Typed events, with their ``file_name``, from the files whose header is right.
+def read_exports(
+    spark: SparkSession, path: str, files: DataFrame | None = None, columns: Sequence[str] = EXPORT_COLUMNS
+) -> DataFrame:
+    """Typed events from the files whose header is right. Only the named ``columns`` are typed.
 
     ``files`` is the result of :func:`inspect_exports`, if the caller has it. Lines without exactly nine
     fields and repeated headers are left out; a field that is empty or not of its type is null.
@@ -90,9 +91,11 @@ def read_exports(spark: SparkSession, path: str, files: DataFrame | None = None)
         fields = spark.read.csv(path, schema=TEXT_SCHEMA, header=True, mode="DROPMALFORMED", **DIALECT)
     # This test needs all nine fields, so the reader counts them even if later steps use fewer.
     repeats_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in EVENT_FIELDS))
-    return fields.where(_file_path().isin(accepted) & ~repeats_header).select(
-        _file_name(fields), *(typed_field(name, F.col(name)).alias(name) for name in EVENT_FIELDS)
+    typed = (
+        _file_name(fields, _file_path()) if name == "file_name" else typed_field(name, F.col(name)).alias(name)
+        for name in columns
     )
+    return fields.where(_is_one_of(accepted) & ~repeats_header).select(parsed_once(*typed))
 
 
 def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -119,8 +122,14 @@ def _file_path() -> Column:
     return F.col("_metadata.file_path")
 
 
-def _file_name(rows: DataFrame) -> Column:
-    if "file_name" in rows.columns:
+def _is_one_of(paths: Collection[str]) -> Column:
+    return _file_path().isin(list(paths))
+
+
+def _file_name(scan: DataFrame, file_path: Column) -> Column:
+    if "file_name" in scan.columns:
         return F.col("file_name")
-    # The metadata is percent-encoded, and a plus sign in it stands for itself.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    # The path is percent-encoded, and a plus sign in it stands for itself.
+    name = F.substring_index(file_path, "/", -1)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")

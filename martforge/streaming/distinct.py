@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.times import event_day
+from martforge.operators.dates import distinct_dates
 from martforge.sources.store import TableStore
-from martforge.sources.tables import EVENT_FIELDS
+from martforge.sources.tables import EVENT_FIELDS, EVENT_SCHEMA
 from martforge.streaming.jobs import StreamJob, store_sink
-from martforge.streaming.lateness import ALLOWED_DAYS_LATE, set_aside_sink, watermarked
+from martforge.streaming.lateness import ALLOWED_DAYS_LATE, on_time_events, set_aside_sink
 
 EVENTS_TABLE = "events"
 
 
 def distinct_events(events: DataFrame, output: str, allowed_days: int = ALLOWED_DAYS_LATE) -> StreamJob:
-    """Append each clean, on-time event once to ``events`` at ``output``, and set all other rows aside.
+    """Append each clean, on-time event once to a table at ``output``, and set all other rows aside.
 
-    Rows equal in everything but ``load_date`` are copies. ``dropDuplicates`` would send all copies of an
-    event to one task, which a client stuck in a retry loop can flood. An aggregation merges them before
-    the shuffle, and an event is new if the first batch that had it is also the last.
+    Rows equal in everything but ``load_date`` are copies. ``dropDuplicates`` would hold days of whole
+    events as state and send all copies of one to the same task, which a client stuck in a retry loop can
+    flood. Here copies are merged before the shuffle, and the table, stored by event day, is its own state.
     """
-    new_events = (
-        watermarked(events, allowed_days)
-        # In a stream this is the batch's start, which the checkpoint keeps for a repeat of the batch.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("instant", *EVENT_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*EVENT_FIELDS)
-    )
-
-    def append(store: TableStore, batch: DataFrame) -> None:
-        store.append(EVENTS_TABLE, batch)
-
-    others = set_aside_sink(events, output, allowed_days)
-    return StreamJob(events.sparkSession, [store_sink(new_events, output, append).outputMode("update"), others])
+    timely = on_time_events(events, allowed_days).select(*EVENT_FIELDS, event_day().alias("event_day"))
+    sinks = [store_sink(timely, output, _append_new), set_aside_sink(events, output, allowed_days)]
+    return StreamJob(events.sparkSession, sinks)
+
+
+def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
+    """The events stored so far."""
+    return TableStore(spark, output).read(EVENTS_TABLE, EVENT_SCHEMA).select(*EVENT_FIELDS)
+
+
+def _append_new(store: TableStore, batch: DataFrame) -> None:
+    """One aggregation over the batch and the stored rows of its few days both merges copies and finds old ones."""
+    known = store.read(EVENTS_TABLE, batch.schema, partitions=distinct_dates(batch, "event_day"))
+    copies = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    events = copies.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+    store.append(EVENTS_TABLE, events.where("is_new").drop("is_new"), partition_by="event_day")

@@ -7,12 +7,14 @@ provided that deliveries arrive in ``load_date`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martforge.functions.events import days_late, is_complete
-from martforge.functions.times import to_instant
+from martforge.functions.times import SECONDS_PER_DAY
 from martforge.operators.prepare import drop_incomplete
 from martforge.streaming.jobs import folder_sink
 
@@ -30,13 +32,16 @@ def on_time_events(events: DataFrame, allowed_days: int = ALLOWED_DAYS_LATE) ->
     return drop_incomplete(events).where(is_on_time(allowed_days))
 
 
-def watermarked(events: DataFrame, allowed_days: int = ALLOWED_DAYS_LATE) -> DataFrame:
-    """The clean, on-time events with their time as the watermarked column ``instant``.
+def expiring_groups(rows: DataFrame, start: str, others: Sequence[str], days: int) -> GroupedData:
+    """Group a stream by the date or time ``start`` and by ``others``, and let old groups' state go.
 
-    The extra day spans from the start of the oldest allowed date to the end of the delivery's own.
+    A group expires once the stream holds a ``start`` on a date ``days`` days after its own. Spark's
+    watermark begins at 1970 and would drop anything older at once, so such groups expire as of then.
     """
-    timely = on_time_events(events, allowed_days).withColumn("instant", to_instant(F.col("event_time")))
-    return timely.withWatermark("instant", f"{allowed_days + 1} days")
+    day_start = F.unix_date(F.col(start).cast("date")).cast("long") * SECONDS_PER_DAY
+    instant = F.timestamp_seconds(F.greatest(day_start, F.lit(1)))
+    marked = rows.withColumn("instant", instant).withWatermark("instant", f"{days} days")
+    return marked.groupBy("instant", start, *others)
 
 
 def set_aside_sink(events: DataFrame, output: str, allowed_days: int = ALLOWED_DAYS_LATE) -> DataStreamWriter:

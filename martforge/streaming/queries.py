@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans.mart import read_mart
 from martforge.sources.scratch import new_folder
-from martforge.sources.store import TableStore
-from martforge.sources.tables import EVENT_SCHEMA, read_table
+from martforge.sources.tables import read_table
 from martforge.streaming import carts, distinct, totals, visits, windows
 from martforge.streaming.jobs import StreamJob
 from martforge.streaming.replay import replay_deliveries, replay_records
@@ -17,42 +16,42 @@ from martforge.streaming.replay import replay_deliveries, replay_records
 
 def stream_product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live mart."""
-    return read_mart(spark, _replayed(spark, data_dir, totals.live_mart).root)
+    return read_mart(spark, _replayed(spark, data_dir, totals.live_mart))
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live user profiles."""
-    return _replayed(spark, data_dir, totals.live_user_profiles).read(totals.PROFILES_TABLE, totals.PROFILES_SCHEMA)
+    return totals.read_user_profiles(spark, _replayed(spark, data_dir, totals.live_user_profiles))
 
 
 def stream_heavy_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per heavy user, with the delivery that made the user heavy."""
-    return _replayed(spark, data_dir, totals.heavy_user_alerts).read(totals.ALERTS_TABLE, totals.ALERTS_SCHEMA)
+    return totals.read_alerts(spark, _replayed(spark, data_dir, totals.heavy_user_alerts))
 
 
 def stream_hourly_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics per hour and category of the events that came on time."""
-    return _replayed(spark, data_dir, windows.hourly_category_stats).read(windows.HOURLY_TABLE, windows.HOURLY_SCHEMA)
+    return windows.read_hourly_category_stats(spark, _replayed(spark, data_dir, windows.hourly_category_stats))
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's top five products in every sliding week."""
-    return _replayed(spark, data_dir, windows.trending_products).read(windows.TRENDING_TABLE, windows.TRENDING_SCHEMA)
+    return windows.read_trending_products(spark, _replayed(spark, data_dir, windows.trending_products))
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, on-time events without their copies."""
-    return _replayed(spark, data_dir, distinct.distinct_events).read(distinct.EVENTS_TABLE, EVENT_SCHEMA)
+    return distinct.read_distinct_events(spark, _replayed(spark, data_dir, distinct.distinct_events))
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits, those still open included."""
-    return visits.read_visits(spark, _replayed(spark, data_dir, visits.visits).root)
+    return visits.read_visits(spark, _replayed(spark, data_dir, visits.visits))
 
 
 def stream_cart_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart event with the purchase that converted it, if any."""
-    return carts.read_cart_conversions(spark, _replayed(spark, data_dir, carts.cart_conversions).root)
+    return carts.read_cart_conversions(spark, _replayed(spark, data_dir, carts.cart_conversions))
 
 
 def stream_app_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +59,10 @@ def stream_app_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in ("stage_records", "job_records")}
     replay_records(tables, totals.live_app_totals, output)
-    return TableStore(spark, output).read(totals.APP_TOTALS_TABLE, totals.APP_TOTALS_SCHEMA)
+    return totals.read_app_totals(spark, output)
 
 
-def _replayed(spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str], StreamJob]) -> TableStore:
+def _replayed(spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str], StreamJob]) -> str:
     output = new_folder(spark, "stream")
     replay_deliveries(read_table(spark, data_dir, "shop_events"), define, output)
-    return TableStore(spark, output)
+    return output

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.plans.incremental import delivery_batches
+from martforge.operators.dates import delivery_batches
 from martforge.sources.files import Folder
 from martforge.sources.scratch import new_folder
 from martforge.streaming.jobs import StreamJob, read_inbox

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import salted_join
@@ -39,6 +39,11 @@ def live_user_profiles(events: DataFrame, output: str) -> StreamJob:
     return StreamJob(events.sparkSession, [store_sink(used, output, _merge_into_profiles)])
 
 
+def read_user_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """The profiles as of the last batch."""
+    return TableStore(spark, output).read(PROFILES_TABLE, PROFILES_SCHEMA)
+
+
 def _merge_into_profiles(store: TableStore, events: DataFrame) -> None:
     """Totals are kept per user and category: that counts categories exactly, with no set per user."""
     key = ["user_id", "category_id"]
@@ -66,6 +71,11 @@ def heavy_user_alerts(events: DataFrame, output: str, threshold: int = HEAVY_THR
     return StreamJob(events.sparkSession, [store_sink(used, output, partial(_raise_alerts, threshold=threshold))])
 
 
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts so far."""
+    return TableStore(spark, output).read(ALERTS_TABLE, ALERTS_SCHEMA)
+
+
 def _raise_alerts(store: TableStore, events: DataFrame, threshold: int) -> None:
     daily = events.groupBy("user_id", "load_date").agg(F.count("*").alias("events"))
     known = store.read("users", daily.drop("load_date").schema).join(daily.select("user_id"), "user_id", "left_semi")
@@ -89,3 +99,8 @@ def live_app_totals(stages: DataFrame, jobs: DataFrame, output: str) -> StreamJo
         store.upsert(APP_TOTALS_TABLE, changed, ["app_id"])
 
     return StreamJob(stages.sparkSession, [store_sink(app_totals(stages, jobs), output, upsert).outputMode("update")])
+
+
+def read_app_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The applications' totals as of the last batch."""
+    return TableStore(spark, output).read(APP_TOTALS_TABLE, APP_TOTALS_SCHEMA)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.events import PURCHASE, is_type
-from martforge.functions.times import to_instant
+from martforge.functions.times import epoch_micros
 from martforge.streaming.jobs import StreamJob
 from martforge.streaming.lateness import ALLOWED_DAYS_LATE, on_time_events
 from martforge.streaming.settling import read_settling, settling_sink
@@ -41,9 +41,7 @@ def visits(
     )
     reach = F.col("visit_end") + F.lit(silence)
     sink = settling_sink(single_event_visits, output, partial(_join_visits, silence=silence), reach, allowed_days)
-    # Visits are joined in every task before the shuffle, so a busy user sends visits and not events.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return StreamJob(events.sparkSession, [sink], settings)
+    return StreamJob(events.sparkSession, [sink])
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
@@ -52,15 +50,25 @@ def read_visits(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _join_visits(pieces: DataFrame, silence: timedelta) -> DataFrame:
-    """Join the pieces of each visit. A piece's session window is its own length plus the silence."""
-    extent = (F.col("visit_end") - F.col("visit_start") + F.lit(silence)).cast("decimal(18, 6)")
+    """Join the pieces of each visit.
+
+    Pieces that start within one slot as long as the silence always belong together, and are merged before
+    the shuffle. However busy a user is, the window then sees at most one row per slot.
+    """
+    slot = F.floor(epoch_micros(F.col("visit_start")) / (silence / timedelta(microseconds=1)))
+    merged = [
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        *(F.sum(name).alias(name) for name in ("events", "purchases", "spend")),
+    ]
+    by_start = Window.partitionBy("user_id").orderBy("visit_start")
+    latest_end = F.max("visit_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("instant", to_instant(F.col("visit_start")))
-        .groupBy("user_id", F.session_window("instant", F.make_interval(secs=extent)))
-        .agg(
-            F.min("visit_start").alias("visit_start"),
-            F.max("visit_end").alias("visit_end"),
-            *(F.sum(name).alias(name) for name in ("events", "purchases", "spend")),
-        )
-        .drop("session_window")
+        pieces.groupBy("user_id", slot)
+        .agg(*merged)
+        .withColumn("follows_gap", F.col("visit_start") > latest_end + F.lit(silence))
+        .withColumn("visit_no", F.count_if("follows_gap").over(by_start))
+        .groupBy("user_id", "visit_no")
+        .agg(*merged)
+        .drop("visit_no")
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.events import price_statistics
-from martforge.functions.times import to_zoneless
+from martforge.functions.times import event_day, event_hour
+from martforge.operators.dates import distinct_dates
 from martforge.operators.mart import TOP_RANKS
 from martforge.operators.prepare import drop_incomplete
 from martforge.operators.ranking import top_ranked
-from martforge.plans.incremental import distinct_dates
 from martforge.sources.store import TableStore
 from martforge.streaming.jobs import StreamJob, store_sink
-from martforge.streaming.lateness import ALLOWED_DAYS_LATE, set_aside_sink, watermarked
+from martforge.streaming.lateness import ALLOWED_DAYS_LATE, expiring_groups, on_time_events, set_aside_sink
 
 HOURLY_TABLE = "hourly_categories"
 HOURLY_SCHEMA = (
@@ -29,12 +29,11 @@ TRENDING_DAYS = 7
 
 def hourly_category_stats(events: DataFrame, output: str, allowed_days: int = ALLOWED_DAYS_LATE) -> StreamJob:
     """Keep price statistics per clock hour and category at ``output``. Clean events not on time are set aside."""
+    timely = on_time_events(events, allowed_days).withColumn("hour_start", event_hour())
     hours = (
-        watermarked(events, allowed_days)
-        .groupBy(F.window("instant", "1 hour"), "category_id")
+        expiring_groups(timely, "hour_start", ["category_id"], allowed_days + 1)
         .agg(F.count("*").alias("total_events"), *price_statistics())
-        .select(to_zoneless(F.col("window.start")).alias("hour_start"), "*")
-        .drop("window")
+        .drop("instant")
     )
 
     def upsert(store: TableStore, changed: DataFrame) -> None:
@@ -44,6 +43,11 @@ def hourly_category_stats(events: DataFrame, output: str, allowed_days: int = AL
     return StreamJob(events.sparkSession, [store_sink(hours, output, upsert).outputMode("update"), late])
 
 
+def read_hourly_category_stats(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly statistics as of the last batch."""
+    return TableStore(spark, output).read(HOURLY_TABLE, HOURLY_SCHEMA)
+
+
 def trending_products(
     events: DataFrame,
     output: str,
@@ -52,17 +56,22 @@ def trending_products(
     allowed_days: int = ALLOWED_DAYS_LATE,
 ) -> StreamJob:
     """Keep at ``output`` each category's top products, over all users, in a window that starts every day."""
+    starts = F.array(*(F.date_sub(event_day(), age) for age in range(days)))
+    timely = on_time_events(events, allowed_days).withColumn("window_start", F.explode(starts))
     counts = (
-        watermarked(events, allowed_days)
-        .groupBy(F.window("instant", f"{days} days", "1 day"), "category_id", "product_id")
+        expiring_groups(timely, "window_start", ["category_id", "product_id"], allowed_days + days)
         .agg(F.count("*").alias("interactions"))
-        .select(to_zoneless(F.col("window.start")).cast("date").alias("window_start"), "*")
-        .drop("window")
+        .drop("instant")
     )
     sink = store_sink(counts, output, partial(_merge_into_rankings, top=top))
     return StreamJob(events.sparkSession, [sink.outputMode("update")])
 
 
+def read_trending_products(spark: SparkSession, output: str) -> DataFrame:
+    """The rankings as of the last batch."""
+    return TableStore(spark, output).read(TRENDING_TABLE, TRENDING_SCHEMA)
+
+
 def _merge_into_rankings(store: TableStore, changed: DataFrame, top: int) -> None:
     """Rank the touched windows again.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.units import mebibytes, total
 from martforge.operators.intervals import join_covering
-from martforge.operators.joins import salted_join
+from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize
 
 NO_STEP = "(none)"
@@ -22,27 +22,29 @@ def cost_by_job(jobs: DataFrame, stages: DataFrame) -> DataFrame:
     ``missing_stages`` counts the listed stages that have no record.
     """
     stage_key = ["app_id", "stage_id"]
-    links = (
-        jobs.where(F.col("job_id").isNotNull())
-        .select("app_id", "job_id", F.explode_outer("stage_ids").alias("stage_id"))
-        .distinct()
+    links = jobs.where(F.col("job_id").isNotNull()).select(
+        "app_id", "job_id", F.explode_outer("stage_ids").alias("stage_id")
     )
-    listed_stages = (
+    owned = (
         links.unionByName(_counted(stages), allowMissingColumns=True)
+        .where(F.col("stage_id").isNotNull())
         .groupBy(*stage_key)
-        .agg(F.min("job_id").alias("owner"), *_sums())
+        .agg(F.min("job_id").alias("job_id"), F.count("job_id").alias("listings"), *_sums())
+        .where(F.col("listings") > 0)
     )
-    is_owned = F.col("owner") == F.col("job_id")
+    owned = materialize(owned, "owned-stages")
+    unrecorded = owned.where(F.col("stages") == 0).select(*stage_key, "listings")
+    linked = lookup_join(links.distinct(), unrecorded, stage_key, "left", weight="listings")
     return (
-        salted_join(links, listed_stages, stage_key, "left")
+        linked.unionByName(owned.drop("stage_id", "listings"), allowMissingColumns=True)
         .groupBy("app_id", "job_id")
         .agg(
             F.count("stage_id").alias("linked_stages"),
-            F.count_if(is_owned).alias("owned_stages"),
-            F.count_if(F.col("stages") == 0).alias("missing_stages"),
-            total(F.when(is_owned, F.col("num_complete_tasks"))).alias("tasks"),
-            mebibytes(F.sum(F.when(is_owned, F.col("shuffle_read_bytes")))).alias("read_mb"),
-            mebibytes(F.sum(F.when(is_owned, F.col("shuffle_write_bytes")))).alias("write_mb"),
+            F.count("stages").alias("owned_stages"),
+            F.count("listings").alias("missing_stages"),
+            total("num_complete_tasks").alias("tasks"),
+            mebibytes(F.sum("shuffle_read_bytes")).alias("read_mb"),
+            mebibytes(F.sum("shuffle_write_bytes")).alias("write_mb"),
         )
     )
 

@@ -15,7 +15,7 @@ BASELINE_RUNS = 10
 MIN_BASELINE_RUNS = 3
 SLOW_FACTOR = 1.5
 
-_RUNS_PER_BLOCK = 10_000
+RUNS_PER_BLOCK = 10_000
 
 
 def compare_settings(runs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def flag_slow_runs(
     """
     finished = finished_runs(runs, spans).select("run_id", *SETTING, "started_at", "run_ms")
     position = F.col("position")
-    block_size = max(_RUNS_PER_BLOCK, baseline_runs)
+    block_size = max(RUNS_PER_BLOCK, baseline_runs)
     home, next_reader = F.floor(position / block_size), F.floor((position + baseline_runs) / block_size)
     blocks = with_position(finished, [*SETTING, "started_at", "run_id"]).withColumn(
         "block", F.explode(F.sequence(home, next_reader))

@@ -46,8 +46,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         (f.name, _type_name(f.type)) for f in expected.schema
     ], f"{actual.schema} differs from {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or _close(got, wanted), f"{got} instead of {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected.cast(pa.schema(f.with_nullable(True) for f in actual.schema)))
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
+                assert _close(got, wanted), f"{actual.take([row]).to_pylist()} instead of {expected.take([row]).to_pylist()}"
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -66,16 +69,15 @@ def _type_name(data_type: pa.DataType) -> str:
     return str(data_type).removeprefix("large_")
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding error cannot change the order."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return table.sort_by([(field.name, "ascending") for field in order])
 
 
 def _close(got, wanted) -> bool:
-    if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
+    if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
