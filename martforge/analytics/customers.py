@@ -64,8 +64,9 @@ def _score_bars(buyers: DataFrame, merits: dict[str, Column], levels: int) -> di
     With these few numbers the scores are comparisons, and the buyers are never sorted or ranked.
     """
     merit = F.col("merit")
-    long_form = buyers.select(*(value.alias(name) for name, value in merits.items())).unpivot([], None, "score", "merit")
+    long_form = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     histogram = long_form.groupBy("score", "merit").count()
     seen = running(histogram, ["score"], merit, magnitude_slice(merit), F.sum, {"seen": F.col("count")}, totals=True)
-    quantiles = (F.min(F.when(levels * F.col("seen") >= level * F.col("seen_total"), merit)) for level in range(1, levels))
+    reached = (levels * F.col("seen") >= level * F.col("seen_total") for level in range(1, levels))
+    quantiles = (F.min(F.when(has_reached, merit)) for has_reached in reached)
     return dict(seen.groupBy("score").agg(F.array(*quantiles)).collect())

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from martforge.functions.times import event_week
 from martforge.functions.units import total
 from martforge.operators.joins import lookup_join
-from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS, heavy_activity, heavy_users, mark_heavy, user_activity
+from martforge.operators.mart import (
+    HEAVY_THRESHOLD,
+    TOP_RANKS,
+    heavy_activity,
+    heavy_users,
+    is_heavy,
+    mark_heavy,
+    user_activity,
+)
 from martforge.operators.prepare import timed
 from martforge.operators.ranking import top_ranked
 from martforge.sources.scratch import materialize, materialize_measured
@@ -40,7 +48,8 @@ def weekly_top_changes(events: DataFrame, threshold: int = HEAVY_THRESHOLD, top:
     )
     # One date per week: the calendar bounds this broadcast.
     active_weeks = F.broadcast(timed(events).select(event_week().alias("week_start")).distinct())
-    movement = F.when(F.col("previous_rank").isNull(), "entered").when(F.col("rank").isNull(), "left").otherwise("stayed")
+    has_entered, has_left = F.col("previous_rank").isNull(), F.col("rank").isNull()
+    movement = F.when(has_entered, "entered").when(has_left, "left").otherwise("stayed")
     return ranks.join(active_weeks, "week_start").withColumn("movement", movement)
 
 
@@ -52,24 +61,23 @@ def sweep_thresholds(
     All thresholds are counted side by side in one pass over the events.
     """
     levels = sorted({*thresholds, base})
-    user_events = F.col("user_events")
 
-    def per_level(**figures) -> Column:
-        rows = (
-            F.struct(F.lit(level).alias("threshold"), *(of(user_events > level).alias(name) for name, of in figures.items()))
-            for level in levels
+    def cohort_size(level: int) -> Column:
+        return F.struct(
+            F.lit(level).alias("threshold"),
+            F.count_if(is_heavy(level)).alias("heavy_users"),
+            total(F.when(is_heavy(level), F.col("user_events"))).alias("heavy_events"),
         )
-        return F.array(*rows).alias("levels")
 
-    cohort = materialize(heavy_users(user_activity(events), levels[0]), "cohort")
-    cohort_sizes = cohort.agg(
-        per_level(heavy_users=F.count_if, heavy_events=lambda is_heavy: total(F.when(is_heavy, user_events)))
-    ).select(F.inline("levels"))
+    def interactions(level: int) -> Column:
+        return F.struct(F.lit(level).alias("threshold"), F.count_if(is_heavy(level)).alias("interactions"))
 
+    cohort = materialize(heavy_users(user_activity(events), levels[0]), "cohort")
+    cohort_sizes = cohort.agg(F.array(*map(cohort_size, levels)).alias("levels")).select(F.inline("levels"))
     demand = (
         lookup_join(events, cohort, ["user_id"], weight="user_events")
         .groupBy(*_PAIR)
-        .agg(per_level(interactions=F.count_if))
+        .agg(F.array(*map(interactions, levels)).alias("levels"))
         .select(*_PAIR, F.inline("levels"))
         .where(F.col("interactions") > 0)
     )

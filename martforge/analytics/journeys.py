@@ -95,9 +95,9 @@ def match_last_views(events: DataFrame) -> DataFrame:
     """
     pair, time = ["user_id", "product_id"], F.col("event_time")
     steps = timed(events).where(is_type(VIEW, PURCHASE))
-    pairs = steps.groupBy(*pair).agg(F.count("*").alias("events"), F.bool_or(is_type(PURCHASE)).alias("bought"))
+    bought = steps.where(is_type(PURCHASE)).select(*pair).distinct()
     moments = (
-        lookup_join(steps, pairs.where("bought"), pair, "left_semi", weight="events")
+        lookup_join(steps, bought, pair, "left_semi")
         .groupBy(*pair, "event_time", "price")
         .agg(F.bool_or(is_type(VIEW)).alias("viewed"), F.count_if(is_type(PURCHASE)).alias("purchases"))
     )

@@ -9,7 +9,7 @@ from martforge.functions.events import PURCHASE, VIEW, is_type
 from martforge.functions.times import epoch_hours
 from martforge.functions.units import total
 from martforge.operators.graphs import bipartite_core, connected_components, page_rank
-from martforge.operators.joins import salted_join
+from martforge.operators.joins import lookup_join, salted_join
 from martforge.operators.mart import HEAVY_THRESHOLD, user_activity
 from martforge.operators.ordered import with_previous
 from martforge.operators.prepare import in_sessions
@@ -27,10 +27,11 @@ def linked_accounts(events: DataFrame, threshold: int = HEAVY_THRESHOLD) -> Data
     # Linking each account to the session's first connects them all without pairing them.
     shared_sessions = (
         logins.groupBy("user_session")
-        .agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"), F.count("*").alias("events"))
+        .agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
         .where(F.col("first") != F.col("last"))
+        .drop("last")
     )
-    links = salted_join(logins, shared_sessions, ["user_session"], weight="events")
+    links = lookup_join(logins, shared_sessions, ["user_session"])
     components = connected_components(links.select(F.col("user_id").alias("a"), F.col("first").alias("b")))
 
     members = (
@@ -39,10 +40,12 @@ def linked_accounts(events: DataFrame, threshold: int = HEAVY_THRESHOLD) -> Data
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "user_events")
     )
     members = materialize(members, "group-members")
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_users"), F.sum("user_events").alias("group_events"))
-    return salted_join(members.drop("user_events"), groups, ["group_id"], weight="group_users").withColumn(
-        "group_is_heavy", F.col("group_events") > threshold
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_users"),
+        F.sum("user_events").alias("group_events"),
+        (F.sum("user_events") > threshold).alias("group_is_heavy"),
     )
+    return salted_join(members.drop("user_events"), groups, ["group_id"], weight="group_users")
 
 
 def browse_rank(events: DataFrame) -> DataFrame:
@@ -59,9 +62,10 @@ def browse_rank(events: DataFrame) -> DataFrame:
     arrivals = materialize(arrivals, "moves")
     moves = arrivals.where(F.col("source").isNotNull())
 
-    ends = arrivals.select(
-        F.col("target").alias("node"), F.when(F.col("source").isNotNull(), F.col("weight")).alias("moves_in")
-    ).unionByName(moves.select(F.col("source").alias("node"), F.col("weight").alias("moves_out")), allowMissingColumns=True)
+    moved = F.when(F.col("source").isNotNull(), F.col("weight"))
+    incoming = arrivals.select(F.col("target").alias("node"), moved.alias("moves_in"))
+    outgoing = moves.select(F.col("source").alias("node"), moved.alias("moves_out"))
+    ends = incoming.unionByName(outgoing, allowMissingColumns=True)
     products = ends.groupBy("node").agg(*(total(name).alias(name) for name in ("moves_in", "moves_out")))
     return products.join(page_rank(products.select("node"), moves), "node").withColumnRenamed("node", "product_id")
 

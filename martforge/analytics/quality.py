@@ -58,7 +58,9 @@ def price_outliers(events: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFra
         "product_id", F.col("lower_middle").alias("median_price")
     )
     reason = (
-        F.when(price <= 0, "nonpositive").when(price > factor * median, "too_high").when(factor * price < median, "too_low")
+        F.when(price <= 0, "nonpositive")
+        .when(price > factor * median, "too_high")
+        .when(factor * price < median, "too_low")
     )
     return (
         salted_join(prices, medians, ["product_id"], "left")

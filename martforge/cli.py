@@ -79,8 +79,9 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
     load = partial(_load_events, spark, args, args.optimized)
     if args.history:
         setting = RunSetting(args.nodes, args.optimized, args.multiply)
-        run = experiments.run_measured(spark, load, setting, args.output, args.history, telemetry=args.telemetry, **limits)
-        result = run.mart
+        result = experiments.run_measured(
+            spark, load, setting, args.output, args.history, telemetry=args.telemetry, **limits
+        ).mart
     else:
         result = mart.publish_mart(load(), args.output, optimized=args.optimized, multiply=args.multiply, **limits)
     mart.print_preview(result)
@@ -123,7 +124,8 @@ def _timings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the reports of loose JSON history files to a shared history."""
-    history.append_reports(history.decode_reports(history.read_history_files(spark, args.input), args.strict), args.output)
+    files = history.read_history_files(spark, args.input)
+    history.append_reports(history.decode_reports(files, args.strict), args.output)
 
 
 def _import_event_logs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,47 +163,69 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run: Callable, choice: tuple[str, Sequence[str]] | None = None, **paths: str):
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> Callable:
+        """Add a command and return the function that adds its arguments."""
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        if choice:
-            sub.add_argument(choice[0], choices=choice[1], metavar=choice[0], help="one of: %(choices)s")
-        for path, meaning in paths.items():
-            sub.add_argument(path, help=meaning)
-        return sub
-
-    build = command("mart", _mart, input="the events", output="the folder of the mart")
-    sweep = command("sweep", _sweep, input="the events", output="the folder of the mart", history="the shared history")
-    for sub in (build, sweep):
-        sub.add_argument(
-            "--format",
-            choices=("exports", "csv", "landed", "parquet"),
-            default="exports",
-            help="the shop's CSV exports (default), any headered CSV with inferred types, the output of land, or Parquet",
-        )
-        sub.add_argument("--multiply", type=int, default=1, help="copies of the clean events to work on")
-    build.add_argument("--optimized", action="store_true", help="read the events once into a cache arranged by user")
-    build.add_argument("--threshold", type=int, default=HEAVY_THRESHOLD, help="a heavy user has more events than this")
-    build.add_argument("--top", type=int, default=TOP_RANKS, help="the last rank to keep in each category")
-    build.add_argument("--history", help="time every step and append the run's report to this shared history")
-    build.add_argument("--nodes", type=int, default=1, help="with --history: the cluster size to label the run with")
-    build.add_argument("--telemetry", help="with --history: also add the run to this folder of telemetry tables")
-    sweep.add_argument("--nodes", type=int, nargs="+", default=experiments.SWEPT_NODES, help="the sizes to compare")
-
-    land = command("land", _land, input="the CSV exports", output="the folder of the landed events")
-    land.add_argument("--file-bytes", type=int, default=ingest.LANDED_FILE_BYTES, help="the bound on a file's size")
-
-    refresh = command("refresh", _refresh, ("table", list(INCREMENTAL_TABLES)), input="Parquet events", output="the table's folder")
-    refresh.add_argument("--load-dates", type=date.fromisoformat, nargs="+", help="the deliveries to offer; default: all")
-
-    stream = command("stream", _stream, ("job", list(STREAMING_JOBS)), input="the inbox", output="the job's folder")
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: drain and stop')
-
-    command("timings", _timings, input="the shared history")
-    reports = command("import-reports", _import_reports, input="the history files", output="the shared history")
-    reports.add_argument("--strict", action="store_true", help="fail on a corrupt file instead of reporting it")
-    command("import-event-logs", _import_event_logs, input="the event logs", output="the folder of telemetry tables")
-
-    query = command("query", _query, ("name", list(named_queries())), input="the folder of input tables")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of printing its first rows")
+        return sub.add_argument
+
+    argument = command("mart", _mart)
+    _add_mart_arguments(argument)
+    argument("--optimized", action="store_true", help="read the events once into a cache arranged by user")
+    argument("--threshold", type=int, default=HEAVY_THRESHOLD, help="a heavy user has more events than this")
+    argument("--top", type=int, default=TOP_RANKS, help="the last rank to keep in each category")
+    argument("--history", help="time every step and append the run's report to this shared history")
+    argument("--nodes", type=int, default=1, help="with --history: the cluster size to label the run with")
+    argument("--telemetry", help="with --history: also add the run to this folder of telemetry tables")
+
+    argument = command("sweep", _sweep)
+    _add_mart_arguments(argument)
+    argument("history", help="the shared history")
+    argument("--nodes", type=int, nargs="+", default=experiments.SWEPT_NODES, help="the sizes to compare")
+
+    argument = command("land", _land)
+    argument("input", help="the CSV exports")
+    argument("output", help="the folder of the landed events")
+    argument("--file-bytes", type=int, default=ingest.LANDED_FILE_BYTES, help="the bound on a file's size")
+
+    argument = command("refresh", _refresh)
+    argument("table", choices=INCREMENTAL_TABLES)
+    argument("input", help="the events, as Parquet")
+    argument("output", help="the folder of the table")
+    argument("--load-dates", type=date.fromisoformat, nargs="+", help="the deliveries to offer; default: all")
+
+    argument = command("stream", _stream)
+    argument("job", choices=STREAMING_JOBS)
+    argument("input", help="the inbox")
+    argument("output", help="the folder of the job's tables and checkpoints")
+    argument("--every", help='keep running at this interval, such as "1 minute"; default: drain and stop')
+
+    argument = command("timings", _timings)
+    argument("input", help="the shared history")
+
+    argument = command("import-reports", _import_reports)
+    argument("input", help="the history files")
+    argument("output", help="the shared history")
+    argument("--strict", action="store_true", help="fail on a corrupt file instead of reporting it")
+
+    argument = command("import-event-logs", _import_event_logs)
+    argument("input", help="the event logs")
+    argument("output", help="the folder of telemetry tables")
+
+    argument = command("query", _query)
+    argument("name", choices=named_queries(), metavar="name", help="see the command list")
+    argument("input", help="the folder of input tables")
+    argument("--output", help="write the result to this new Parquet folder instead of printing its first rows")
     return parser
+
+
+def _add_mart_arguments(argument: Callable) -> None:
+    argument("input", help="the events")
+    argument("output", help="the folder of the mart")
+    argument(
+        "--format",
+        choices=("exports", "csv", "landed", "parquet"),
+        default="exports",
+        help="the shop's CSV exports (default), any headered CSV with inferred types, the output of land, or Parquet",
+    )
+    argument("--multiply", type=int, default=1, help="copies of the clean events to work on")

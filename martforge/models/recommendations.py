@@ -66,8 +66,9 @@ def _stock_shelves(seen: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("users"), F.max(F.struct("count", "category_id")).alias("home"))
     )
     stock = products.withColumn("category_id", F.explode(F.array("home.category_id", F.lit(None)))).drop("home")
+    stock = with_position(stock, ["category_id", F.desc("users"), "product_id"])
     # The shop's own shelf has no category. Wrapped in a struct, that null can be joined on.
-    stock = with_position(stock, ["category_id", F.desc("users"), "product_id"]).withColumn("shelf", F.struct("category_id"))
+    stock = stock.withColumn("shelf", F.struct("category_id"))
     extents = stock.groupBy("shelf").agg(
         F.min("position").alias("first_position"), F.count("*").alias("shelf_size"), F.sum("users").alias("shelf_users")
     )

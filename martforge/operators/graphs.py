@@ -91,7 +91,8 @@ def page_rank(
     states = Iterates(edges.sparkSession, "page-rank")
     score, is_own = F.col("score"), F.col("source") == F.col("target")
     next_score = (1 - damping + F.sum(F.col("share") * score)).alias("score")
-    history = [F.max(F.when(is_own, F.col(old))).alias(new) for old, new in (("score", "last"), ("last", "last_but_one"))]
+    # A node's edge to itself hands on its two previous scores.
+    history = [F.max(F.when(is_own, score)).alias("last"), F.max(F.when(is_own, F.col("last"))).alias("last_but_one")]
 
     scores = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("score"), F.lit(1.0).alias("last"))
     for write_no in count():

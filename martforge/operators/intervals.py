@@ -16,13 +16,20 @@ _NO_END = 2**63 - 1
 
 
 def join_covering(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    most_points: int | None = None,
 ) -> DataFrame:
     """Inner join on equal ``keys`` and ``start <= at < end``, all integers. A null ``end`` never comes.
 
     A join on the keys alone would compare every point of a key with every interval of it. Instead each
     interval is filed under the one or two cells that it touches on a grid just coarse enough for it,
     and a point looks up its own cell on each grid that its key uses, of which there are at most 17.
+    ``most_points`` is a bound on the points of any one key, if the caller has measured one.
     """
     keys = list(keys)
     last = F.coalesce(F.col(end) - 1, F.lit(_NO_END))
@@ -31,9 +38,10 @@ def join_covering(
     scaled = intervals.where(F.col(start) <= last).withColumn("_scale", scale)
     filed = scaled.withColumn("_cell", F.explode(F.sequence(_cell(F.col(start)), _cell(last))))
 
-    probes = salted_join(points, scaled.select(*keys, "_scale").distinct(), keys).withColumn("_cell", _cell(F.col(at)))
-    matches = probes.join(filed, [*keys, "_scale", "_cell"]).where(F.col(at).between(F.col(start), last))
-    return matches.drop("_scale", "_cell")
+    scales = scaled.select(*keys, "_scale").distinct()
+    probes = salted_join(points, scales, keys, most_rows=most_points).withColumn("_cell", _cell(F.col(at)))
+    near = salted_join(probes, filed, [*keys, "_scale", "_cell"], most_rows=most_points)
+    return near.where(F.col(at).between(F.col(start), last)).drop("_scale", "_cell")
 
 
 def _cell(value: Column) -> Column:

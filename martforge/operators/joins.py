@@ -37,11 +37,14 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with the rows of each hot key spread over many tasks.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the lookup rows of hot keys
-    are copied. ``weight`` names a lookup column that tells about how many rows each key has; without
-    it they are counted. A wrong weight costs balance, never correctness. A caller that has measured a
-    bound on the rows of any one key passes it as ``most_rows``, which saves the salting if none can be
-    hot. Starts no job.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the lookup rows of hot keys are
+    copied. The hot keys are found by counting ``rows``, unless the caller knows better:
+
+    - ``weight`` names a lookup column with each key's rough number of rows. The lookup must then hold
+      every hot key.
+    - ``most_rows`` is a measured bound on the rows of any one key, which may show that none is hot.
+
+    Getting either wrong costs balance, never correctness. No job is started.
     """
     keys = list(keys)
     if most_rows is not None and most_rows <= ROWS_PER_SALT:

@@ -53,27 +53,26 @@ def frequent_sets(members: DataFrame, support: int) -> DataFrame:
     """
     a_is_rarer = F.col("size_a") <= F.col("size_b")
     rare_first = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
-    pairs = overlapping_pairs(members, min_size=support, min_shared=support).select(
-        rare_first.alias("items"), F.col("shared").alias("groups"), F.least("size_a", "size_b").alias("rarer_size")
-    )
-    pairs, measured = materialize_measured(pairs, "frequent-pairs", most_rows=F.max("rarer_size"))
+    pairs = overlapping_pairs(members, min_size=support, min_shared=support)
+    pairs = materialize(pairs.select(rare_first.alias("items"), F.col("shared").alias("groups")), "frequent-pairs")
     followers = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
-    most_rows = measured["most_rows"]
 
-    def grow(occurrences: DataFrame) -> DataFrame:
+    def grow(occurrences: DataFrame, size: int | None) -> DataFrame:
+        """The occurrences of the sets that are one item longer."""
+        ends = occurrences.select("group", "items", F.element_at("items", -1).alias("last"))
         return (
-            occurrences.select("group", "items", F.element_at("items", -1).alias("last"))
-            .join(followers, "last")
+            salted_join(ends, followers, ["last"], most_rows=size)
             .join(members, ["group", "item"], "left_semi")
             .select("group", F.array_append("items", F.col("item")).alias("items"))
         )
 
-    levels = [pairs.select("items", "groups")]
-    occurrences = grow(members.select("group", F.array("item").alias("items")))
-    while measured["rows"]:
-        grown = grow(occurrences)
+    levels = [pairs]
+    singles = members.select("group", F.array("item").alias("items"))
+    occurrences, measured = materialize_measured(grow(singles, None), "occurrences")
+    while size := measured["rows"]:
+        grown = grow(occurrences, size)
         frequent = grown.groupBy("items").agg(F.count("*").alias("groups")).where(F.col("groups") >= support)
-        kept = salted_join(grown, frequent, ["items"], weight="groups", most_rows=most_rows)
+        kept = salted_join(grown, frequent, ["items"], weight="groups", most_rows=size)
         occurrences, measured = materialize_measured(kept, "occurrences")
         levels.append(occurrences.select("items", "groups"))
     return reduce(DataFrame.union, levels).distinct().withColumn("items", F.sort_array("items"))

@@ -16,7 +16,7 @@ from martforge.operators.prepare import cache_events, partition_by_user, replica
 from martforge.plans.mart import MART_TABLE, mart_input
 from martforge.session import session_settings
 from martforge.sources.history import append_reports
-from martforge.sources.scratch import materialize_measured
+from martforge.sources.scratch import materialize_measured, scratch_scope
 from martforge.sources.store import publish
 from martforge.sources.tables import small_table
 from martforge.telemetry import spans
@@ -68,7 +68,7 @@ def run_measured(
         counts[name] = measured["rows"]
         return result
 
-    with ExitStack() as cleanup:
+    with scratch_scope(spark), ExitStack() as cleanup:
         with recorder.step(spans.LOAD_DATA):
             events = replicate(mart_input(load()), setting.multiply)
             counts[spans.LOAD_DATA] = events.count()

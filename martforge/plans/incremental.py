@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martforge.functions.events import mean_price, merged_price_totals, price_totals
 from martforge.functions.times import event_day
@@ -21,6 +22,7 @@ from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete, timed
 from martforge.plans.mart import MART_TABLE, mart_input
+from martforge.sources.scratch import scratch_scope
 from martforge.sources.store import TableStore
 
 Merge = Callable[[TableStore, DataFrame], None]
@@ -47,7 +49,8 @@ def apply_deliveries(events: DataFrame, load_dates: Iterable[date], output: str,
     applied = {date.fromisoformat(day) for day in store.progress.get("deliveries", [])}
     fresh = sorted(set(load_dates) - applied)
     if fresh:
-        merge(store, events.where(F.col("load_date").isin(fresh)))
+        with scratch_scope(events.sparkSession):
+            merge(store, events.where(F.col("load_date").isin(fresh)))
         store.progress["deliveries"] = [day.isoformat() for day in sorted(applied.union(fresh))]
         store.commit()
     return fresh
@@ -74,13 +77,14 @@ def merge_into_mart(
     )
     activity = added.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     gained = (
-        lookup_join(activity, active_heavy, ["user_id"], weight="user_events")
+        lookup_join(activity, active_heavy, ["user_id"])
         .where(F.col("is_new") | ~was_heavy)
         .select("category_id", "product_id", F.col("total_events").alias("whale_interactions"))
     )
     interactions = F.sum("whale_interactions").alias("whale_interactions")
     demand = _add_to(store, "demand", gained, ["category_id", "product_id"], [interactions])
-    categories = _add_to(store, "categories", added.drop("user_id", "product_id"), ["category_id"], merged_price_totals())
+    prices = added.drop("user_id", "product_id")
+    categories = _add_to(store, "categories", prices, ["category_id"], merged_price_totals())
     stats = categories.select("*", mean_price())
     store.replace(MART_TABLE, steps.attach_category_stats(steps.top_products(demand, top), stats))
 
@@ -117,9 +121,8 @@ def merge_into_daily_categories(store: TableStore, batch: DataFrame) -> None:
             F.count_distinct("user_id").alias("users"),
             F.max("last_load_date").alias("last_load_date"),
         )
-        .select(
-            "event_day", "category_id", "total_events", "users", mean_price(), "max_price", "min_price", "last_load_date"
-        )
+        .withColumn("avg_price", mean_price())
+        .select(*StructType.fromDDL(DAILY_SCHEMA).names)
     )
     store.replace_partitions(DAILY_TABLE, restated, partition_by="event_day")
 

@@ -16,6 +16,7 @@ from martforge.session import session_settings
 from martforge.sources import csv_exports
 from martforge.sources.csv_exports import DIALECT, HEADER, TEXT_SCHEMA, typed_field
 from martforge.sources.findings import report_findings
+from martforge.sources.scratch import scratch_scope
 from martforge.sources.store import TableStore, publish
 from martforge.sources.tables import EVENT_SCHEMA
 
@@ -38,7 +39,9 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
     new_files = csv_exports.list_exports(spark, path).join(landed_files, "file_path", "left_anti")
     # A part of the listing that Spark already holds in memory to plan the scan.
     new_paths = [file.file_path for file in new_files.collect()]
-    if new_paths:
+    if not new_paths:
+        return store.read("events", LANDED_SCHEMA)
+    with scratch_scope(spark):
         files = csv_exports.inspect_exports(spark, path, only=new_paths)
         # A task reads at most this much text and writes one file, which is smaller. No shuffle is needed.
         splits = {"spark.sql.files.maxPartitionBytes": file_bytes, "spark.sql.files.openCostInBytes": file_bytes // 64}
@@ -69,7 +72,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` (an id or the price is not of its type) and ``incomplete`` (one is empty or NaN).
     """
     line = F.col("raw_line")
-    sound_files = lines.where((F.col("line_no") == 1) & (line == HEADER)).select("file_name", F.lit(True).alias("sound"))
+    sound_headers = lines.where((F.col("line_no") == 1) & (line == HEADER))
+    sound_files = sound_headers.select("file_name", F.lit(True).alias("sound"))
     body = lookup_join(lines.where(F.col("line_no") > 1), sound_files, ["file_name"], "left")
     options = {**DIALECT, "columnNameOfCorruptRecord": "misfit"}
     parsed = body.withColumn("fields", F.from_csv(line, f"{TEXT_SCHEMA}, misfit string", options))

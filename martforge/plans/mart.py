@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import mart as steps
 from martforge.operators.mart import HEAVY_THRESHOLD, PREVIEW_ROWS, TOP_RANKS
 from martforge.operators.prepare import MART_INPUT, drop_incomplete, kept_by_user, replicate
 from martforge.sources.csv_exports import read_exports
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize, scratch_scope
 from martforge.sources.store import TableStore, publish
 
 MART_TABLE = "mart"
@@ -40,10 +42,8 @@ def publish_mart(
     ``multiply`` repeats the clean events. The threshold is not multiplied, so more users are heavy.
     """
     events = replicate(mart_input(events), multiply)
-    if not optimized:
-        return steps.sort_mart(publish(build_mart(events, threshold, top), output, MART_TABLE))
-    with kept_by_user(events) as kept:
-        return steps.sort_mart(publish(build_mart(kept, threshold, top), output, MART_TABLE))
+    with scratch_scope(events.sparkSession), kept_by_user(events) if optimized else nullcontext(events) as source:
+        return steps.sort_mart(publish(build_mart(source, threshold, top), output, MART_TABLE))
 
 
 def mart_from_csv(
@@ -57,8 +57,9 @@ def mart_from_csv(
     top: int = TOP_RANKS,
 ) -> DataFrame:
     """Publish the mart of the CSV exports at ``path``, print its first rows and return it sorted."""
-    events = load_exports(spark, path, optimized)
-    mart = publish_mart(events, output, optimized=optimized, multiply=multiply, threshold=threshold, top=top)
+    with scratch_scope(spark):
+        events = load_exports(spark, path, optimized)
+        mart = publish_mart(events, output, optimized=optimized, multiply=multiply, threshold=threshold, top=top)
     print_preview(mart)
     return mart
 

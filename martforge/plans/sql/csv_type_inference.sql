@@ -17,7 +17,8 @@ SELECT file_name, column_no, head.value AS column_name, count(filled.value) AS f
     WHEN bool_and(is_integer AND try_cast(filled.value AS INT) IS NOT NULL) THEN 'int'
     WHEN bool_and(is_integer AND try_cast(filled.value AS BIGINT) IS NOT NULL) THEN 'bigint'
     WHEN bool_and(regexp_full_match(filled.value, '[+-]?0*[0-9]{1,38}')) THEN 'decimal'
-    WHEN bool_and(regexp_full_match(filled.value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')) THEN 'double'
+    WHEN bool_and(regexp_full_match(filled.value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN'))
+        THEN 'double'
     WHEN bool_and(regexp_full_match(filled.value, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d UTC')
                   AND try_cast(filled.value[:19] AS TIMESTAMP) IS NOT NULL) THEN 'timestamp'
     ELSE 'string'

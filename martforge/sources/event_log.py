@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The names under which a completed stage lists its byte counts.
@@ -39,11 +39,12 @@ def read_job_records(spark: SparkSession, path: str) -> DataFrame:
     started = _events(spark, path, "SparkListenerJobStart", _JOB_START)
     ended = _events(spark, path, "SparkListenerJobEnd", _JOB_END)
     result, stages = F.col("Job Result")["Result"], F.col("Stage Infos")
+    status = F.when(result.isNull(), "RUNNING").when(result == "JobSucceeded", "SUCCEEDED").otherwise("FAILED")
     return started.join(ended, ["app_id", "Job ID"], "left").select(
         "app_id",
         F.col("Job ID").alias("job_id"),
         F.array_max(stages)["Stage Name"].alias("job_name"),
-        F.when(result.isNull(), "RUNNING").when(result == "JobSucceeded", "SUCCEEDED").otherwise("FAILED").alias("status"),
+        status.alias("status"),
         stages["Stage ID"].alias("stage_ids"),
     )
 
@@ -53,7 +54,7 @@ def read_stage_attempts(spark: SparkSession, path: str) -> DataFrame:
     attempts = _events(spark, path, "SparkListenerStageCompleted", _STAGE_COMPLETED).select("app_id", "`Stage Info`.*")
     succeeded = F.col("Failure Reason").isNull()
 
-    def metric(names: tuple[str, ...]):
+    def metric(names: tuple[str, ...]) -> Column:
         matching = F.filter("Accumulables", lambda entry: entry["Name"].isin(*names))
         return F.aggregate(matching, F.lit(0).cast("long"), lambda so_far, entry: so_far + entry["Value"].cast("long"))
 

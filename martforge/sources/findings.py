@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from martforge.sources.scratch import new_folder
+from martforge.sources.scratch import application_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ def report_findings(findings: DataFrame, problem: str) -> list[str]:
     for description in descriptions:
         log.warning("%s: %s", problem, description)
     if len(first) > LOGGED_FINDINGS:
-        folder = new_folder(findings.sparkSession, "findings")
+        folder = f"{application_folder(findings.sparkSession)}/findings-{uuid4().hex}"
         findings.write.json(folder)
         log.warning("%s: there are more; the whole list is in %s", problem, folder)
     return descriptions

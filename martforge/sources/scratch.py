@@ -7,6 +7,9 @@ planner its true size. All scratch data of an application lies in one folder nam
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +20,8 @@ from martforge.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -30,9 +35,29 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The folder under which all scratch data of this application lies."""
+    return f"{shared_root(spark)}/martforge-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a scratch folder that nothing has used."""
-    return f"{shared_root(spark)}/martforge-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """The path of a scratch folder that nothing has used, inside the current :func:`scratch_scope` if any."""
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and remove it afterwards.
+
+    For work that ends in stored tables. A lazy result that was built inside cannot be read outside.
+    """
+    parent, name = Folder(spark, application_folder(spark)), f"scope-{uuid4().hex}"
+    token = _scope.set(f"{parent.path}/{name}")
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        parent.remove(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

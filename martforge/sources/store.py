@@ -7,12 +7,13 @@ folders that count and how far the job has come::
     <root>/_commits/000000007.json
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
 
-Nothing is ever overwritten or removed. A store has one writer at a time and any number of readers.
+Nothing is ever overwritten. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -28,6 +29,8 @@ from martforge.sources.tables import small_table
 
 # Upserts are stored as they come and merged into one folder when there are more than this many.
 MAX_UPSERTS = 8
+# A superseded folder is left for this many further commits, for the readers that are still at it.
+KEPT_COMMITS = 20
 
 
 @dataclass
@@ -52,6 +55,7 @@ class TableStore:
         last = json.loads(self._commits.read_text(_commit_name(self._version))) if self._version else {}
         self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
         self.progress: dict[str, Any] = last.get("progress", {})
+        self.own_writes: set[str] = set()
 
     def read(self, name: str, schema: str | StructType | None = None, partitions: Iterable | None = None) -> DataFrame:
         """Open a table, or only the given partitions of it.
@@ -105,14 +109,16 @@ class TableStore:
         self._commits.rename(draft, _commit_name(self._version + 1))
         self._version += 1
 
+    def used_writes(self) -> set[str]:
+        """The folders ``<table>/write=<id>`` that hold current rows."""
+        return {f"{name}/{folder.split('/')[0]}" for name, table in self._tables.items() for folder in table.folders}
+
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which an operator may expire while no job is running."""
-        unused = []
-        for name, table in self._tables.items():
-            used = {folder.partition("/")[0] for folder in table.folders}
-            writes = Folder(self.spark, f"{self.root}/{name}")
-            unused += [f"{writes.path}/{write}" for write in writes.names() if write not in used]
-        return unused
+        """The paths of superseded and abandoned writes, which may be expired while no job is running."""
+        writes = {
+            f"{name}/{write}" for name in self._tables for write in Folder(self.spark, f"{self.root}/{name}").names()
+        }
+        return [f"{self.root}/{write}" for write in sorted(writes - self.used_writes())]
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[_Table, list[str]]:
         write = f"write=w{uuid4().hex}"
@@ -125,6 +131,7 @@ class TableStore:
         else:
             rows.write.parquet(path)
             written = [write]
+        self.own_writes.add(f"{name}/{write}")
         table = self._tables.setdefault(name, _Table({}))
         table.schema = rows.schema.toNullable().jsonValue()
         return table, written
@@ -150,6 +157,23 @@ class TableStore:
         return version
 
 
+class Retention:
+    """Lets a long-running writer remove its own superseded folders. It never touches those of other runs."""
+
+    def __init__(self) -> None:
+        self._in_use: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
+
+    def after_commit(self, store: TableStore) -> None:
+        """Note what the commit has superseded, and remove what was superseded long enough ago."""
+        own = self._in_use | store.own_writes
+        self._in_use = own & store.used_writes()
+        self._superseded.append(own - self._in_use)
+        if len(self._superseded) > KEPT_COMMITS:
+            for write in self._superseded.popleft():
+                Folder(store.spark, store.root).remove(write)
+
+
 def publish(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace one table of a store and return it. Readers see the old rows or the new, never a mix."""
     store = TableStore(rows.sparkSession, root)

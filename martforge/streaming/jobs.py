@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martforge.session import session_settings
-from martforge.sources.store import TableStore
+from martforge.sources.scratch import scratch_scope
+from martforge.sources.store import Retention, TableStore
 from martforge.sources.tables import SCHEMAS
 
 # Expired state is dropped with the next batch of data, not in an extra, empty one.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -54,28 +56,35 @@ def store_sink(stream: DataFrame, output: str, merge: Callable[[TableStore, Data
     The batch's number is committed with the tables. Spark repeats a batch if it stopped before noting it
     in its own checkpoint, and the number shows that such a batch is already in.
     """
+    retention = Retention()
+    # A stateful query turns adaptive execution off for itself. The merge is an ordinary batch job.
+    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, output)
+        spark = batch.sparkSession
+        store = TableStore(spark, output)
         last = store.progress.get("batch", -1)
         if batch_id == last:
             # The rows are not needed, but stateful operators save their state only when they run.
             batch.write.format("noop").mode("append").save()
             return
         if batch_id != last + 1:
-            raise RuntimeError(f"{output} is at batch {last} and its checkpoint at {batch_id}: they do not belong together")
-        merge(store, batch)
+            raise RuntimeError(f"{output} (batch {last}) and its checkpoint (batch {batch_id}) do not belong together")
+        with scratch_scope(spark), session_settings(spark, adaptive):
+            merge(store, batch)
         store.progress["batch"] = batch_id
         store.commit()
+        retention.after_commit(store)
 
-    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_of(output))
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", _checkpoint_of(output))
 
 
 def folder_sink(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
     """Append a stream to the plain Parquet folder ``<output>/<name>``, exactly once."""
-    return stream.writeStream.format("parquet").options(path=f"{output}/{name}", checkpointLocation=checkpoint_of(output, name))
+    writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
+    return writer.option("checkpointLocation", _checkpoint_of(output, name))
 
 
-def checkpoint_of(output: str, name: str = "store") -> str:
+def _checkpoint_of(output: str, name: str = "store") -> str:
     """A query's checkpoint lies beside its output, so that the two are kept and moved together."""
     return f"{output}/checkpoints/{name}"

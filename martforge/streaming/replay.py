@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.dates import delivery_batches
+from martforge.session import session_settings
 from martforge.sources.files import Folder
 from martforge.sources.scratch import new_folder
 from martforge.streaming.jobs import StreamJob, read_inbox
 
 REPLAY_BATCHES = 3
 
+_OPEN_FILES = 4
+
 
 class Feed:
     """A stored table, cut into numbered batches that are released into a scratch inbox one at a time."""
@@ -21,7 +24,9 @@ class Feed:
     def __init__(self, table: str, rows: DataFrame, batch_no: Column) -> None:
         spark = rows.sparkSession
         self._folder = Folder(spark, new_folder(spark, "feed"))
-        rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(f"{self._folder.path}/waiting")
+        # With a file open for each batch, the rows need not be sorted by batch first.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+            rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(f"{self._folder.path}/waiting")
         inbox = Folder(spark, f"{self._folder.path}/inbox")
         inbox.create()
         self.stream = read_inbox(spark, inbox.path, table)

@@ -4,7 +4,8 @@ WITH on_time AS (
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL AND NOT isnan(price)
       AND load_date - event_time::DATE BETWEEN 0 AND 3
 ), gaps AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS is_gap
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS is_gap
     FROM on_time
 ), numbered AS (
     SELECT *, count(*) FILTER (is_gap) OVER (PARTITION BY user_id ORDER BY event_time) AS visit_no FROM gaps

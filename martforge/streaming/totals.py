@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import salted_join
+from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete
 from martforge.plans.incremental import merge_into_mart
@@ -17,7 +17,9 @@ from martforge.streaming.jobs import StreamJob, store_sink
 from martforge.telemetry.applications import app_totals
 
 PROFILES_TABLE = "profiles"
-PROFILES_SCHEMA = "user_id bigint, user_events bigint, unique_categories bigint, avg_check double, last_seen timestamp_ntz"
+PROFILES_SCHEMA = (
+    "user_id bigint, user_events bigint, unique_categories bigint, avg_check double, last_seen timestamp_ntz"
+)
 ALERTS_TABLE = "alerts"
 ALERTS_SCHEMA = "user_id bigint, heavy_since date, events_by_then bigint"
 APP_TOTALS_TABLE = "app_totals"
@@ -50,9 +52,14 @@ def _merge_into_profiles(store: TableStore, events: DataFrame) -> None:
     added = events.groupBy(*key).agg(
         F.count("*").alias("events"), F.sum("price").alias("price_sum"), F.max("event_time").alias("last_seen")
     )
-    known = salted_join(store.read("totals", added.schema), events.select("user_id").distinct(), ["user_id"], "left_semi")
-    sums = [F.sum("events").alias("events"), F.sum("price_sum").alias("price_sum"), F.max("last_seen").alias("last_seen")]
-    changed = store.upsert("totals", known.unionByName(added).groupBy(*key).agg(*sums), key)
+    users = events.select("user_id").distinct()
+    known = lookup_join(store.read("totals", added.schema), users, ["user_id"], "left_semi")
+    merged = (
+        known.unionByName(added)
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in ("events", "price_sum")), F.max("last_seen").alias("last_seen"))
+    )
+    changed = store.upsert("totals", merged, key)
     profiles = changed.groupBy("user_id").agg(
         F.sum("events").alias("user_events"),
         F.count("*").alias("unique_categories"),
@@ -78,18 +85,21 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def _raise_alerts(store: TableStore, events: DataFrame, threshold: int) -> None:
     daily = events.groupBy("user_id", "load_date").agg(F.count("*").alias("events"))
-    known = store.read("users", daily.drop("load_date").schema).join(daily.select("user_id"), "user_id", "left_semi")
+    known = store.read("users", daily.schema).select("user_id", "events")
     # A user's earlier total has no date and so comes first. The window sees one row per delivery.
-    ledger = daily.unionByName(known, allowMissingColumns=True)
     so_far = F.sum("events").over(Window.partitionBy("user_id").orderBy(F.asc_nulls_first("load_date")))
-    by_then = F.col("events_by_then")
-    alerts = (
-        ledger.withColumn("events_by_then", so_far)
-        .where(F.col("load_date").isNotNull() & (by_then > threshold) & (by_then - F.col("events") <= threshold))
-        .select("user_id", F.col("load_date").alias("heavy_since"), by_then)
+    is_new, by_then = F.col("load_date").isNotNull(), F.col("events_by_then")
+    crosses = is_new & (by_then > threshold) & (by_then - F.col("events") <= threshold)
+    alert = F.when(crosses, F.struct(F.col("load_date").alias("heavy_since"), by_then))
+    changed = (
+        daily.unionByName(known, allowMissingColumns=True)
+        .withColumn("events_by_then", so_far)
+        .where(is_new)
+        .groupBy("user_id")
+        .agg(F.max(by_then).alias("events"), F.max(alert).alias("alert"))
     )
-    store.append(ALERTS_TABLE, alerts)
-    store.upsert("users", ledger.groupBy("user_id").agg(F.sum("events").alias("events")), ["user_id"])
+    changed = store.upsert("users", changed, ["user_id"])
+    store.append(ALERTS_TABLE, changed.where(F.col("alert").isNotNull()).select("user_id", "alert.*"))
 
 
 def live_app_totals(stages: DataFrame, jobs: DataFrame, output: str) -> StreamJob:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martforge.functions.units import mebibytes, total
 from martforge.operators.intervals import join_covering
 from martforge.operators.joins import lookup_join, salted_join
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize, materialize_measured
 
 NO_STEP = "(none)"
 
@@ -34,7 +34,7 @@ def cost_by_job(jobs: DataFrame, stages: DataFrame) -> DataFrame:
     )
     owned = materialize(owned, "owned-stages")
     unrecorded = owned.where(F.col("stages") == 0).select(*stage_key, "listings")
-    linked = lookup_join(links.distinct(), unrecorded, stage_key, "left", weight="listings")
+    linked = lookup_join(links.distinct(), unrecorded, stage_key, "left")
     return (
         linked.unionByName(owned.drop("stage_id", "listings"), allowMissingColumns=True)
         .groupBy("app_id", "job_id")
@@ -57,11 +57,11 @@ def cost_by_step(runs: DataFrame, spans: DataFrame, stages: DataFrame) -> DataFr
     """
     apps = runs.select("run_id", "app_id")
     submitted = _counted(stages).where(F.col("submitted_ms").isNotNull())
-    moments = materialize(submitted.groupBy("app_id", "submitted_ms").agg(*_sums()), "stage-moments")
+    moments, measured = materialize_measured(submitted.groupBy("app_id", "submitted_ms").agg(*_sums()), "stage-moments")
     run_spans = materialize(salted_join(spans.distinct(), apps, ["run_id"]), "run-spans")
+    covered = join_covering(moments, run_spans, ["app_id"], "submitted_ms", "start_ms", "end_ms", measured["rows"])
     winners = (
-        join_covering(moments, run_spans.drop("step"), ["app_id"], "submitted_ms", "start_ms", "end_ms")
-        .groupBy("run_id", "submitted_ms", *_AMOUNTS)
+        covered.groupBy("run_id", "submitted_ms", *_AMOUNTS)
         .agg(F.max("seq").alias("seq"))
         .groupBy("run_id", "seq")
         .agg(*_sums())

@@ -108,7 +108,7 @@ class RunRecorder:
         return {name: round(totals[name], 2) if totals else 0.0 for name in names}
 
     def _settled_jobs(self) -> list[SparkJobInfo]:
-        """The jobs started since the recorder was made. Their status trails their end by a moment, which is waited for."""
+        """The jobs started since the recorder was made. Their status trails their end, so it is waited for."""
         job_ids = self._known_jobs() - self._earlier_jobs
         deadline = time.monotonic() + _STATUS_WAIT_SECONDS
         while True:

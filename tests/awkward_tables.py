@@ -98,7 +98,8 @@ def _events(rng: Random) -> list[tuple]:
         if category == -7 and rng.random() < 0.2:
             price = INFINITY
         delivered = time.date() + timedelta(days=rng.choice([0] * 8 + [1, 2, 3, 3, 4, 16, -1]))
-        fields = (time, event_type, product, category, rng.choice(CATEGORY_CODES), rng.choice(BRANDS), price, user, session)
+        code, brand = rng.choice(CATEGORY_CODES), rng.choice(BRANDS)
+        fields = (time, event_type, product, category, code, brand, price, user, session)
         rows.append((*(_or_null(rng, field, 0.02) for field in fields), delivered))
 
     for _ in range(260):
@@ -115,14 +116,21 @@ def _events(rng: Random) -> list[tuple]:
 
     resent = [(*row[:-1], row[-1] + timedelta(days=rng.choice([0, 0, 1, 3, 9]))) for row in rng.sample(rows, 250)]
     purchase = (SESSION_STARTS[1], "purchase", 1, CATEGORIES[1], None, None, 2.0)
-    on_the_threshold = [(*purchase, user, None, SESSION_STARTS[1].date()) for user in (16, 17, 50, 51) for _ in range(user)]
-    return rows + resent + [(*row[:7], row[7] + 600, *row[8:]) for row in on_the_threshold]
+    for size in (16, 17, 50, 51):
+        rows += [(*purchase, 600 + size, None, SESSION_STARTS[1].date())] * size
+    return rows + resent
 
 
 def _csv_lines(rng: Random) -> list[tuple]:
     bad_ids = ["", '""', "anonymous", "1.213E+18", str(2**63), "9" * 39, " 7", "7 ", "7.0", "7L", "٧"]
     times = ["2024-03-10 02:30:00 UTC", "2024-02-29 23:59:59 UTC", '"2024-03-04 08:30:34 UTC"']
-    bad_times = ["", "2023-02-29 00:00:00 UTC", "2024-03-04 24:00:00 UTC", "2024-03-04 08:30:34", "2024-3-4 8:30:34 UTC"]
+    bad_times = [
+        "",
+        "2023-02-29 00:00:00 UTC",
+        "2024-03-04 24:00:00 UTC",
+        "2024-03-04 08:30:34",
+        "2024-3-4 8:30:34 UTC",
+    ]
     prices = ["1.50", "0", "-3.25", '"4.20"', "1e2", ".5", "5."]
     bad_prices = ["", "NaN", "nan", "n/a", '"4,20"', "Infinity", "1e999", "1d", " 1.5"]
     brands = ["", "lumo", " Lümo ", '"a, b"', '"say ""hi"""', "back\\", '"back\\"', "#1", '"' + "x" * 5000 + '"']
@@ -143,7 +151,8 @@ def _csv_lines(rng: Random) -> list[tuple]:
             field(["s1", "s2"], [""]),
         ]
         whole = ",".join(fields)
-        damaged = ["", "  ", HEADER, whole + ",", whole + ",extra", ",".join(fields[:8]), ",".join(fields[:5]) + ',"cut, of']
+        cut_off = [",".join(fields[:8]), ",".join(fields[:5]) + ',"cut, of']
+        damaged = ["", "  ", HEADER, whole + ",", whole + ",extra", *cut_off]
         return rng.choice(damaged) if rng.random() < dirt else whole
 
     swapped = HEADER.replace("product_id", "@").replace("user_id", "product_id").replace("@", "user_id")
@@ -157,7 +166,8 @@ def _csv_lines(rng: Random) -> list[tuple]:
         "blank-header.csv": ["", "12", "", "13"],
         "headless.csv": [None, HEADER, line(0.0)],
     }
-    return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1) if text is not None]
+    numbered = ((name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1))
+    return [row for row in numbered if row[-1] is not None]
 
 
 def _app(rng: Random) -> str:
@@ -226,27 +236,29 @@ def _jobs(rng: Random) -> list[tuple]:
 
 def _history(rng: Random) -> list[tuple]:
     def metrics() -> dict:
-        counts = {name: _or_null(rng, rng.randrange(60), 0.2) for name in ("jobs_count", "stages_count", "stages_completed")}
+        names = ("jobs_count", "stages_count", "stages_completed")
+        counts = {name: _or_null(rng, rng.randrange(60), 0.2) for name in names}
         return {**counts, "shuffle_read_mb": _or_null(rng, 96.08, 0.2), "shuffle_write_mb": 0.0}
 
     def timings() -> list[tuple]:
-        return [(step, rng.choice([None, 0.0, 0.25, -1.5, 8.0, 8.01, 16.0])) for step in rng.sample(STEPS, rng.randrange(8))]
+        steps = rng.sample(STEPS, rng.randrange(8))
+        return [(step, rng.choice([None, 0.0, 0.25, -1.5, 8.0, 8.01, 16.0])) for step in steps]
 
-    labels = ["1Node_Opt-False", '3Node "é"\n']
-    return [
-        (f"old-{number}", rng.choice(labels), *(_or_null(rng, value, 0.15) for value in (35.09, 1e-7, metrics(), timings())))
-        for number in range(40)
-    ]
+    def figures() -> list:
+        return [_or_null(rng, value, 0.15) for value in (35.09, 1e-7, metrics(), timings())]
+
+    return [(f"old-{number}", rng.choice(["1Node_Opt-False", '3Node "é"\n']), *figures()) for number in range(40)]
 
 
 def _object(rng: Random, integers: Sequence[str] = (), numbers: Sequence[str] = (), **others) -> dict:
     """A JSON object in random key order, in which keys go missing and values have the wrong type."""
     non_numbers = [None, "12", "n/a", "", True, [1, {"jobId": 2}], {"status": "COMPLETE"}]
-    members = {
-        **{key: rng.choice([*non_numbers, 1.5, 2.0, 2**70]) if rng.random() < 0.2 else rng.randrange(10**7) for key in integers},
-        **{key: rng.choice(non_numbers) if rng.random() < 0.2 else rng.choice([3, 0.25, 7.5, 15, -2.5, 1e-9]) for key in numbers},
-        **others,
-    }
+    members = {}
+    for key in integers:
+        members[key] = rng.choice([*non_numbers, 1.5, 2.0, 2**70]) if rng.random() < 0.2 else rng.randrange(10**7)
+    for key in numbers:
+        members[key] = rng.choice(non_numbers) if rng.random() < 0.2 else rng.choice([3, 0.25, 7.5, 15, -2.5, 1e-9])
+    members.update(others)
     return {key: members[key] for key in rng.sample(list(members), len(members)) if rng.random() < 0.9}
 
 

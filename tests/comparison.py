@@ -50,7 +50,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-                assert _close(got, wanted), f"{actual.take([row]).to_pylist()} instead of {expected.take([row]).to_pylist()}"
+                assert _close(got, wanted), f"{name} should be {wanted} in {actual.take([row]).to_pylist()}"
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

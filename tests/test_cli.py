@@ -76,10 +76,15 @@ def test_a_run_of_its_own_feeds_the_telemetry(spark, exports, tmp_path):
         "spark.eventLog.dir": logs,
         "spark.checkpoint.dir": tmp_path / "checkpoints",
     }
-    submit = " ".join(["--master local[2]", *(f"--conf {key}={value}" for key, value in settings.items()), "pyspark-shell"])
-    command = ["--log-file", "run.log", "mart", exports, "mart", "--optimized", "--history", history, "--telemetry", tables]
-    environment = {**os.environ, "PYSPARK_SUBMIT_ARGS": submit, "PYTHONPATH": str(Path(martforge.__file__).parents[1])}
-    subprocess.run([sys.executable, "-m", "martforge", *command], cwd=tmp_path, env=environment, check=True, timeout=600)
+    options = " ".join(f"--conf {key}={value}" for key, value in settings.items())
+    environment = {
+        **os.environ,
+        "PYSPARK_SUBMIT_ARGS": f"--master local[2] {options} pyspark-shell",
+        "PYTHONPATH": str(Path(martforge.__file__).parents[1]),
+    }
+    command = [sys.executable, "-m", "martforge", "--log-file", "run.log", "mart", exports, "mart", "--optimized"]
+    command += ["--history", history, "--telemetry", tables]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
     assert "1Node_Opt-True took" in (tmp_path / "run.log").read_text()
 
     main(["import-event-logs", str(logs), tables])
@@ -87,5 +92,6 @@ def test_a_run_of_its_own_feeds_the_telemetry(spark, exports, tmp_path):
     costs = {row.step: row for row in telemetry.step_shuffle_cost(spark, tables).collect()}
     assert telemetry.telemetry_gaps(spark, tables).isEmpty()
     assert costs[spans.OPTIMIZATION_OVERHEAD].write_mb > 0.1
-    assert sum(costs[step].write_mb for step in spans.STANDARD_STEPS) == pytest.approx(measured.shuffle_write_mb, abs=0.01)
-    assert sum(costs[step].stages for step in spans.STANDARD_STEPS) == measured.stages_completed
+    in_steps = [costs[step] for step in spans.STANDARD_STEPS]
+    assert sum(cost.write_mb for cost in in_steps) == pytest.approx(measured.shuffle_write_mb, abs=0.01)
+    assert sum(cost.stages for cost in in_steps) == measured.stages_completed

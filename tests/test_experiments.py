@@ -34,7 +34,8 @@ def test_a_run_appends_one_nested_report_and_warns_of_what_it_cannot_measure(spa
     run = experiments.run_measured(spark, lambda: events, setting, str(tmp_path / "mart"), str(tmp_path / "history"))
     assert run.mart.first().whale_interactions == 51
 
-    (report,) = [json.loads(line) for file in tmp_path.glob("history/*/part-*") for line in file.read_text().splitlines()]
+    (line,) = [line for file in tmp_path.glob("history/*/part-*") for line in file.read_text().splitlines()]
+    report = json.loads(line)
     metrics = report["spark_api_metrics"]
     assert report["experiment"] == "3Node_Opt-True"
     assert tuple(report["stages_timing"]) == spans.STANDARD_STEPS

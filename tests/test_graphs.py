@@ -65,8 +65,10 @@ def test_the_core_outlasts_a_tail_that_unravels_link_by_link(spark):
 
 
 def test_page_rank_with_cycles_dead_ends_and_loners(spark):
-    weights = {(0, 1): 1, (1, 0): 5, (2, 3): 1, (3, 4): 1, (4, 5): 1, (5, 2): 1, (6, 2): 3, (6, 7): 1, (8, 8): 2, (8, 0): 1}
-    edges = small_table(spark, [(*edge, weight) for edge, weight in weights.items()], "source bigint, target bigint, weight bigint")
+    cycles = {(0, 1): 1, (1, 0): 5, (2, 3): 1, (3, 4): 1, (4, 5): 1, (5, 2): 1, (8, 8): 2}
+    weights = {**cycles, (6, 2): 3, (6, 7): 1, (8, 0): 1}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = small_table(spark, rows, "source bigint, target bigint, weight bigint")
     scores = dict(page_rank(spark.range(11).toDF("node"), edges).collect())
     assert scores == pytest.approx(exact_page_rank(list(range(11)), weights), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
@@ -107,7 +109,8 @@ def test_overlapping_pairs_miss_nothing(spark, min_size, min_shared, min_similar
     expected = [
         (a, b, len(groups[a]), len(groups[b]), shared)
         for a, b in combinations(sorted(item for item in groups if len(groups[item]) >= min_size), 2)
-        if (shared := len(groups[a] & groups[b])) >= min_shared and shared / len(groups[a] | groups[b]) >= min_similarity
+        if (shared := len(groups[a] & groups[b])) >= min_shared
+        and shared / len(groups[a] | groups[b]) >= min_similarity
     ]
     pairs = overlapping_pairs(members_table(spark, groups), min_size, min_shared, min_similarity)
     assert expected

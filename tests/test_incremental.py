@@ -86,4 +86,5 @@ def test_a_late_event_fills_gaps_in_the_catalog_but_overwrites_nothing_newer(spa
     events = events_table(spark, [*on_time, event(category=12, price=9.0, brand="newer", at=ONE_DAY, late=4)])
     for load_dates in ([day(0), day(2)], [day(5)]):
         apply_deliveries(events, load_dates, str(tmp_path), merge_into_catalog)
-    assert stored(spark, tmp_path, CATALOG_TABLE) == [(100, 11, "newer", 3.0, START, START + 2 * ONE_DAY, START + ONE_DAY)]
+    (product,) = stored(spark, tmp_path, CATALOG_TABLE)
+    assert product == (100, 11, "newer", 3.0, START, START + 2 * ONE_DAY, START + ONE_DAY)

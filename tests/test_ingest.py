@@ -48,7 +48,8 @@ def test_exports_with_other_line_ends_compression_and_names(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line()}".encode()))
     (tmp_path / "empty.csv").touch()
     fields = (datetime(2024, 3, 4, 8, 30, 34), "view", 100, CATEGORY, None, 'a, "b"', 2.5, 1, "s-100")
-    assert sorted(rows_of(read_exports(spark, str(tmp_path)))) == [("packed.csv.gz", *fields), ("windows +1 é.csv", *fields)]
+    events = sorted(rows_of(read_exports(spark, str(tmp_path))))
+    assert events == [("packed.csv.gz", *fields), ("windows +1 é.csv", *fields)]
 
 
 @pytest.mark.parametrize("optimized", [False, True])
@@ -105,7 +106,8 @@ def test_landing_again_or_after_a_stop_doubles_nothing(spark, tmp_path, monkeypa
 def test_each_user_lies_whole_in_one_slice(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     users = queries.events_by_user(spark, data_dir).collect()
-    assert sorted(user[:2] for user in users) == sorted(fetch(data_dir, "SELECT user_id, count(*) FROM clean_events GROUP BY 1"))
+    expected = fetch(data_dir, "SELECT user_id, count(*) FROM clean_events GROUP BY user_id")
+    assert sorted(user[:2] for user in users) == sorted(expected)
     slices = 4 * spark.sparkContext.defaultParallelism
     assert all(0 <= user.slice_no < user.slice_count == slices for user in users)
     if len(users) >= 100 * slices:

@@ -56,7 +56,9 @@ def test_nothing_to_learn_from(spark, empty_dir, query):
 def test_segments_are_compact_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     users = queries.user_segments(spark, data_dir).toPandas()
-    profiles = "SELECT user_id, count(*), count(DISTINCT category_id) FROM clean_events WHERE isfinite(price) GROUP BY 1"
+    profiles = """
+        SELECT user_id, count(*), count(DISTINCT category_id) FROM clean_events WHERE isfinite(price) GROUP BY user_id
+    """
     assert sorted(users.iloc[:, :3].itertuples(index=False)) == sorted(fetch(data_dir, profiles))
 
     points = np.log(np.column_stack([users.user_events, users.unique_categories, 1 + users.avg_check.clip(lower=0)]))
@@ -77,7 +79,8 @@ def test_identical_users_share_one_segment(spark):
 def test_recommendations_beat_the_best_sellers(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     seen = training_products(data_dir)
-    later = set(fetch(data_dir, f"SELECT user_id, product_id FROM clean_events WHERE event_time >= '{TWO_WEEK_CUTOFF}'"))
+    held_out = f"SELECT user_id, product_id FROM clean_events WHERE event_time >= '{TWO_WEEK_CUTOFF}'"
+    later = set(fetch(data_dir, held_out))
     audience = Counter(product for products in seen.values() for product in products)
     best_sellers = sorted(audience, key=lambda product: (-audience[product], product))
     baseline = {
@@ -212,7 +215,8 @@ def test_run_times_extend_to_a_setting_that_was_never_run(spark):
 
     settings = [(nodes, optimized, copies) for nodes in (1, 3, 6) for optimized in (False, True) for copies in (1, 3)]
     stalled = (1, False, 1, 10**7)
-    runs = small_table(spark, [(*setting, milliseconds(*setting)) for setting in settings * 3] + [stalled], FINISHED_RUNS)
+    usual = [(*setting, milliseconds(*setting)) for setting in settings * 3]
+    runs = small_table(spark, [*usual, stalled], FINISHED_RUNS)
     planned = small_table(spark, [(12, True, 10, None)], FINISHED_RUNS)
     assert planned.select(learn_run_time(runs)).first()[0] == pytest.approx(35, rel=0.01)
 

@@ -30,7 +30,8 @@ KEYED_NUMBERS = st.lists(st.tuples(KEYS, st.integers(-30, 30)), min_size=15, max
 
 
 def busiest_task_share(rows) -> float:
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with session_settings(rows.sparkSession, fixed_tasks):
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
@@ -42,7 +43,8 @@ def test_salted_join_equals_a_plain_join(spark, how, weight):
     rows = spark.range(0, 300, 1, 6).select(key, (F.col("id") % 4).alias("value"))
     guesses = [(0, 100), (1, 0), (2, 10**12), (3, None), (None, 50), (99, 9), (6, 9), (7, 9), (8, 9)]
     lookup = small_table(spark, guesses, "key bigint, guess bigint")
-    assert Counter(rows_of(salted_join(rows, lookup, ["key"], how, weight))) == Counter(rows_of(rows.join(lookup, "key", how)))
+    salted = salted_join(rows, lookup, ["key"], how, weight)
+    assert Counter(rows_of(salted)) == Counter(rows_of(rows.join(lookup, "key", how)))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
@@ -76,7 +78,8 @@ def test_running_sums_cross_slices_and_include_ties(spark, rows):
     at = F.col("at")
     result = running(table, ["key"], at, F.floor(at / 7), F.sum, {"sum": at}, totals=True)
     expected = [
-        (key, at, sum(a for k, a in rows if k == key and a <= at), sum(a for k, a in rows if k == key)) for key, at in rows
+        (key, at, sum(a for k, a in rows if k == key and a <= at), sum(a for k, a in rows if k == key))
+        for key, at in rows
     ]
     assert sorted(rows_of(result)) == sorted(expected)
 

@@ -74,4 +74,5 @@ def test_hot_keys_among_far_more_values_than_counters(spark):
     rows = 2_000_000
     user = F.when(F.col("id") % 1000 < 3, -1 - F.col("id") % 1000).otherwise(F.col("id"))
     found = sketches.hot_keys(spark.range(rows).select(user.alias("user_id")), ["user_id"])
-    assert sorted(rows_of(found)) == [("user_id", user, pytest.approx(2000, abs=0.0005 * rows)) for user in (-3, -2, -1)]
+    count = pytest.approx(2000, abs=0.0005 * rows)
+    assert sorted(rows_of(found)) == [("user_id", user, count) for user in (-3, -2, -1)]

@@ -9,8 +9,8 @@ from types import SimpleNamespace
 import pytest
 
 from martforge.session import session_settings
-from martforge.sources.scratch import Iterates, materialize, shared_root
-from martforge.sources.store import TableStore, publish
+from martforge.sources.scratch import Iterates, materialize, scratch_scope, shared_root
+from martforge.sources.store import Retention, TableStore, publish
 from martforge.sources.tables import small_table
 from tests.comparison import rows_of
 
@@ -77,6 +77,29 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     assert rows_of(store.read("days", partitions=[monday])) == [(monday, "a")]
 
 
+def test_a_writer_expires_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martforge.sources.store.KEPT_COMMITS", 1)
+    of_another_run = publish(spark.range(9), str(tmp_path), "latest")
+    retention = Retention()
+    for size in range(1, 5):
+        store = TableStore(spark, str(tmp_path))
+        store.replace("latest", spark.range(size))
+        store.append("log", spark.range(1))
+        store.commit()
+        retention.after_commit(store)
+    assert (of_another_run.count(), store.read("latest").count(), store.read("log").count()) == (9, 4, 4)
+    assert sorted(spark.read.parquet(folder).count() for folder in store.unused_folders()) == [3, 9]
+
+
+def test_a_scratch_scope_removes_what_was_written_inside_it(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        materialize(outside, "inside")
+        assert list(Path(shared_root(spark)).glob("*/scope-*/inside-*"))
+    assert not list(Path(shared_root(spark)).glob("*/scope-*/inside-*"))
+    assert outside.count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())

@@ -64,7 +64,8 @@ def test_history_files_with_a_corrupt_one(spark, tmp_path, caplog):
     files = history.read_history_files(spark, path)
     reports = history.decode_reports(files).select("run_no", "experiment", "stages_timing")
     assert sorted(rows_of(reports)) == [(0, "a", {"load": 2.0, "rank": 3.0}), (1, None, None)]
-    assert [record.message.rpartition("/")[2] for record in caplog.records if "corrupt history" in record.message] == ["cut.json"]
+    (warning,) = [record.message for record in caplog.records if "corrupt history" in record.message]
+    assert warning.endswith("/b/cut.json")
     with pytest.raises(history.CorruptHistoryError, match="cut.json"):
         history.decode_reports(files, strict=True)
 
