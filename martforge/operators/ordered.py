@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize_measured
 
 _SLICES_PER_E = 64
 # monotonically_increasing_id() keeps the row number in this many low bits, under the partition number.
@@ -102,12 +102,15 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     The sorted rows are written once, now: the bounds of their ranges come from a sample and would differ
     if they were computed again. The offsets of the ranges are one row per partition.
     """
+    in_range = F.col("_id") % (1 << _ROW_BITS) + 1
     ranged = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ranged = materialize(ranged, "sorted").withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    ranged = ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    ranged, measured = materialize_measured(ranged, "sorted", last_range=F.max("_range"))
+    if not measured["last_range"]:
+        return ranged.select(*rows.columns, in_range.alias(name))
     offsets = (
         ranged.groupBy("_range")
         .count()
         .select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset"))
     )
-    position = F.col("_offset") + F.col("_id") % (1 << _ROW_BITS) + 1
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
+    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, (F.col("_offset") + in_range).alias(name))

@@ -48,8 +48,8 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
         with session_settings(spark, {key: str(size) for key, size in splits.items()}):
             events = store.append("events", csv_exports.read_exports(spark, path, files))
         store.append("files", files.where("has_header").select("file_path"))
-        store.commit()
         report_findings(lines_left_out(files, events), "lines left out")
+    store.commit()
     return store.read("events", LANDED_SCHEMA)
 
 

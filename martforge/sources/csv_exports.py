@@ -62,11 +62,12 @@ def inspect_exports(spark: SparkSession, path: str, only: Collection[str] | None
         lines = spark.read.text(path)
     if only is not None:
         lines = lines.where(_is_one_of(only))
+    folder_columns = lines.drop("value").columns
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     first_is_header = F.min("place") == F.min(F.when(F.col("value") == HEADER, F.col("place")))
     files = (
         lines.select("*", _file_path(), place.alias("place"))
-        .groupBy("file_path", *({"file_name"} & set(lines.columns)))
+        .groupBy("file_path", *folder_columns)
         .agg(F.coalesce(first_is_header, F.lit(False)).alias("has_header"), (F.count("*") - 1).alias("lines"))
         .select("file_path", _file_name(lines, F.col("file_path")), "has_header", "lines")
     )

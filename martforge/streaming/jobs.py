@@ -63,13 +63,15 @@ def store_sink(stream: DataFrame, output: str, merge: Callable[[TableStore, Data
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = TableStore(spark, output)
+        # The id is made with the checkpoint. Under another one, the batch numbers mean other rows.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         last = store.progress.get("batch", -1)
+        if store.progress.setdefault("query", query_id) != query_id or batch_id not in (last, last + 1):
+            raise RuntimeError(f"{output} (batch {last}) and its checkpoint (batch {batch_id}) do not belong together")
         if batch_id == last:
             # The rows are not needed, but stateful operators save their state only when they run.
             batch.write.format("noop").mode("append").save()
             return
-        if batch_id != last + 1:
-            raise RuntimeError(f"{output} (batch {last}) and its checkpoint (batch {batch_id}) do not belong together")
         with scratch_scope(spark), session_settings(spark, adaptive):
             merge(store, batch)
         store.progress["batch"] = batch_id

@@ -8,8 +8,9 @@ stream would withhold for days.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from martforge.functions.times import midnight
 from martforge.sources.store import TableStore
 from martforge.streaming.jobs import store_sink
 
+log = logging.getLogger(__name__)
+
 
 def settling_sink(
     rows: DataFrame, output: str, combine: Callable[[DataFrame], DataFrame], reach: Column, allowed_days: int
@@ -30,9 +33,15 @@ def settling_sink(
     """
 
     def merge(store: TableStore, batch: DataFrame) -> None:
-        last_delivery = batch.agg(F.max("load_date")).first()[0]
-        if last_delivery is None:
+        first, last = batch.agg(F.min("load_date"), F.max("load_date")).first()
+        if first is None:
             return
+        previous = date.fromisoformat(store.progress.get("last_delivery", first.isoformat()))
+        if first < previous:
+            log.warning("the delivery of %s came after that of %s and cannot change settled rows", first, previous)
+        last_delivery = max(last, previous)
+        store.progress["last_delivery"] = last_delivery.isoformat()
+
         added = batch.drop("load_date").withColumn("is_open", F.lit(True))
         unsettled = store.read("recent", added.schema).select(*added.columns).union(added).where("is_open")
         combined = combine(unsettled.drop("is_open"))

@@ -71,9 +71,10 @@ def test_stops_just_before_and_just_after_a_commit(spark, small_dir, monkeypatch
     assert not stops
 
 
-def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("progress", [{"batch": 7}, {"batch": 0, "query": "of a checkpoint that was lost"}])
+def test_a_store_that_does_not_fit_its_checkpoint_is_refused(spark, tmp_path, progress):
     store = TableStore(spark, str(tmp_path))
-    store.progress["batch"] = 7
+    store.progress.update(progress)
     store.commit()
     with pytest.raises(StreamingQueryException, match="do not belong together"):
         replay_deliveries(events_table(spark, [event()]), totals.live_user_profiles, str(tmp_path))
@@ -94,6 +95,16 @@ def test_a_late_event_joins_two_visits_across_gaps_of_exactly_half_an_hour(spark
     assert seen[-1][0] == (1, START, START + 60 * MINUTE, 3, 1, 2.0)
 
 
+def test_a_delivery_out_of_order_is_kept_with_a_warning(spark, tmp_path, caplog):
+    feed = delivery_feed(events_table(spark, [event(), event(at=9 * DAY)]), batches=2)
+    job = visits.visits(feed.stream, str(tmp_path))
+    for number in (1, 0):
+        feed.release(number)
+        job.drain()
+    assert visits.read_visits(spark, str(tmp_path)).count() == 2
+    assert f"the delivery of {day(0)} came after that of {day(9)}" in caplog.text
+
+
 def test_a_purchase_converts_carts_delivered_before_and_after_it(spark, tmp_path):
     midnight = timedelta(hours=14)
     rows = [
