@@ -19,14 +19,17 @@ from martforge.plans import experiments, incremental, ingest, mart
 from martforge.plans import queries as mart_queries
 from martforge.session import build_session
 from martforge.sources import event_log, history
-from martforge.sources.csv_exports import read_csv
+from martforge.sources.csv_exports import archive_exports, read_csv
+from martforge.sources.monitor import read_dumps
+from martforge.sources.scratch import scratch_scope
 from martforge.sources.tables import table_path
 from martforge.streaming import carts, distinct, totals, visits, windows
 from martforge.streaming import queries as streaming_queries
 from martforge.streaming.jobs import read_inbox
 from martforge.telemetry import queries as telemetry_queries
+from martforge.telemetry.applications import summarize_dumps
 from martforge.telemetry.recorder import RunSetting
-from martforge.telemetry.timings import timing_matrix
+from martforge.telemetry.timings import timing_cells, timing_matrix
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -46,6 +49,7 @@ STREAMING_JOBS = {
     "distinct-events": distinct.distinct_events,
     "visits": visits.visits,
     "cart-conversions": carts.cart_conversions,
+    "app-totals": totals.live_app_totals,
 }
 
 
@@ -91,7 +95,7 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time the plain and the optimized mart on shares of the cluster, and compare their steps."""
     load = partial(_load_events, spark, args, False)
     reports = experiments.sweep(spark, load, args.output, args.history, args.nodes, args.multiply)
-    _show(experiments.compare_steps(reports, baseline=RunSetting(min(args.nodes)).experiment))
+    _deliver(experiments.compare_steps(reports, baseline=RunSetting(min(args.nodes)).experiment))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +103,18 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.land_exports(spark, args.input, args.output, args.file_bytes)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the export lines that the mart would lose, and count them per file and reason."""
+    with scratch_scope(spark):
+        ingest.quarantine(archive_exports(spark, args.input), args.output)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every line of the CSV exports as the table event_csv_lines."""
+    with scratch_scope(spark):
+        archive_exports(spark, args.input).write.parquet(table_path(args.output, "event_csv_lines"))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge deliveries that a stored table does not have yet into it."""
     events = spark.read.parquet(args.input)
@@ -109,7 +125,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the deliveries in an inbox."""
-    job = STREAMING_JOBS[args.job](read_inbox(spark, args.input), args.output)
+    if args.job == "app-totals":
+        streams = [read_inbox(spark, f"{args.input}/{table}", table) for table in ("stage_records", "job_records")]
+    else:
+        streams = [read_inbox(spark, args.input)]
+    job = STREAMING_JOBS[args.job](*streams, args.output)
     if args.every:
         job.start(processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -119,13 +139,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _timings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the step times of a shared history, one row per run."""
-    _show(timing_matrix(history.read_history(spark, args.input)).orderBy("experiment", "run_id"))
+    _deliver(timing_matrix(history.read_history(spark, args.input)).orderBy("experiment", "run_id"))
+
+
+def _heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay loose history files out as heatmap cells, with the slow ones flagged."""
+    _deliver(timing_cells(history.read_reports(spark, args.input), history.FILE_RUN_KEY), args.output)
+
+
+def _app_stats(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Total the stages and jobs of each application in a folder of saved monitor listings."""
+    _deliver(summarize_dumps(read_dumps(spark, args.input)), args.output)
 
 
 def _import_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the reports of loose JSON history files to a shared history."""
-    files = history.read_history_files(spark, args.input)
-    history.append_reports(history.decode_reports(files, args.strict), args.output)
+    history.append_reports(history.read_reports(spark, args.input, args.strict), args.output)
 
 
 def _import_event_logs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,11 +165,7 @@ def _import_event_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[args.name](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.input), args.output)
 
 
 def _load_events(spark: SparkSession, args: argparse.Namespace, optimized: bool) -> DataFrame:
@@ -153,8 +178,11 @@ def _load_events(spark: SparkSession, args: argparse.Namespace, optimized: bool)
     return readers[args.format](spark, args.input)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,6 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("output", help="the folder of the landed events")
     argument("--file-bytes", type=int, default=ingest.LANDED_FILE_BYTES, help="the bound on a file's size")
 
+    argument = command("check", _check)
+    argument("input", help="the CSV exports")
+    argument("output", help="the quarantine folder")
+
+    argument = command("archive", _archive)
+    argument("input", help="the CSV exports")
+    argument("output", help="a folder of input tables that has no such table yet")
+
     argument = command("refresh", _refresh)
     argument("table", choices=INCREMENTAL_TABLES)
     argument("input", help="the events, as Parquet")
@@ -196,13 +232,21 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("stream", _stream)
     argument("job", choices=STREAMING_JOBS)
-    argument("input", help="the inbox")
+    argument("input", help="the inbox; that of app-totals holds the folders stage_records and job_records")
     argument("output", help="the folder of the job's tables and checkpoints")
     argument("--every", help='keep running at this interval, such as "1 minute"; default: drain and stop')
 
     argument = command("timings", _timings)
     argument("input", help="the shared history")
 
+    argument = command("heatmap", _heatmap)
+    argument("input", help="the history files")
+    _add_output_option(argument)
+
+    argument = command("app-stats", _app_stats)
+    argument("input", help="a folder with app_id=<id>/stages.json and jobs.json")
+    _add_output_option(argument)
+
     argument = command("import-reports", _import_reports)
     argument("input", help="the history files")
     argument("output", help="the shared history")
@@ -215,10 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("query", _query)
     argument("name", choices=named_queries(), metavar="name", help="see the command list")
     argument("input", help="the folder of input tables")
-    argument("--output", help="write the result to this new Parquet folder instead of printing its first rows")
+    _add_output_option(argument)
     return parser
 
 
+def _add_output_option(argument: Callable) -> None:
+    argument("--output", help="write the result to this new Parquet folder instead of printing its first rows")
+
+
 def _add_mart_arguments(argument: Callable) -> None:
     argument("input", help="the events")
     argument("output", help="the folder of the mart")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import salted_join
+from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
 
 # A group with more items than this is large: its items are not simply paired with each other.
@@ -36,10 +36,16 @@ def overlapping_pairs(
     needed_by_item = _at_least(min_shared, min_similarity * F.col("size"))
     needed_by_pair = _at_least(min_shared, min_similarity / (1 + min_similarity) * (size_a + size_b))
 
-    marked, most_held = _hold_back(_with_sizes(members, min_size), needed_by_item)
-    pairs = _count_meetings(marked.where(F.col("held_no").isNull()), needed_by_pair)
-    if most_held:
-        pairs = _add_held_groups(pairs.where(shared + most_held >= needed_by_pair), marked, needed_by_pair)
+    marked, measured = materialize_measured(
+        _hold_back(_with_sizes(members, min_size), needed_by_item), "marked-members", held=F.count_if("is_held")
+    )
+    offered = marked.where(~F.col("is_held"))
+    if measured["held"]:
+        holdings = marked.where("is_held").groupBy("item").agg(F.count("*").alias("held"))
+        pairs = _count_meetings(lookup_join(offered, holdings, ["item"], "left"), needed_by_pair, "held")
+        pairs = _add_held_groups(pairs, marked, needed_by_pair)
+    else:
+        pairs = _count_meetings(offered, needed_by_pair)
     return pairs.where((shared >= min_shared) & (shared / (size_a + size_b - shared) >= min_similarity))
 
 
@@ -92,30 +98,31 @@ def _with_sizes(members: DataFrame, min_size: int) -> DataFrame:
     return salted_join(sized, groups, ["group"], weight="group_size", most_rows=measured["rows"])
 
 
-def _hold_back(sized: DataFrame, needed: Column) -> tuple[DataFrame, int]:
-    """Number as ``held_no`` the groups that each item holds back; also return the most that any holds."""
+def _hold_back(sized: DataFrame, needed: Column) -> DataFrame:
+    """Mark with ``is_held`` each item's largest large groups, one fewer than it needs."""
     is_large = F.col("group_size") > LARGE_GROUP
     # There is at most one large group per LARGE_GROUP rows of the input, which bounds this window.
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("group_size"), "group"))
-    in_large = sized.where(is_large).withColumn("held_no", F.when(place < needed, place))
-    marked = in_large.unionByName(sized.where(~is_large), allowMissingColumns=True)
-    marked, measured = materialize_measured(marked, "marked-members", most_held=F.max("held_no"))
-    return marked, measured["most_held"] or 0
+    in_large = sized.where(is_large).withColumn("is_held", place < needed)
+    return in_large.union(sized.where(~is_large).withColumn("is_held", F.lit(False)))
+
 
+def _count_meetings(members: DataFrame, needed: Column, *carried: str) -> DataFrame:
+    """Count the groups in which two items of compatible sizes meet, keeping the ``carried`` columns of both.
 
-def _count_meetings(members: DataFrame, needed: Column) -> DataFrame:
-    """Count the groups in which two items of compatible sizes meet. A large group is joined in tiles."""
+    A large group is joined in tiles, each of which pairs a bounded share of its items with the others.
+    """
     tiles = F.ceil(F.col("group_size") / LARGE_GROUP)
 
     def side(end: str, tile: Column) -> DataFrame:
-        named = (F.col(name).alias(f"{name}_{end}") for name in ("item", "size"))
+        named = (F.col(name).alias(f"{name}_{end}") for name in ("item", "size", *carried))
         return members.select("group", tile.alias("tile"), *named)
 
     return (
         side("a", F.pmod(F.xxhash64("item"), tiles))
         .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["group", "tile"])
         .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
-        .groupBy(*_PAIR)
+        .groupBy(*_PAIR, *(f"{name}_{end}" for name in carried for end in ("a", "b")))
         .agg(F.count("*").alias("shared"))
     )
 
@@ -126,18 +133,14 @@ def _add_held_groups(pairs: DataFrame, marked: DataFrame, needed: Column) -> Dat
     All items hold back from the same end of one order of the groups. So the shared groups that a pair did
     not meet in were all held back by the same one of the two, and are no more than the larger holding.
     """
-    held = marked.where(F.col("held_no").isNotNull()).select("item", "group")
-    holdings = materialize(held.groupBy("item").count(), "holdings")
-    for end in ("a", "b"):
-        pairs = pairs.join(holdings.toDF(f"item_{end}", f"held_{end}"), f"item_{end}", "left")
     hopeful = pairs.where(F.col("shared") + F.greatest("held_a", "held_b", F.lit(0)) >= needed)
-    hopeful = materialize(hopeful.select(*_PAIR, "shared"), "hopeful-pairs")
+    hopeful, measured = materialize_measured(hopeful.select(*_PAIR, "shared"), "hopeful-pairs")
 
+    held = marked.where("is_held").select("item", "group")
     in_large = marked.where(F.col("group_size") > LARGE_GROUP).select(F.col("item").alias("other"), "group")
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "other")
     found = (
-        hopeful.select(*_PAIR, both_ways)
-        .join(held, "item")
+        salted_join(hopeful.select(*_PAIR, both_ways), held, ["item"], most_rows=measured["rows"])
         .join(in_large, ["other", "group"], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.count_distinct("group").alias("shared"))

@@ -10,10 +10,11 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.csv_text import parse_id, parse_price, parse_time, parsed_once
+from martforge.operators.joins import lookup_join
 from martforge.session import session_settings
 from martforge.sources.findings import report_findings
 from martforge.sources.scratch import materialize
@@ -58,8 +59,7 @@ def inspect_exports(spark: SparkSession, path: str, only: Collection[str] | None
     Returns ``file_path``, ``file_name``, ``has_header`` and the number of ``lines`` after the first.
     Spark's own header check would fail the whole read, and sees only the first split of a file.
     """
-    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
-        lines = spark.read.text(path)
+    lines = _read_lines(spark, path)
     if only is not None:
         lines = lines.where(_is_one_of(only))
     folder_columns = lines.drop("value").columns
@@ -99,6 +99,32 @@ def read_exports(
     return fields.where(_is_one_of(accepted) & ~repeats_header).select(parsed_once(*typed))
 
 
+def archive_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the exports at ``path``, sound or not, as ``file_name``, ``line_no`` and ``raw_line``.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks' offsets are
+    worked out from one row per block.
+    """
+    lines = _read_lines(spark, path)
+    block = ["file_name", "file_path", "block_start"]
+    placed = lines.select(
+        _file_name(lines, _file_path()),
+        _file_path(),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+    placed = materialize(placed, "placed-lines")
+    up_to_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_path", "block_start"))
+    offsets = (
+        placed.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .withColumn("offset", up_to_block - F.col("last_place"))
+    )
+    numbered = lookup_join(placed, offsets, block, weight="lines")
+    return numbered.select("file_name", (F.col("place") + F.col("offset")).alias("line_no"), "raw_line")
+
+
 def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write an archive of ``file_name``, ``line_no`` and ``raw_line`` out as a new folder of exports.
 
@@ -119,6 +145,11 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
+        return spark.read.text(path)
+
+
 def _file_path() -> Column:
     return F.col("_metadata.file_path")
 

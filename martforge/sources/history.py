@@ -20,6 +20,8 @@ from martforge.sources.scratch import materialize
 from martforge.sources.tables import API_METRICS_TYPE, SCHEMAS, small_table
 
 REPORT_SCHEMA = SCHEMAS["run_history"]
+# A report in a history file has no id of its own, and is known by these columns.
+FILE_RUN_KEY = ("file_path", "run_no")
 REPORT_FIELDS = ("experiment", "execution_time_sec", "memory_used_mb", "spark_api_metrics", "stages_timing")
 
 _REPORT_KEYS = (
@@ -63,6 +65,11 @@ def decode_reports(files: DataFrame, strict: bool = False) -> DataFrame:
     return reports.where(F.col("run_no").isNotNull()).drop("corrupt")
 
 
+def read_reports(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The decoded reports of the history files under ``path``; no rows if it is missing or empty."""
+    return decode_reports(read_history_files(spark, path), strict)
+
+
 def append_reports(reports: DataFrame, history: str) -> DataFrame:
     """Add reports to the shared history, creating it if absent, and return them as stored.
 

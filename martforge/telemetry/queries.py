@@ -65,7 +65,7 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of all loose history files as one table."""
     decoded = history.decode_reports(read_table(spark, data_dir, "report_files"))
-    return reports.with_step_lists(decoded, "file_path", "run_no")
+    return reports.with_step_lists(decoded, *history.FILE_RUN_KEY)
 
 
 def run_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def hot_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap cells of all loose history files, with the slow ones flagged."""
     decoded = history.decode_reports(read_table(spark, data_dir, "report_files"))
-    return timings.timing_cells(decoded, identity=("file_path", "run_no"))
+    return timings.timing_cells(decoded, history.FILE_RUN_KEY)
 
 
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

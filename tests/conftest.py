@@ -8,11 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from martforge.operators import expand, joins, overlaps
 from martforge.session import build_session, session_settings
-from martforge.sources import store
-from martforge.telemetry import comparisons
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.conditions import NO_AUTOMATIC_BROADCAST, OTHER_TIME_ZONE, shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
+        # On tiny tables the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("martforge-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,7 +48,8 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
+    seed = int(os.environ.get("AWKWARD_SEED", "1"))
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed))
 
 
 @pytest.fixture(scope="session")
@@ -58,20 +59,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Shrink every size limit, so that a few rows take the paths that are meant for very many."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
-    monkeypatch.setattr(overlaps, "LARGE_GROUP", 3)
-    monkeypatch.setattr(expand, "ROWS_PER_BLOCK", 2)
-    monkeypatch.setattr(store, "MAX_UPSERTS", 2)
-    monkeypatch.setattr(comparisons, "RUNS_PER_BLOCK", 12)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    shrink_limits(monkeypatch)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         yield
 
 
 @pytest.fixture
 def other_time_zone(spark: SparkSession) -> Iterator[None]:
-    """A zone that is off UTC by a fraction of an hour and skips an hour on 2024-03-10."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with session_settings(spark, OTHER_TIME_ZONE):
         yield

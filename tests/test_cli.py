@@ -15,6 +15,7 @@ from martforge.cli import main, named_queries
 from martforge.plans.mart import read_mart
 from martforge.sources.csv_exports import HEADER
 from martforge.sources.history import read_history
+from martforge.streaming.totals import read_app_totals
 from martforge.streaming.visits import read_visits
 from martforge.telemetry import queries as telemetry
 from martforge.telemetry import spans
@@ -45,6 +46,28 @@ def test_mart_from_each_source(spark, exports, tmp_path, capsys, source):
     assert "whale_interactions" in capsys.readouterr().out
 
 
+def test_exports_are_checked_directly_or_through_their_archive(spark, tmp_path, caplog, capsys):
+    # The cut-off line is made up.
+    (tmp_path / "a.csv").write_text(f"{HEADER}\ncut,off\n")
+    main(["check", str(tmp_path / "a.csv"), str(tmp_path / "quarantine")])
+    assert "file_name=a.csv, reason=field_count, lines=1" in caplog.text
+    main(["archive", str(tmp_path / "a.csv"), str(tmp_path / "tables")])
+    main(["query", "csv_rejects", str(tmp_path / "tables")])
+    assert "|cut,off |field_count|" in capsys.readouterr().out
+
+
+def test_listings_are_totalled_from_files_and_from_a_stream(spark, tmp_path, capsys):
+    (tmp_path / "dumps" / "app_id=a").mkdir(parents=True)
+    (tmp_path / "dumps" / "app_id=a" / "stages.json").write_text("[{}]")
+    main(["app-stats", str(tmp_path / "dumps")])
+    assert "jobs_unreadable" in capsys.readouterr().out
+
+    for table in ("stage_records", "job_records"):
+        spark.sql("SELECT 'a' AS app_id").write.parquet(str(tmp_path / "inbox" / table / "first"))
+    main(["stream", "app-totals", str(tmp_path / "inbox"), str(tmp_path / "totals")])
+    assert read_app_totals(spark, str(tmp_path / "totals")).collect() == [("a", 1, 0, 0.0, 0.0, 1, 0)]
+
+
 def test_refresh_and_stream_a_delivery(spark, tmp_path, capsys):
     delivery = str(tmp_path / "inbox" / "monday")
     events_table(spark, [event(), event(2)]).write.parquet(delivery)
@@ -60,6 +83,8 @@ def test_imported_reports_show_up_in_the_timings(spark, tmp_path, capsys):
     main(["import-reports", str(tmp_path / "old.json"), str(tmp_path / "history"), "--strict"])
     main(["timings", str(tmp_path / "history")])
     assert "|3Node_Opt-True|9.52|" in capsys.readouterr().out
+    main(["heatmap", str(tmp_path / "old.json")])
+    assert "|9.5  |true  |" in capsys.readouterr().out
 
 
 def test_a_named_query_is_written_out(spark, small_dir, tmp_path):

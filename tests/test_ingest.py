@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from martforge.plans import extracts, queries
 from martforge.plans.ingest import land_exports, read_landed, rejected_lines
 from martforge.plans.mart import mart_from_csv, mart_input
-from martforge.sources.csv_exports import HEADER, read_csv, read_exports, restore_exports
+from martforge.session import session_settings
+from martforge.sources.csv_exports import HEADER, archive_exports, read_csv, read_exports, restore_exports
 from martforge.sources.store import TableStore
 from martforge.sources.tables import EVENT_SCHEMA, read_table
 from martforge.statements import statement
@@ -62,6 +63,18 @@ def test_mart_from_csv_reports_bad_files_and_prints_whole_values(spark, tmp_path
     assert capsys.readouterr().out.count(str(CATEGORY)) == 10
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_archived_lines_are_numbered_across_blocks(spark, tmp_path):
+    files = {"long.csv": [HEADER, "", *map(line, range(300)), "", "cut,off"], "short.csv": [SWAPPED_HEADER]}
+    for name, lines in files.items():
+        write_export(tmp_path, name, lines)
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, small_blocks):
+        archive = archive_exports(spark, str(tmp_path))
+    expected = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
+    assert sorted(rows_of(archive)) == expected
+
+
 def test_exports_restored_in_parts_read_the_same(spark, awkward_dir, tmp_path):
     restore_exports(read_table(spark, awkward_dir, "event_csv_lines"), str(tmp_path / "exports"), lines_per_part=50)
     assert len(list(tmp_path.glob("exports/file_name=big.csv/*/part-*"))) == 13

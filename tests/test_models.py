@@ -16,6 +16,7 @@ from martforge.models.forecast import forecast_category_demand, project_totals
 from martforge.models.heavy_users import predict_heavy_users
 from martforge.models.propensity import score_carts
 from martforge.models.queries import THREE_WEEK_CUTOFF, TWO_WEEK_CUTOFF
+from martforge.models.regression import learn_chance
 from martforge.models.run_time import learn_run_time
 from martforge.models.segments import segment_users
 from martforge.operators.prepare import before
@@ -70,6 +71,15 @@ def test_segments_are_compact_and_settled(spark, request, folder):
     assert distances[users.index, users.segment].sum() <= (points**2).sum() / 2
 
 
+@pytest.mark.parametrize("rows", [2, 2000])
+def test_separable_outcomes_and_useless_features_still_give_chances(spark, rows):
+    examples, number = spark.range(rows), F.col("id")
+    chance = learn_chance(examples, [number, 2 * number, F.lit(1)], number >= rows // 2)
+    chances = [row[0] for row in examples.select(chance).collect()]
+    assert chances == sorted(chances)
+    assert 0 <= chances[0] < 0.5 < chances[-1] <= 1
+
+
 def test_identical_users_share_one_segment(spark):
     events = events_table(spark, [event(user, price=0.1) for user in range(7)])
     assert {user.segment for user in segment_users(events).collect()} == {0}

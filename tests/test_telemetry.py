@@ -72,8 +72,8 @@ def test_history_files_with_a_corrupt_one(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize("name", ["missing", "."])
 def test_a_missing_or_empty_history_has_no_runs(spark, tmp_path, name):
-    reports = history.decode_reports(history.read_history_files(spark, str(tmp_path / name)), strict=True)
-    assert timings.timing_cells(reports, identity=["file_path", "run_no"]).isEmpty()
+    reports = history.read_reports(spark, str(tmp_path / name), strict=True)
+    assert timings.timing_cells(reports, history.FILE_RUN_KEY).isEmpty()
     assert history.read_history(spark, str(tmp_path / name)).isEmpty()
 
 
