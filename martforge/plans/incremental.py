@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,6 @@ from martforge.functions.events import mean_price, merged_price_totals, price_to
 from martforge.functions.times import event_day
 from martforge.operators import mart as steps
 from martforge.operators.dates import distinct_dates
-from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete, timed
 from martforge.plans.mart import MART_TABLE, mart_input
@@ -68,19 +67,17 @@ def merge_into_mart(
     if store.progress.setdefault("threshold", threshold) != threshold:
         raise ValueError(f"the totals in {store.root} were kept for a threshold of {store.progress['threshold']}")
     added = mart_input(batch).groupBy("user_id", "category_id", "product_id").agg(*price_totals())
-    earlier = store.read("activity", added.schema)
+    earlier = store.read("activity") if "activity" in store else None
     added = store.append("activity", added)
 
-    was_heavy = F.col("earlier_events") > threshold
-    active_heavy = steps.heavy_users(_merge_user_totals(store, added), threshold).where(
-        F.col("user_events") > F.col("earlier_events")
-    )
-    activity = added.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-    gained = (
-        lookup_join(activity, active_heavy, ["user_id"])
-        .where(F.col("is_new") | ~was_heavy)
-        .select("category_id", "product_id", F.col("total_events").alias("whale_interactions"))
-    )
+    heavy = steps.heavy_users(_merge_user_totals(store, added), threshold)
+    active = heavy.where(F.col("user_events") > F.col("earlier_events"))
+    turned_heavy = heavy.where(F.col("earlier_events") <= threshold).select("user_id")
+    gained = steps.cohort_activity(added, active)
+    if earlier is not None:
+        gained = gained.union(steps.cohort_activity(earlier, turned_heavy))
+    gained = gained.select("category_id", "product_id", F.col("total_events").alias("whale_interactions"))
+
     interactions = F.sum("whale_interactions").alias("whale_interactions")
     demand = _add_to(store, "demand", gained, ["category_id", "product_id"], [interactions])
     prices = added.drop("user_id", "product_id")
@@ -127,6 +124,11 @@ def merge_into_daily_categories(store: TableStore, batch: DataFrame) -> None:
     store.replace_partitions(DAILY_TABLE, restated, partition_by="event_day")
 
 
+def read_daily_categories(spark: SparkSession, output: str) -> DataFrame:
+    """The category statistics per event day that are stored at ``output``."""
+    return TableStore(spark, output).read(DAILY_TABLE, DAILY_SCHEMA)
+
+
 def merge_into_catalog(store: TableStore, batch: DataFrame) -> None:
     """Insert a batch's new products into the catalog and update the known ones.
 
@@ -149,6 +151,11 @@ def merge_into_catalog(store: TableStore, batch: DataFrame) -> None:
     store.upsert(CATALOG_TABLE, _newest_facts(known.unionByName(added)), key=["product_id"])
 
 
+def read_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The products that are stored at ``output``."""
+    return TableStore(spark, output).read(CATALOG_TABLE, CATALOG_SCHEMA).drop("brand_seen")
+
+
 def _newest_facts(entries: DataFrame) -> DataFrame:
     """Reduce catalog entries to one per product."""
     return (

@@ -16,7 +16,6 @@ from martforge.operators.dates import delivery_batches
 from martforge.plans import experiments, extracts, incremental, ingest, mart
 from martforge.sources import csv_exports
 from martforge.sources.scratch import materialize, new_folder
-from martforge.sources.store import TableStore
 from martforge.sources.tables import read_table
 from martforge.telemetry import spans
 from martforge.telemetry.recorder import RunSetting
@@ -188,19 +187,18 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart after all deliveries were merged into it batch by batch."""
-    return mart.read_mart(spark, _backfill(spark, data_dir, incremental.merge_into_mart).root)
+    return mart.read_mart(spark, _backfill(spark, data_dir, incremental.merge_into_mart))
 
 
 def daily_category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category statistics per event day after all deliveries, late rows included, were merged in."""
-    store = _backfill(spark, data_dir, incremental.merge_into_daily_categories)
-    return store.read(incremental.DAILY_TABLE, incremental.DAILY_SCHEMA)
+    output = _backfill(spark, data_dir, incremental.merge_into_daily_categories)
+    return incremental.read_daily_categories(spark, output)
 
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current category, brand and price after all deliveries were upserted."""
-    store = _backfill(spark, data_dir, incremental.merge_into_catalog)
-    return store.read(incremental.CATALOG_TABLE, incremental.CATALOG_SCHEMA).drop("brand_seen")
+    return incremental.read_catalog(spark, _backfill(spark, data_dir, incremental.merge_into_catalog))
 
 
 def measured_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,8 +224,8 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _backfill(spark: SparkSession, data_dir: str, merge: incremental.Merge) -> TableStore:
+def _backfill(spark: SparkSession, data_dir: str, merge: incremental.Merge) -> str:
     events, output = raw_events(spark, data_dir), new_folder(spark, "backfill")
     for load_dates in delivery_batches(events, BACKFILL_BATCHES):
         incremental.apply_deliveries(events, load_dates, output, merge)
-    return TableStore(spark, output)
+    return output

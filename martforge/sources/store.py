@@ -57,6 +57,9 @@ class TableStore:
         self.progress: dict[str, Any] = last.get("progress", {})
         self.own_writes: set[str] = set()
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
     def read(self, name: str, schema: str | StructType | None = None, partitions: Iterable | None = None) -> DataFrame:
         """Open a table, or only the given partitions of it.
 

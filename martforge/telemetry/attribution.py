@@ -57,9 +57,10 @@ def cost_by_step(runs: DataFrame, spans: DataFrame, stages: DataFrame) -> DataFr
     """
     apps = runs.select("run_id", "app_id")
     submitted = _counted(stages).where(F.col("submitted_ms").isNotNull())
-    moments, measured = materialize_measured(submitted.groupBy("app_id", "submitted_ms").agg(*_sums()), "stage-moments")
-    run_spans = materialize(salted_join(spans.distinct(), apps, ["run_id"]), "run-spans")
-    covered = join_covering(moments, run_spans, ["app_id"], "submitted_ms", "start_ms", "end_ms", measured["rows"])
+    moments = materialize(submitted.groupBy("app_id", "submitted_ms").agg(*_sums()), "stage-moments")
+    app_sums, measured = materialize_measured(moments.groupBy("app_id").agg(*_sums()), "apps", most=F.max("stages"))
+    run_spans = materialize(salted_join(spans, apps, ["run_id"]).distinct(), "run-spans")
+    covered = join_covering(moments, run_spans, ["app_id"], "submitted_ms", "start_ms", "end_ms", measured["most"])
     winners = (
         covered.groupBy("run_id", "submitted_ms", *_AMOUNTS)
         .agg(F.max("seq").alias("seq"))
@@ -69,7 +70,6 @@ def cost_by_step(runs: DataFrame, spans: DataFrame, stages: DataFrame) -> DataFr
     )
 
     # All of a run's work starts under NO_STEP, and each span moves what it won to its own step.
-    app_sums = moments.groupBy("app_id").agg(*_sums())
     opening = salted_join(apps, app_sums, ["app_id"]).select("run_id", F.lit(NO_STEP).alias("step"), *_AMOUNTS)
     debit = F.struct(F.lit(NO_STEP).alias("step"), *((-F.col(name)).alias(name) for name in _AMOUNTS))
     moves = winners.select("run_id", F.inline(F.array(debit, F.struct("step", *_AMOUNTS))))
