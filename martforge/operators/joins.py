@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from martforge.sources.scratch import materialize_measured
+from martforge.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 1024**2
 ROWS_PER_SALT = 200_000
@@ -25,6 +25,7 @@ MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 
 _HASH_ENTRY_BYTES = 32
+_SAMPLED_PER_SALT = 50
 
 
 def salted_join(
@@ -50,22 +51,7 @@ def salted_join(
     if most_rows is not None and most_rows <= ROWS_PER_SALT:
         return _rows_first(rows.join(lookup, keys, how), rows)
     sizes = lookup.select(*keys, weight) if weight else rows.groupBy(*keys).count()
-    hot_keys = F.broadcast(
-        sizes.toDF(*keys, "_rows")
-        .where(F.col("_rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number also separates identical rows, and a retried task finds the same one.
-    # Null keys match nothing, so any salt will do for them.
-    origin = F.spark_partition_id().cast("long")
-    has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.when(has_null_key, origin).otherwise(origin % salts)
-    spread = rows.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _rows_first(spread.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt"), rows)
+    return _join_spread(rows, lookup, keys, how, _hot_keys(sizes, keys))
 
 
 def lookup_join(
@@ -74,13 +60,45 @@ def lookup_join(
     """Join a large table to a lookup that is often small, without shuffling the table if it is.
 
     The lookup is computed once, now, and measured. Up to ``BROADCAST_BYTES`` it is broadcast; beyond
-    that this is :func:`salted_join`. Adaptive execution would learn the size too late, after it has
-    already shuffled ``rows``.
+    that the join is salted as in :func:`salted_join`. Adaptive execution would learn the size too late,
+    after it has already shuffled ``rows``.
     """
+    keys = list(keys)
     stored, measured = materialize_measured(lookup, "lookup", size=F.sum(_row_bytes(lookup)))
     if (measured["size"] or 0) <= BROADCAST_BYTES:
-        return _rows_first(rows.join(F.broadcast(stored), list(keys), how), rows)
-    return salted_join(rows, stored, keys, how, weight)
+        return _rows_first(rows.join(F.broadcast(stored), keys, how), rows)
+    if weight:
+        return salted_join(rows, stored, keys, how, weight)
+    # An estimate is enough to tell which keys are hot, and saves a shuffle of all the others. It is written
+    # down because both sides of the join must see the same one.
+    share = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
+    sizes = rows.select(*keys).sample(share).groupBy(*keys).agg(F.count("*") / share)
+    return _join_spread(rows, stored, keys, how, materialize(_hot_keys(sizes, keys), "hot-keys"))
+
+
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, and their ``_salts``, from the keys and their row counts."""
+    return (
+        sizes.toDF(*keys, "_rows")
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+    )
+
+
+def _join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition number also separates identical rows, and a retried task finds the same one.
+    # Null keys match nothing, so any salt will do for them.
+    origin = F.spark_partition_id().cast("long")
+    has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
+    spread = salted(rows, F.when(has_null_key, origin).otherwise(origin % salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _rows_first(spread.join(copied, [*keys, "_salt"], how).drop("_salt"), rows)
 
 
 def _row_bytes(table: DataFrame) -> Column:

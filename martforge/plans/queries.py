@@ -16,7 +16,7 @@ from martforge.operators.dates import delivery_batches
 from martforge.plans import experiments, extracts, incremental, ingest, mart
 from martforge.sources import csv_exports
 from martforge.sources.scratch import materialize, new_folder
-from martforge.sources.tables import read_table
+from martforge.sources.tables import read_for_parsing, read_table
 from martforge.telemetry import spans
 from martforge.telemetry.recorder import RunSetting
 
@@ -177,12 +177,12 @@ def land_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined export lines that the mart would lose, with the reason."""
-    return ingest.quarantine(read_table(spark, data_dir, "event_csv_lines"), new_folder(spark, "quarantine"))
+    return ingest.quarantine(read_for_parsing(spark, data_dir, "event_csv_lines"), new_folder(spark, "quarantine"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would be inferred as."""
-    return ingest.infer_column_types(read_table(spark, data_dir, "event_csv_lines"))
+    return ingest.infer_column_types(read_for_parsing(spark, data_dir, "event_csv_lines"))
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from martforge.streaming.jobs import StreamJob, read_inbox
 REPLAY_BATCHES = 3
 
 _OPEN_FILES = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Feed:
@@ -29,6 +30,7 @@ class Feed:
             rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(f"{self._folder.path}/waiting")
         inbox = Folder(spark, f"{self._folder.path}/inbox")
         inbox.create()
+        self.partitions = rows.rdd.getNumPartitions()
         self.stream = read_inbox(spark, inbox.path, table)
 
     def release(self, batch_no: int) -> None:
@@ -61,7 +63,12 @@ def replay_records(
 
 
 def _run(job: StreamJob, feeds: list[Feed], batches: int) -> None:
-    for batch_no in range(batches):
-        for feed in feeds:
-            feed.release(batch_no)
-        job.drain()
+    # Every partition of a query's state is saved with every batch, however small it is, and Spark never
+    # joins them. So a replay uses no more of them than its input and the cluster's cores call for.
+    needed = max(job.spark.sparkContext.defaultParallelism, sum(feed.partitions for feed in feeds))
+    partitions = min(needed, int(job.spark.conf.get(_SHUFFLE_PARTITIONS)))
+    with session_settings(job.spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
+        for batch_no in range(batches):
+            for feed in feeds:
+                feed.release(batch_no)
+            job.drain()

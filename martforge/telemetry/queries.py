@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.sources import history, monitor
 from martforge.sources.scratch import new_folder
-from martforge.sources.tables import read_table, read_tables
+from martforge.sources.tables import read_for_parsing, read_table, read_tables
 from martforge.telemetry import applications, attribution, comparisons, gaps, reports, spans, timings
 
 
 def stage_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's saved stage listings as one typed table."""
-    return monitor.decode_stages(read_table(spark, data_dir, "monitor_dumps"))
+    return monitor.decode_stages(read_for_parsing(spark, data_dir, "monitor_dumps"))
 
 
 def job_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's saved job listings as one typed table."""
-    return monitor.decode_jobs(read_table(spark, data_dir, "monitor_dumps"))
+    return monitor.decode_jobs(read_for_parsing(spark, data_dir, "monitor_dumps"))
 
 
 def app_stats_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's totals from its saved listings, as far as they can be read."""
-    return applications.summarize_dumps(read_table(spark, data_dir, "monitor_dumps"))
+    return applications.summarize_dumps(read_for_parsing(spark, data_dir, "monitor_dumps"))
 
 
 def stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of all loose history files as one table."""
-    decoded = history.decode_reports(read_table(spark, data_dir, "report_files"))
+    decoded = history.decode_reports(read_for_parsing(spark, data_dir, "report_files"))
     return reports.with_step_lists(decoded, *history.FILE_RUN_KEY)
 
 
@@ -72,7 +72,7 @@ def run_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new shared history after the typed reports, and then those of the loose files, were appended."""
     folder = new_folder(spark, "history")
     history.append_reports(read_table(spark, data_dir, "run_history"), folder)
-    history.append_reports(history.decode_reports(read_table(spark, data_dir, "report_files")), folder)
+    history.append_reports(history.decode_reports(read_for_parsing(spark, data_dir, "report_files")), folder)
     return reports.with_step_totals(history.read_history(spark, folder), "run_id")
 
 
@@ -93,7 +93,7 @@ def hot_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timing_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap cells of all loose history files, with the slow ones flagged."""
-    decoded = history.decode_reports(read_table(spark, data_dir, "report_files"))
+    decoded = history.decode_reports(read_for_parsing(spark, data_dir, "report_files"))
     return timings.timing_cells(decoded, history.FILE_RUN_KEY)
 
 

@@ -48,11 +48,13 @@ def test_salted_join_equals_a_plain_join(spark, how, weight):
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_salted_join_spreads_a_key_that_owns_half_of_the_rows(spark, monkeypatch, hot_key):
+@pytest.mark.parametrize(("join", "weight"), [(salted_join, "count"), (salted_join, None), (lookup_join, None)])
+def test_joins_spread_a_key_that_owns_half_of_the_rows(spark, monkeypatch, hot_key, join, weight):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 16_000, 1, 16).select(key)
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left", weight="count")
+    joined = join(rows, rows.groupBy("key").count(), ["key"], "left", weight)
+    assert joined.agg(F.count("*"), F.count("count")).first() == (16_000, 8_000 if hot_key is None else 16_000)
     assert busiest_task_share(joined) < 0.2
 
 
