@@ -74,7 +74,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     handlers = [logging.StreamHandler(), *([logging.FileHandler(args.log_file)] if args.log_file else [])]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
     logging.getLogger("martforge").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"martforge-{args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"martforge-{args.command}")
+    with scratch_scope(spark):
+        args.run(spark, args)
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,8 +95,8 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time the plain and the optimized mart on shares of the cluster, and compare their steps."""
-    load = partial(_load_events, spark, args, False)
-    reports = experiments.sweep(spark, load, args.output, args.history, args.nodes, args.multiply)
+    events = _load_events(spark, args, optimized=False)
+    reports = experiments.sweep(events, args.output, args.history, args.nodes, args.multiply)
     _deliver(experiments.compare_steps(reports, baseline=RunSetting(min(args.nodes)).experiment))
 
 
@@ -105,14 +107,12 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine the export lines that the mart would lose, and count them per file and reason."""
-    with scratch_scope(spark):
-        ingest.quarantine(archive_exports(spark, args.input), args.output)
+    ingest.quarantine(archive_exports(spark, args.input), args.output)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store every line of the CSV exports as the table event_csv_lines."""
-    with scratch_scope(spark):
-        archive_exports(spark, args.input).write.parquet(table_path(args.output, "event_csv_lines"))
+    archive_exports(spark, args.input).write.parquet(table_path(args.output, "event_csv_lines"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martforge.operators.expand import expand
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.operators.ordered import with_position
-from martforge.sources.scratch import materialize
+from martforge.sources.scratch import materialize, materialize_measured
 
 RECOMMENDATIONS = 5
 # The whole shop weighs as much as a category in which the user has seen this many products.
@@ -27,34 +27,32 @@ def recommend(events: DataFrame, count: int = RECOMMENDATIONS, shop_weight: floa
 
     ``rank`` runs from 1 without ties. A user who has seen nearly everything gets all that is left.
     """
-    seen = materialize(events.select("user_id", "category_id", "product_id").distinct(), "seen")
+    seen, measured = materialize_measured(events.select("user_id", "category_id", "product_id").distinct(), "seen")
     shelves = _stock_shelves(seen)
+    seen = seen.drop("category_id")
 
-    shelf = ["is_shop", "first_position", "shelf_size"]
+    shelf = ["is_shop", "first_position", "shelf_size", "shelf_users"]
+    shop_taste = shop_weight / max(measured["rows"], 1)
+    category_taste = F.when(F.col("is_shop"), 0.0).otherwise(F.col("seen") / F.col("shelf_users"))
     tastes = (
-        lookup_join(seen.drop("category_id"), shelves.select("product_id", *shelf), ["product_id"])
+        lookup_join(seen, shelves.select("product_id", *shelf), ["product_id"])
         .groupBy("user_id", *shelf)
         .agg(F.count("*").alias("seen"))
-        .withColumn("taste", F.when(F.col("is_shop"), shop_weight).otherwise(F.col("seen")))
+        .select(
+            "user_id",
+            "first_position",
+            # What each user of a product on this shelf adds to its score.
+            (category_taste + shop_taste).alias("taste"),
+            # However the seen products lie on a shelf, this many of its first ones include enough unseen ones.
+            F.least(F.col("seen") + count, "shelf_size").alias("depth"),
+        )
     )
-    # However the seen products lie on a shelf, this many of its first ones include enough unseen ones.
-    depth = F.least(F.col("seen") + count, F.col("shelf_size"))
-    offers = expand(tastes, depth, "offset", spread_by="user_id").select(
+    offers = expand(tastes, F.col("depth"), "offset", spread_by="user_id").select(
         "user_id", "taste", (F.col("first_position") + F.col("offset")).alias("position")
     )
-    offers = lookup_join(offers, shelves.select("position", "product_id", "share"), ["position"])
-
-    # A seen product enters as a row without a score, so one aggregation both adds up and strikes out.
-    scored = offers.select("user_id", "product_id", (F.col("taste") * F.col("share")).alias("score"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
-        scored.unionByName(seen.drop("category_id"), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
-        .where("is_new")
-        .select("user_id", F.row_number().over(best_first).alias("rank"), "product_id", "score")
-        .where(F.col("rank") <= count)
-    )
+    offers = lookup_join(offers, shelves.select("position", "product_id", "users"), ["position"])
+    scored = offers.select("user_id", "product_id", (F.col("taste") * F.col("users")).alias("score"))
+    return _best_unseen(scored, seen, count)
 
 
 def _stock_shelves(seen: DataFrame) -> DataFrame:
@@ -68,16 +66,21 @@ def _stock_shelves(seen: DataFrame) -> DataFrame:
     stock = products.withColumn("category_id", F.explode(F.array("home.category_id", F.lit(None)))).drop("home")
     stock = with_position(stock, ["category_id", F.desc("users"), "product_id"])
     # The shop's own shelf has no category. Wrapped in a struct, that null can be joined on.
-    stock = stock.withColumn("shelf", F.struct("category_id"))
+    stock = stock.withColumns({"shelf": F.struct("category_id"), "is_shop": F.col("category_id").isNull()})
     extents = stock.groupBy("shelf").agg(
         F.min("position").alias("first_position"), F.count("*").alias("shelf_size"), F.sum("users").alias("shelf_users")
     )
-    shelves = salted_join(stock, extents, ["shelf"], weight="shelf_size").select(
-        "position",
-        "product_id",
-        (F.col("users") / F.col("shelf_users")).alias("share"),
-        F.col("category_id").isNull().alias("is_shop"),
-        "first_position",
-        "shelf_size",
+    return materialize(salted_join(stock, extents, ["shelf"], weight="shelf_size").drop("shelf"), "shelves")
+
+
+def _best_unseen(scored: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """A product offered twice keeps its category's full score, and a row without one strikes it out as seen."""
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        scored.unionByName(seen, allowMissingColumns=True)
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
+        .select("user_id", F.row_number().over(best_first).alias("rank"), "product_id", "score")
+        .where(F.col("rank") <= count)
     )
-    return materialize(shelves, "shelves")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from martforge.operators import mart as steps
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import cache_events, partition_by_user, replicate
-from martforge.plans.mart import MART_TABLE, mart_input
+from martforge.plans.mart import MART_TABLE, mart_input, publish_mart
 from martforge.session import session_settings
 from martforge.sources.history import append_reports
 from martforge.sources.scratch import materialize_measured, scratch_scope
@@ -92,27 +93,24 @@ def run_measured(
 
 
 def sweep(
-    spark: SparkSession,
-    load: Callable[[], DataFrame],
-    output: str,
-    history: str,
-    node_counts: Sequence[int] = SWEPT_NODES,
-    multiply: int = 1,
+    events: DataFrame, output: str, history: str, node_counts: Sequence[int] = SWEPT_NODES, multiply: int = 1
 ) -> DataFrame:
     """Run the mart plain and optimized for each number of nodes, and return the runs' reports.
 
     One application cannot resize its cluster, so a node is an equal share of its cores: the largest
-    count gets all of them, and a smaller one runs with no more tasks at a time than it has cores.
+    count gets all of them, and a smaller one scans and shuffles with only as many tasks as it has cores. An
+    untimed run comes first, so that the first setting does not pay alone for a cold JVM and cold file caches.
     """
+    spark = events.sparkSession
+    publish_mart(events, output)
     cores_per_node = max(1, spark.sparkContext.defaultParallelism // max(node_counts))
     reports = []
-    for nodes in node_counts:
+    for nodes, optimized in product(node_counts, (False, True)):
         cores = nodes * cores_per_node
-        for optimized in (False, True):
-            with session_settings(spark, _confined_to(cores)):
-                setting = RunSetting(nodes, optimized, multiply)
-                run = run_measured(spark, partial(_load_on, cores, load), setting, output, history, slices=cores)
-            reports.append(run.report)
+        with session_settings(spark, _confined_to(cores)):
+            setting = RunSetting(nodes, optimized, multiply)
+            run = run_measured(spark, partial(events.coalesce, cores), setting, output, history, slices=cores)
+        reports.append(run.report)
     return _union(reports)
 
 
@@ -143,10 +141,6 @@ def count_rows(results: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _load_on(cores: int, load: Callable[[], DataFrame]) -> DataFrame:
-    return load().coalesce(cores)
-
-
 def _confined_to(cores: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.leafNodeDefaultParallelism": str(cores)}
 

@@ -32,7 +32,8 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
 
     Incomplete events are landed too. The events and the list of landed files are committed together,
     so running the job again, also after a stop, doubles nothing. A file is known by its path and must
-    not change once it is landed; a file refused for its header is tried again.
+    not change once it is landed; a file refused for its header is tried again. ``file_bytes`` cannot
+    bound what comes from a gzipped export, because that cannot be split.
     """
     store = TableStore(spark, output)
     landed_files = store.read("files", "file_path string")

@@ -213,8 +213,7 @@ def measured_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step times of the plain and the optimized mart on one and on three nodes, against the first."""
-    load = partial(raw_events, spark, data_dir)
-    reports = experiments.sweep(spark, load, new_folder(spark, "mart"), new_folder(spark, "history"))
+    reports = experiments.sweep(raw_events(spark, data_dir), new_folder(spark, "mart"), new_folder(spark, "history"))
     return experiments.compare_steps(reports, baseline=RunSetting().experiment)
 
 
