@@ -22,7 +22,10 @@ from martforge.sources.tables import EVENT_SCHEMA
 
 LANDED_FILE_BYTES = 16 * 1024**2
 LANDED_SCHEMA = f"file_name string, {EVENT_SCHEMA}"
+# A large backlog is landed in lots, so that a stop costs only the lot in hand.
+FILES_PER_COMMIT = 20_000
 
+_EXPORTS_PER_TASK = 64
 # From narrow to wide. Each numeric type holds all values of those before it.
 _TYPES = ("int", "bigint", "decimal", "double", "timestamp", "string")
 
@@ -37,23 +40,27 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
     """
     store = TableStore(spark, output)
     landed_files = store.read("files", "file_path string")
-    new_files = csv_exports.list_exports(spark, path).join(landed_files, "file_path", "left_anti")
-    # A part of the listing that Spark already holds in memory to plan the scan.
-    new_paths = [file.file_path for file in new_files.collect()]
-    if not new_paths:
-        return store.read("events", LANDED_SCHEMA)
-    with scratch_scope(spark):
-        files = csv_exports.inspect_exports(spark, path, only=new_paths)
-        # A task reads at most this much text and writes one file, which is smaller. No shuffle is needed.
-        splits = {"spark.sql.files.maxPartitionBytes": file_bytes, "spark.sql.files.openCostInBytes": file_bytes // 64}
-        with session_settings(spark, {key: str(size) for key, size in splits.items()}):
-            events = store.append("events", csv_exports.read_exports(spark, path, files))
-        store.append("files", files.where("has_header").select("file_path"))
-        report_findings(lines_left_out(files, events), "lines left out")
-    store.commit()
+    new_paths = csv_exports.paths_of(csv_exports.list_exports(spark, path).join(landed_files, "file_path", "left_anti"))
+    for start in range(0, len(new_paths), FILES_PER_COMMIT):
+        with scratch_scope(spark):
+            _land_files(store, path, new_paths[start : start + FILES_PER_COMMIT], file_bytes)
+        store.commit()
     return store.read("events", LANDED_SCHEMA)
 
 
+def _land_files(store: TableStore, path: str, file_paths: list[str], file_bytes: int) -> None:
+    files = csv_exports.inspect_exports(store.spark, path, only=file_paths)
+    # A task reads at most this much text and writes one file, which is smaller. No shuffle is needed.
+    splits = {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+        "spark.sql.files.openCostInBytes": str(file_bytes // _EXPORTS_PER_TASK),
+    }
+    with session_settings(store.spark, splits):
+        events = store.append("events", csv_exports.read_inspected_exports(store.spark, path, files))
+    store.append("files", files.where("has_header").select("file_path"))
+    report_findings(lines_left_out(files, events), "lines left out")
+
+
 def read_landed(spark: SparkSession, output: str) -> DataFrame:
     """All events that :func:`land_exports` has stored at ``output``."""
     return TableStore(spark, output).read("events")

@@ -76,27 +76,27 @@ def inspect_exports(spark: SparkSession, path: str, only: Collection[str] | None
     return files
 
 
-def read_exports(
-    spark: SparkSession, path: str, files: DataFrame | None = None, columns: Sequence[str] = EXPORT_COLUMNS
-) -> DataFrame:
-    """Typed events from the files whose header is right. Only the named ``columns`` are typed.
+def read_exports(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Typed events from the files whose header is right; the others are reported.
 
-    ``files`` is the result of :func:`inspect_exports`, if the caller has it. Lines without exactly nine
-    fields and repeated headers are left out; a field that is empty or not of its type is null.
+    Lines without exactly nine fields and repeated headers are left out. A field that is empty or not of
+    its type is null. Only the named ``columns`` are typed.
     """
-    if files is None:
-        files = inspect_exports(spark, path)
-    # One entry per file: Spark holds the same listing in memory to plan the scan, and prunes it by this.
-    accepted = [file.file_path for file in files.where("has_header").select("file_path").collect()]
-    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
-        fields = spark.read.csv(path, schema=TEXT_SCHEMA, header=True, mode="DROPMALFORMED", **DIALECT)
-    # This test needs all nine fields, so the reader counts them even if later steps use fewer.
-    repeats_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in EVENT_FIELDS))
-    typed = (
-        _file_name(fields, _file_path()) if name == "file_name" else typed_field(name, F.col(name)).alias(name)
-        for name in columns
-    )
-    return fields.where(_is_one_of(accepted) & ~repeats_header).select(parsed_once(*typed))
+    # Listed before the inspection, so that a file which arrives in between is not read unchecked.
+    fields = _read_fields(spark, path)
+    refused = paths_of(inspect_exports(spark, path).where(~F.col("has_header")))
+    return _typed_events(fields.where(~_is_one_of(refused)) if refused else fields, columns)
+
+
+def read_inspected_exports(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """Like :func:`read_exports`, for just the sound ones of the ``files`` that :func:`inspect_exports` returned."""
+    accepted = paths_of(files.where("has_header"))
+    return _typed_events(_read_fields(spark, path).where(_is_one_of(accepted)), EXPORT_COLUMNS)
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The files' paths in order: a part of the listing that Spark holds in memory anyway to plan a scan."""
+    return sorted(file.file_path for file in files.select("file_path").collect())
 
 
 def archive_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -150,11 +150,27 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.text(path)
 
 
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
+        return spark.read.csv(path, schema=TEXT_SCHEMA, header=True, mode="DROPMALFORMED", **DIALECT)
+
+
+def _typed_events(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # This test needs all nine fields, so the reader counts them even if later steps use fewer.
+    repeats_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in EVENT_FIELDS))
+    typed = (
+        _file_name(fields, _file_path()) if name == "file_name" else typed_field(name, F.col(name)).alias(name)
+        for name in columns
+    )
+    return fields.where(~repeats_header).select(parsed_once(*typed))
+
+
 def _file_path() -> Column:
     return F.col("_metadata.file_path")
 
 
 def _is_one_of(paths: Collection[str]) -> Column:
+    """A filter that Spark applies to the listing, so that other files are never opened."""
     return _file_path().isin(list(paths))
 
 

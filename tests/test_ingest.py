@@ -99,6 +99,14 @@ def test_landing_bounds_file_sizes_and_judges_every_split_by_the_header(spark, t
     assert "lines left out: file_name=swapped.csv, lines=1000" in caplog.text
 
 
+def test_a_backlog_is_landed_in_lots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martforge.plans.ingest.FILES_PER_COMMIT", 2)
+    for user in range(3):
+        path = write_export(tmp_path / "in", f"{user}.csv", [HEADER, line(user)])
+    assert sorted(row.user_id for row in land_exports(spark, path, str(tmp_path / "out")).collect()) == [0, 1, 2]
+    assert len(list(tmp_path.glob("out/_commits/*.json"))) == 2
+
+
 def test_landing_again_or_after_a_stop_doubles_nothing(spark, tmp_path, monkeypatch):
     path, output = write_export(tmp_path / "in", "a.csv", [HEADER, line(1), line(1)]), str(tmp_path / "out")
     land_exports(spark, path, output)
