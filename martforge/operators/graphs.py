@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import salted_join
+from martforge.operators.joins import may_be_hot, salted_join
 from martforge.sources.scratch import Iterates, materialize_measured
 
 DAMPING = 0.85
@@ -19,6 +19,7 @@ RANK_TOLERANCE = 0.001
 
 # Steps between two writes run as one query, in which the edges are shuffled only once.
 _RANK_STEPS_PER_WRITE = 6
+_PEELS_PER_WRITE = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,19 +61,33 @@ def _small_star(links: DataFrame, size: int) -> DataFrame:
 def bipartite_core(edges: DataFrame, left: str, right: str, min_links: int) -> DataFrame:
     """The largest subset of distinct ``edges`` in which every node has at least ``min_links`` of them.
 
-    Nodes with too few links are peeled off, one side after the other, until a pass removes nothing.
+    Nodes with too few links are peeled off, one side after the other, until none is left.
     """
     states = Iterates(edges.sparkSession, "core")
-    size = top_degree = None
+    edges, measured = states.save(edges.select(left, right))
+    top_degree = measured["rows"]
+    edges, _ = states.save(_with_degree(edges, left, "left_degree", top_degree))
     while True:
-        edges = edges.select(left, right)
-        for side, degree in ((left, "left_degree"), (right, "right_degree")):
-            strong = edges.groupBy(side).agg(F.count("*").alias(degree)).where(F.col(degree) >= min_links)
-            edges = salted_join(edges, strong, [side], weight=degree, most_rows=top_degree)
-        edges, measured = states.save(edges, top_degree=F.max(F.greatest("left_degree", "right_degree")))
-        if measured["rows"] in (size, 0):
+        # A join mentions its input twice, so only windows can be chained without the plan doubling.
+        for _ in range(1 if may_be_hot(top_degree) else _PEELS_PER_WRITE):
+            edges = _with_degree(edges.where(F.col("left_degree") >= min_links), right, "right_degree", top_degree)
+            edges = _with_degree(edges.where(F.col("right_degree") >= min_links), left, "left_degree", top_degree)
+        edges, measured = states.save(
+            edges,
+            weak=F.count_if(F.col("left_degree") < min_links),
+            top_degree=F.max(F.greatest("left_degree", "right_degree")),
+        )
+        if not measured["weak"]:
             return edges.select(left, right)
-        size, top_degree = measured["rows"], measured["top_degree"]
+        top_degree = measured["top_degree"]
+
+
+def _with_degree(edges: DataFrame, side: str, name: str, top_degree: int) -> DataFrame:
+    """Set ``name`` to the number of edges of each edge's node: by a window if no node can be a hub."""
+    if not may_be_hot(top_degree):
+        return edges.withColumn(name, F.count("*").over(Window.partitionBy(side)))
+    degrees = edges.groupBy(side).agg(F.count("*").alias(name))
+    return salted_join(edges.drop(name), degrees, [side], weight=name)
 
 
 def page_rank(

@@ -44,5 +44,25 @@ def join_covering(
     return near.where(F.col(at).between(F.col(start), last)).drop("_scale", "_cell")
 
 
+def topmost_blocks(intervals: DataFrame, keys: Sequence[str], start: str, end: str, priority: str) -> DataFrame:
+    """Replace deeply overlapping intervals by ones that give every point the same highest ``priority``.
+
+    Each interval is cut into aligned blocks whose lengths are powers of two, and equal blocks are merged.
+    A point then lies in at most one block of each length, however many intervals covered it.
+    """
+    first, stop = -_cell(-F.col(start)), _cell(F.coalesce(end, F.lit(_NO_END)))
+    # A block is needed where its twin lies outside the interval; otherwise the next length covers both.
+    unpaired = F.array_compact(F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1)))
+    bounds = {start: F.col("_cell"), end: F.col("_cell") + 1}
+    return (
+        intervals.withColumn("_scale", F.explode(F.sequence(F.lit(0), F.lit(_WIDEST_SCALE - 1))))
+        .where(first < stop)
+        .withColumn("_cell", F.explode(unpaired))
+        .withColumns({name: F.call_function("shiftleft", cell, F.col("_scale")) for name, cell in bounds.items()})
+        .groupBy(*keys, start, end)
+        .agg(F.max(priority).alias(priority))
+    )
+
+
 def _cell(value: Column) -> Column:
     return F.call_function("shiftright", value, F.col("_scale"))

@@ -28,6 +28,11 @@ _HASH_ENTRY_BYTES = 32
 _SAMPLED_PER_SALT = 50
 
 
+def may_be_hot(most_rows: int | None) -> bool:
+    """Whether a key with up to this many rows, or an unknown number, could be too much for one task."""
+    return most_rows is None or most_rows > ROWS_PER_SALT
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -48,7 +53,7 @@ def salted_join(
     Getting either wrong costs balance, never correctness. No job is started.
     """
     keys = list(keys)
-    if most_rows is not None and most_rows <= ROWS_PER_SALT:
+    if not may_be_hot(most_rows):
         return _rows_first(rows.join(lookup, keys, how), rows)
     sizes = lookup.select(*keys, weight) if weight else rows.groupBy(*keys).count()
     return _join_spread(rows, lookup, keys, how, _hot_keys(sizes, keys))

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.units import mebibytes, total
-from martforge.operators.intervals import join_covering
+from martforge.operators.intervals import join_covering, topmost_blocks
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
+from martforge.telemetry.spans import run_times
 
 NO_STEP = "(none)"
 
+_FEW_SPANS = 64
 _AMOUNTS = ("stages", "num_complete_tasks", "input_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
 
@@ -59,8 +61,8 @@ def cost_by_step(runs: DataFrame, spans: DataFrame, stages: DataFrame) -> DataFr
     submitted = _counted(stages).where(F.col("submitted_ms").isNotNull())
     moments = materialize(submitted.groupBy("app_id", "submitted_ms").agg(*_sums()), "stage-moments")
     app_sums, measured = materialize_measured(moments.groupBy("app_id").agg(*_sums()), "apps", most=F.max("stages"))
-    run_spans = materialize(salted_join(spans, apps, ["run_id"]).distinct(), "run-spans")
-    covered = join_covering(moments, run_spans, ["app_id"], "submitted_ms", "start_ms", "end_ms", measured["most"])
+    run_spans, intervals = _spans_of_runs(apps, spans)
+    covered = join_covering(moments, intervals, ["app_id"], "submitted_ms", "start_ms", "end_ms", measured["most"])
     winners = (
         covered.groupBy("run_id", "submitted_ms", *_AMOUNTS)
         .agg(F.max("seq").alias("seq"))
@@ -90,6 +92,18 @@ def cost_by_step(runs: DataFrame, spans: DataFrame, stages: DataFrame) -> DataFr
     )
 
 
+def _spans_of_runs(apps: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct spans with their ``app_id``, and intervals with the same winners that overlap only a little."""
+    sized_runs = apps.join(run_times(spans).select("run_id", "spans"), "run_id", "right")
+    run_spans = salted_join(spans, sized_runs, ["run_id"], weight="spans").distinct()
+    run_spans, measured = materialize_measured(run_spans, "run-spans", most=F.max("spans"))
+    if (measured["most"] or 0) <= _FEW_SPANS:
+        return run_spans, run_spans
+    is_crowded = F.col("spans") > _FEW_SPANS
+    blocks = topmost_blocks(run_spans.where(is_crowded), ["run_id", "app_id"], "start_ms", "end_ms", "seq")
+    return run_spans, blocks.union(run_spans.where(~is_crowded).select(*blocks.columns))
+
+
 def _counted(stages: DataFrame) -> DataFrame:
     return stages.withColumn("stages", F.lit(1))
 

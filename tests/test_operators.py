@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import joins
 from martforge.operators.expand import expand
-from martforge.operators.intervals import join_covering
+from martforge.operators.intervals import join_covering, topmost_blocks
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.operators.ordered import middle_values, running, with_position, with_previous
 from martforge.operators.ranking import rank_all, top_ranked
@@ -151,3 +151,17 @@ def test_covering_intervals_of_every_length(spark):
         if key == other and start <= at and (end is None or at < end)
     ]
     assert Counter(rows_of(result)) == Counter(expected)
+
+
+@few_examples
+@given(bounds=st.lists(st.tuples(st.integers(-40, 40), st.none() | st.integers(-40, 40)), min_size=5, max_size=80))
+def test_topmost_blocks_keep_the_winner_of_every_point(spark, bounds):
+    def covering(intervals: list[tuple], at: int) -> list[int]:
+        return [priority for start, end, priority in intervals if start <= at and (end is None or at < end)]
+
+    intervals = [(start, end, priority) for priority, (start, end) in enumerate(bounds)]
+    table = small_table(spark, intervals, "start bigint, end bigint, priority bigint")
+    blocks = rows_of(topmost_blocks(table, [], "start", "end", "priority"))
+    for at in [*range(-42, 70), 2**62]:
+        assert max(covering(blocks, at), default=None) == max(covering(intervals, at), default=None)
+        assert len(covering(blocks, at)) <= 7
