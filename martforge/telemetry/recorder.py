@@ -11,8 +11,10 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkJobInfo
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.units import BYTES_PER_MIB
@@ -97,15 +99,22 @@ class RunRecorder:
             table.coalesce(1).write.mode("append").parquet(table_path(data_dir, name))
 
     def _shuffle_volumes(self, stage_ids: list[int]) -> dict[str, float]:
-        """The status tracker knows no byte counts, so these come from the application's event log."""
-        names = ("shuffle_read_mb", "shuffle_write_mb")
-        totals = None
-        if path := event_log.own_event_log(self.spark):
-            attempts = event_log.read_stage_attempts(self.spark, path).where(F.col("stage_id").isin(stage_ids))
-            totals = stage_totals(attempts).first()
+        totals = self._logged_totals(stage_ids)
         if totals is None:
             log.warning("shuffle volumes are reported as 0: no uncompressed event log shows this run's stages")
-        return {name: round(totals[name], 2) if totals else 0.0 for name in names}
+        return {name: round(totals[name], 2) if totals else 0.0 for name in ("shuffle_read_mb", "shuffle_write_mb")}
+
+    def _logged_totals(self, stage_ids: list[int]) -> Row | None:
+        """The status tracker knows no byte counts, so these come from the event log, if it can be read."""
+        path = event_log.own_event_log(self.spark)
+        if path is None:
+            return None
+        try:
+            attempts = event_log.read_stage_attempts(self.spark, path)
+            return stage_totals(attempts.where(F.col("stage_id").isin(stage_ids))).first()
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("could not read the event log at %s: %s", path, error)
+            return None
 
     def _settled_jobs(self) -> list[SparkJobInfo]:
         """The jobs started since the recorder was made. Their status trails their end, so it is waited for."""

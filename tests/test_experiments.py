@@ -8,7 +8,7 @@ from collections import defaultdict
 from martforge.plans import experiments, queries
 from martforge.statements import statement
 from martforge.telemetry import spans
-from martforge.telemetry.recorder import RunSetting
+from martforge.telemetry.recorder import RunRecorder, RunSetting
 from tests.builders import event, events_table
 from tests.comparison import fetch
 
@@ -45,6 +45,15 @@ def test_a_run_appends_one_nested_report_and_warns_of_what_it_cannot_measure(spa
     assert "shuffle volumes are reported as 0" in caplog.text
 
 
+def test_an_unreadable_event_log_does_not_cost_the_report(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("martforge.sources.event_log.own_event_log", lambda _: str(tmp_path / "missing"))
+    recorder = RunRecorder(spark, RunSetting())
+    with recorder.step("count"):
+        spark.range(10).count()
+    assert recorder.report().first().spark_api_metrics.shuffle_write_mb == 0
+    assert "could not read the event log" in caplog.text
+
+
 def test_the_sweep_compares_four_runs_and_restores_the_session(spark, empty_dir):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     cells = queries.experiment_sweep(spark, empty_dir).collect()
