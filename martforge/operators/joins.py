@@ -13,7 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -97,24 +97,32 @@ def _join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number also separates identical rows, and a retried task finds the same one.
-    # Null keys match nothing, so any salt will do for them.
-    origin = F.spark_partition_id().cast("long")
+    # A row's values spread a key that lies in one partition, and its partition number separates identical rows.
+    # A retried task finds both again. Null keys match nothing, so any salt will do for them.
+    plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    draw = F.xxhash64(F.spark_partition_id(), *plain)
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    spread = salted(rows, F.when(has_null_key, origin).otherwise(origin % salts))
+    spread = salted(rows, F.when(has_null_key, draw).otherwise(F.pmod(draw, salts)))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _rows_first(spread.join(copied, [*keys, "_salt"], how).drop("_salt"), rows)
 
 
 def _row_bytes(table: DataFrame) -> Column:
     """What a row takes up in a broadcast hash table."""
-    size = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)).cast("long")
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"cannot bound the size of lookup column {column.name!r}")
-    return size
+    return _HASH_ENTRY_BYTES + sum(_value_bytes(F.col(column.name), column.dataType) for column in table.schema)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(data_type, AtomicType):
+        return slot
+    if isinstance(data_type, StructType):
+        return slot + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, data_type.elementType)), slot)
+    raise TypeError(f"cannot bound the size of a lookup column of type {data_type.simpleString()}")
 
 
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:

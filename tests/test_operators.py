@@ -18,7 +18,7 @@ from martforge.operators.ordered import middle_values, running, with_position, w
 from martforge.operators.ranking import rank_all, top_ranked
 from martforge.session import session_settings
 from martforge.sources.tables import small_table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -60,7 +60,22 @@ def test_joins_spread_a_key_that_owns_half_of_the_rows(spark, monkeypatch, hot_k
 
 def test_lookup_join_refuses_a_lookup_that_it_cannot_measure(spark):
     with pytest.raises(TypeError, match="cannot bound"):
-        lookup_join(spark.range(3), spark.range(3).withColumn("list", F.array("id")), ["id"])
+        lookup_join(spark.range(3), spark.range(3).withColumn("map", F.create_map("id", "id")), ["id"])
+
+
+@pytest.mark.parametrize(("items", "is_broadcast"), [(1, True), (1000, False)])
+def test_lookup_join_measures_the_content_of_lists(spark, monkeypatch, items, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    lookup = spark.range(3).withColumn("list", F.array_repeat(F.struct(F.lit("some text").alias("text")), items))
+    assert ("Broadcast" in plan_of(lookup_join(spark.range(3), lookup, ["id"]))) == is_broadcast
+
+
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def test_joins_spread_a_hot_key_that_arrives_in_one_partition(spark, monkeypatch, join):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(16_000).select(key, "id").repartition(16, "key")
+    assert busiest_task_share(join(rows, rows.groupBy("key").count(), ["key"])) < 0.2
 
 
 @few_examples
