@@ -28,6 +28,14 @@ class Folder:
         """Whether a child of this name exists."""
         return self._file_system.exists(self._child(name))
 
+    def uri(self, name: str) -> str:
+        """The path of a child with its file system spelled out, for code that has another default."""
+        return self._file_system.makeQualified(self._child(name)).toString()
+
+    def size(self, name: str) -> int:
+        """The bytes of a child with all that it holds."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))
@@ -38,9 +46,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file. Fails if the name is taken."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if the name is taken."""
         stream = self._file_system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
