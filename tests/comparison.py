@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martforge.sources.tables import SCHEMAS
-
 CLEAN_EVENTS = """
     SELECT * FROM shop_events
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL AND NOT isnan(price)
@@ -20,11 +18,10 @@ CLEAN_EVENTS = """
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder, and the view ``clean_events``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    connection.sql(f"CREATE VIEW clean_events AS {CLEAN_EVENTS}")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+    if Path(data_dir, "shop_events.parquet").exists():
+        connection.sql(f"CREATE VIEW clean_events AS {CLEAN_EVENTS}")
     return connection
 
 
