@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     rows give none. Other columns pass through, unless they have the name of a result.
     """
     pooled, languages = F.col("pooled"), F.lit(list(model.languages))
-    best = F.element_at(languages, F.array_position(pooled, F.array_max(pooled)).cast("int"))
+    best = F.get(languages, F.array_position(pooled, F.array_max(pooled)).cast("int") - 1)
     return unwrap(
         _pooled(docs, model, text),
         lang_pred=F.coalesce(best, F.lit(UNDETERMINED)),
