@@ -17,8 +17,9 @@ import numpy as np
 _ROUNDING = 1e-4
 _BLOCK_ROWS = 512
 _OPEN_BALLS = 256
-# Splitting pays only while neither side keeps more than this share. A denser node is compared in full.
-_BALANCE = 0.65
+# A cut that leaves a side more than this share runs through a dense cluster, where it would part many pairs
+# and save little. Such a node is compared in full.
+_BALANCE = 0.6
 # A ball's radius as a share of the linking angle. Below one half, all vectors of a ball are linked.
 _BALL_SHARE = 0.45
 
