@@ -5,11 +5,13 @@ The input, ``members``, is a written table of distinct ``item`` and ``group`` pa
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.functions.units import or_zero
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -17,6 +19,8 @@ from martforge.sources.scratch import materialize, materialize_measured
 LARGE_GROUP = 128
 
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
+# The number of groups that two items of these sizes must share.
+_Needed = Callable[[Column, Column], Column]
 
 
 def overlapping_pairs(
@@ -27,25 +31,29 @@ def overlapping_pairs(
     An item's size is its number of groups, and only items of ``min_size`` or more take part. Returns
     ``item_a`` below ``item_b``, ``size_a``, ``size_b`` and the exact number of ``shared`` groups.
 
-    Pairing the items of a huge group would be quadratic. Prefix filtering (Chaudhuri et al., 2006) avoids
-    that without losing a pair: an item that needs t shared groups with any partner holds back its t - 1
-    largest large groups, because a true partner must still meet it in one of the others. Only the pairs
-    that could still qualify are then looked up in the groups that were held back.
+    Pairing the items of a huge group would be quadratic, so only small groups are paired in full. Two items
+    that meet in none of those must share enough large groups, and are paired only in a group that could be the
+    smallest of these for both (the prefix and positional filters of Xiao et al., 2008). Only the pairs that
+    could still qualify are then looked up in the large groups.
     """
     size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
-    needed_by_item = _at_least(min_shared, min_similarity * F.col("size"))
-    needed_by_pair = _at_least(min_shared, min_similarity / (1 + min_similarity) * (size_a + size_b))
 
-    marked, measured = materialize_measured(
-        _hold_back(_with_sizes(members, min_size), needed_by_item), "marked-members", held=F.count_if("is_held")
-    )
-    offered = marked.where(~F.col("is_held"))
-    if measured["held"]:
-        holdings = marked.where("is_held").groupBy("item").agg(F.count("*").alias("held"))
-        pairs = _count_meetings(lookup_join(offered, holdings, ["item"], "left"), needed_by_pair, "held")
-        pairs = _add_held_groups(pairs, marked, needed_by_pair)
+    def needed(size: Column, other_size: Column) -> Column:
+        return _at_least(min_shared, min_similarity / (1 + min_similarity) * (size + other_size))
+
+    is_large = F.col("group_size") > LARGE_GROUP
+    sized, measured = materialize_measured(_with_sizes(members, min_size), "members", large=F.count_if(is_large))
+    if measured["large"]:
+        # There is at most one large group per LARGE_GROUP rows of the input, which bounds this window.
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("group_size"), "group"))
+        in_large = materialize(sized.where(is_large).withColumn("place", place), "large-groups")
+        holdings = in_large.groupBy("item").agg(F.count("*").alias("large"))
+        met = _count_meetings(lookup_join(sized.where(~is_large), holdings, ["item"], "left"), needed, "large")
+        most_in_large = F.least(or_zero("large_a"), or_zero("large_b"))
+        hopeful = met.where(shared + most_in_large >= needed(size_a, size_b)).select(*_PAIR, "shared")
+        pairs = _add_large_groups(hopeful.union(_large_group_candidates(in_large, needed)), in_large)
     else:
-        pairs = _count_meetings(offered, needed_by_pair)
+        pairs = _count_meetings(sized, needed)
     return pairs.where((shared >= min_shared) & (shared / (size_a + size_b - shared) >= min_similarity))
 
 
@@ -98,51 +106,58 @@ def _with_sizes(members: DataFrame, min_size: int) -> DataFrame:
     return salted_join(sized, groups, ["group"], weight="group_size", most_rows=measured["rows"])
 
 
-def _hold_back(sized: DataFrame, needed: Column) -> DataFrame:
-    """Mark with ``is_held`` each item's largest large groups, one fewer than it needs."""
-    is_large = F.col("group_size") > LARGE_GROUP
-    # There is at most one large group per LARGE_GROUP rows of the input, which bounds this window.
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("group_size"), "group"))
-    in_large = sized.where(is_large).withColumn("is_held", place < needed)
-    return in_large.union(sized.where(~is_large).withColumn("is_held", F.lit(False)))
-
-
-def _count_meetings(members: DataFrame, needed: Column, *carried: str) -> DataFrame:
-    """Count the groups in which two items of compatible sizes meet, keeping the ``carried`` columns of both.
-
-    A large group is joined in tiles, each of which pairs a bounded share of its items with the others.
-    """
-    tiles = F.ceil(F.col("group_size") / LARGE_GROUP)
+def _side(members: DataFrame, end: str, keys: Sequence[str], *carried: str) -> DataFrame:
+    return members.select(*keys, *(F.col(name).alias(f"{name}_{end}") for name in ("item", "size", *carried)))
 
-    def side(end: str, tile: Column) -> DataFrame:
-        named = (F.col(name).alias(f"{name}_{end}") for name in ("item", "size", *carried))
-        return members.select("group", tile.alias("tile"), *named)
 
+def _count_meetings(in_small: DataFrame, needed: _Needed, *carried: str) -> DataFrame:
+    """Count the small groups in which two items of compatible sizes meet, keeping the ``carried`` columns of both."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        side("a", F.pmod(F.xxhash64("item"), tiles))
-        .join(side("b", F.explode(F.sequence(F.lit(0), tiles - 1))), ["group", "tile"])
-        .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
+        _side(in_small, "a", ["group"], *carried)
+        .join(_side(in_small, "b", ["group"], *carried), "group")
+        .where((F.col("item_a") < F.col("item_b")) & (F.least(size_a, size_b) >= needed(size_a, size_b)))
         .groupBy(*_PAIR, *(f"{name}_{end}" for name in carried for end in ("a", "b")))
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _add_held_groups(pairs: DataFrame, marked: DataFrame, needed: Column) -> DataFrame:
-    """Complete the counts of the pairs that the held-back groups could still lift to what they need.
+def _large_group_candidates(in_large: DataFrame, needed: _Needed) -> DataFrame:
+    """The pairs that large groups alone could make, each with 0 ``shared`` so far.
 
-    All items hold back from the same end of one order of the groups. So the shared groups that a pair did
-    not meet in were all held back by the same one of the two, and are no more than the larger holding.
+    ``place`` counts an item's groups from its largest down to this one, and must reach what the pair needs for
+    both items. The smaller item needs at least as much as with an equal, so most items never lead a pair in the
+    group of a crawler. A group's leads are cut into tiles, so that no task pairs a whole group.
     """
-    hopeful = pairs.where(F.col("shared") + F.greatest("held_a", "held_b", F.lit(0)) >= needed)
-    hopeful, measured = materialize_measured(hopeful.select(*_PAIR, "shared"), "hopeful-pairs")
-
-    held = marked.where("is_held").select("item", "group")
-    in_large = marked.where(F.col("group_size") > LARGE_GROUP).select(F.col("item").alias("other"), "group")
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "other")
-    found = (
-        salted_join(hopeful.select(*_PAIR, both_ways), held, ["item"], most_rows=measured["rows"])
-        .join(in_large, ["other", "group"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.count_distinct("group").alias("shared"))
+    size, place, tiles = F.col("size"), F.col("place"), F.col("tiles")
+    leads = place >= needed(size, size)
+    groups = (
+        in_large.where(leads)
+        .groupBy("group", F.col("group_size").alias("weight"))
+        .agg(F.min(size).alias("smallest"), F.ceil(F.count("*") / LARGE_GROUP).alias("tiles"))
     )
-    return hopeful.union(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    members = salted_join(in_large, groups, ["group"], weight="weight").where(place >= needed(F.col("smallest"), size))
+    smaller = members.where(leads).withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
+    larger = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+
+    a, b = (F.struct(*(F.col(f"{name}_{end}").alias(name) for name in ("item", "size"))) for end in ("a", "b"))
+    first, second = F.least(a, b), F.greatest(a, b)
+    return (
+        _side(smaller, "a", ["group", "tile"], "place")
+        .join(_side(larger, "b", ["group", "tile"], "place"), ["group", "tile"])
+        .where((a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["item"] < b["item"])))
+        .where(F.least("place_a", "place_b") >= needed(a["size"], b["size"]))
+        .select(first["item"], second["item"], first["size"], second["size"], F.lit(0))
+    )
+
+
+def _add_large_groups(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Add to each pair's ``shared`` the large groups that hold both of its items."""
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+    pairs, measured = materialize_measured(summed(pairs), "hopeful-pairs")
+    of_a, of_b = (in_large.select(F.col("item").alias(name), "group") for name in ("item_a", "item_b"))
+    found = salted_join(pairs, of_a, ["item_a"], most_rows=measured["rows"]).join(of_b, ["item_b", "group"], "semi")
+    return summed(pairs.union(found.select(*_PAIR, F.lit(1))))

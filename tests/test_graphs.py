@@ -123,6 +123,13 @@ def test_a_group_that_holds_every_item_is_not_paired_up(spark):
     assert overlapping_pairs(members, min_size=2, min_shared=2).count() == 100_000
 
 
+def test_several_crawlers_are_not_paired_up(spark):
+    item = F.col("item")
+    users = F.concat(F.lit([-1, -2, -3]).cast("array<bigint>"), F.sequence(5 * item, 5 * item + 4))
+    members = spark.range(100_000).toDF("item").withColumn("group", F.explode(users))
+    assert overlapping_pairs(members, min_size=5, min_similarity=0.25).isEmpty()
+
+
 def test_frequent_sets_of_every_size(spark):
     groups = random_members(seed=3)
     expected = [
