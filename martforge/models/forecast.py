@@ -19,12 +19,13 @@ from martforge.operators.prepare import before
 from martforge.sources.scratch import materialize_measured
 
 FORECAST_DAYS = 14
-# The shop's trend and rhythm are fitted to at most this many days before the cutoff.
-TREND_DAYS = 56
+# In the shop's trend and rhythm, a day this many days old counts half.
+TREND_HALF_LIFE = 42
 # In a category's share, an event this many days old counts half.
 SHARE_HALF_LIFE = 14
 
 _WEEK = 7
+_LEAST_SCATTER = 0.001
 
 
 def forecast_category_demand(events: DataFrame, cutoff: date, days: int = FORECAST_DAYS) -> DataFrame:
@@ -40,7 +41,7 @@ def forecast_category_demand(events: DataFrame, cutoff: date, days: int = FORECA
     )
     daily, measured = materialize_measured(daily, "daily-events", last_day=F.max(F.when(day_no < 0, day_no)))
     past = daily.where(day_no < 0)
-    shop_totals = past.where(day_no >= -TREND_DAYS).groupBy("day_no").agg(F.sum("events"))
+    shop_totals = past.groupBy("day_no").agg(F.sum("events"))
     shop_forecast = F.array(*map(F.lit, project_totals(dict(shop_totals.collect()), days)))
 
     # Ages are counted from the last event, so that the weights cannot all vanish.
@@ -61,20 +62,31 @@ def forecast_category_demand(events: DataFrame, cutoff: date, days: int = FORECA
 def project_totals(totals: Mapping[int, int], days: int) -> list[float]:
     """Continue daily totals, keyed by negative day numbers, over the days 0 to ``days - 1``.
 
-    The model is a steady growth rate times a level per weekday. Both are medians, so a sale or an outage
-    does not bend them. Days without events, from the first one that has any, count as 0.
+    The model is a steady growth rate times a level per weekday, fitted to all days with weights that fall with
+    age. Medians give a first fit, and least squares refine it while counting a day less the further it lies from
+    that fit, so a sale or an outage does not bend it. Days without events, from the first that has any, count as 0.
     """
     if not totals:
         return [0.0] * days
     past = np.arange(min(totals), 0)
-    logs = np.log1p([totals.get(day, 0) for day in past])
-    rates = [(logs[lag:] - logs[:-lag]) / lag for lag in range(_WEEK, len(past), _WEEK)]
-    # Fewer than three weeks cannot tell growth from chance.
-    growth = np.median(np.concatenate(rates)) if len(past) >= 3 * _WEEK else 0.0
-    levels = logs - growth * past
+    logs, weights = np.log1p([totals.get(day, 0) for day in past]), 0.5 ** (-past / TREND_HALF_LIFE)
+    # Fewer than three weeks cannot tell growth from chance, and less than one shows no rhythm.
+    grows, period = len(past) >= 3 * _WEEK, _WEEK if len(past) >= _WEEK else 1
 
-    def level_of(day: int) -> float:
-        same_weekday = levels[(past - day) % _WEEK == 0]
-        return np.median(same_weekday if len(same_weekday) else levels)
+    def terms(day_numbers: np.ndarray) -> np.ndarray:
+        return np.column_stack([day_numbers * grows, day_numbers[:, None] % period == np.arange(period)])
 
-    return [max(0.0, float(np.expm1(level_of(day) + growth * day))) for day in range(days)]
+    growth = _weighted_median((logs[_WEEK:] - logs[:-_WEEK]) / _WEEK, weights[:-_WEEK]) if grows else 0.0
+    levels = [_weighted_median(logs - growth * past, weights * (past % period == day)) for day in range(period)]
+    first_fit = np.array([growth, *levels])
+
+    errors = logs - terms(past) @ first_fit
+    scatter = max(3 * _weighted_median(np.abs(errors), weights), _LEAST_SCATTER)
+    trust = np.sqrt(weights / (1 + (errors / scatter) ** 2))
+    fit = first_fit + np.linalg.lstsq(terms(past) * trust[:, None], errors * trust, rcond=None)[0]
+    return np.maximum(0.0, np.expm1(terms(np.arange(days)) @ fit)).tolist()
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]

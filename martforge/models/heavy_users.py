@@ -15,8 +15,8 @@ from martforge.operators.prepare import before
 from martforge.sources.scratch import materialize_measured
 
 HORIZON = timedelta(weeks=3)
-# A user's pace is measured over at most this many days.
-PACE_DAYS = 56
+# In a user's pace, a day this many days old counts half.
+PACE_HALF_LIFE = 56
 
 
 def predict_heavy_users(
@@ -40,17 +40,25 @@ def predict_heavy_users(
 
 def _light_users(daily: DataFrame, first_day: date, asked: date, answered: date, threshold: int) -> DataFrame:
     """What was known of each light user on the day ``asked``, and whether they were heavy by ``answered``."""
-    period = min(max((asked - first_day).days, 1), PACE_DAYS)
     age, events = F.datediff(F.lit(asked), "day"), F.col("count")
-    in_period = age.between(1, period)
+    fading = 0.5 ** (1 / PACE_HALF_LIFE)
+    whole = 1 - fading ** max((asked - first_day).days, 1)
+    # The weights of all days from the first to the one before ``asked`` add up to 1.
+    last_day = (1 - fading) / whole
+    weight = F.when(age >= 1, last_day * F.pow(fading, age - 1))
+
+    def pace(amount: Column) -> Column:
+        """A little is added so that the logarithm stays finite for a user who left long ago."""
+        return F.sum(weight * amount) + last_day / 100
+
     return (
         daily.where(F.col("day") < answered)
         .groupBy("user_id")
         .agg(
             total(F.when(age >= 1, events)).alias("events_so_far"),
-            (F.greatest(F.sum(F.when(in_period, events)), F.lit(1)) / period).alias("events_per_day"),
-            (F.greatest(F.count_if(in_period), F.lit(1)) / period).alias("active_share"),
-            (F.least(F.min(F.when(age >= 1, age)), F.lit(period)) / period).alias("idle_share"),
+            pace(events).alias("events_per_day"),
+            pace(F.lit(1)).alias("active_share"),
+            (1 / whole - F.max(weight) / (1 - fading)).alias("idle_share"),
             (F.sum(events) > threshold).alias("became_heavy"),
         )
         .where(F.col("events_so_far").between(1, threshold))

@@ -22,7 +22,7 @@ from martforge.models.segments import segment_users
 from martforge.operators.prepare import before
 from martforge.plans.queries import clean_events
 from martforge.sources.tables import small_table
-from tests.builders import event, events_table
+from tests.builders import START, event, events_table
 from tests.comparison import fetch, rows_of
 
 FINISHED_RUNS = "nodes int, optimized boolean, multiply int, run_ms bigint"
@@ -204,6 +204,19 @@ def test_forecast_ignores_the_future(spark, small_dir):
     assert with_future == pytest.approx(without)
 
 
+def test_the_first_week_of_a_long_history_informs_both_models(spark):
+    totals = {number: 20 + number % 3 for number in range(-150, 0)}
+    assert project_totals(totals | {-149: 30}, 14) != project_totals(totals, 14)
+
+    visits = [event(user, at=timedelta(days=age)) for user in range(1, 13) for age in range(0, 150, user)]
+    # Moving a user's first event within the first week leaves every count as it was.
+    moved = [event(12, at=timedelta(days=5)) if visit == event(12) else visit for visit in visits]
+    histories, cutoff = (events_table(spark, rows) for rows in (visits, moved)), START.date() + timedelta(days=150)
+    chances = [sorted(rows_of(predict_heavy_users(events, cutoff, threshold=20))) for events in histories]
+    assert chances[0][-1][:3] == chances[1][-1][:3]
+    assert chances[0][-1][3] != pytest.approx(chances[1][-1][3], rel=1e-6)
+
+
 def test_projection_follows_growth_and_rhythm_but_not_a_sale():
     def usual(day: int) -> float:
         return 100_000 * 1.01**day * (0.5 if day % 7 == 5 else 1)
