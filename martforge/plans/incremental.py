@@ -7,10 +7,10 @@ batched, the tables end up as one computation over all of them would leave them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +18,11 @@ from martforge.functions.events import mean_price, merged_price_totals, price_to
 from martforge.functions.times import event_day
 from martforge.operators import mart as steps
 from martforge.operators.dates import distinct_dates
-from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
+from martforge.operators.joins import lookup_join
+from martforge.operators.mart import HEAVY_THRESHOLD, MART_SCHEMA, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete, timed
 from martforge.plans.mart import MART_TABLE, mart_input
-from martforge.sources.scratch import scratch_scope
+from martforge.sources.scratch import materialize, scratch_scope
 from martforge.sources.store import TableStore
 
 Merge = Callable[[TableStore, DataFrame], None]
@@ -37,6 +38,8 @@ CATALOG_SCHEMA = (
     " last_seen timestamp_ntz, brand_seen timestamp_ntz"
 )
 
+_PRODUCT = ("category_id", "product_id")
+
 
 def apply_deliveries(events: DataFrame, load_dates: Iterable[date], output: str, merge: Merge) -> list[date]:
     """Merge whole deliveries into the store at ``output`` and return those that were new to it.
@@ -58,44 +61,53 @@ def apply_deliveries(events: DataFrame, load_dates: Iterable[date], output: str,
 def merge_into_mart(
     store: TableStore, batch: DataFrame, threshold: int = HEAVY_THRESHOLD, top: int = TOP_RANKS
 ) -> None:
-    """Add a batch to the stored totals per user, product and category, and rewrite the mart from them.
+    """Add a batch to the stored totals per user, product and category, and rewrite the mart.
 
-    A user who turns heavy brings all earlier events along. For that, each batch appends its totals per
-    user and product to ``activity``, the one large table. It is never rewritten, and only the rows of the
-    users who have just turned heavy are taken from it.
+    Only the users and products that the batch touches are looked up and written. A user who turns heavy brings
+    all earlier events along: the totals per product of users who are still light are appended to ``pending``,
+    which is read only for those who have just turned. Demand never falls, so the new leaders are found among the
+    old ones and the products whose demand has changed.
     """
     if store.progress.setdefault("threshold", threshold) != threshold:
         raise ValueError(f"the totals in {store.root} were kept for a threshold of {store.progress['threshold']}")
-    added = mart_input(batch).groupBy("user_id", "category_id", "product_id").agg(*price_totals())
-    earlier = store.read("activity") if "activity" in store else None
-    added = store.append("activity", added)
-
-    heavy = steps.heavy_users(_merge_user_totals(store, added), threshold)
-    active = heavy.where(F.col("user_events") > F.col("earlier_events"))
-    turned_heavy = heavy.where(F.col("earlier_events") <= threshold).select("user_id")
-    gained = steps.cohort_activity(added, active)
-    if earlier is not None:
-        gained = gained.union(steps.cohort_activity(earlier, turned_heavy))
-    gained = gained.select("category_id", "product_id", F.col("total_events").alias("whale_interactions"))
-
-    interactions = F.sum("whale_interactions").alias("whale_interactions")
-    demand = _add_to(store, "demand", gained, ["category_id", "product_id"], [interactions])
+    added = mart_input(batch).groupBy("user_id", *_PRODUCT).agg(*price_totals())
+    added = materialize(added, "batch-totals")
+    demand = _add_counts(store, "demand", _gained_demand(store, added, threshold), _PRODUCT, "whale_interactions")
+
+    leaders = store.read(MART_TABLE, MART_SCHEMA) if top <= store.progress.get("top", top) else store.read("demand")
+    store.progress["top"] = top
+    contenders = (
+        leaders.unionByName(demand, allowMissingColumns=True)
+        .groupBy(*_PRODUCT)
+        .agg(F.max("whale_interactions").alias("whale_interactions"))
+    )
     prices = added.drop("user_id", "product_id")
-    categories = _add_to(store, "categories", prices, ["category_id"], merged_price_totals())
+    categories = store.read("categories", prices.schema).unionByName(prices)
+    categories = store.replace("categories", categories.groupBy("category_id").agg(*merged_price_totals()))
     stats = categories.select("*", mean_price())
-    store.replace(MART_TABLE, steps.attach_category_stats(steps.top_products(demand, top), stats))
+    store.replace(MART_TABLE, steps.attach_category_stats(steps.top_products(contenders, top), stats))
+
 
+def _gained_demand(store: TableStore, added: DataFrame, threshold: int) -> DataFrame:
+    """Count the batch towards its users, and return the ``whale_interactions`` that products gain by it."""
+    activity = added.select("user_id", *_PRODUCT, F.col("total_events").alias("events"))
+    users = _add_counts(store, "users", activity, ["user_id"], "events")
+    heavy = users.where(F.col("events") > threshold)
+    turned = heavy.where(F.col("earlier").between(1, threshold)).select("user_id")
+    brought_along = store.look_up("pending", turned, activity.schema)
 
-def _merge_user_totals(store: TableStore, activity: DataFrame) -> DataFrame:
-    """Store each user's ``user_events`` with this batch and ``earlier_events`` without it."""
-    added = activity.select("user_id", F.col("total_events").alias("user_events"), F.lit(0).alias("earlier_events"))
-    known = store.read("users", added.schema).withColumn("earlier_events", F.col("user_events"))
-    sums = [F.sum(name).alias(name) for name in ("user_events", "earlier_events")]
-    return store.replace("users", known.unionByName(added).groupBy("user_id").agg(*sums))
+    marked = lookup_join(activity, heavy.select("user_id", F.lit(True).alias("is_heavy")), ["user_id"], "left")
+    store.append("pending", marked.where(F.col("is_heavy").isNull()).drop("is_heavy").sortWithinPartitions("user_id"))
+    gained = marked.where("is_heavy").drop("is_heavy").unionByName(brought_along)
+    return materialize(gained.groupBy(*_PRODUCT).agg(F.sum("events").alias("whale_interactions")), "gained-demand")
 
 
-def _add_to(store: TableStore, name: str, added: DataFrame, key: list[str], merged: list[Column]) -> DataFrame:
-    return store.replace(name, store.read(name, added.schema).unionByName(added).groupBy(*key).agg(*merged))
+def _add_counts(store: TableStore, name: str, added: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Add to the stored ``count`` of each key. Returns the touched keys, each also with its ``earlier`` count."""
+    added = added.select(*key, count, F.lit(0).cast("long").alias("earlier"))
+    known = store.look_up(name, added.select(*key), added.schema).withColumn("earlier", F.col(count))
+    sums = (F.sum(column).alias(column) for column in (count, "earlier"))
+    return store.upsert(name, known.unionByName(added).groupBy(*key).agg(*sums), key)
 
 
 def merge_into_daily_categories(store: TableStore, batch: DataFrame) -> None:
@@ -147,7 +159,7 @@ def merge_into_catalog(store: TableStore, batch: DataFrame) -> None:
         time.alias("brand_seen"),
     )
     added = _newest_facts(sightings)
-    known = store.read(CATALOG_TABLE, added.schema).join(added.select("product_id"), "product_id", "left_semi")
+    known = store.look_up(CATALOG_TABLE, sightings.select("product_id"), added.schema)
     store.upsert(CATALOG_TABLE, _newest_facts(known.unionByName(added)), key=["product_id"])
 
 

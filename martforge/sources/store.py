@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martforge.operators.joins import lookup_join
 from martforge.sources.files import Folder
 from martforge.sources.tables import small_table
 
-# Upserts are stored as they come and merged into one folder when there are more than this many.
+# Upserts are stored as they come. When there are more than this many, the latest are merged.
 MAX_UPSERTS = 8
 # A superseded folder is left for this many further commits, for the readers that are still at it.
 KEPT_COMMITS = 20
@@ -75,9 +76,26 @@ class TableStore:
             wanted = {str(value) for value in partitions}
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if table.key and len(folders) > 1:
-            return _latest_rows([self._open(name, [folder]) for folder in folders], table.key)
+            return _latest_rows(self._numbered_writes(name, folders), table.key)
         return self._open(name, folders)
 
+    def look_up(self, name: str, wanted: DataFrame, schema: str | StructType) -> DataFrame:
+        """The rows of a table that agree with a row of ``wanted`` in its columns, which are keys if the table has any.
+
+        The writes are narrowed to the wanted keys before they are merged, so the table is not shuffled unless those
+        are too many to broadcast. Row groups outside the range of the first column are not even read.
+        """
+        if name not in self._tables:
+            return small_table(self.spark, [], schema)
+        lead = F.col(wanted.columns[0])
+        lowest, highest = wanted.agg(F.min(lead), F.max(lead)).first()
+        if lowest is None:
+            return small_table(self.spark, [], schema)
+        table = self._tables[name]
+        writes = self._numbered_writes(name, table.folders) if table.key else self._open(name, table.folders)
+        found = lookup_join(writes.where(lead.between(lowest, highest)), wanted.distinct(), wanted.columns, "left_semi")
+        return _latest_rows(found, table.key) if table.key and len(table.folders) > 1 else found.drop("_write")
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table and return it. ``partition_by`` names a date or integer column without nulls."""
         table, written = self._write(name, rows, partition_by)
@@ -98,10 +116,10 @@ class TableStore:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows``, one per ``key``, in place of stored rows with that key; return them as written."""
-        written = self.append(name, rows)
+        written = self.append(name, rows.sortWithinPartitions(*key))
         self._tables[name].key = list(key)
         if len(self._tables[name].folders) > MAX_UPSERTS:
-            self.replace(name, self.read(name))
+            self._merge_latest_writes(name)
         return written
 
     def commit(self) -> None:
@@ -123,6 +141,20 @@ class TableStore:
         }
         return [f"{self.root}/{write}" for write in sorted(writes - self.used_writes())]
 
+    def _merge_latest_writes(self, name: str) -> None:
+        """Merge back to the first write that outweighs all later ones, so small upserts never rewrite a large table."""
+        table, folder = self._tables[name], Folder(self.spark, f"{self.root}/{name}")
+        sizes = [folder.size(write) for write in table.folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = _latest_rows(self._numbered_writes(name, table.folders[first:]), table.key)
+        table.folders[first:] = self._write(name, merged.sortWithinPartitions(*table.key), None)[1]
+
+    def _numbered_writes(self, name: str, folders: Sequence[str]) -> DataFrame:
+        writes = (self._open(name, [folder]).withColumn("_write", F.lit(no)) for no, folder in enumerate(folders))
+        return reduce(DataFrame.unionByName, writes)
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[_Table, list[str]]:
         write = f"write=w{uuid4().hex}"
         path = f"{self.root}/{name}/{write}"
@@ -194,8 +226,7 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
-def _latest_rows(writes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last write that has one. A key has at most one row per write."""
-    numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
+def _latest_rows(writes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last ``_write`` that has one. A key has at most one row per write."""
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_write")))
-    return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_write", "_age")
+    return writes.withColumn("_age", age).where("_age = 1").drop("_write", "_age")

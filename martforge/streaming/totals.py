@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import lookup_join
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import drop_incomplete
 from martforge.plans.incremental import merge_into_mart
@@ -52,8 +51,7 @@ def _merge_into_profiles(store: TableStore, events: DataFrame) -> None:
     added = events.groupBy(*key).agg(
         F.count("*").alias("events"), F.sum("price").alias("price_sum"), F.max("event_time").alias("last_seen")
     )
-    users = events.select("user_id").distinct()
-    known = lookup_join(store.read("totals", added.schema), users, ["user_id"], "left_semi")
+    known = store.look_up("totals", events.select("user_id"), added.schema)
     merged = (
         known.unionByName(added)
         .groupBy(*key)
@@ -85,7 +83,7 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def _raise_alerts(store: TableStore, events: DataFrame, threshold: int) -> None:
     daily = events.groupBy("user_id", "load_date").agg(F.count("*").alias("events"))
-    known = store.read("users", daily.schema).select("user_id", "events")
+    known = store.look_up("users", events.select("user_id"), daily.schema).select("user_id", "events")
     # A user's earlier total has no date and so comes first. The window sees one row per delivery.
     so_far = F.sum("events").over(Window.partitionBy("user_id").orderBy(F.asc_nulls_first("load_date")))
     is_new, by_then = F.col("load_date").isNotNull(), F.col("events_by_then")

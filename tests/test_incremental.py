@@ -38,6 +38,27 @@ def test_a_user_who_turns_heavy_brings_earlier_events_and_displaces_a_product(sp
     assert leaders == [[(100, 2)], [(200, 3)], [(200, 4)]]
 
 
+def test_a_small_delivery_onto_a_large_store_writes_only_what_it_touches(spark, tmp_path):
+    history = [event(user, product=user) for user in range(3000) for _ in range(2 + user % 2)]
+    events = events_table(spark, [*history, event(4, product=7, at=ONE_DAY)])
+    apply_deliveries(events, [day(0)], str(tmp_path), small_mart)
+    before = TableStore(spark, str(tmp_path)).used_writes()
+    apply_deliveries(events, [day(1)], str(tmp_path), small_mart)
+    written = {
+        write.partition("/")[0]: sorted(rows_of(spark.read.parquet(f"{tmp_path}/{write}")))
+        for write in TableStore(spark, str(tmp_path)).used_writes() - before
+    }
+    assert (written["users"], written["pending"]) == ([(4, 3, 2)], [])
+    assert written["demand"] == [(10, 4, 2, 0), (10, 7, 4, 3)]
+
+
+def test_more_ranks_can_be_asked_of_stored_totals(spark, tmp_path):
+    events = events_table(spark, [*[event(product=1)] * 3, event(product=2), event(2, at=ONE_DAY)])
+    apply_deliveries(events, [day(0)], str(tmp_path), small_mart)
+    apply_deliveries(events, [day(1)], str(tmp_path), partial(small_mart, top=2))
+    assert [row[1:4] for row in stored(spark, tmp_path, MART_TABLE)] == [(1, 3, 1), (2, 1, 2)]
+
+
 def test_the_threshold_cannot_change_under_stored_totals(spark, tmp_path):
     events = events_table(spark, [event(), event(at=ONE_DAY)])
     apply_deliveries(events, [day(0)], str(tmp_path), small_mart)

@@ -12,7 +12,7 @@ from martforge.session import session_settings
 from martforge.sources.scratch import Iterates, materialize, scratch_scope, shared_root
 from martforge.sources.store import Retention, TableStore, publish
 from martforge.sources.tables import small_table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 PAIRS = "key int, value string"
 
@@ -67,6 +67,22 @@ def test_the_latest_upsert_of_a_key_wins_before_and_after_a_merge(spark, tmp_pat
         assert sorted(rows_of(store.read("pairs")), key=str) == sorted(expected.items(), key=str)
 
 
+def test_small_upserts_and_lookups_leave_a_large_table_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martforge.sources.store.MAX_UPSERTS", 2)
+    store = TableStore(spark, str(tmp_path))
+    store.upsert("pairs", spark.range(50_000).selectExpr("id AS key", "'old' AS value"), ["key"])
+    (large,) = store.used_writes()
+    for value in ("a", "b", "c"):
+        store.upsert("pairs", spark.range(7, 8).selectExpr("id AS key", f"'{value}' AS value"), ["key"])
+    assert large in store.used_writes() and len(store.used_writes()) == 2
+
+    found = store.look_up("pairs", spark.range(7, 9).toDF("key"), PAIRS)
+    assert sorted(rows_of(found)) == [(7, "c"), (8, "old")]
+    plan = plan_of(found)
+    assert "GreaterThanOrEqual(key,7), LessThanOrEqual(key,8)" in plan
+    assert "hashpartitioning" not in plan[plan.index("LeftSemi") :]
+
+
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     schema = "day date, value string"
     monday, tuesday = date(2024, 3, 4), date(2024, 3, 5)
