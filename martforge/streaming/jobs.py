@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from martforge.sources.scratch import scratch_scope
 from martforge.sources.store import Retention, TableStore
 from martforge.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 # Expired state is dropped with the next batch of data, not in an extra, empty one.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -37,6 +40,7 @@ class StreamJob:
         try:
             for query in queries:
                 query.awaitTermination()
+                _warn_of_dropped_groups(query)
         finally:
             for query in queries:
                 query.stop()
@@ -87,6 +91,12 @@ def folder_sink(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", _checkpoint_of(output, name))
 
 
+def _warn_of_dropped_groups(query: StreamingQuery) -> None:
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        log.warning("a delivery came out of order: %d of its groups were for windows that had already closed", dropped)
+
+
 def _checkpoint_of(output: str, name: str = "store") -> str:
     """A query's checkpoint lies beside its output, so that the two are kept and moved together."""
     return f"{output}/checkpoints/{name}"

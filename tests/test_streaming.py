@@ -105,6 +105,15 @@ def test_a_delivery_out_of_order_is_kept_with_a_warning(spark, tmp_path, caplog)
     assert f"the delivery of {day(0)} came after that of {day(9)}" in caplog.text
 
 
+def test_a_delivery_for_windows_that_have_closed_gives_a_warning(spark, tmp_path, caplog):
+    feed = delivery_feed(events_table(spark, [event(), event(at=9 * DAY), event(at=10 * DAY)]), batches=3)
+    job = windows.hourly_category_stats(feed.stream, str(tmp_path))
+    for number in (1, 2, 0):
+        feed.release(number)
+        job.drain()
+    assert "1 of its groups were for windows that had already closed" in caplog.text
+
+
 def test_a_purchase_converts_carts_delivered_before_and_after_it(spark, tmp_path):
     midnight = timedelta(hours=14)
     rows = [
