@@ -1,4 +1,4 @@
-"""Strict decoding of JSON arrays, in which a wrongly typed value costs only that value."""
+"""Strict decoding of JSON, in which a wrongly typed value costs only that value."""
 
 from __future__ import annotations
 
@@ -32,10 +32,31 @@ def json_number(value: Column) -> Column:
     return F.when(is_numeric, value.try_cast("double"))
 
 
+def json_whole_number(value: Column) -> Column:
+    """A variant as a 64-bit integer if it holds a number without a fraction, also one written like ``3.0``."""
+    return F.when(json_number(value) % 1 == 0, value.try_cast("long"))
+
+
+def json_integer(value: Column) -> Column:
+    """A variant as a 64-bit integer if it is written as one."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
 def json_integers(values: Column) -> Column:
-    """An array of variants as 64-bit integers; null if any element is neither that nor null."""
-    all_integers = F.forall(values, lambda v: v.isNull() | F.schema_of_variant(v).isin("BIGINT", "VOID"))
-    return F.when(all_integers, F.transform(values, lambda v: v.try_cast("long")))
+    """An array of variants as 64-bit integers; null if any element is something else, null included."""
+    integers = F.transform(values, json_integer)
+    return F.when(F.forall(integers, lambda integer: integer.isNotNull()), integers)
+
+
+def json_object(text: Column) -> Column:
+    """A text that is one well-formed JSON object and nothing else, as a variant; null for any other text."""
+    # As in object_array, the element after the text is only reached if the text ends where it should.
+    outer = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+    def only_element(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == "end", F.variant_get(parsed, "$[0]", "variant"))
+
+    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(outer), only_element)[0])
 
 
 def json_number_map(members: Column) -> Column:

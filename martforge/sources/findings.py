@@ -1,32 +1,59 @@
-"""Warnings about input that a job had to leave out."""
+"""Reports about input that a job had to leave out: whole as a JSON Lines table, and in short in the log."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from martforge.sources.scratch import application_folder
+from martforge.sources.scratch import shared_root
 
 log = logging.getLogger(__name__)
 
 LOGGED_FINDINGS = 50
 
+_output: ContextVar[str | None] = ContextVar("findings_output", default=None)
 
-def report_findings(findings: DataFrame, problem: str) -> list[str]:
-    """Log one warning per row and return the logged descriptions.
 
-    A list too long for a log is written out whole as JSON, and a last warning names the folder.
+@dataclass(frozen=True)
+class Findings:
+    """The descriptions of the ``first`` findings, and the ``folder`` that holds all of them."""
+
+    first: tuple[str, ...]
+    folder: str
+
+    def __str__(self) -> str:
+        return f"{'; '.join(self.first)}; the whole list is in {self.folder}"
+
+
+@contextmanager
+def findings_beside(output: str | None) -> Iterator[None]:
+    """Write the findings of a block to ``<output>.findings``.
+
+    Elsewhere they go to ``findings`` in the shared folder, which belongs to no application's scratch data.
     """
-    first = findings.orderBy(*findings.columns).take(LOGGED_FINDINGS + 1)
-    descriptions = [
-        ", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in first[:LOGGED_FINDINGS]
-    ]
+    token = _output.set(output and f"{output.rstrip('/')}.findings")
+    try:
+        yield
+    finally:
+        _output.reset(token)
+
+
+def report_findings(findings: DataFrame, problem: str) -> Findings | None:
+    """If there are any rows, write all of them to a lasting folder, and warn of the first and of that folder."""
+    first = findings.orderBy(*findings.columns).take(LOGGED_FINDINGS)
+    if not first:
+        return None
+    root = _output.get() or f"{shared_root(findings.sparkSession)}/findings"
+    folder = f"{root}/{problem.replace(' ', '-')}-{uuid4().hex}"
+    findings.write.json(folder)
+    descriptions = tuple(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in first)
     for description in descriptions:
         log.warning("%s: %s", problem, description)
-    if len(first) > LOGGED_FINDINGS:
-        folder = f"{application_folder(findings.sparkSession)}/findings-{uuid4().hex}"
-        findings.write.json(folder)
-        log.warning("%s: there are more; the whole list is in %s", problem, folder)
-    return descriptions
+    log.warning("the whole list is in %s", folder)
+    return Findings(descriptions, folder)

@@ -6,6 +6,7 @@ folder of JSON Lines files that any number of runs append to without touching wh
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.json_text import json_number_map, object_array
+from martforge.functions.json_text import json_number_map, json_whole_number, object_array
 from martforge.sources.files import Folder
 from martforge.sources.findings import report_findings
 from martforge.sources.scratch import materialize
@@ -24,10 +25,12 @@ REPORT_SCHEMA = SCHEMAS["run_history"]
 FILE_RUN_KEY = ("file_path", "run_no")
 REPORT_FIELDS = ("experiment", "execution_time_sec", "memory_used_mb", "spark_api_metrics", "stages_timing")
 
+_COUNTS = ("jobs_count", "stages_count", "stages_completed")
 _REPORT_KEYS = (
     "experiment: string, execution_time_sec: double, memory_used_mb: double,"
-    f" spark_api_metrics: {API_METRICS_TYPE}, stages_timing: map<string, variant>"
+    f" spark_api_metrics: {API_METRICS_TYPE.replace('bigint', 'variant')}, stages_timing: map<string, variant>"
 )
+_APPEND_PREFIX = "reports-"
 
 
 class CorruptHistoryError(ValueError):
@@ -50,18 +53,21 @@ def decode_reports(files: DataFrame, strict: bool = False) -> DataFrame:
     Absent values, and values of the wrong type, are null. An empty file has no reports. A corrupt one
     has none either, not even intact leading ones, and is reported; with ``strict`` it is an error.
     """
+    metrics = F.col("spark_api_metrics")
+    for name in _COUNTS:
+        metrics = metrics.withField(name, json_whole_number(F.col("spark_api_metrics")[name]))
     reports = (
         files.where(F.col("file_text") != "")
         .select("file_path", object_array(F.col("file_text"), _REPORT_KEYS).alias("reports"))
         .withColumn("corrupt", F.col("reports").isNull())
         .select("file_path", "corrupt", F.posexplode_outer("reports").alias("run_no", "report"))
         .select("file_path", "corrupt", "run_no", "report.*")
-        .withColumn("stages_timing", json_number_map(F.col("stages_timing")))
+        .withColumns({"spark_api_metrics": metrics, "stages_timing": json_number_map(F.col("stages_timing"))})
     )
     reports = materialize(reports, "reports")
     corrupt = report_findings(reports.where("corrupt").select("file_path"), "corrupt history file")
     if corrupt and strict:
-        raise CorruptHistoryError("; ".join(corrupt))
+        raise CorruptHistoryError(corrupt)
     return reports.where(F.col("run_no").isNotNull()).drop("corrupt")
 
 
@@ -77,20 +83,34 @@ def append_reports(reports: DataFrame, history: str) -> DataFrame:
     renamed, so concurrent runs do not share a staging folder and a stopped one adds nothing.
     """
     run_id = F.col("run_id") if "run_id" in reports.columns else F.lit(None).cast("string").alias("run_id")
-    name = f"reports-{uuid4().hex}"
+    name = f"{_APPEND_PREFIX}{uuid4().hex}"
     reports.select(run_id, *REPORT_FIELDS).write.json(f"{history}/_{name}")
     Folder(reports.sparkSession, history).rename(f"_{name}", name)
-    return read_history(reports.sparkSession, f"{history}/{name}")
+    return read_history(reports.sparkSession, f"{history}/{name}", strict=True)
 
 
 def read_history(spark: SparkSession, history: str, strict: bool = False) -> DataFrame:
     """All reports of the shared history; no rows if it is missing.
 
-    Damaged lines are skipped. With ``strict`` they fail the read instead.
+    Damaged lines are reported and skipped. With ``strict`` they fail the read instead.
     """
-    reader = spark.read.schema(REPORT_SCHEMA).options(recursiveFileLookup=True)
-    mode = "FAILFAST" if strict else "DROPMALFORMED"
-    return _empty_if_missing(spark, lambda: reader.json(history, mode=mode), REPORT_SCHEMA)
+    reader = spark.read.options(recursiveFileLookup=True, columnNameOfCorruptRecord="damaged")
+    if strict:
+        return _empty_if_missing(spark, lambda: reader.json(history, REPORT_SCHEMA, mode="FAILFAST"), REPORT_SCHEMA)
+
+    def read() -> DataFrame:
+        lines = reader.json(history, f"{REPORT_SCHEMA}, damaged string").select("*", "_metadata.file_path")
+        lines = materialize(lines, "history")
+        damaged = lines.where(F.col("damaged").isNotNull()).groupBy("file_path").agg(F.count("*").alias("lines"))
+        report_findings(damaged, "damaged history lines")
+        return lines.where(F.col("damaged").isNull()).drop("damaged", "file_path")
+
+    return _empty_if_missing(spark, read, REPORT_SCHEMA)
+
+
+def is_shared_history(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`append_reports` has written to this folder."""
+    return any(re.fullmatch(f"{_APPEND_PREFIX}[0-9a-f]{{32}}", name) for name in Folder(spark, path).names())
 
 
 def _empty_if_missing(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:

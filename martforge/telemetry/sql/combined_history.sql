@@ -14,11 +14,14 @@ WITH listed AS (
                 THEN try_cast(report ->> '$.execution_time_sec' AS DOUBLE) END AS execution_time_sec,
            CASE WHEN json_type(report, '$.memory_used_mb') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN try_cast(report ->> '$.memory_used_mb' AS DOUBLE) END AS memory_used_mb,
-           CASE WHEN json_type(report, '$.spark_api_metrics.jobs_count') IN ('BIGINT', 'UBIGINT')
+           CASE WHEN json_type(report, '$.spark_api_metrics.jobs_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND try_cast(report ->> '$.spark_api_metrics.jobs_count' AS DOUBLE) % 1 = 0
                 THEN try_cast(report ->> '$.spark_api_metrics.jobs_count' AS BIGINT) END AS jobs_count,
-           CASE WHEN json_type(report, '$.spark_api_metrics.stages_count') IN ('BIGINT', 'UBIGINT')
+           CASE WHEN json_type(report, '$.spark_api_metrics.stages_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND try_cast(report ->> '$.spark_api_metrics.stages_count' AS DOUBLE) % 1 = 0
                 THEN try_cast(report ->> '$.spark_api_metrics.stages_count' AS BIGINT) END AS stages_count,
-           CASE WHEN json_type(report, '$.spark_api_metrics.stages_completed') IN ('BIGINT', 'UBIGINT')
+           CASE WHEN json_type(report, '$.spark_api_metrics.stages_completed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND try_cast(report ->> '$.spark_api_metrics.stages_completed' AS DOUBLE) % 1 = 0
                 THEN try_cast(report ->> '$.spark_api_metrics.stages_completed' AS BIGINT) END AS stages_completed,
            CASE WHEN json_type(report, '$.spark_api_metrics.shuffle_read_mb') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN try_cast(report ->> '$.spark_api_metrics.shuffle_read_mb' AS DOUBLE) END AS shuffle_read_mb,

@@ -15,6 +15,6 @@ SELECT app_id, record_no,
        job ->> '$.name' AS job_name,
        job ->> '$.status' AS status,
        CASE WHEN json_type(job, '$.stageIds') = 'ARRAY'
-             AND list_has_all(['BIGINT', 'UBIGINT', 'NULL'], json_type(job, '$.stageIds[*]'))
+             AND list_has_all(['BIGINT', 'UBIGINT'], json_type(job, '$.stageIds[*]'))
             THEN try_cast(job -> '$.stageIds' AS BIGINT[]) END AS stage_ids
 FROM elements

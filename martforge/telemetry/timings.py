@@ -15,7 +15,6 @@ from martforge.operators.joins import lookup_join
 from martforge.operators.ordered import with_position
 
 HOT_FRACTION = 0.5
-MAX_STEP_COLUMNS = 2_000
 
 
 def step_names(reports: DataFrame) -> DataFrame:
@@ -30,12 +29,10 @@ def timing_matrix(
 ) -> DataFrame:
     """One row per run and one column of seconds per step, 0 where the run lacks the step.
 
-    Without ``steps`` the columns are all step names found, sorted.
+    Without ``steps`` the columns are all step names found, sorted. :func:`timing_cells` is the form for very many.
     """
     if steps is None:
-        steps = [row.step for row in _steps(reports).distinct().orderBy("step").take(MAX_STEP_COLUMNS + 1)]
-        if len(steps) > MAX_STEP_COLUMNS:
-            raise ValueError(f"over {MAX_STEP_COLUMNS} step names: choose some, or use the long form, timing_cells")
+        steps = sorted(row.step for row in _steps(reports).distinct().collect())
     return reports.select(*identity, "experiment", *(_seconds_of(F.lit(step)).alias(step) for step in steps))
 
 

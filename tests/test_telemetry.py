@@ -84,12 +84,13 @@ def test_reports_survive_the_shared_history_unchanged(spark, awkward_dir, tmp_pa
     assert sorted(stored.collect()) == sorted(reports.collect())
 
 
-def test_an_append_leaves_other_files_alone_and_a_stopped_one_adds_nothing(spark, tmp_path):
+def test_an_append_leaves_other_files_alone_and_a_stopped_one_adds_nothing(spark, tmp_path, caplog):
     path = write_files(tmp_path, {"cut.json": '{"experiment": "1No', "_reports-stopped/part-0.json": "{}"})
     for _ in range(2):
         history.append_reports(reports_table(spark, {"load": 1.5}), path)
     assert (tmp_path / "cut.json").read_text() == '{"experiment": "1No'
     assert [row.stages_timing for row in history.read_history(spark, path).collect()] == [{"load": 1.5}] * 2
+    assert "/cut.json, lines=1" in caplog.text
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         history.read_history(spark, path, strict=True).collect()
 
@@ -100,10 +101,18 @@ def test_the_matrix_finds_its_own_columns(spark):
     assert [row[2:] for row in sorted(rows_of(matrix))] == [(0.0, 0.0, 1.0), (2.0, 0.0, 0.0), (0.0, 0.0, 0.0)]
 
 
-def test_the_matrix_refuses_more_columns_than_a_table_can_have(spark, monkeypatch):
-    monkeypatch.setattr(timings, "MAX_STEP_COLUMNS", 1)
-    with pytest.raises(ValueError, match="timing_cells"):
-        timings.timing_matrix(reports_table(spark, {"a": 1.0, "b": 1.0}))
+def test_the_matrix_has_a_column_for_every_step_however_many(spark):
+    steps = {f"step {number:04}": float(number) for number in range(2500)}
+    assert timings.timing_matrix(reports_table(spark, steps)).first()[2:] == tuple(steps.values())
+
+
+def test_json_integers_admit_no_null_and_counts_may_be_written_as_floats(spark):
+    jobs = '[{"stageIds": [1, null, 2]}, {"stageIds": [1, 2]}]'
+    dumps = small_table(spark, [("app", jobs)], "app_id string, jobs_json string")
+    assert sorted(rows_of(monitor.decode_jobs(dumps).select("record_no", "stage_ids"))) == [(0, None), (1, [1, 2])]
+    text = '[{"spark_api_metrics": {"jobs_count": 3.0, "stages_count": 3.5, "stages_completed": "3"}}]'
+    reports = history.decode_reports(small_table(spark, [("a.json", text)], "file_path string, file_text string"))
+    assert reports.first().spark_api_metrics[:3] == (3, None, None)
 
 
 @pytest.mark.parametrize(
@@ -115,7 +124,11 @@ def test_hot_cells_are_strictly_above_half_of_the_slowest(spark, step_timings, h
     assert sorted(cell.seconds for cell in cells if cell.is_hot) == hot
 
 
-def test_findings_too_many_for_the_log_are_written_out_whole(spark, caplog):
-    logged = findings.report_findings(spark.range(120), "odd number")
-    assert len(logged) == findings.LOGGED_FINDINGS
-    assert spark.read.json(caplog.records[-1].message.rpartition(" ")[2]).count() == 120
+@pytest.mark.parametrize("corrupt", [1, 120])
+def test_all_findings_are_written_beside_the_output(spark, tmp_path, corrupt):
+    files = small_table(spark, [(f"{n}.json", "[{") for n in range(corrupt)], "file_path string, file_text string")
+    with findings.findings_beside(str(tmp_path / "out")), pytest.raises(history.CorruptHistoryError) as error:
+        history.decode_reports(files, strict=True)
+    (folder,) = (tmp_path / "out.findings").iterdir()
+    assert str(error.value).endswith(str(folder))
+    assert spark.read.json(str(folder)).count() == corrupt
