@@ -13,6 +13,8 @@ from martforge.sources.scratch import materialize_measured
 
 SCORE_LEVELS = 5
 
+_MOST_CENTS = 2**63 - 1
+
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """For the users who first appeared in each week, the share that is active so many weeks later.
@@ -34,9 +36,14 @@ def rfm_scores(events: DataFrame, levels: int = SCORE_LEVELS) -> DataFrame:
     """Score each buyer from 1 to ``levels`` on recency, frequency (days with a purchase) and spend.
 
     A score grows with the share of strictly worse buyers, so equal values get equal scores. Recency is
-    counted back from the last purchase of anyone.
+    counted back from the last purchase of anyone. A price or a spend whose cents do not fit 64 bits counts as
+    the nearest that does, so one absurd price costs only its buyer's figure.
     """
-    cents = (F.col("price").cast("decimal(30, 2)") * 100).cast("long")
+
+    def within_range(amount: Column) -> Column:
+        return F.greatest(F.lit(-_MOST_CENTS), F.least(amount, F.lit(_MOST_CENTS)))
+
+    cents = within_range(F.col("price")).cast("decimal(22, 2)") * 100
     buyers = (
         timed(events)
         .where(is_type(PURCHASE) & is_finite(F.col("price")))
@@ -44,7 +51,7 @@ def rfm_scores(events: DataFrame, levels: int = SCORE_LEVELS) -> DataFrame:
         .agg(
             F.max(event_day()).alias("last_day"),
             F.count_distinct(event_day()).alias("purchase_days"),
-            F.sum(cents).alias("spend_cents"),
+            within_range(F.sum(cents)).cast("long").alias("spend_cents"),
         )
     )
     buyers, measured = materialize_measured(buyers, "buyers", last_day=F.max("last_day"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.analytics import affinity, assortment, customers, demand, journeys, networks, quality, sketches
+from martforge.analytics import affinity, assortment, customers, demand, journeys, networks, quality, sales, sketches
 from martforge.plans.queries import clean_events, raw_events
 from martforge.sources.scratch import new_folder
 from martforge.sources.store import publish
 
+BACKTEST_CUTOFF = date(2024, 4, 15)
+
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's incomplete, late and repeated rows."""
@@ -80,6 +84,16 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(clean_events(spark, data_dir))
 
 
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders, buyers, revenue and average check, for heavy users and for the rest."""
+    return sales.daily_sales(clean_events(spark, data_dir))
+
+
+def mart_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the heavy users' top products caught more of the later purchases than everybody's did."""
+    return sales.backtest_mart(clean_events(spark, data_dir), BACKTEST_CUTOFF)
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are bought together."""
     return affinity.basket_pairs(clean_events(spark, data_dir))
