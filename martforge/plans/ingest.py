@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from martforge.functions.csv_text import INTEGER, NUMBER, parse_time, parsed_once, split_fields
 from martforge.functions.units import or_zero
 from martforge.operators.joins import lookup_join
+from martforge.operators.ordered import with_position
 from martforge.operators.prepare import MART_INPUT
 from martforge.session import session_settings
 from martforge.sources import csv_exports
-from martforge.sources.csv_exports import DIALECT, HEADER, TEXT_SCHEMA, typed_field
-from martforge.sources.findings import report_findings
-from martforge.sources.scratch import scratch_scope
+from martforge.sources.csv_exports import HEADER, export_fields, typed_field
+from martforge.sources.findings import findings_beside, report_findings
+from martforge.sources.scratch import materialize, scratch_scope
 from martforge.sources.store import TableStore, publish
-from martforge.sources.tables import EVENT_SCHEMA
+from martforge.sources.tables import EVENT_FIELDS, EVENT_SCHEMA
 
 LANDED_FILE_BYTES = 16 * 1024**2
 LANDED_SCHEMA = f"file_name string, {EVENT_SCHEMA}"
@@ -39,26 +40,30 @@ def land_exports(spark: SparkSession, path: str, output: str, file_bytes: int =
     bound what comes from a gzipped export, because that cannot be split.
     """
     store = TableStore(spark, output)
-    landed_files = store.read("files", "file_path string")
-    new_paths = csv_exports.paths_of(csv_exports.list_exports(spark, path).join(landed_files, "file_path", "left_anti"))
-    for start in range(0, len(new_paths), FILES_PER_COMMIT):
-        with scratch_scope(spark):
-            _land_files(store, path, new_paths[start : start + FILES_PER_COMMIT], file_bytes)
-        store.commit()
+    with scratch_scope(spark), findings_beside(output):
+        landed = store.read("files", "file_path string")
+        new = csv_exports.list_exports(spark, path).join(landed, "file_path", "left_anti")
+        new, position = with_position(new, ["file_path"]), F.col("position")
+        for start in range(0, new.count(), FILES_PER_COMMIT):
+            lot = new.where(position.between(start + 1, start + FILES_PER_COMMIT)).collect()
+            with scratch_scope(spark):
+                _land_files(store, path, [file.file_path for file in lot], file_bytes)
+            store.commit()
     return store.read("events", LANDED_SCHEMA)
 
 
 def _land_files(store: TableStore, path: str, file_paths: list[str], file_bytes: int) -> None:
-    files = csv_exports.inspect_exports(store.spark, path, only=file_paths)
-    # A task reads at most this much text and writes one file, which is smaller. No shuffle is needed.
+    # A task reads at most this much and writes one file, which is smaller. No shuffle is needed.
     splits = {
         "spark.sql.files.maxPartitionBytes": str(file_bytes),
         "spark.sql.files.openCostInBytes": str(file_bytes // _EXPORTS_PER_TASK),
     }
     with session_settings(store.spark, splits):
-        events = store.append("events", csv_exports.read_inspected_exports(store.spark, path, files))
+        events, files = csv_exports.parse_exports(store.spark, path, only=file_paths)
+        store.append("events", events)
     store.append("files", files.where("has_header").select("file_path"))
-    report_findings(lines_left_out(files, events), "lines left out")
+    left_out = files.groupBy("file_name").agg(F.sum("left_out").alias("lines"))
+    report_findings(left_out.where(F.col("lines") > 0), "lines left out")
 
 
 def read_landed(spark: SparkSession, output: str) -> DataFrame:
@@ -66,11 +71,33 @@ def read_landed(spark: SparkSession, output: str) -> DataFrame:
     return TableStore(spark, output).read("events")
 
 
-def lines_left_out(files: DataFrame, events: DataFrame) -> DataFrame:
-    """The number of lines after the header that gave no event, for each export that has any."""
-    landed = events.groupBy("file_name").agg((-F.count("*")).alias("lines"))
-    balance = files.select("file_name", "lines").unionByName(landed)
-    return balance.groupBy("file_name").agg(F.sum("lines").alias("lines")).where(F.col("lines") > 0)
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Events from exports with any columns in any order, each read by its own first line, with no schema given.
+
+    An event column takes the first field of its name, and is null if that is missing, empty or not of its type.
+    Surplus fields, blank lines and repeated headers are ignored. Each file's types are inferred from all of its
+    rows: ``inferred_as_text`` lists the ids and the price that turn out not to be numeric there, which is where
+    a job that trusts an inferred schema would start to compare texts.
+    """
+    lines, line = csv_exports.archive_exports(spark, path), F.col("raw_line")
+    places = F.transform(F.lit(list(EVENT_FIELDS)), lambda name: F.array_position(split_fields(line), name))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", line.alias("header"), places.alias("places"))
+    rows = lookup_join(lines, headers, ["file_name"]).where((line != "") & (line != F.col("header")))
+    rows = rows.select("file_name", "places", parsed_once(split_fields(line).alias("fields")))
+    texts = (
+        F.nullif(F.get("fields", F.col("places")[number].cast("int") - 1), F.lit("")).alias(name)
+        for number, name in enumerate(EVENT_FIELDS)
+    )
+    numeric = [name for name in EVENT_FIELDS if name in MART_INPUT]
+    typed = rows.select("file_name", parsed_once(*texts)).select(
+        "file_name",
+        *(typed_field(name, F.col(name)).alias(name) for name in EVENT_FIELDS),
+        F.struct(*((~F.col(name).rlike(NUMBER)).alias(name) for name in numeric)).alias("is_text"),
+    )
+    typed = materialize(typed, "events-by-header")
+    as_text = F.array_compact(F.array(*(F.when(F.bool_or(f"is_text.{name}"), name) for name in numeric)))
+    inferred = typed.groupBy("file_name").agg(as_text.alias("inferred_as_text"))
+    return lookup_join(typed.drop("is_text"), inferred, ["file_name"])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -83,8 +110,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     sound_headers = lines.where((F.col("line_no") == 1) & (line == HEADER))
     sound_files = sound_headers.select("file_name", F.lit(True).alias("sound"))
     body = lookup_join(lines.where(F.col("line_no") > 1), sound_files, ["file_name"], "left")
-    options = {**DIALECT, "columnNameOfCorruptRecord": "misfit"}
-    parsed = body.withColumn("fields", F.from_csv(line, f"{TEXT_SCHEMA}, misfit string", options))
+    parsed = body.withColumn("fields", export_fields(line))
 
     texts = {name: F.col("fields")[name] for name in MART_INPUT}
     has_bad_value = reduce(or_, (text.isNotNull() & typed_field(name, text).isNull() for name, text in texts.items()))
@@ -104,7 +130,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def quarantine(lines: DataFrame, output: str) -> DataFrame:
     """Store the rejected lines at ``output``, report their counts per file and reason, and return them."""
     rejects = publish(rejected_lines(lines), output, "rejects")
-    report_findings(rejects.groupBy("file_name", "reason").agg(F.count("*").alias("lines")), "rejected lines")
+    with findings_beside(output):
+        report_findings(rejects.groupBy("file_name", "reason").agg(F.count("*").alias("lines")), "rejected lines")
     return rejects
 
 

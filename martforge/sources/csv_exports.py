@@ -1,23 +1,26 @@
 """The shop's headered CSV exports, as files or as an archive table with one row per line.
 
-A folder of exports holds plain files, or one folder ``file_name=<export>`` per export with that
-export in parts, each of which starts with the header.
+A folder of exports holds plain files, whose byte-order marks and line ends of any style are no part of their lines.
+Or it was restored from an archive: then each export lies in parts that all start with its first line, every
+character of a line is kept, and the table ``_names`` says what the exports are called.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.csv_text import parse_id, parse_price, parse_time, parsed_once
 from martforge.operators.joins import lookup_join
-from martforge.session import session_settings
+from martforge.sources.files import Folder
 from martforge.sources.findings import report_findings
-from martforge.sources.scratch import materialize
+from martforge.sources.line_files import LINES_PER_PART, write_parts
+from martforge.sources.scratch import materialize, materialize_measured
 from martforge.sources.tables import EVENT_FIELDS
 
 HEADER = ",".join(EVENT_FIELDS)
@@ -26,10 +29,20 @@ TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"'}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
-LINES_PER_PART = 250_000
 
 _PARSERS = {"timestamp_ntz": parse_time, "bigint": parse_id, "double": parse_price}
-_EXPORT_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+_NAMES, _NAMES_SCHEMA = "_names", "export string, file_name string, lost_first_line boolean"
+
+
+class ParsedExports(NamedTuple):
+    """The typed ``events`` of the files with the right header, and one row about each of all ``files``.
+
+    That row has ``file_path``, ``file_name``, ``has_header``, the ``lines`` after the first, and how many of those
+    were ``left_out``.
+    """
+
+    events: DataFrame
+    files: DataFrame
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -42,6 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def export_fields(line: Column) -> Column:
+    """A line's nine fields as texts, null where empty. ``misfit`` is not null if it has another number of them."""
+    return F.from_csv(line, f"{TEXT_SCHEMA}, misfit string", {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
+
+
 def typed_field(name: str, text: Column) -> Column:
     """The text of an export's field as the field's type; null if it is not of that type."""
     parse = _PARSERS.get(EVENT_FIELDS[name])
@@ -50,30 +68,7 @@ def typed_field(name: str, text: Column) -> Column:
 
 def list_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` of every file under ``path``. No file is opened."""
-    return spark.read.format("binaryFile").load(path).select(_file_path())
-
-
-def inspect_exports(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
-    """Check the header of every file, or of the paths in ``only``, and report those that differ.
-
-    Returns ``file_path``, ``file_name``, ``has_header`` and the number of ``lines`` after the first.
-    Spark's own header check would fail the whole read, and sees only the first split of a file.
-    """
-    lines = _read_lines(spark, path)
-    if only is not None:
-        lines = lines.where(_is_one_of(only))
-    folder_columns = lines.drop("value").columns
-    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    first_is_header = F.min("place") == F.min(F.when(F.col("value") == HEADER, F.col("place")))
-    files = (
-        lines.select("*", _file_path(), place.alias("place"))
-        .groupBy("file_path", *folder_columns)
-        .agg(F.coalesce(first_is_header, F.lit(False)).alias("has_header"), (F.count("*") - 1).alias("lines"))
-        .select("file_path", _file_name(lines, F.col("file_path")), "has_header", "lines")
-    )
-    files = materialize(files, "export-files")
-    report_findings(files.where(~F.col("has_header")).select("file_name", "lines"), "export with a wrong header")
-    return files
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path")
 
 
 def read_exports(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -82,21 +77,42 @@ def read_exports(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT
     Lines without exactly nine fields and repeated headers are left out. A field that is empty or not of
     its type is null. Only the named ``columns`` are typed.
     """
-    # Listed before the inspection, so that a file which arrives in between is not read unchecked.
-    fields = _read_fields(spark, path)
-    refused = paths_of(inspect_exports(spark, path).where(~F.col("has_header")))
-    return _typed_events(fields.where(~_is_one_of(refused)) if refused else fields, columns)
+    return parse_exports(spark, path, columns).events
 
 
-def read_inspected_exports(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
-    """Like :func:`read_exports`, for just the sound ones of the ``files`` that :func:`inspect_exports` returned."""
-    accepted = paths_of(files.where("has_header"))
-    return _typed_events(_read_fields(spark, path).where(_is_one_of(accepted)), EXPORT_COLUMNS)
+def parse_exports(
+    spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS, only: Sequence[str] | None = None
+) -> ParsedExports:
+    """Check, count and type the files under ``path``, or ``only`` some of their paths, in one pass over the text.
 
+    Spark's own header check would fail the whole read and sees only the first split of a file. So the lines are
+    typed into a written table, and that tells which of them was each file's first.
+    """
+    typed = (typed_field(name, F.col("fields")[name]).alias(name) for name in columns if name != "file_name")
+    is_header, place = F.col("raw_line") == HEADER, F.when(F.col("block_start") == 0, F.col("place"))
+    lines = _read_lines(spark, path, only).select("*", parsed_once(export_fields(F.col("raw_line")).alias("fields")))
+    lines = lines.select(
+        "file_path",
+        place.alias("place"),
+        F.when(is_header, place).alias("header_place"),
+        ((F.col("raw_line") != "") & ~is_header & F.col("fields.misfit").isNull()).alias("is_event"),
+        *typed,
+    )
+    lines = materialize(lines, "export-lines")
 
-def paths_of(files: DataFrame) -> list[str]:
-    """The files' paths in order: a part of the listing that Spark holds in memory anyway to plan a scan."""
-    return sorted(file.file_path for file in files.select("file_path").collect())
+    has_header, after_first = F.coalesce(F.min("place") == F.min("header_place"), F.lit(False)), F.count("*") - 1
+    files = lines.groupBy("file_path").agg(
+        has_header.alias("has_header"),
+        after_first.alias("lines"),
+        (after_first - F.when(has_header, F.count_if("is_event")).otherwise(0)).alias("left_out"),
+    )
+    files, measured = materialize_measured(_named(files, path), "exports", refused=F.count_if(~F.col("has_header")))
+    events = lines.where("is_event")
+    if measured["refused"]:
+        report_findings(files.where(~F.col("has_header")).select("file_name", "lines"), "export with a wrong header")
+    if measured["refused"] or "file_name" in columns:
+        events = lookup_join(events, files.where("has_header"), ["file_path"], weight="lines")
+    return ParsedExports(events.select(*columns), files)
 
 
 def archive_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -105,79 +121,54 @@ def archive_exports(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in blocks by many tasks. Each numbers its own lines, and the blocks' offsets are
     worked out from one row per block.
     """
-    lines = _read_lines(spark, path)
-    block = ["file_name", "file_path", "block_start"]
-    placed = lines.select(
-        _file_name(lines, _file_path()),
-        _file_path(),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("raw_line"),
-    )
-    placed = materialize(placed, "placed-lines")
-    up_to_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_path", "block_start"))
-    offsets = (
-        placed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .withColumn("offset", up_to_block - F.col("last_place"))
-    )
-    numbered = lookup_join(placed, offsets, block, weight="lines")
-    return numbered.select("file_name", (F.col("place") + F.col("offset")).alias("line_no"), "raw_line")
+    placed, block = materialize(_read_lines(spark, path), "placed-lines"), ["file_path", "block_start"]
+    blocks = _named(placed.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place")), path)
+    up_to_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*block))
+    offsets = blocks.withColumn("offset", up_to_block - F.col("last_place"))
+    line_no = F.col("place") + F.col("offset")
+    numbered = lookup_join(placed, offsets, block, weight="lines").where((line_no > 1) | ~F.col("lost_first_line"))
+    return numbered.select("file_name", line_no.alias("line_no"), "raw_line")
 
 
 def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write an archive of ``file_name``, ``line_no`` and ``raw_line`` out as a new folder of exports.
 
-    A long export is cut into parts, so that no task writes a whole one. An export whose first line was
-    lost gets an empty one, which the header check refuses.
+    A long export is cut into parts, so that no task writes a whole one. Its folder is named by a hash, so its own
+    name may be any text. An export whose first line was lost gets an empty one, which the header check refuses.
     """
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    parted = lines.withColumns({"export": F.sha1("file_name"), "part": F.floor(F.col("line_no") / lines_per_part)})
     first_lines = lines.where(F.col("line_no") == 1).select("file_name", "raw_line")
-    headers = parted.select("file_name", "part").distinct().join(first_lines, "file_name", "left").fillna("")
-    (
-        parted.where(F.col("line_no") != 1)
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
-        .text(folder)
-    )
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
-        return spark.read.text(path)
+    parts = parted.select("export", "file_name", "part").distinct().join(first_lines, "file_name", "left")
+    parts = materialize(parts, "export-parts")
+    headed = parted.where(F.col("line_no") != 1).unionByName(parts.fillna(""), allowMissingColumns=True)
+    write_parts(headed, folder, "export")
+    names = parts.select("export", "file_name", F.col("raw_line").isNull().alias("lost_first_line"))
+    names.distinct().write.parquet(f"{folder}/{_NAMES}/all")
 
 
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    with session_settings(spark, _EXPORT_NAMES_AS_TEXT):
-        return spark.read.csv(path, schema=TEXT_SCHEMA, header=True, mode="DROPMALFORMED", **DIALECT)
+def _is_restored(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).holds(_NAMES)
 
 
-def _typed_events(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # This test needs all nine fields, so the reader counts them even if later steps use fewer.
-    repeats_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in EVENT_FIELDS))
-    typed = (
-        _file_name(fields, _file_path()) if name == "file_name" else typed_field(name, F.col(name)).alias(name)
-        for name in columns
+def _read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Each ``raw_line`` with its ``file_path``, the ``block_start`` of its split, and a ``place`` that counts up."""
+    paths = [path] if only is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in only]
+    lines = spark.read.text(paths, lineSep="\n" if _is_restored(spark, path) else None, recursiveFileLookup=True)
+    return lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
     )
-    return fields.where(~repeats_header).select(parsed_once(*typed))
-
-
-def _file_path() -> Column:
-    return F.col("_metadata.file_path")
-
-
-def _is_one_of(paths: Collection[str]) -> Column:
-    """A filter that Spark applies to the listing, so that other files are never opened."""
-    return _file_path().isin(list(paths))
 
 
-def _file_name(scan: DataFrame, file_path: Column) -> Column:
-    if "file_name" in scan.columns:
-        return F.col("file_name")
+def _named(files: DataFrame, path: str) -> DataFrame:
+    """Add the ``file_name`` of each ``file_path``, and whether that export has ``lost_first_line``."""
+    spark = files.sparkSession
+    if _is_restored(spark, path):
+        export = F.regexp_extract("file_path", r"/export=(\w+)/part=[^/]+/[^/]+$", 1)
+        names = spark.read.schema(_NAMES_SCHEMA).parquet(f"{path}/{_NAMES}/all")
+        return files.withColumn("export", export).join(names, "export").drop("export")
     # The path is percent-encoded, and a plus sign in it stands for itself.
-    name = F.substring_index(file_path, "/", -1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return files.withColumns({"file_name": name, "lost_first_line": F.lit(False)})

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import math
 from collections import Counter
 from datetime import datetime
+from hashlib import sha1
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,6 +22,7 @@ from martforge.sources.csv_exports import HEADER, archive_exports, read_csv, rea
 from martforge.sources.store import TableStore
 from martforge.sources.tables import EVENT_SCHEMA, read_table
 from martforge.statements import statement
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, fetch, rows_of
 
 CATEGORY = 2**53 + 1
@@ -36,6 +39,11 @@ def write_export(folder: Path, name: str, lines: list[str], line_end: str = "\n"
     return str(folder)
 
 
+def archived(folder: Path, files: dict[str, list[str | None]]) -> str:
+    rows = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
+    return write_tables(folder, {"event_csv_lines": [row for row in rows if row[-1] is not None]})
+
+
 def test_plain_reader_infers_types_or_takes_them_declared(spark, tmp_path):
     path = write_export(tmp_path, "a.csv", [HEADER, line(), line(price="n/a")])
     inferred = dict(read_csv(spark, path).dtypes)
@@ -77,7 +85,7 @@ def test_archived_lines_are_numbered_across_blocks(spark, tmp_path):
 
 def test_exports_restored_in_parts_read_the_same(spark, awkward_dir, tmp_path):
     restore_exports(read_table(spark, awkward_dir, "event_csv_lines"), str(tmp_path / "exports"), lines_per_part=50)
-    assert len(list(tmp_path.glob("exports/file_name=big.csv/*/part-*"))) == 13
+    assert len(list(tmp_path.glob(f"exports/export={sha1(b'big.csv').hexdigest()}/*/part-*"))) == 13
     assert_matches_sql(read_exports(spark, str(tmp_path / "exports")), statement("plans", "export_events"), awkward_dir)
 
 
@@ -87,6 +95,52 @@ def test_every_line_is_either_rejected_or_a_clean_event(spark, awkward_dir):
     assert rejected_lines(lines).count() + clean.count() == lines.where("line_no > 1").count()
 
 
+def test_archived_lines_and_names_are_taken_exactly_as_they_are(spark, tmp_path):
+    long_name = "a/" * 200
+    files = {
+        "marked.csv": [f"\ufeff{HEADER}", line(1)],
+        "return.csv": [f"{HEADER}\r", line(2)],
+        "": [HEADER, f"{line(3)}\rx", f"{line(4)}\r"],
+        long_name: [HEADER, line(5), line("6\r")],
+    }
+    tables = archived(tmp_path, files)
+    landed = queries.land_events(spark, tables).select("user_id", "file_name", "user_session")
+    expected = [(3, "", "s-100\rx"), (4, "", "s-100\r"), (5, long_name, "s-100"), (None, long_name, "s-100")]
+    assert Counter(rows_of(landed)) == Counter(expected)
+    rejected = sorted(rows_of(queries.csv_rejects(spark, tables).select("file_name", "reason")))
+    assert rejected == [(long_name, "bad_value"), ("marked.csv", "wrong_header"), ("return.csv", "wrong_header")]
+
+
+def test_each_export_is_read_by_its_own_header(spark, tmp_path):
+    header = 'price,x,"user_id",user_id,brand'
+    files = {
+        "ragged": [header, '1e1,,+7,8,"a,""b""",surplus', "", header, "NaN", f"-.5,,{2**63}"],
+        "texts": ["user_id,price,product_id", 'anonymous,"4,20",1.2E+3'],
+        "unnamed": ["", "1,2"],
+        "headless": [None, header, "1"],
+    }
+    events = queries.csv_read_by_header(spark, archived(tmp_path, files))
+    found = events.select("file_name", F.col("price").cast("string"), "user_id", "brand", "inferred_as_text")
+    assert sorted(rows_of(found), key=str) == [
+        ("ragged", "-0.5", None, None, []),
+        ("ragged", "10.0", 7, 'a,"b"', []),
+        ("ragged", "NaN", None, None, []),
+        ("texts", None, None, None, ["price", "user_id"]),
+        ("unnamed", None, None, None, []),
+    ]
+
+
+def test_reading_by_header_agrees_with_a_csv_parser(spark, medium_dir):
+    expected = Counter()
+    files = fetch(medium_dir, "SELECT file_name, list(raw_line ORDER BY line_no) FROM event_csv_lines GROUP BY ALL")
+    for name, (header, *lines) in files:
+        for row in (row for text in lines if text != header for row in csv.DictReader([header, text])):
+            user = row["user_id"] or ""
+            expected[name, row["brand"] or None, int(user) if user.isdigit() and int(user) < 2**63 else None] += 1
+    events = queries.csv_read_by_header(spark, medium_dir)
+    assert Counter(rows_of(events.select("file_name", "brand", "user_id"))) == expected
+
+
 def test_landing_bounds_file_sizes_and_judges_every_split_by_the_header(spark, tmp_path, caplog):
     many = [line(user, product=user * 7919) for user in range(2000)]
     path = write_export(tmp_path / "in", "good.csv", [HEADER, "", *many, HEADER, "cut,off", line("anonymous")])
@@ -102,7 +156,7 @@ def test_landing_bounds_file_sizes_and_judges_every_split_by_the_header(spark, t
 def test_a_backlog_is_landed_in_lots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("martforge.plans.ingest.FILES_PER_COMMIT", 2)
     for user in range(3):
-        path = write_export(tmp_path / "in", f"{user}.csv", [HEADER, line(user)])
+        path = write_export(tmp_path / "in", f"{user} [a]+{{b}}*%20.csv", [HEADER, line(user)])
     assert sorted(row.user_id for row in land_exports(spark, path, str(tmp_path / "out")).collect()) == [0, 1, 2]
     assert len(list(tmp_path.glob("out/_commits/*.json"))) == 2
 
