@@ -18,23 +18,34 @@ from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.plans import experiments, incremental, ingest, mart
 from martforge.plans import queries as mart_queries
 from martforge.session import build_session
-from martforge.sources import event_log, history
+from martforge.sources import history
 from martforge.sources.csv_exports import archive_exports, read_csv
+from martforge.sources.findings import findings_beside
 from martforge.sources.monitor import read_dumps
 from martforge.sources.scratch import scratch_scope
 from martforge.sources.tables import table_path
 from martforge.streaming import carts, distinct, totals, visits, windows
 from martforge.streaming import queries as streaming_queries
 from martforge.streaming.jobs import read_inbox
+from martforge.telemetry import log_records
 from martforge.telemetry import queries as telemetry_queries
 from martforge.telemetry.applications import summarize_dumps
 from martforge.telemetry.recorder import RunSetting
 from martforge.telemetry.timings import timing_cells, timing_matrix
 
+log = logging.getLogger(__name__)
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 SHOWN_ROWS = 40
 
+EVENT_READERS = {
+    "exports": mart.load_exports,
+    "by-header": ingest.read_by_header,
+    "csv": read_csv,
+    "landed": ingest.read_landed,
+    "parquet": lambda spark, path: spark.read.parquet(path),
+}
 INCREMENTAL_TABLES = {
     "mart": incremental.merge_into_mart,
     "daily-categories": incremental.merge_into_daily_categories,
@@ -66,7 +77,10 @@ def named_queries() -> dict[str, Query]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "mart" and not args.history and (args.nodes is not None or args.telemetry):
+        parser.error("--nodes and --telemetry describe a timed run, and need --history")
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30}{inspect.getdoc(query)}")
@@ -75,31 +89,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
     logging.getLogger("martforge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"martforge-{args.command}")
-    with scratch_scope(spark):
+    with scratch_scope(spark), findings_beside(getattr(args, "output", None)):
         args.run(spark, args)
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build and publish the mart, and print its first rows."""
+    """Build and publish the mart, and print its first rows. A timed run also logs its stages and jobs."""
     limits = {"threshold": args.threshold, "top": args.top}
-    load = partial(_load_events, spark, args, args.optimized)
+    load = partial(EVENT_READERS[args.format], spark, args.input)
     if args.history:
-        setting = RunSetting(args.nodes, args.optimized, args.multiply)
-        result = experiments.run_measured(
+        setting = RunSetting(args.nodes or 1, args.optimized, args.multiply)
+        run = experiments.run_measured(
             spark, load, setting, args.output, args.history, telemetry=args.telemetry, **limits
-        ).mart
+        )
+        for record in run.recorder.overview().toLocalIterator():
+            log.info(", ".join(f"{name}={value}" for name, value in record.asDict().items() if value is not None))
+        result = run.mart
     else:
         result = mart.publish_mart(load(), args.output, optimized=args.optimized, multiply=args.multiply, **limits)
     mart.print_preview(result)
 
 
-def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Time the plain and the optimized mart on shares of the cluster, and compare their steps."""
-    events = _load_events(spark, args, optimized=False)
-    reports = experiments.sweep(events, args.output, args.history, args.nodes, args.multiply)
-    _deliver(experiments.compare_steps(reports, baseline=RunSetting(min(args.nodes)).experiment))
-
-
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the CSV exports that are new as typed Parquet files."""
     ingest.land_exports(spark, args.input, args.output, args.file_bytes)
@@ -143,8 +153,12 @@ def _timings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Lay loose history files out as heatmap cells, with the slow ones flagged."""
-    _deliver(timing_cells(history.read_reports(spark, args.input), history.FILE_RUN_KEY), args.output)
+    """Lay a shared history or loose history files out as heatmap cells, with the slow ones flagged."""
+    if history.is_shared_history(spark, args.input):
+        cells = timing_cells(history.read_history(spark, args.input))
+    else:
+        cells = timing_cells(history.read_reports(spark, args.input), history.FILE_RUN_KEY)
+    _deliver(cells, args.output)
 
 
 def _app_stats(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,8 +173,9 @@ def _import_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_event_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the stages and jobs in Spark event logs to a folder of telemetry tables."""
-    for name, read in (("stage_records", event_log.read_stage_records), ("job_records", event_log.read_job_records)):
-        read(spark, args.input).write.mode("append").parquet(table_path(args.output, name))
+    events = log_records.read_events(spark, args.input)
+    for name, records in (("stage_records", log_records.stage_records), ("job_records", log_records.job_records)):
+        records(events).write.mode("append").parquet(table_path(args.output, name))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,16 +183,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.input), args.output)
 
 
-def _load_events(spark: SparkSession, args: argparse.Namespace, optimized: bool) -> DataFrame:
-    readers = {
-        "exports": partial(mart.load_exports, optimized=optimized),
-        "csv": read_csv,
-        "landed": ingest.read_landed,
-        "parquet": lambda session, path: session.read.parquet(path),
-    }
-    return readers[args.format](spark, args.input)
-
-
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -198,19 +203,23 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     argument = command("mart", _mart)
-    _add_mart_arguments(argument)
+    argument("input", help="the events")
+    argument("output", help="the folder of the mart")
+    argument(
+        "--format",
+        choices=EVENT_READERS,
+        default="exports",
+        help="the shop's CSV exports (default), exports with their columns in any order, any headered CSV with"
+        " inferred types, the output of land, or Parquet",
+    )
+    argument("--multiply", type=int, default=1, help="copies of the clean events to work on")
     argument("--optimized", action="store_true", help="read the events once into a cache arranged by user")
     argument("--threshold", type=int, default=HEAVY_THRESHOLD, help="a heavy user has more events than this")
     argument("--top", type=int, default=TOP_RANKS, help="the last rank to keep in each category")
     argument("--history", help="time every step and append the run's report to this shared history")
-    argument("--nodes", type=int, default=1, help="with --history: the cluster size to label the run with")
+    argument("--nodes", type=int, help="with --history: the cluster size to label the run with; default: 1")
     argument("--telemetry", help="with --history: also add the run to this folder of telemetry tables")
 
-    argument = command("sweep", _sweep)
-    _add_mart_arguments(argument)
-    argument("history", help="the shared history")
-    argument("--nodes", type=int, nargs="+", default=experiments.SWEPT_NODES, help="the sizes to compare")
-
     argument = command("land", _land)
     argument("input", help="the CSV exports")
     argument("output", help="the folder of the landed events")
@@ -240,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("input", help="the shared history")
 
     argument = command("heatmap", _heatmap)
-    argument("input", help="the history files")
+    argument("input", help="the shared history, or the history files")
     _add_output_option(argument)
 
     argument = command("app-stats", _app_stats)
@@ -265,15 +274,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_output_option(argument: Callable) -> None:
     argument("--output", help="write the result to this new Parquet folder instead of printing its first rows")
-
-
-def _add_mart_arguments(argument: Callable) -> None:
-    argument("input", help="the events")
-    argument("output", help="the folder of the mart")
-    argument(
-        "--format",
-        choices=("exports", "csv", "landed", "parquet"),
-        default="exports",
-        help="the shop's CSV exports (default), any headered CSV with inferred types, the output of land, or Parquet",
-    )
-    argument("--multiply", type=int, default=1, help="copies of the clean events to work on")

@@ -1,27 +1,20 @@
-"""Cleaning, replicating and arranging events before anything is counted."""
+"""Cleaning and replicating events before anything is counted."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.events import is_number
 from martforge.functions.times import midnight
-from martforge.session import session_settings
-
-log = logging.getLogger(__name__)
 
 # The columns that the mart is built from. An event that lacks one of them is incomplete.
 MART_INPUT = ("user_id", "product_id", "category_id", "price")
-SLICES_PER_CORE = 4
 
 
 def drop_incomplete(events: DataFrame, required: Sequence[str] = MART_INPUT) -> DataFrame:
@@ -57,43 +50,3 @@ def replicate(events: DataFrame, copies: int = 1) -> DataFrame:
     if copies <= 1:
         return events
     return events.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
-
-
-def slice_count(spark: SparkSession, per_core: int = SLICES_PER_CORE) -> int:
-    """The number of slices that gives every core of the cluster ``per_core`` of them."""
-    return per_core * spark.sparkContext.defaultParallelism
-
-
-def partition_by_user(events: DataFrame, key: str = "user_id", slices: int | None = None) -> DataFrame:
-    """Bring each user's rows together, by default in four slices per core. The rows are unchanged.
-
-    A slice that a very busy account makes too large for one task is split, and tiny ones are joined.
-    """
-    return events.hint("rebalance", slices or slice_count(events.sparkSession), key)
-
-
-def cache_events(events: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> tuple[DataFrame, int]:
-    """Fill a cache with the events now and return it with its row count. ``unpersist`` releases it.
-
-    The cache keeps its lineage, so blocks lost with an executor are computed again.
-    """
-    # By default Spark does not split or join the partitions of a plan that is being cached.
-    with session_settings(events.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        cached = events.persist(level)
-    try:
-        rows = cached.count()
-    except BaseException:
-        cached.unpersist()
-        raise
-    log.info("keeping %d events in the cache", rows)
-    return cached, rows
-
-
-@contextmanager
-def kept_by_user(events: DataFrame, slices: int | None = None) -> Iterator[DataFrame]:
-    """Keep the events cached and arranged by user inside a block, and release them after it."""
-    cached, _ = cache_events(partition_by_user(events, slices=slices))
-    try:
-        yield cached
-    finally:
-        cached.unpersist()

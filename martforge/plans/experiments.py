@@ -1,39 +1,36 @@
-"""The mart job run step by step under a stopwatch, alone or as a sweep over settings."""
+"""The mart job run step by step under a stopwatch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import product
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import mart as steps
+from martforge.operators.by_user import kept_by_user
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
-from martforge.operators.prepare import cache_events, partition_by_user, replicate
-from martforge.plans.mart import MART_TABLE, mart_input, publish_mart
-from martforge.session import session_settings
+from martforge.operators.prepare import replicate
+from martforge.plans.mart import MART_TABLE, mart_input
 from martforge.sources.history import append_reports
 from martforge.sources.scratch import materialize_measured, scratch_scope
 from martforge.sources.store import publish
 from martforge.sources.tables import small_table
 from martforge.telemetry import spans
 from martforge.telemetry.recorder import RunRecorder, RunSetting
-from martforge.telemetry.timings import timing_cells
-
-SWEPT_NODES = (1, 3)
 
 
 @dataclass(frozen=True)
 class MeasuredRun:
-    """What a timed run leaves behind: its mart, its stored report and the size of each step's result."""
+    """What a timed run leaves behind: its mart, its stored report, the size of each step's result, its recorder."""
 
     mart: DataFrame
     report: DataFrame
     row_counts: Mapping[str, int]
+    recorder: RunRecorder
 
     def steps(self) -> DataFrame:
         """One row per step, with its ``row_count`` and the times that the report holds."""
@@ -51,7 +48,6 @@ def run_measured(
     *,
     threshold: int = HEAVY_THRESHOLD,
     top: int = TOP_RANKS,
-    slices: int | None = None,
     telemetry: str | None = None,
 ) -> MeasuredRun:
     """Publish at ``output`` the mart of the events that ``load`` opens, and append a report to ``history``.
@@ -69,81 +65,35 @@ def run_measured(
         counts[name] = measured["rows"]
         return result
 
-    with scratch_scope(spark), ExitStack() as cleanup:
+    with recorder.recording(), scratch_scope(spark), ExitStack() as cleanup:
         with recorder.step(spans.LOAD_DATA):
             events = replicate(mart_input(load()), setting.multiply)
             counts[spans.LOAD_DATA] = events.count()
         if setting.optimized:
             with recorder.step(spans.OPTIMIZATION_OVERHEAD):
-                events, counts[spans.OPTIMIZATION_OVERHEAD] = cache_events(partition_by_user(events, slices=slices))
-            cleanup.callback(events.unpersist)
-
-        stats = step(spans.CATEGORY_BASELINE, lambda: steps.category_stats(events))
-        profiles = step(spans.USER_PROFILING, lambda: steps.user_profiles(events))
-        cohort = steps.heavy_users(profiles, threshold)
-        demand = step(spans.WHALE_PRODUCTS, lambda: steps.product_demand(steps.cohort_activity(events, cohort)))
+                kept = cleanup.enter_context(kept_by_user(events))
+                counts[spans.OPTIMIZATION_OVERHEAD] = kept.rows.count()
+            stats = step(spans.CATEGORY_BASELINE, lambda: steps.category_stats(kept.rows))
+            step(spans.USER_PROFILING, lambda: kept.per_user(steps.user_profiles))
+            demand = step(spans.WHALE_PRODUCTS, lambda: steps.product_demand(kept.heavy_activity(threshold)))
+        else:
+            stats = step(spans.CATEGORY_BASELINE, lambda: steps.category_stats(events))
+            cohort = steps.heavy_users(step(spans.USER_PROFILING, lambda: steps.user_profiles(events)), threshold)
+            demand = step(spans.WHALE_PRODUCTS, lambda: steps.product_demand(steps.cohort_activity(events, cohort)))
         leaders = step(spans.WINDOW_RANKING, lambda: steps.top_products(demand, top))
         with recorder.step(spans.FINAL_AGGREGATION):
             mart = publish(steps.attach_category_stats(leaders, stats), output, MART_TABLE)
             counts[spans.FINAL_AGGREGATION] = mart.count()
-        report = append_reports(recorder.report(), history)
+    report = append_reports(recorder.report(), history)
     if telemetry:
         recorder.register(telemetry)
-    return MeasuredRun(steps.sort_mart(mart), report, counts)
-
-
-def sweep(
-    events: DataFrame, output: str, history: str, node_counts: Sequence[int] = SWEPT_NODES, multiply: int = 1
-) -> DataFrame:
-    """Run the mart plain and optimized for each number of nodes, and return the runs' reports.
-
-    One application cannot resize its cluster, so a node is an equal share of its cores: the largest
-    count gets all of them, and a smaller one scans and shuffles with only as many tasks as it has cores. An
-    untimed run comes first, so that the first setting does not pay alone for a cold JVM and cold file caches.
-    """
-    spark = events.sparkSession
-    publish_mart(events, output)
-    cores_per_node = max(1, spark.sparkContext.defaultParallelism // max(node_counts))
-    reports = []
-    for nodes, optimized in product(node_counts, (False, True)):
-        cores = nodes * cores_per_node
-        with session_settings(spark, _confined_to(cores)):
-            setting = RunSetting(nodes, optimized, multiply)
-            run = run_measured(spark, partial(events.coalesce, cores), setting, output, history, slices=cores)
-        reports.append(run.report)
-    return _union(reports)
-
-
-def compare_steps(reports: DataFrame, baseline: str) -> DataFrame:
-    """The reports' heatmap cells, each with its ``speedup`` over the same step of the ``baseline`` experiment."""
-
-    def speedup(time: str) -> Column:
-        base = F.avg(F.when(F.col("experiment") == baseline, F.col(time))).over(Window.partitionBy("step"))
-        return F.try_divide(F.nullif(base, F.lit(0.0)), time)
-
-    cells = timing_cells(reports).join(reports.select("run_id", "execution_time_sec"), "run_id")
-    return cells.select(
-        "experiment",
-        "step",
-        "seconds",
-        "is_hot",
-        speedup("seconds").alias("speedup"),
-        "execution_time_sec",
-        speedup("execution_time_sec").alias("run_speedup"),
-    ).orderBy("experiment", "step")
+    return MeasuredRun(steps.sort_mart(mart), report, counts, recorder)
 
 
 def count_rows(results: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each named result, as one lazy query."""
-    return _union(
+    counted = (
         rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("step"), "row_count")
         for name, rows in results.items()
     )
-
-
-def _confined_to(cores: int) -> dict[str, str]:
-    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.leafNodeDefaultParallelism": str(cores)}
-
-
-def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(DataFrame.unionByName, counted)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators.prepare import slice_count
+from martforge.operators.by_user import slice_count
 from martforge.sources.store import TableStore, publish
 
 EVENTS_TABLE = "events"

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators import mart as steps
+from martforge.operators.by_user import ByUser, kept_by_user
 from martforge.operators.mart import HEAVY_THRESHOLD, PREVIEW_ROWS, TOP_RANKS
-from martforge.operators.prepare import MART_INPUT, drop_incomplete, kept_by_user, replicate
+from martforge.operators.prepare import MART_INPUT, drop_incomplete, replicate
 from martforge.sources.csv_exports import read_exports
-from martforge.sources.scratch import materialize, scratch_scope
+from martforge.sources.findings import findings_beside
+from martforge.sources.scratch import scratch_scope
 from martforge.sources.store import TableStore, publish
 
 MART_TABLE = "mart"
@@ -23,8 +23,12 @@ def build_mart(events: DataFrame, threshold: int = HEAVY_THRESHOLD, top: int = T
     The events are scanned three times for two or three columns each, and only counts are shuffled
     unless the heavy users are too many to broadcast.
     """
-    demand = steps.product_demand(steps.heavy_activity(events, threshold))
-    return steps.attach_category_stats(steps.top_products(demand, top), steps.category_stats(events))
+    return _mart_of(steps.heavy_activity(events, threshold), events, top)
+
+
+def build_arranged_mart(events: ByUser, threshold: int = HEAVY_THRESHOLD, top: int = TOP_RANKS) -> DataFrame:
+    """The same from events that are arranged by user. No event is shuffled, however many users are heavy."""
+    return _mart_of(events.heavy_activity(threshold), events.rows, top)
 
 
 def publish_mart(
@@ -42,8 +46,11 @@ def publish_mart(
     ``multiply`` repeats the clean events. The threshold is not multiplied, so more users are heavy.
     """
     events = replicate(mart_input(events), multiply)
-    with scratch_scope(events.sparkSession), kept_by_user(events) if optimized else nullcontext(events) as source:
-        return steps.sort_mart(publish(build_mart(source, threshold, top), output, MART_TABLE))
+    if optimized:
+        with kept_by_user(events) as kept:
+            return steps.sort_mart(publish(build_arranged_mart(kept, threshold, top), output, MART_TABLE))
+    with scratch_scope(events.sparkSession):
+        return steps.sort_mart(publish(build_mart(events, threshold, top), output, MART_TABLE))
 
 
 def mart_from_csv(
@@ -57,20 +64,16 @@ def mart_from_csv(
     top: int = TOP_RANKS,
 ) -> DataFrame:
     """Publish the mart of the CSV exports at ``path``, print its first rows and return it sorted."""
-    with scratch_scope(spark):
-        events = load_exports(spark, path, optimized)
+    with scratch_scope(spark), findings_beside(output):
+        events = load_exports(spark, path)
         mart = publish_mart(events, output, optimized=optimized, multiply=multiply, threshold=threshold, top=top)
     print_preview(mart)
     return mart
 
 
-def load_exports(spark: SparkSession, path: str, optimized: bool = False) -> DataFrame:
-    """The mart's input from CSV exports, such that the text is parsed only once.
-
-    An optimized run parses it on the way into its cache; a plain run gets a Parquet copy.
-    """
-    events = mart_input(read_exports(spark, path, columns=MART_INPUT))
-    return events if optimized else materialize(events, "clean-events")
+def load_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The mart's input from CSV exports. The text is read and parsed once, now."""
+    return mart_input(read_exports(spark, path, columns=MART_INPUT))
 
 
 def mart_input(events: DataFrame) -> DataFrame:
@@ -86,3 +89,8 @@ def read_mart(spark: SparkSession, output: str) -> DataFrame:
 def print_preview(mart: DataFrame, rows: int = PREVIEW_ROWS) -> None:
     """Print the first rows of the mart with no value shortened."""
     steps.preview(mart, rows).show(rows, truncate=False)
+
+
+def _mart_of(heavy_activity: DataFrame, events: DataFrame, top: int) -> DataFrame:
+    leaders = steps.top_products(steps.product_demand(heavy_activity), top)
+    return steps.attach_category_stats(leaders, steps.category_stats(events))

@@ -10,15 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators import by_user, prepare
 from martforge.operators import mart as steps
-from martforge.operators import prepare
 from martforge.operators.dates import delivery_batches
 from martforge.plans import experiments, extracts, incremental, ingest, mart
 from martforge.sources import csv_exports
 from martforge.sources.scratch import materialize, new_folder
 from martforge.sources.tables import read_for_parsing, read_table
 from martforge.telemetry import spans
-from martforge.telemetry.recorder import RunSetting
+from martforge.telemetry.recorder import RunRecorder, RunSetting
 
 STRESS_COPIES = 3
 BACKFILL_BATCHES = 3
@@ -135,19 +135,19 @@ def replicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_partitioned_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's input with each user's rows brought together."""
-    return prepare.partition_by_user(mart.mart_input(raw_events(spark, data_dir)))
+    """The mart's input with each ordinary user's rows brought together, and those of hot accounts spread."""
+    return by_user.partition_by_user(mart.mart_input(raw_events(spark, data_dir))).rows
 
 
 def cached_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written copy of what the optimized mode keeps in its cache. The cache itself is released."""
-    with prepare.kept_by_user(mart.mart_input(raw_events(spark, data_dir))) as kept:
-        return materialize(kept, "kept-events")
+    with by_user.kept_by_user(mart.mart_input(raw_events(spark, data_dir))) as kept:
+        return materialize(kept.rows, "kept-events")
 
 
 def events_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user's events lie, and how many they are, after the events were stored in slices by user."""
-    slices = prepare.slice_count(spark)
+    slices = by_user.slice_count(spark)
     stored = extracts.store_by_user(clean_events(spark, data_dir), new_folder(spark, "by-user"), slices)
     placed = stored.groupBy("user_id", "slice_no").agg(F.count("*").alias("user_events"))
     return placed.select("user_id", "user_events", "slice_no", F.lit(slices).alias("slice_count"))
@@ -180,6 +180,11 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine(read_for_parsing(spark, data_dir, "event_csv_lines"), new_folder(spark, "quarantine"))
 
 
+def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of all archived CSV exports, each read by its own header, whatever its order of columns."""
+    return ingest.read_by_header(spark, _restored_exports(spark, data_dir))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would be inferred as."""
     return ingest.infer_column_types(read_for_parsing(spark, data_dir, "event_csv_lines"))
@@ -211,10 +216,12 @@ def measured_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain.steps().unionByName(optimized.steps()).orderBy("experiment", "step")
 
 
-def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Step times of the plain and the optimized mart on one and on three nodes, against the first."""
-    reports = experiments.sweep(raw_events(spark, data_dir), new_folder(spark, "mart"), new_folder(spark, "history"))
-    return experiments.compare_steps(reports, baseline=RunSetting().experiment)
+def live_run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completed stages and successful jobs of a run of the mart, with their tasks and shuffle volume."""
+    recorder = RunRecorder(spark, RunSetting())
+    with recorder.recording():
+        product_mart(spark, data_dir)
+    return recorder.overview()
 
 
 def _restored_exports(spark: SparkSession, data_dir: str) -> str:

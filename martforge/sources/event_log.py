@@ -1,91 +1,170 @@
-"""Stage and job records from Spark's own event logs, so that the telemetry needs no running monitor."""
+"""Spark's own event logs, so that the telemetry needs no running monitor.
+
+A table of log lines has ``log_id``, ``raw_line`` and a ``line_no`` that rises within each log.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The names under which a completed stage lists its byte counts.
-_BYTE_METRICS = {
-    "input_bytes": ("internal.metrics.input.bytesRead",),
-    "shuffle_read_bytes": (
-        "internal.metrics.shuffle.read.localBytesRead",
-        "internal.metrics.shuffle.read.remoteBytesRead",
-    ),
-    "shuffle_write_bytes": ("internal.metrics.shuffle.write.bytesWritten",),
+from martforge.functions.csv_text import parsed_once
+from martforge.functions.json_text import json_integer, json_integers, json_object
+from martforge.functions.units import or_zero
+from martforge.session import session_settings
+from martforge.sources.files import Folder
+from martforge.sources.findings import report_findings
+from martforge.sources.line_files import LINES_PER_PART, write_parts
+from martforge.sources.scratch import materialize_measured
+
+_KIND_PREFIX = "SparkListener"
+_PART_BITS = 40
+# monotonically_increasing_id() keeps the row number in this many low bits.
+_ROW_BITS = 33
+_LAST_OF_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_SQL_EVENTS = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
+_PLAIN_LOG = {
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.includeTaskMetricsAccumulators": "false",
+    "spark.eventLog.excludedPatterns": f"{_SQL_EVENTS}ExecutionStart,{_SQL_EVENTS}AdaptiveExecutionUpdate",
 }
-_JOB_START = "`Job ID` bigint, `Stage Infos` array<struct<`Stage ID`: bigint, `Stage Name`: string>>"
-_JOB_END = "`Job ID` bigint, `Job Result` struct<Result: string>"
-_STAGE_COMPLETED = (
-    "`Stage Info` struct<`Stage ID`: bigint, `Stage Attempt ID`: int, `Stage Name`: string,"
-    " `Number of Tasks`: bigint, `Submission Time`: bigint, `Failure Reason`: string,"
-    " Accumulables: array<struct<Name: string, Value: string>>>"
-)
-# A log is named after its application; the parts of a rolling log have a numbered prefix.
-_APP_ID = r"\A(?:events_[0-9]+_)?([^.]+)"
-
-
-def own_event_log(spark: SparkSession) -> str | None:
-    """A path pattern for this application's log, if it writes one that can be read while it grows."""
-    settings = spark.sparkContext.getConf()
-    enabled = settings.get("spark.eventLog.enabled", "false").lower() == "true"
-    compressed = settings.get("spark.eventLog.compress", "true").lower() == "true"
-    folder = settings.get("spark.eventLog.dir")
-    return f"{folder}/*{spark.sparkContext.applicationId}*" if enabled and folder and not compressed else None
-
-
-def read_job_records(spark: SparkSession, path: str) -> DataFrame:
-    """The jobs in the event logs under ``path``, with the columns of ``job_records``."""
-    started = _events(spark, path, "SparkListenerJobStart", _JOB_START)
-    ended = _events(spark, path, "SparkListenerJobEnd", _JOB_END)
-    result, stages = F.col("Job Result")["Result"], F.col("Stage Infos")
-    status = F.when(result.isNull(), "RUNNING").when(result == "JobSucceeded", "SUCCEEDED").otherwise("FAILED")
-    return started.join(ended, ["app_id", "Job ID"], "left").select(
-        "app_id",
-        F.col("Job ID").alias("job_id"),
-        F.array_max(stages)["Stage Name"].alias("job_name"),
-        status.alias("status"),
-        stages["Stage ID"].alias("stage_ids"),
+
+
+@contextmanager
+def logging_events(spark: SparkSession, path: str) -> Iterator[None]:
+    """Have Spark write an event log of what happens inside a block, whether or not the session keeps one itself."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Folder(spark, path)
+    folder.create()
+    settings = context.getConf()
+    for key, value in _PLAIN_LOG.items():
+        settings.set(key, value)
+    location = jvm.org.apache.hadoop.fs.Path(folder.uri(".")).toUri()
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        context.applicationId(), context.applicationAttemptId(), location, settings, context.hadoopConfiguration()
     )
+    writer.start()
+    # Events are delivered with a delay: earlier ones must not slip in, nor the block's last ones be missed.
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(writer)
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(writer)
+        writer.stop()
+
 
+def restore_logs(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write a table of log lines out as a new folder of JSON Lines files. A long log is cut into parts."""
+    write_parts(lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part)), folder, "log_id")
 
-def read_stage_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """The stage attempts that ended, with the columns of ``stage_records``."""
-    attempts = _events(spark, path, "SparkListenerStageCompleted", _STAGE_COMPLETED).select("app_id", "`Stage Info`.*")
-    succeeded = F.col("Failure Reason").isNull()
-
-    def metric(names: tuple[str, ...]) -> Column:
-        matching = F.filter("Accumulables", lambda entry: entry["Name"].isin(*names))
-        return F.aggregate(matching, F.lit(0).cast("long"), lambda so_far, entry: so_far + entry["Value"].cast("long"))
-
-    return attempts.select(
-        "app_id",
-        F.col("Stage ID").alias("stage_id"),
-        F.col("Stage Attempt ID").alias("attempt_no"),
-        F.col("Stage Name").alias("stage_name"),
-        F.when(succeeded, "COMPLETE").otherwise("FAILED").alias("status"),
-        F.when(succeeded, F.col("Number of Tasks")).alias("num_complete_tasks"),
-        *(metric(names).alias(column) for column, names in _BYTE_METRICS.items()),
-        F.col("Submission Time").alias("submitted_ms"),
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the logs under ``path``: single files, the numbered parts of rolling logs, or restored logs."""
+
+    def in_path(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("_metadata.file_path", pattern, 1), F.lit(""))
+
+    restored_id = in_path(r"/log_id=(-?[0-9]+)/part=[^/]+/[^/]+$").cast("long")
+    named_id = F.xxhash64(in_path(r"/(?:events_[0-9]+_)?([^/.]+)[^/]*$"))
+    part = or_zero(in_path(r"/(?:part=|events_)(-?[0-9]+)[/_][^/]+$").cast("long"))
+    # A task reads fewer lines than a split has bytes, so the numbers of a file's splits do not overlap.
+    in_part = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.coalesce(restored_id, named_id).alias("log_id"),
+        (F.shiftleft(part, _PART_BITS) + in_part).alias("line_no"),
+        F.col("value").alias("raw_line"),
     )
 
 
-def read_stage_records(spark: SparkSession, path: str) -> DataFrame:
-    """The attempts that ended, and a ``SKIPPED`` record for each stage that a job lists and that has none."""
-    attempts = read_stage_attempts(spark, path)
-    listed = _events(spark, path, "SparkListenerJobStart", _JOB_START).select("app_id", F.inline("Stage Infos"))
-    skipped = (
-        listed.toDF("app_id", "stage_id", "stage_name")
-        .distinct()
-        .join(attempts, ["app_id", "stage_id"], "left_anti")
-        .withColumns({"attempt_no": F.lit(0), "status": F.lit("SKIPPED")})
+def decode_events(lines: DataFrame, kinds: Sequence[str], fields: Sequence[str], distinct: bool = True) -> DataFrame:
+    """The events of some ``kinds`` as a written table of ``log_id``, ``line_no``, ``kind`` and the named ``fields``.
+
+    With ``distinct``, a line that a log repeats counts once, where it first stands. Lines that are not well-formed
+    JSON objects are reported. An absent or wrongly typed value is null, or 0 if it is an amount.
+    """
+    event, kind = F.col("event"), F.col("kind")
+    name = _text(event, "Event")
+    wanted = F.when(name.isin([_KIND_PREFIX + kind for kind in kinds]), F.substr(name, F.lit(len(_KIND_PREFIX) + 1)))
+    available = _fields(event, kind)
+    events = (
+        lines.select("*", parsed_once(json_object(F.col("raw_line")).alias("event")))
+        .withColumn("kind", wanted)
+        .where(event.isNull() | kind.isNotNull())
+        .withColumns({field: available[field] for field in fields})
     )
-    return attempts.unionByName(skipped, allowMissingColumns=True)
+    if distinct:
+        content = F.when(kind.isNull(), F.col("line_no").cast("string")).otherwise(F.sha1("raw_line"))
+        events = events.groupBy("log_id", content, kind, *fields).agg(F.min("line_no").alias("line_no"))
+    with session_settings(lines.sparkSession, _LAST_OF_REPEATED_KEYS):
+        events = events.select("log_id", "line_no", kind, *fields)
+        events, measured = materialize_measured(events, "log-events", unreadable=F.count_if(kind.isNull()))
+    if measured["unreadable"]:
+        unreadable = events.where(kind.isNull()).groupBy("log_id").agg(F.count("*").alias("lines"))
+        report_findings(unreadable, "unreadable event log lines")
+    return events.where(kind.isNotNull())
+
+
+def _fields(event: Column, kind: Column) -> dict[str, Column]:
+    """Where Spark's JSON protocol keeps each value."""
+    task, metrics, block = (_member(event, name) for name in ("Task Info", "Task Metrics", "Block Updated Info"))
+
+    def amount(value: Column, *path: str) -> Column:
+        return or_zero(_integer(value, *path))
+
+    def elements(name: str) -> Column:
+        return _member(event, name).try_cast("array<variant>")
+
+    def stage(info: Column) -> Column:
+        return F.struct(
+            _integer(info, "Stage ID").alias("stage_id"),
+            _integer(info, "Stage Attempt ID").try_cast("int").alias("attempt_no"),
+            _text(info, "Stage Name").alias("stage_name"),
+            _integer(info, "Submission Time").alias("submitted_ms"),
+            _text(info, "Failure Reason").isNotNull().alias("has_failure"),
+        )
+
+    stage_infos = F.when(kind == "JobStart", elements("Stage Infos")).when(
+        kind.startswith("Stage"), F.array(_member(event, "Stage Info"))
+    )
+    executor = F.when(kind == "TaskEnd", task).when(kind == "BlockUpdated", _member(block, "Block Manager ID"))
+    return {
+        "app_id": _text(event, "App ID"),
+        "executor_id": _text(executor.otherwise(event), "Executor ID"),
+        "cores": _integer(event, "Executor Info", "Total Cores").try_cast("int"),
+        "job_id": _integer(event, "Job ID"),
+        "job_result": _text(event, "Job Result", "Result"),
+        "submitted_ms": _integer(event, "Submission Time"),
+        "completed_ms": _integer(event, "Completion Time"),
+        "stage_ids": json_integers(elements("Stage IDs")),
+        "stages": F.transform(stage_infos, stage),
+        "stage_id": _integer(event, "Stage ID"),
+        "attempt_no": _integer(event, "Stage Attempt ID").try_cast("int"),
+        "succeeded": _text(event, "Task End Reason", "Reason").eqNullSafe("Success"),
+        "launch_ms": _integer(task, "Launch Time"),
+        "finish_ms": _integer(task, "Finish Time"),
+        "run_ms": _integer(metrics, "Executor Run Time"),
+        "input_bytes": amount(metrics, "Input Metrics", "Bytes Read"),
+        "shuffle_read_bytes": amount(metrics, "Shuffle Read Metrics", "Remote Bytes Read")
+        + amount(metrics, "Shuffle Read Metrics", "Local Bytes Read"),
+        "shuffle_write_bytes": amount(metrics, "Shuffle Write Metrics", "Shuffle Bytes Written"),
+        "block_id": _text(block, "Block ID"),
+        "memory_bytes": amount(block, "Memory Size"),
+        "disk_bytes": amount(block, "Disk Size"),
+    }
+
+
+def _member(value: Column, *path: str, as_type: str = "variant") -> Column:
+    return F.try_variant_get(value, "$" + "".join(f"['{name}']" for name in path), as_type)
+
+
+def _text(value: Column, *path: str) -> Column:
+    return _member(value, *path, as_type="string")
 
 
-def _events(spark: SparkSession, path: str, kind: str, schema: str) -> DataFrame:
-    """The events of one kind. Most lines are task events, and are passed over without being parsed."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").startswith(f'{{"Event":"{kind}"'))
-    return lines.select(
-        F.regexp_extract("_metadata.file_name", _APP_ID, 1).alias("app_id"), F.from_json("value", schema).alias("event")
-    ).select("app_id", "event.*")
+def _integer(value: Column, *path: str) -> Column:
+    return json_integer(_member(value, *path))

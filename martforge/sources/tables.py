@@ -42,6 +42,7 @@ SCHEMAS = {
         " shuffle_write_bytes bigint, submitted_ms bigint"
     ),
     "job_records": "app_id string, job_id bigint, job_name string, status string, stage_ids array<bigint>",
+    "event_logs": "log_id bigint, line_no bigint, raw_line string",
     "monitor_dumps": "app_id string, stages_json string, jobs_json string",
     "report_files": "file_path string, file_text string",
     "run_history": (

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.sources import history, monitor
+from martforge.sources import event_log, history, monitor
 from martforge.sources.scratch import new_folder
+from martforge.sources.store import publish
 from martforge.sources.tables import read_for_parsing, read_table, read_tables
-from martforge.telemetry import applications, attribution, comparisons, gaps, reports, spans, timings
+from martforge.telemetry import applications, attribution, comparisons, gaps, reports, spans, tasks, timings
+from martforge.telemetry.log_records import job_records, read_events, stage_records
 
 
 def stage_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +132,39 @@ def step_shuffle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs and applications whose telemetry is missing or does not fit."""
     return gaps.find_gaps(*read_tables(spark, data_dir, "mart_runs", "step_spans", "stage_records", "job_records"))
+
+
+def event_log_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stage records of the archived event logs."""
+    return publish(stage_records(_logged_events(spark, data_dir)), new_folder(spark, "records"), "stage_records")
+
+
+def event_log_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored job records of the archived event logs."""
+    return publish(job_records(_logged_events(spark, data_dir)), new_folder(spark, "records"), "job_records")
+
+
+def executor_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each logged run's tasks, input and shuffle were spread over its executors."""
+    return tasks.executor_load(read_for_parsing(spark, data_dir, "event_logs"))
+
+
+def cache_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memory and disk that each logged run's cache held at its peak and at its end."""
+    return tasks.cache_footprint(read_for_parsing(spark, data_dir, "event_logs"))
+
+
+def run_parallelism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each logged run had no task, one task or several running."""
+    return tasks.run_parallelism(read_for_parsing(spark, data_dir, "event_logs"))
+
+
+def stage_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged stage's slow tasks, and whether the slowest got more data."""
+    return tasks.stage_stragglers(read_for_parsing(spark, data_dir, "event_logs"))
+
+
+def _logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_folder(spark, "event-logs")
+    event_log.restore_logs(read_table(spark, data_dir, "event_logs"), folder)
+    return read_events(spark, folder)

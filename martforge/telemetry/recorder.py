@@ -5,26 +5,27 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark import SparkJobInfo
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.units import BYTES_PER_MIB
-from martforge.sources import event_log
+from martforge.functions.units import BYTES_PER_MIB, two_places
+from martforge.sources.event_log import logging_events
+from martforge.sources.scratch import new_folder
 from martforge.sources.tables import SCHEMAS, small_table, table_path
-from martforge.telemetry.applications import stage_totals
+from martforge.telemetry import applications, log_records
 
 log = logging.getLogger(__name__)
 
-_STATUS_WAIT_SECONDS = 2.0
+_SHUFFLE_VOLUMES = ("shuffle_read_mb", "shuffle_write_mb")
 
 
 @dataclass(frozen=True)
@@ -48,19 +49,28 @@ class _Span(NamedTuple):
 
 
 class RunRecorder:
-    """Times the steps of one run and notes the Spark jobs that they start."""
+    """Times the steps of one run, and reads what its jobs cost from an event log in the scratch folder."""
 
     def __init__(self, spark: SparkSession, setting: RunSetting) -> None:
         self.spark = spark
         self.setting = setting
         self.run_id = f"run-{uuid4().hex}"
-        self._tracker = spark.sparkContext.statusTracker()
         self._started_at = datetime.now(UTC)
         self._clock_at_start = time.monotonic()
         self._spans: list[_Span] = []
-        self._earlier_jobs = self._known_jobs()
+        self._log_folder = new_folder(spark, "event-log")
         self._heap_mib = 0.0
 
+    @contextmanager
+    def recording(self) -> Iterator[None]:
+        """Log the jobs that the application runs during a block. If that is not possible, the block still runs."""
+        with ExitStack() as listening:
+            try:
+                listening.enter_context(logging_events(self.spark, self._log_folder))
+            except (PySparkException, Py4JError) as error:
+                log.warning("could not start an event log: %s", error)
+            yield
+
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
         """Time a block as one step. Spark is lazy, so the block must run an action to do its work."""
@@ -73,21 +83,27 @@ class RunRecorder:
 
     def report(self) -> DataFrame:
         """The run's report as one row. Its memory is the heap of the session's own JVM after the last step."""
-        jobs = self._settled_jobs()
-        stage_ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
-        stages = filter(None, map(self._tracker.getStageInfo, stage_ids))
-        metrics = {
-            "jobs_count": len(jobs),
-            "stages_count": len(stage_ids),
-            "stages_completed": sum(stage.numCompletedTasks > 0 for stage in stages),
-            **self._shuffle_volumes(stage_ids),
-        }
+        figures = ["total_jobs", "total_stages", "completed_stages", *map(two_places, _SHUFFLE_VOLUMES)]
+        metrics = tuple(applications.app_totals(*self._records).select(figures).first() or (0, 0, 0, 0.0, 0.0))
         timings = {span.step: _seconds(span.end_ms - span.start_ms) for span in self._spans}
         wall_time = _seconds(self._spans[-1].end_ms - self._spans[0].start_ms)
-        log.info("%s took %.2f s: %s", self.setting.experiment, wall_time, metrics)
+        summary = "%s took %.2f s: %d jobs, %d stages of which %d completed, %.2f MiB shuffled in and %.2f out"
+        log.info(summary, self.setting.experiment, wall_time, *metrics)
         report = (self.run_id, self.setting.experiment, wall_time, round(self._heap_mib, 2), metrics, timings)
         return small_table(self.spark, [report], SCHEMAS["run_history"])
 
+    def overview(self) -> DataFrame:
+        """The run's completed stages with their tasks and MiB, and then its successful jobs with their stages."""
+
+        def listed(kind: str, records: DataFrame) -> DataFrame:
+            records = records.withColumnsRenamed({f"{kind}_id": "id", f"{kind}_name": "name"})
+            return records.select(F.lit(kind).alias("kind"), "*")
+
+        stages, jobs = self._records
+        stages = listed("stage", applications.completed_stages(stages))
+        jobs = listed("job", applications.succeeded_jobs(jobs))
+        return stages.unionByName(jobs, allowMissingColumns=True).drop("app_id").orderBy(F.desc("kind"), "id")
+
     def register(self, data_dir: str) -> None:
         """Append the run to the tables ``step_spans`` and ``mart_runs``, for the analyses of many runs."""
         setting, started_at = self.setting, self._started_at.replace(tzinfo=None)
@@ -98,37 +114,15 @@ class RunRecorder:
             table = small_table(self.spark, rows, SCHEMAS[name])
             table.coalesce(1).write.mode("append").parquet(table_path(data_dir, name))
 
-    def _shuffle_volumes(self, stage_ids: list[int]) -> dict[str, float]:
-        totals = self._logged_totals(stage_ids)
-        if totals is None:
-            log.warning("shuffle volumes are reported as 0: no uncompressed event log shows this run's stages")
-        return {name: round(totals[name], 2) if totals else 0.0 for name in ("shuffle_read_mb", "shuffle_write_mb")}
-
-    def _logged_totals(self, stage_ids: list[int]) -> Row | None:
-        """The status tracker knows no byte counts, so these come from the event log, if it can be read."""
-        path = event_log.own_event_log(self.spark)
-        if path is None:
-            return None
+    @cached_property
+    def _records(self) -> tuple[DataFrame, DataFrame]:
+        """The stage and job records of what was recorded; none if the log cannot be read."""
         try:
-            attempts = event_log.read_stage_attempts(self.spark, path)
-            return stage_totals(attempts.where(F.col("stage_id").isin(stage_ids))).first()
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("could not read the event log at %s: %s", path, error)
-            return None
-
-    def _settled_jobs(self) -> list[SparkJobInfo]:
-        """The jobs started since the recorder was made. Their status trails their end, so it is waited for."""
-        job_ids = self._known_jobs() - self._earlier_jobs
-        deadline = time.monotonic() + _STATUS_WAIT_SECONDS
-        while True:
-            jobs = list(filter(None, map(self._tracker.getJobInfo, job_ids)))
-            if all(job.status != "RUNNING" for job in jobs) or time.monotonic() > deadline:
-                return jobs
-            time.sleep(0.05)
-
-    def _known_jobs(self) -> set[int]:
-        group = self.spark.sparkContext.getLocalProperty("spark.jobGroup.id")
-        return set(self._tracker.getJobIdsForGroup(group))
+            events = log_records.read_events(self.spark, self._log_folder)
+        except (PySparkException, Py4JError) as error:
+            log.warning("could not read the event log, so jobs, stages and shuffle are reported as 0: %s", error)
+            return tuple(small_table(self.spark, [], SCHEMAS[name]) for name in ("stage_records", "job_records"))
+        return log_records.stage_records(events), log_records.job_records(events)
 
     def _now_ms(self) -> int:
         """Epoch milliseconds that never run backwards, even if the system clock is set."""

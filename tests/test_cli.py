@@ -87,6 +87,24 @@ def test_imported_reports_show_up_in_the_timings(spark, tmp_path, capsys):
     assert "|9.5  |true  |" in capsys.readouterr().out
 
 
+def test_timed_runs_show_up_in_the_heatmap(spark, exports, tmp_path, caplog):
+    history = str(tmp_path / "history")
+    for flags in (["--nodes", "3"], ["--optimized"]):
+        main(["mart", exports, str(tmp_path / "mart"), "--history", history, *flags])
+    main(["heatmap", history, "--output", str(tmp_path / "cells")])
+    cells = spark.read.parquet(str(tmp_path / "cells"))
+    assert dict(cells.groupBy("experiment").count().collect()) == {"3Node_Opt-False": 7, "1Node_Opt-True": 7}
+    assert "corrupt" not in caplog.text
+    assert "kind=stage" in caplog.text and "kind=job" in caplog.text
+
+
+@pytest.mark.parametrize("flags", [["--nodes", "3"], ["--telemetry", "tables"]])
+def test_flags_of_a_timed_run_need_a_history(capsys, flags):
+    with pytest.raises(SystemExit):
+        main(["mart", "in", "out", *flags])
+    assert "need --history" in capsys.readouterr().err
+
+
 def test_a_named_query_is_written_out(spark, small_dir, tmp_path):
     main(["query", "mart_preview", small_dir, "--output", str(tmp_path / "preview")])
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 10

@@ -28,8 +28,8 @@ def test_steps_are_counted_and_fit_into_their_run(spark, awkward_dir):
         assert sum(step.seconds for step in steps) <= steps[0].execution_time_sec + 0.05
 
 
-def test_a_run_appends_one_nested_report_and_warns_of_what_it_cannot_measure(spark, tmp_path, caplog):
-    events = events_table(spark, [event()] * 17)
+def test_a_run_appends_one_nested_report_with_its_real_shuffle_volume(spark, tmp_path):
+    events = events_table(spark, [event()] * 17 + [event(user, user) for user in range(2, 5000)])
     setting = RunSetting(nodes=3, optimized=True, multiply=3)
     run = experiments.run_measured(spark, lambda: events, setting, str(tmp_path / "mart"), str(tmp_path / "history"))
     assert run.mart.first().whale_interactions == 51
@@ -41,23 +41,31 @@ def test_a_run_appends_one_nested_report_and_warns_of_what_it_cannot_measure(spa
     assert tuple(report["stages_timing"]) == spans.STANDARD_STEPS
     assert report["memory_used_mb"] > 0
     assert len(spans.STANDARD_STEPS) <= metrics["jobs_count"] <= metrics["stages_completed"] <= metrics["stages_count"]
-    assert metrics["shuffle_read_mb"] == metrics["shuffle_write_mb"] == 0
-    assert "shuffle volumes are reported as 0" in caplog.text
+    assert metrics["shuffle_read_mb"] >= metrics["shuffle_write_mb"] > 0
 
 
-def test_an_unreadable_event_log_does_not_cost_the_report(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr("martforge.sources.event_log.own_event_log", lambda _: str(tmp_path / "missing"))
+def test_a_missing_event_log_does_not_cost_the_report(spark, caplog):
     recorder = RunRecorder(spark, RunSetting())
     with recorder.step("count"):
         spark.range(10).count()
-    assert recorder.report().first().spark_api_metrics.shuffle_write_mb == 0
+    assert recorder.report().first().spark_api_metrics == (0, 0, 0, 0.0, 0.0)
     assert "could not read the event log" in caplog.text
 
 
-def test_the_sweep_compares_four_runs_and_restores_the_session(spark, empty_dir):
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    cells = queries.experiment_sweep(spark, empty_dir).collect()
-    labels = ["1Node_Opt-False", "1Node_Opt-True", "3Node_Opt-False", "3Node_Opt-True"]
-    assert [cell[:2] for cell in cells] == [(label, step) for label in labels for step in spans.STANDARD_STEPS]
-    assert {cell.speedup for cell in cells if cell.experiment == labels[0]} == {1.0, None}
-    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+def test_the_overview_lists_just_the_recorded_stages_and_jobs(spark):
+    recorder = RunRecorder(spark, RunSetting())
+    spark.range(10).count()
+    with recorder.recording():
+        spark.range(0, 100_000, 1, 3).repartition(5).write.format("noop").mode("append").save()
+    spark.range(10).count()
+    written, read, *jobs = recorder.overview().collect()
+    assert [(stage.kind, stage.tasks) for stage in (written, read)] == [("stage", 3), ("stage", 5)]
+    assert written.write_mb == read.read_mb > 0.1
+    assert [job.kind for job in jobs] == ["job", "job"]
+    assert jobs[0].linked_stages == f"[{written.id}]"
+
+
+def test_a_run_of_the_mart_has_an_overview(spark, small_dir):
+    records = queries.live_run_overview(spark, small_dir).collect()
+    assert {record.kind for record in records} == {"stage", "job"}
+    assert sum(record.write_mb or 0 for record in records) > 0

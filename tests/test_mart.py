@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martforge.operators import mart as steps
 from martforge.operators import prepare
+from martforge.operators.by_user import kept_by_user
 from martforge.plans import queries
-from martforge.plans.mart import build_mart, publish_mart, read_mart
+from martforge.plans.mart import build_arranged_mart, build_mart, publish_mart, read_mart
 from martforge.session import session_settings
 from tests.builders import event, events_table
 from tests.comparison import plan_of, rows_of
@@ -96,24 +97,39 @@ def test_ids_may_be_text(events):
 
 
 def test_the_kept_copy_is_counted_used_and_released(events, caplog):
-    with caplog.at_level(logging.INFO, "martforge"), prepare.kept_by_user(prepare.drop_incomplete(events)) as kept:
-        assert "InMemoryTableScan" in plan_of(build_mart(kept))
+    clean = prepare.drop_incomplete(events)
+    with caplog.at_level(logging.INFO, "martforge"), kept_by_user(clean) as kept:
+        assert "InMemoryTableScan" in plan_of(build_arranged_mart(kept))
+        assert clean.storageLevel == StorageLevel.NONE
     assert "keeping 107 events" in caplog.text
-    assert kept.storageLevel == StorageLevel.NONE
+    assert kept.ordinary.storageLevel == kept.hot.storageLevel == StorageLevel.NONE
 
 
-def test_arranging_by_user_keeps_users_whole_but_splits_a_hot_one(spark):
+def test_the_kept_copy_reads_its_source_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with kept_by_user(spark.range(3000).toDF("user_id").mapInArrow(counting, "user_id bigint")) as kept:
+        assert kept.heavy_activity(threshold=0).count() == 3000
+    assert reads.value == 3000
+
+
+def test_arranging_by_user_keeps_users_whole_at_any_size_but_spreads_a_hot_one(spark):
     user = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("user_id")
     rows = spark.range(0, 90_000, 1, 8).select(user, F.xxhash64("id").alias("payload"))
-    small_tasks = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    with session_settings(spark, small_tasks), prepare.kept_by_user(rows, slices=32) as kept:
-        placed = kept.withColumn("task", F.spark_partition_id())
+    tiny_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, tiny_tasks), kept_by_user(rows, slices=8) as kept:
+        placed = kept.rows.withColumn("task", F.spark_partition_id())
         tasks = dict(placed.groupBy("user_id").agg(F.count_distinct("task")).collect())
-    assert tasks.pop(-1) > 2
-    assert sum(count == 1 for count in tasks.values()) > 0.9 * len(tasks)
+        assert "ENSURE_REQUIREMENTS" not in plan_of(steps.user_activity(kept.ordinary))
+        # Only the hot users' totals are shuffled.
+        assert kept.heavy_activity()._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert tasks.pop(-1) == 8
+    assert set(tasks.values()) == {1}
 
 
 def test_the_plan_prunes_pushes_down_and_never_shuffles_events(spark, small_dir):
