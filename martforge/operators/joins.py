@@ -26,6 +26,7 @@ MAX_HOT_KEYS = 10_000
 
 _HASH_ENTRY_BYTES = 32
 _SAMPLED_PER_SALT = 50
+_SALTING_COLUMNS = 3
 
 
 def may_be_hot(most_rows: int | None) -> bool:
@@ -99,14 +100,20 @@ def _join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     salts = F.coalesce("_salts", F.lit(1))
     # A row's values spread a key that lies in one partition, and its partition number separates identical rows.
     # A retried task finds both again. Null keys match nothing, so any salt will do for them.
-    plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    draw = F.xxhash64(F.spark_partition_id(), *plain)
+    draw = F.xxhash64(F.spark_partition_id(), *_salting_columns(rows, keys))
     has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
     spread = salted(rows, F.when(has_null_key, draw).otherwise(F.pmod(draw, salts)))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _rows_first(spread.join(copied, [*keys, "_salt"], how).drop("_salt"), rows)
 
 
+def _salting_columns(rows: DataFrame, keys: list[str]) -> list[str]:
+    """A few columns beside the keys, narrow ones first: a column that is hashed cannot be pruned from the scan."""
+    others = [column for column in rows.schema if column.name not in keys and isinstance(column.dataType, AtomicType)]
+    others.sort(key=lambda column: isinstance(column.dataType, (StringType, BinaryType)))
+    return [column.name for column in others[:_SALTING_COLUMNS]]
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """What a row takes up in a broadcast hash table."""
     return _HASH_ENTRY_BYTES + sum(_value_bytes(F.col(column.name), column.dataType) for column in table.schema)
