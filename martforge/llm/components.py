@@ -1,6 +1,6 @@
 """Groups of duplicates from links between them.
 
-Duplicates form dense clusters, so each task first boils its own links down to one star per cluster. Rounds
+Duplicates form dense clusters, so each task first boils its own links down to one star per cluster. Passes
 then alternate a pointer jump with that local union, which is the star algorithm of Kiveris et al. (2014)
 with whole partitions in place of single neighbourhoods. No task holds much more than ``LINKS_PER_TASK`` links.
 """

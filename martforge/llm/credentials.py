@@ -11,7 +11,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.frames import ROW_KEY, let, row_key, unwrap, wrap
+from martforge.llm.frames import ROW_KEY, row_key, unwrap, wrap
 from martforge.llm.workers import text_function, valid_text
 from martforge.operators.joins import lookup_join
 from martforge.sources.scratch import materialize
@@ -98,9 +98,8 @@ def redact_credentials(
     Overlapping values share one mask. All rows and columns stay, and so does a text without parts, null or not.
     """
     original, found = F.col("row")[text], F.col("credentials")
-    masked = let(valid_text(original), lambda whole: _masked(whole, found))
-    rows = _with_credentials(docs, shapes, reach, key, text)
-    return unwrap(rows, **{text: F.when(found.isNull(), original).otherwise(masked)})
+    masked = F.arrow_udf(_mask_values, "string")(F.when(found.isNotNull(), valid_text(original)), found)
+    return unwrap(_with_credentials(docs, shapes, reach, key, text), **{text: F.coalesce(masked, original)})
 
 
 def _with_credentials(docs: DataFrame, shapes: Sequence[Shape], reach: int, key: str, text: str) -> DataFrame:
@@ -164,14 +163,15 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _masked(text: Column, parts: Column) -> Column:
-    def mask_next(done: Column, value: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, value["value_start"] - done["end"])
-        added = F.when(value["value_start"] >= done["end"], F.concat(before, F.lit(MASK))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], value["end"]).alias("end"))
+def _mask_values(texts: pa.Array, credentials: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), credentials.to_pylist(), strict=True)
+    return pa.array([parts and MASK.join(_around_values(text, parts)) for text, parts in rows], pa.string())
 
-    values = F.transform(parts, lambda part: F.struct(*(part[name].alias(name) for name in ("value_start", "end"))))
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        F.sort_array(values), nothing, mask_next, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+
+def _around_values(text: str, parts: list[dict]) -> Iterator[str]:
+    done = 0
+    for start, end in sorted((part["value_start"], part["end"]) for part in parts):
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
+    yield text[done:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import small_table
@@ -37,6 +39,23 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert tokens == {key: len(library_ids(text)) + 1 for key, text in expected.items()}
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [None, 1, 1]),
+        ("quality_rules", [None, 1, 1]),
+        ("near_dedup", [None, 1, 2, 3]),
+        ("secret_scan", [None, 1, 1, 2, 3]),
+        ("packing", [None, 1, 1, 2, 3]),
+    ],
+)
+def test_a_stage_on_its_own_takes_nulls_repeats_and_clashing_columns(spark, tmp_path, name, ids):
+    texts = [(None, prose(0, 20)), (1, prose(1, 20)), (1, prose(1, 20)), (2, None), (3, "")]
+    docs = with_clashing_columns(small_table(spark, [(*row, None, None, None) for row in texts], DOCUMENTS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert sorted((row.doc_id for row in result.collect()), key=lambda key: key or 0) == ids
+
+
 def test_a_whole_table_keeps_most_documents_and_no_copy(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).collect()}
