@@ -7,6 +7,8 @@ of any length is handled whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from martforge.llm.packing import lay_out_sequences
 from martforge.llm.quality import keep_quality
 from martforge.llm.tables import read_documents
 from martforge.llm.tokens import load_codec
-from martforge.sources.scratch import Iterates
+from martforge.session import build_session
+from martforge.sources.scratch import new_folder, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,15 +66,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents, writing each result to the shared folder and reading it back."""
-    results = Iterates(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the folder's documents and return the last one's result.
+
+    Each result is written to ``<output>/<stage>`` and read back, by default in a new scratch folder. The layout
+    that comes last refers to the texts in ``secret_scan``.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs, _ = results.save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
+def main() -> None:
+    """The command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("martforge-corpus"), args.input, args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with a text that may have changed."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
