@@ -13,7 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -67,10 +67,16 @@ def lookup_join(
 
     The lookup is computed once, now, and measured. Up to ``BROADCAST_BYTES`` it is broadcast; beyond
     that the join is salted as in :func:`salted_join`. Adaptive execution would learn the size too late,
-    after it has already shuffled ``rows``.
+    after it has already shuffled ``rows``. A join that keeps only matches also hands the range of its first key,
+    if that is an integer, down to the scan.
     """
     keys = list(keys)
-    stored, measured = materialize_measured(lookup, "lookup", size=F.sum(_row_bytes(lookup)))
+    measures = {"size": F.sum(_row_bytes(lookup))}
+    if how in ("inner", "left_semi") and isinstance(lookup.schema[keys[0]].dataType, IntegralType):
+        measures |= {"lowest": F.min(keys[0]), "highest": F.max(keys[0])}
+    stored, measured = materialize_measured(lookup, "lookup", **measures)
+    if "lowest" in measured:
+        rows = rows.where(F.col(keys[0]).between(measured["lowest"], measured["highest"]))
     if (measured["size"] or 0) <= BROADCAST_BYTES:
         return _rows_first(rows.join(F.broadcast(stored), keys, how), rows)
     if weight:

@@ -87,13 +87,9 @@ class TableStore:
         """
         if name not in self._tables:
             return small_table(self.spark, [], schema)
-        lead = F.col(wanted.columns[0])
-        lowest, highest = wanted.agg(F.min(lead), F.max(lead)).first()
-        if lowest is None:
-            return small_table(self.spark, [], schema)
         table = self._tables[name]
         writes = self._numbered_writes(name, table.folders) if table.key else self._open(name, table.folders)
-        found = lookup_join(writes.where(lead.between(lowest, highest)), wanted.distinct(), wanted.columns, "left_semi")
+        found = lookup_join(writes, wanted.distinct(), wanted.columns, "left_semi")
         return _latest_rows(found, table.key) if table.key and len(table.folders) > 1 else found.drop("_write")
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
