@@ -6,8 +6,9 @@ A table of log lines has ``log_id``, ``raw_line`` and a ``line_no`` that rises w
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from martforge.sources.line_files import LINES_PER_PART, write_parts
 from martforge.sources.scratch import materialize_measured
 
 _KIND_PREFIX = "SparkListener"
+_EVENT_WAIT_MS = 10_000
 _PART_BITS = 40
 # monotonically_increasing_id() keeps the row number in this many low bits.
 _ROW_BITS = 33
@@ -46,13 +48,18 @@ def logging_events(spark: SparkSession, path: str) -> Iterator[None]:
     writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
         context.applicationId(), context.applicationAttemptId(), location, settings, context.hadoopConfiguration()
     )
+
+    def let_events_arrive() -> None:
+        """Earlier events must not slip in, nor the block's last ones be missed. A busy bus may never run empty."""
+        with suppress(Py4JJavaError):
+            context.listenerBus().waitUntilEmpty(_EVENT_WAIT_MS)
+
     writer.start()
-    # Events are delivered with a delay: earlier ones must not slip in, nor the block's last ones be missed.
-    context.listenerBus().waitUntilEmpty()
+    let_events_arrive()
     context.addSparkListener(writer)
     try:
         yield
-        context.listenerBus().waitUntilEmpty()
+        let_events_arrive()
     finally:
         context.removeSparkListener(writer)
         writer.stop()

@@ -21,6 +21,16 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_records(events: DataFrame) -> DataFrame:
+    """The :func:`stage_attempts`, each with the ``app_id`` that its log names first."""
+    return _with_app_ids(stage_attempts(events), events)
+
+
+def job_records(events: DataFrame) -> DataFrame:
+    """The :func:`started_jobs`, each with the ``app_id`` that its log names first."""
+    return _with_app_ids(started_jobs(events), events)
+
+
+def stage_attempts(events: DataFrame) -> DataFrame:
     """One row per log and stage attempt that any job or stage event mentions, with the work of all of its tasks.
 
     An attempt that was never submitted is ``SKIPPED`` once a job that lists it has ended, and ``PENDING`` before.
@@ -42,7 +52,7 @@ def stage_records(events: DataFrame) -> DataFrame:
         .when(F.bool_or("job_ended"), "SKIPPED")
         .when(F.bool_or(kind == "JobStart"), "PENDING")
     )
-    attempts = (
+    return (
         mentions.unionByName(tasks, allowMissingColumns=True)
         .dropna(subset=key)
         .groupBy(*key)
@@ -53,11 +63,11 @@ def stage_records(events: DataFrame) -> DataFrame:
             *(total(name).alias(name) for name in _AMOUNTS),
             first_known("submitted_ms"),
         )
+        .where(F.col("status").isNotNull())
     )
-    return _with_app_ids(attempts.where(F.col("status").isNotNull()), events)
 
 
-def job_records(events: DataFrame) -> DataFrame:
+def started_jobs(events: DataFrame) -> DataFrame:
     """One row per log and started job, from its first start and its first end. A job is named after its last stage."""
     kind = F.col("kind")
 
@@ -67,7 +77,7 @@ def job_records(events: DataFrame) -> DataFrame:
     stages, end = F.col("start.stages"), F.col("end")
     last_stage = F.get(stages, F.array_position(stages["stage_id"], F.array_max(stages["stage_id"])).cast("int") - 1)
     status = F.when(end.isNull(), "RUNNING").when(end["job_result"] == "JobSucceeded", "SUCCEEDED").otherwise("FAILED")
-    jobs = (
+    return (
         events.where(kind.isin("JobStart", "JobEnd") & F.col("job_id").isNotNull())
         .groupBy("log_id", "job_id")
         .agg(first("JobStart").alias("start"), first("JobEnd").alias("end"))
@@ -82,7 +92,6 @@ def job_records(events: DataFrame) -> DataFrame:
             "end.completed_ms",
         )
     )
-    return _with_app_ids(jobs, events)
 
 
 def _with_app_ids(records: DataFrame, events: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ class RunRecorder:
         except (PySparkException, Py4JError) as error:
             log.warning("could not read the event log, so jobs, stages and shuffle are reported as 0: %s", error)
             return tuple(small_table(self.spark, [], SCHEMAS[name]) for name in ("stage_records", "job_records"))
-        return log_records.stage_records(events), log_records.job_records(events)
+        records = log_records.stage_attempts(events), log_records.started_jobs(events)
+        return tuple(table.withColumn("app_id", F.lit(self.spark.sparkContext.applicationId)) for table in records)
 
     def _now_ms(self) -> int:
         """Epoch milliseconds that never run backwards, even if the system clock is set."""
