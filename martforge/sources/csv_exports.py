@@ -68,7 +68,7 @@ def typed_field(name: str, text: Column) -> Column:
 
 def list_exports(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` of every file under ``path``. No file is opened."""
-    return spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select("_metadata.file_path")
 
 
 def read_exports(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:

@@ -6,6 +6,8 @@ planner its true size. All scratch data of an application lies in one folder nam
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +34,8 @@ def shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martforge-"))
+    # No retention job knows of this new folder, so its scratch data goes when the process ends.
+    atexit.register(shutil.rmtree, application_folder(spark).removeprefix("file:"), ignore_errors=True)
     return context.getCheckpointDir()
 
 
