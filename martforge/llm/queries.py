@@ -100,7 +100,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_documents(spark, sf_dir)
     codec = tokens.with_lexicon(tokens.load_codec(spark), docs)
-    return tokens.decode_ids(tokens.encode_texts(docs, codec), codec).select(
+    return tokens.encode_and_decode(docs, codec).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         # Printing the list as JSON is much cheaper than making a string of each id.

@@ -31,6 +31,7 @@ LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 32
 
 _SLICES_PER_COUNT = 8
+_ROUND_TRIP = pa.struct({"ids": IDS, "decoded": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ class Codec:
         parts = [_vocabulary(self.vocabulary).decode(part) for part in slices(ids)]
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """The ids of a slice of texts, beside the texts that they decode to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], fields=list(_ROUND_TRIP))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         bpe = _vocabulary(self.vocabulary)
         if self.lexicon is None:
@@ -116,6 +122,12 @@ def decode_ids(rows: DataFrame, codec: Codec, ids: Column | str = "ids") -> Data
     return unwrap(wrap(rows, decoded=decode(ids)), decoded=F.col("decoded"))
 
 
+def encode_and_decode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, but in one Python worker per task instead of two."""
+    both = text_function(docs.sparkSession, codec.round_trip, _ROUND_TRIP)
+    return unwrap(wrap(docs, both=both(text)), ids=F.col("both.ids"), decoded=F.col("both.decoded"))
+
+
 def _count_words(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bpe = _vocabulary(codec.vocabulary)
     counted = (pc.value_counts(bpe.split(part)[0]) for batch in batches for part in slices(batch[0]))

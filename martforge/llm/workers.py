@@ -50,8 +50,8 @@ def text_function(
     """Make a column function of ``apply``, which maps a slice of :func:`valid_text` to as many values."""
     ship_library(spark)
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([apply(part) for part in slices(texts)], result).combine_chunks()
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (apply(part) for texts in batches for part in slices(texts))
 
     # The optimizer would otherwise copy the call into every filter on its result.
     function = F.arrow_udf(by_slices, from_arrow_type(result)).asNondeterministic()
