@@ -75,16 +75,23 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
     universe, and a listed key takes about ``1.44 * log2(universe_size / listed keys) + 9`` bits.
     """
     held, measured = materialize_measured(listed.select("key").distinct(), "cascade")
-    others = universe.select("key").join(held, "key", "left_anti")
+    others = universe.select("key")
     hashes = max(1, math.ceil(math.log2(max(1, universe_size) / max(1, measured["rows"]))))
     levels: list[Level] = []
     while measured["rows"]:
         levels.append(Level.of(held, measured["rows"], len(levels), hashes))
-        mistaken, measured = materialize_measured(others.where(levels[-1].admits(F.col("key"))).distinct(), "cascade")
+        mistaken, measured = materialize_measured(_false_positives(levels[-1], held, others), "cascade")
         held, others, hashes = mistaken, held, LEVEL_HASHES
     return Cascade(tuple(levels))
 
 
+def _false_positives(level: Level, held: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct keys among ``others`` that the level admits although they are not ``held`` in it."""
+    admitted = others.where(level.admits(F.col("key"))).withColumn("is_held", F.lit(False))
+    both = admitted.union(held.withColumn("is_held", F.lit(True)))
+    return both.groupBy("key").agg(F.bool_or("is_held").alias("is_held")).where(~F.col("is_held")).select("key")
+
+
 def _position(key: Column, seed: int, draw: Column, words: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), draw, key), F.lit(words * _WORD_BITS))
 
