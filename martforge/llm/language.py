@@ -38,7 +38,8 @@ class Training:
     max_excerpts: int = 8000
     excerpt_chars: int = 400
     units: int = 16
-    steps: int = 200
+    steps: int = 100
+    steps_per_language: int = 25
     batch_sequences: int = 64
     sequence_bytes: int = 64
     learning_rate: float = 0.03
@@ -178,6 +179,6 @@ def _batches(
         ends = offsets[np.searchsorted(offsets, starts, side="right")]
         return np.where(starts + time < ends, data.take(starts + time, mode="clip"), gru.PAD), labels
 
-    for _ in range(training.steps):
+    for _ in range(training.steps + training.steps_per_language * len(languages)):
         is_first = time < random.integers(1, 4 * training.sequence_bytes, size=training.batch_sequences)
         yield tuple(np.where(is_first, first, second) for first, second in zip(stretches(), stretches(), strict=True))

@@ -13,7 +13,7 @@ from martforge.llm.tables import read_corpus_table
 from martforge.sources.tables import small_table
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, with_clashing_columns
 
-QUICK = Training(steps=60, max_excerpts=90)
+QUICK = Training(steps=60, steps_per_language=0, max_excerpts=90)
 
 
 @pytest.fixture(scope="module")
