@@ -128,6 +128,8 @@ def _assess(docs: DataFrame, limits: QualityLimits, key: str, text: str, host: s
         .groupBy(*ROW_KEY)
         .agg(F.collect_list("line_no").alias("removed"), F.sum("words").alias("removed_words"))
     )
+    # Written down, the removals join like any table, so a row that repeats very often can be split among tasks.
+    removals = materialize(removals, "removals")
     # A generator keeps the optimizer from computing the statistics again for each filter on them.
     measured = rows.select("*", F.inline(F.array(text_statistics(F.coalesce(original, F.lit(""))))))
 
