@@ -21,7 +21,6 @@ from martforge.llm.bin_plan import Pattern, plan_bins
 from martforge.llm.frames import unwrap, wrap
 from martforge.llm.tokens import Codec
 from martforge.llm.workers import cut_bytes, offsets_of, text_function
-from martforge.operators.joins import lookup_join
 from martforge.sources.scratch import materialize
 from martforge.sources.tables import small_table
 
@@ -129,4 +128,4 @@ def _ranked(rows: DataFrame, buckets: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
     starts = rows.groupBy("length", "bucket").count().select("length", "bucket", before.alias("before"))
     in_bucket = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("draw")) - 1
-    return lookup_join(rows, starts, ["length", "bucket"]).withColumn("rank", F.col("before") + in_bucket)
+    return rows.join(starts, ["length", "bucket"]).withColumn("rank", F.col("before") + in_bucket)
