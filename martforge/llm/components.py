@@ -48,6 +48,21 @@ def link_components(links: DataFrame) -> DataFrame:
     return stars.select("node", "component")
 
 
+def spanning_links(is_linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per id, which together join all that a matrix of links between two lists of ids joins."""
+    ids, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    rows, columns = np.split(numbers, [len(left)])
+    roots = np.arange(len(ids))
+    while (is_linked := is_linked & (roots[rows, None] != roots[columns])).any():
+        # One link of each row and of each column at least halves the groups that are still apart.
+        i, j = np.flatnonzero(is_linked.any(axis=1)), np.flatnonzero(is_linked.any(axis=0))
+        a = np.concatenate([rows[i], rows[is_linked.argmax(axis=0)[j]]])
+        b = np.concatenate([columns[is_linked.argmax(axis=1)[i]], columns[j]])
+        roots = smallest_reachable(len(ids), roots[a], roots[b])[roots]
+    is_joined = roots != np.arange(len(ids))
+    return ids[is_joined], ids[roots[is_joined]]
+
+
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``count - 1`` and the links ``a``-``b``, the smallest node that each one reaches."""
     roots = np.arange(count)

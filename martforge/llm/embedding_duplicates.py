@@ -1,9 +1,9 @@
 """Grouping near-duplicate embeddings with a forest of random-projection trees.
 
-1. Vectors that nearly coincide are gathered into balls, so that a cluster of copies is counted, never paired.
+1. Vectors that lie close together are gathered into balls, so that a cluster's pairs are never listed.
 2. Each tree splits the balls recursively, with an overlap at every cut. Spark does the upper levels, with cuts
    fitted on a sample of each cell, until a cell fits a task; the task grows the rest and compares within leaves.
-3. The triangle inequality settles most pairs of balls. The others are verified vector by vector.
+3. The triangle inequality settles tight balls and most pairs of them. The rest is verified in tiles of vectors.
 4. The links are united into components, and each vector's links are counted from the sizes of the balls.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martforge.llm.components import link_components
+from martforge.llm.components import link_components, spanning_links
 from martforge.llm.spill_trees import BallMaker, SpillForest
 from martforge.llm.tiles import compare_tiles, deal_into_tiles
 from martforge.llm.workers import ship_library
@@ -31,6 +31,7 @@ from martforge.sources.scratch import materialize, materialize_measured
 SAMPLED_PER_CELL = 8192
 SAMPLED_PER_CUT = 128
 BLOCK_VECTORS = 1024
+TILE_VECTORS = 2048
 
 _ORDER_BITS = 48
 _MEMBERS = "id bigint, family bigint, vector array<double>, ball bigint, radius double, centre array<float>"
@@ -67,23 +68,24 @@ def group_similar_vectors(
         F.max("centre").alias("centre"),
     )
     balls = materialize(balls, "balls")
+    sizes = balls.select("ball", "size", "least", forest.is_tight(F.col("radius")).alias("is_tight"))
     pairs = materialize(_close_balls(balls, forest), "close-balls")
-    verified = materialize(_verify(pairs.where(~F.col("is_certain")), members, forest), "verified")
+    verified = materialize(_verify(pairs.where(~F.col("is_certain")), sizes, members, forest), "verified")
 
     certain = pairs.where("is_certain")
-    sizes = balls.select("ball", "size", "least")
     both_ways = certain.select("a.ball", "b.size").union(certain.select("b.ball", "a.size"))
     reached = both_ways.groupBy("ball").agg(F.sum("size").alias("reached"))
-    components = link_components(certain.select("a.least", "b.least").union(verified.select("a", "b")).toDF("a", "b"))
-    of_balls = sizes.join(reached, "ball", "left").join(components.toDF("least", "component"), "least", "left")
-    of_members = salted_join(members.select("id", "ball"), materialize(of_balls, "ball-links"), ["ball"], weight="size")
+    components = link_components(verified.select("a", "b").dropna().union(certain.select("a.least", "b.least")))
+    tight = sizes.where("is_tight").join(reached, "ball", "left")
+    tight = materialize(tight.join(components.toDF("least", "of_ball"), "least", "left"), "tight-balls")
 
     links = sum(F.coalesce(part, F.lit(0)) for part in (F.col("size") - 1, "reached", "links"))
-    component = F.coalesce("component", "least", "id")
+    component = F.coalesce("of_ball", "least", "of_vector", "id")
     return (
         rows.select("id")
         .distinct()
-        .join(of_members, "id", "left")
+        .join(salted_join(members.select("id", "ball"), tight, ["ball"], weight="size"), "id", "left")
+        .join(components.toDF("id", "of_vector"), "id", "left")
         .join(verified.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .select(F.col("id").alias(key), links.alias("n_links"), component.alias("component_id"))
         .withColumn("kept", F.col(key) == F.col("component_id"))
@@ -146,11 +148,11 @@ def _split_cells(cells: DataFrame, forest: SpillForest) -> DataFrame:
         is_sampled = F.pmod(F.xxhash64(cell, "ball"), count) < SAMPLED_PER_CELL
         sample = lookup_join(cells, oversized, ["cell"], weight="count").where(is_sampled)
         cuts = sample.groupBy("cell").applyInArrow(lambda rows: _fit_cuts(forest, rows), from_arrow_schema(_CUTS))
-        cells = lookup_join(cells, cuts, ["cell"], "left", weight="count")
+        cuts = materialize(cuts, "cuts").withColumn("is_dense", F.size("cuts") == 0)
+        cells = lookup_join(cells, cuts.select(cell, count, "is_dense"), ["cell"], "left", weight="count")
         finished.append(cells.where(count.isNull()).select(columns))
-        finished.append(_in_block_pairs(cells.where(F.array_size("cuts") == 0), forest).select(columns))
-        route, schema = partial(_route, forest, columns), cells.select(columns).schema
-        cells = materialize(cells.where(F.array_size("cuts") > 0).mapInArrow(route, schema), "cells")
+        finished.append(_in_block_pairs(cells.where("is_dense"), forest).select(columns))
+        cells = materialize(_routed(cells, cuts, columns, forest), "cells")
 
 
 def _fit_cuts(forest: SpillForest, sample: pa.Table) -> pa.Table:
@@ -161,12 +163,28 @@ def _fit_cuts(forest: SpillForest, sample: pa.Table) -> pa.Table:
     return pa.table([[cell], [count], [list(cuts)], [list(cuts.values())]], schema=_CUTS)
 
 
-def _route(forest: SpillForest, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in (run for batch in batches for run in _runs(batch.sort_by("cell"), "cell")):
-        cell, cuts = run["cell"][0].as_py(), dict(zip(run["nodes"][0].as_py(), run["cuts"][0].as_py(), strict=True))
-        for node, rows in forest.descend(_matrix(run["centre"]), run["radius"].to_numpy(), cell, cuts):
-            child = np.random.default_rng([cell % 2**64, node]).integers(2**63)
-            yield run.select(columns).take(rows).set_column(columns.index("cell"), "cell", np.full(len(rows), child))
+def _routed(cells: DataFrame, cuts: DataFrame, columns: list[str], forest: SpillForest) -> DataFrame:
+    """Send each ball down its cell's cuts. A cell is handled in parts, each with a copy of the cuts."""
+
+    def route(balls: pa.Table, fitted: pa.Table) -> pa.Table:
+        (tree,), balls = fitted.to_pylist(), balls.select(columns)
+        if not len(balls):
+            return balls
+        stored = dict(zip(tree["nodes"], tree["cuts"], strict=True))
+        leaves = dict(forest.descend(_matrix(balls["centre"]), balls["radius"].to_numpy(), tree["cell"], stored))
+        children = [np.random.default_rng([tree["cell"] % 2**64, node]).integers(2**63) for node in leaves]
+        children = np.repeat(children, [len(rows) for rows in leaves.values()])
+        return balls.take(np.concatenate(list(leaves.values()))).set_column(columns.index("cell"), "cell", [children])
+
+    parts = F.ceil(F.col("count") / forest.cell_size)
+    dealt, copied = (
+        table.where(~F.col("is_dense")).withColumn("part", part).groupBy("cell", "part")
+        for table, part in (
+            (cells, F.pmod(F.xxhash64("ball"), parts)),
+            (cuts, F.explode(F.sequence(F.lit(0), parts - 1))),
+        )
+    )
+    return dealt.cogroup(copied).applyInArrow(route, cells.select(columns).schema)
 
 
 def _in_block_pairs(cells: DataFrame, forest: SpillForest) -> DataFrame:
@@ -186,23 +204,31 @@ def _compare_in_leaves(forest: SpillForest, cell: pa.Table) -> pa.Table:
     return pa.table({"a": balls.take(first), "b": balls.take(second), "is_certain": is_certain > 0})
 
 
-def _verify(pairs: DataFrame, members: DataFrame, forest: SpillForest) -> DataFrame:
-    """Compare each ball's vectors with those of its smaller doubtful partners, and count each vector's ``links``.
+def _verify(doubtful: DataFrame, balls: DataFrame, members: DataFrame, forest: SpillForest) -> DataFrame:
+    """Compare the vectors of each ``host`` ball with those of its smaller doubtful partners, and its own if loose.
 
-    ``a`` and ``b`` are the least ids of two balls that turn out to be linked.
+    A row either counts ``links`` of the vector ``id``, or joins ``a`` and ``b``. In a join a tight ball stands as
+    its least id, and a vector of a loose ball as itself.
     """
-    hosts = pairs.select(F.col("a.least").alias("host"), "a.ball", "a.least", F.lit(True).alias("is_left")).distinct()
-    guests = pairs.select("a.least", "b.ball", "b.least", F.lit(False))
-    vectors = members.select("id", "ball", "vector", F.lit(1).alias("weight"))
-    tiles = deal_into_tiles(lookup_join(vectors, hosts.union(guests), ["ball"]), ["host"], BLOCK_VECTORS)
+    itself = balls.where(~F.col("is_tight")).select(F.col("ball").alias("host"), "ball")
+    guests = itself.union(doubtful.select("a.ball", "b.ball")).withColumn("is_left", F.lit(False))
+    sides = guests.union(guests.select("host", "host", F.lit(True)).distinct()).join(balls, "ball")
+    vectors = lookup_join(members.select("id", "ball", "vector"), sides, ["ball"])
+    node = F.when(F.col("is_tight"), F.col("least")).otherwise(F.col("id"))
+    vectors = vectors.select("host", "is_left", "id", "ball", "vector", node.alias("node"), F.lit(1).alias("weight"))
+    tiles = deal_into_tiles(vectors, ["host"], TILE_VECTORS)
     return compare_tiles(tiles, ["host"], partial(_count_links, forest), _COUNTS)
 
 
-def _count_links(forest: SpillForest, left: pa.Table, right: pa.Table) -> list:
-    is_linked = _units(left["vector"]) @ _units(right["vector"]).T >= forest.min_cosine
-    links = np.concatenate([is_linked.sum(axis=1), is_linked.sum(axis=0)])
-    linked = pa.concat_tables([left, right]).filter(links > 0)
-    return [linked["id"], links[links > 0], linked["host"], linked["least"]]
+def _count_links(forest: SpillForest, left: pa.Table, right: pa.Table) -> list[pa.ChunkedArray]:
+    ids = left["id"].to_numpy(), right["id"].to_numpy()
+    is_linked = (_units(left["vector"]) @ _units(right["vector"]).T >= forest.min_cosine) & (ids[0][:, None] != ids[1])
+    # A vector of the host stands on the left as well, and has its links counted there.
+    is_guest = pc.not_equal(right["ball"], right["host"]).to_numpy()
+    links = np.concatenate([is_linked.sum(axis=1), is_linked.sum(axis=0) * is_guest])
+    counts = pa.table({"id": np.concatenate(ids), "links": links}).filter(links > 0)
+    joins = pa.table(spanning_links(is_linked, left["node"], right["node"]), names=["a", "b"])
+    return pa.concat_tables([counts, joins], promote_options="default").columns
 
 
 def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

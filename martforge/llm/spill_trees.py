@@ -20,8 +20,10 @@ _OPEN_BALLS = 256
 # A cut that leaves a side more than this share runs through a dense cluster, where it would part many pairs
 # and save little. Such a node is compared in full.
 _BALANCE = 0.6
-# A ball's radius as a share of the linking angle. Below one half, all vectors of a ball are linked.
-_BALL_SHARE = 0.45
+# A tight ball's radius as a share of the linking angle. Below one half, all its vectors are linked.
+_TIGHT_SHARE = 0.45
+# So many linked vectors in a block are gathered even if they do not fit a tight ball.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,10 @@ class SpillForest:
         """The widest angle between linked vectors."""
         return math.acos(self.min_cosine)
 
+    def is_tight(self, radius):
+        """Whether all vectors of a ball with this radius are linked. Takes numbers, arrays or columns."""
+        return radius < self.angle / 2 * (1 - _ROUNDING)
+
     def tree_count(self, balls: int) -> int:
         """The trees that a group of so many balls needs. Deeper trees part more pairs, so it takes more of them."""
         # A median cut parts a pair with probability angle / pi. Of the gap, only what exceeds the overlap counts.
@@ -86,45 +92,62 @@ class SpillForest:
 
     def close_pairs(self, centres: np.ndarray, radii: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Both rows of each pair of balls that may hold linked vectors, and whether all their vectors are linked."""
+
+        def least_cosine(slack):
+            return np.cos(np.minimum(math.pi, self.angle + slack)) - _ROUNDING
+
         for start in range(0, len(rows), _BLOCK_ROWS):
             some, later = rows[start : start + _BLOCK_ROWS], rows[start:]
             cosines = centres[some] @ centres[later].T
-            i, j = np.nonzero(cosines >= math.cos(self.angle + 2 * radii[later].max()) - _ROUNDING)
+            i, j = np.nonzero(cosines >= least_cosine(2 * radii[later].max()))
             slack = radii[some[i]] + radii[later[j]]
-            is_possible = (i < j) & (cosines[i, j] >= np.cos(self.angle + slack) - _ROUNDING)
-            is_certain = cosines[i, j] >= np.cos(self.angle - slack) + _ROUNDING
+            is_possible = (i < j) & (cosines[i, j] >= least_cosine(slack))
+            are_tight = self.is_tight(np.maximum(radii[some[i]], radii[later[j]]))
+            is_certain = are_tight & (cosines[i, j] >= np.cos(self.angle - slack) + _ROUNDING)
             yield np.stack([some[i], later[j], is_certain])[:, is_possible]
 
 
 class BallMaker:
-    """Gathers a stream of unit vectors into balls so small that all vectors of a ball are linked.
+    """Gathers a stream of unit vectors into balls: tight ones where it can, loose ones for the rest of a crowd.
 
-    The largest balls stay open from block to block, so a huge cluster of copies becomes about one ball per task.
+    The largest balls stay open from block to block, so a huge cluster becomes one or two balls per task.
     """
 
     def __init__(self, forest: SpillForest, dimensions: int) -> None:
-        self._min_cosine = math.cos(_BALL_SHARE * forest.angle)
-        self._ids, self._centres, self._sizes = np.empty(0, np.int64), np.empty((0, dimensions)), np.empty(0, np.int64)
+        self._tight, self._loose = math.cos(_TIGHT_SHARE * forest.angle), forest.min_cosine
+        fields = [("id", np.int64), ("size", np.int64), ("limit", float), ("centre", float, (dimensions,))]
+        self._open = np.empty(0, fields)
 
     def add(self, ids: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ball and its centre for each vector of a block. A ball is named after the vector that founded it."""
-        places = np.full(len(units), -1)
-        if len(self._ids):
-            cosines = units @ self._centres.T
-            places = np.where(cosines.max(axis=1) >= self._min_cosine, cosines.argmax(axis=1), -1)
-
-        centres = units.copy()
-        is_near = units @ units.T >= self._min_cosine
-        for founder in np.flatnonzero(is_near.sum(axis=1) > 1):
-            if places[founder] < 0:
-                # The mean of vectors near the founder is near the founder too, and makes a tighter ball.
-                mean = units[is_near[founder] & (places < 0)].sum(axis=0)
-                centres[founder] = mean / np.linalg.norm(mean)
-                places[(places < 0) & (units @ centres[founder] >= self._min_cosine)] = len(self._ids) + founder
-        places = np.where(places < 0, len(self._ids) + np.arange(len(units)), places)
-
-        ids, centres = np.concatenate([self._ids, ids]), np.concatenate([self._centres, centres])
-        sizes = np.bincount(places, minlength=len(ids)) + np.pad(self._sizes, (0, len(units)))
-        largest = np.argsort(-sizes, kind="stable")[: min(_OPEN_BALLS, np.count_nonzero(sizes > 1))]
-        self._ids, self._centres, self._sizes = ids[largest], centres[largest], sizes[largest]
-        return ids[places], centres[places]
+        """The ball and its centre for each vector of a block. A ball is named after its first vector."""
+        own = len(self._open) + np.arange(len(units))
+        balls = np.concatenate([self._open, np.zeros(len(units), self._open.dtype)])
+        balls["id"][own], balls["centre"][own] = ids, units
+        places, cosines = np.full(len(units), -1), units @ units.T
+
+        def join_open(limit: float) -> None:
+            fits = (units @ self._open["centre"].T >= limit) & (self._open["limit"] == limit) & (places[:, None] < 0)
+            if fits.any():
+                places[fits.any(axis=1)] = fits.argmax(axis=1)[fits.any(axis=1)]
+
+        def found(near: float, at_least: int, limits: list[float]) -> None:
+            is_near = cosines >= near
+            for seed in np.flatnonzero(is_near.sum(axis=1) >= at_least):
+                if places[seed] < 0 and (free := is_near[seed] & (places < 0)).sum() >= at_least:
+                    centre = (total := units[free].sum(axis=0)) / np.linalg.norm(total)
+                    for limit in limits:
+                        members = np.flatnonzero((places < 0) & (units @ centre >= limit))
+                        places[members] = first = own[members[:1]]
+                        balls["centre"][first], balls["limit"][first] = centre, limit
+
+        join_open(self._tight)
+        found(self._tight, _CROWD, [self._tight])
+        join_open(self._loose)
+        found(self._loose, _CROWD, [self._tight, self._loose])
+        found(self._tight, 2, [self._tight])
+        places = np.where(places < 0, own, places)
+
+        balls["size"] += np.bincount(places, minlength=len(balls))
+        largest = balls[np.argsort(-balls["size"], kind="stable")[:_OPEN_BALLS]]
+        self._open = largest[largest["size"] > 1]
+        return balls["id"][places], balls["centre"][places]

@@ -53,10 +53,12 @@ def test_pairs_at_the_threshold_and_clusters_of_all_widths(spark, tmp_path):
     assert sorted(rows_of(queries.similar_vector_groups(spark, folder))) == all_pairs(vectors, labels)
 
 
-def test_a_label_too_large_for_a_task_is_split_and_a_dense_part_is_blocked(spark, monkeypatch):
+@pytest.mark.parametrize("block", [16, 128], ids=["dense cell", "loose ball"])
+def test_a_label_too_large_for_a_task_is_split_and_a_wide_cluster_is_tiled(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_duplicates, "SAMPLED_PER_CELL", 200)
     monkeypatch.setattr(embedding_duplicates, "SAMPLED_PER_CUT", 40)
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(embedding_duplicates, "TILE_VECTORS", 100)
     random = np.random.default_rng(1)
     singles = units(random.normal(size=(700, 32)))
     parts = [singles, turned(random, singles[:200], 0.94), cluster(random, 150, 0.998), cluster(random, 350, 0.96)]
@@ -65,10 +67,11 @@ def test_a_label_too_large_for_a_task_is_split_and_a_dense_part_is_blocked(spark
     assert sorted(rows_of(found)) == all_pairs(vectors, labels)
 
 
-def test_a_huge_cluster_stays_one_ball_from_block_to_block():
-    vectors, maker = cluster(np.random.default_rng(2), 3000, 0.997), BallMaker(SpillForest(), 32)
+@pytest.mark.parametrize(("cosine", "most_balls"), [(0.997, 1), (0.987, 2), (0.97, 2)])
+def test_a_huge_cluster_stays_a_ball_or_two_from_block_to_block(cosine, most_balls):
+    vectors, maker = cluster(np.random.default_rng(2), 3000, cosine), BallMaker(SpillForest(), 32)
     balls = [maker.add(np.arange(start, start + 500), vectors[start : start + 500])[0] for start in range(0, 3000, 500)]
-    assert set(np.concatenate(balls)) == {0}
+    assert len(set(np.concatenate(balls))) <= most_balls
 
 
 def test_deeper_forests_have_more_trees():
