@@ -67,7 +67,7 @@ def test_lookup_join_refuses_a_lookup_that_it_cannot_measure(spark):
 def test_lookup_join_measures_the_content_of_lists(spark, monkeypatch, items, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     lookup = spark.range(3).withColumn("list", F.array_repeat(F.struct(F.lit("some text").alias("text")), items))
-    assert ("Broadcast" in plan_of(lookup_join(spark.range(3), lookup, ["id"]))) == is_broadcast
+    assert ("SortMergeJoin" not in plan_of(lookup_join(spark.range(3), lookup, ["id"]))) == is_broadcast
 
 
 @pytest.mark.parametrize("join", [salted_join, lookup_join])
