@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from martforge.llm.components import link_components, smallest_reachable
 from martforge.llm.frames import unwrap, wrap
 from martforge.llm.shingles import min_hashes, overlaps, shingle_set
 from martforge.llm.tiles import compare_tiles, deal_into_tiles
-from martforge.llm.workers import offsets_of, text_function
+from martforge.llm.workers import flat_bytes, offsets_of, text_function
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -87,10 +88,10 @@ def group_near_duplicates(
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
     sketch = text_function(docs.sparkSession, forest.sketch, _SKETCH)
     sketches = materialize(_one_per_id(texts, sketch("text")).select("id", "n_rows", "value.*"), "sketches")
-    classes = sketches.where(F.col("size") > 0).groupBy("fingerprint")
-    classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
+    representative = F.min("id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+    classes = materialize(sketches.where(F.col("size") > 0).groupBy("fingerprint").agg(*representative), "classes")
 
-    neighbours = materialize(_neighbours(sketches.join(classes, "id", "left_semi"), forest), "neighbours")
+    neighbours = materialize(_neighbours(classes, forest), "neighbours")
     candidates = materialize(_candidates(neighbours, forest), "candidates")
     crowds = neighbours.where("is_open").select("region", "id")
     needed = candidates.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
@@ -99,7 +100,8 @@ def group_near_duplicates(
     sets = materialize(sets.select("id", F.col("value").alias("shingles")), "sets")
 
     components = link_components(_confirmed(candidates, sets, forest))
-    further, measured = materialize_measured(_links_left_in(crowds, components, sets, forest), "further-links")
+    further = _links_among(_contenders(crowds, components, sets, forest), sets, forest)
+    further, measured = materialize_measured(further, "further-links")
     if measured["rows"]:
         components = link_components(further.union(components))
 
@@ -208,25 +210,39 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, forest: LshForest) -> Dat
     return paired.mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _links_left_in(crowds: DataFrame, components: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:
-    """Links between different components of one open region.
+def _contenders(crowds: DataFrame, components: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:
+    """The members of open regions that could still be linked with another component there.
 
-    Of two linked texts the smaller is a core: it shares enough with others to be linked with one of its own size.
-    So the cores of a region's main component meet the members outside it, and the other cores meet all members.
-    Texts that only have a template in common are no cores, and a united crowd has no outside: both cost nothing.
+    Of two linked texts the smaller ``is_core``: it shares enough with others to be linked with one of its own size.
+    Texts that only have a template in common are no cores, and a united crowd has no other component, so neither
+    gives a contender. ``in_main`` marks the component that has most of a region's cores.
     """
     members = crowds.join(components.toDF("id", "component"), "id", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "id")), "crowds")
-    mixed = members.groupBy("region").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    members = lookup_join(members, mixed, ["region"], "left_semi")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    is_mixed = F.min("component") < F.max("component")
+    mixed = members.groupBy("region").agg(F.when(is_mixed, F.count("*")).alias("members")).dropna()
+    members = lookup_join(members, mixed, ["region"], "left_semi", weight="members")
     members = members.join(_shared_counts(sets.join(members.select("id").distinct(), "id")), "id")
+
     shared, size = F.col("shared"), F.col("size")
+    members = members.withColumn("is_core", forest.is_similar(shared, size, size))
     members = materialize(members.where(forest.is_similar(shared, size, shared)), "contenders")
+    cores = members.where("is_core").groupBy("region", "component")
+    mains = (
+        cores.agg(F.count("*").alias("cores"), F.min(size).alias("size"))
+        .groupBy("region")
+        .agg(F.max(F.struct("cores", "component"))["component"].alias("main"), F.min(size).alias("smallest_core"))
+    )
+    return (
+        lookup_join(members, mains, ["region"])
+        .where(forest.is_similar(shared, size, F.greatest(shared, "smallest_core")))
+        .withColumn("in_main", F.col("component") == F.col("main"))
+    )
+
 
-    is_core = forest.is_similar(shared, size, size)
-    cores = members.where(is_core).groupBy("region", "component").count()
-    mains = cores.groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-    in_main = F.col("component") == F.col("main")
+def _links_among(contenders: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:
+    """A region's main cores meet the members outside their component, and its other cores meet all the rest."""
+    is_core, in_main = F.col("is_core"), F.col("in_main")
 
     def side(applies: Column, of_main: bool, is_left: bool) -> Column:
         return F.when(applies, F.struct(F.lit(of_main).alias("of_main"), F.lit(is_left).alias("is_left")))
@@ -235,20 +251,20 @@ def _links_left_in(crowds: DataFrame, components: DataFrame, sets: DataFrame, fo
         side(is_core & in_main, of_main=True, is_left=True),
         side(~in_main, of_main=True, is_left=False),
         side(is_core & ~in_main, of_main=False, is_left=True),
-        side(F.lit(True), of_main=False, is_left=False),
+        side(~(is_core & in_main), of_main=False, is_left=False),
     )
-    weight = F.greatest(size, F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight")
-    members = lookup_join(members, mains, ["region"])
-    dealt = members.select("region", "id", "component", weight, F.inline(F.array_compact(sides)))
+    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("weight")
+    dealt = contenders.select("region", "id", "component", weight, F.inline(F.array_compact(sides)))
     tiles = deal_into_tiles(dealt, ["region", "of_main"], BLOCK_SHINGLES).join(sets, "id")
-    return compare_tiles(tiles, ["region", "of_main"], lambda left, right: _joining_links(left, right, forest), _LINK)
+    return compare_tiles(tiles, ["region", "of_main"], partial(_joining_links, forest), _LINK)
 
 
 def _shared_counts(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, and how many of its shingles are ``shared`` with any other: no overlap can be larger."""
 
     def as_list(packed: pa.Array) -> pa.Array:
-        return pa.array(_as_sets(packed), pa.list_(pa.int64()))
+        data, offsets = flat_bytes(packed)
+        return pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
 
     shingles = sets.select("id", F.explode(F.arrow_udf(as_list, "array<bigint>")("shingles")).alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("owners"))
@@ -258,7 +274,7 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
     return sizes.join(private, "id", "left").select("id", "size", shared.alias("shared"))
 
 
-def _joining_links(left: pa.Table, right: pa.Table, forest: LshForest) -> tuple[np.ndarray, np.ndarray]:
+def _joining_links(forest: LshForest, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per component of a tile, which together join all that its similar pairs join."""
     sets = [_as_sets(side["shingles"]) for side in (left, right)]
     left_sizes, right_sizes = (np.array([len(one) for one in side]) for side in sets)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from xxhash import xxh3_64_intdigest
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -38,13 +39,13 @@ def min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each left set with each right one, by multiplying membership matrices."""
-    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    shared = pd.Index(np.concatenate(left)).intersection(np.concatenate(right))
 
     def cells(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        items, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(one) for one in sets])
-        order = np.argsort(items)
-        order = order[np.isin(items[order], shared)]
-        return rows[order], np.searchsorted(shared, items[order])
+        """Row and column of each item, by block of columns. An item that is not shared has column -1."""
+        columns = shared.get_indexer(np.concatenate(sets))
+        order = np.argsort(columns // _SHINGLES_AT_ONCE, kind="stable")
+        return np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order], columns[order]
 
     sides = [(len(sets), *cells(sets)) for sets in (left, right)]
     sizes = np.zeros((len(left), len(right)))
