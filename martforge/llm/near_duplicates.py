@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from martforge.llm.components import link_components, smallest_reachable
+from martforge.llm.components import link_components, spanning_links
 from martforge.llm.frames import unwrap, wrap
 from martforge.llm.shingles import min_hashes, overlaps, shingle_set
 from martforge.llm.tiles import compare_tiles, deal_into_tiles
@@ -275,13 +275,10 @@ def _shared_counts(sets: DataFrame) -> DataFrame:
 
 
 def _joining_links(forest: LshForest, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per component of a tile, which together join all that its similar pairs join."""
     sets = [_as_sets(side["shingles"]) for side in (left, right)]
     left_sizes, right_sizes = (np.array([len(one) for one in side]) for side in sets)
-    rows, columns = np.nonzero(forest.is_similar(overlaps(*sets), left_sizes[:, None], right_sizes))
-    ids, numbers = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
-    roots = ids[smallest_reachable(len(ids), numbers[rows], numbers[len(left) + columns])]
-    return ids[roots != ids], roots[roots != ids]
+    is_linked = forest.is_similar(overlaps(*sets), left_sizes[:, None], right_sizes)
+    return spanning_links(is_linked, left["component"], right["component"])
 
 
 def _as_sets(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
