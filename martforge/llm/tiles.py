@@ -44,7 +44,8 @@ def compare_tiles(
     ship_library(tiles.sparkSession)
 
     def compare_sides(tile: pa.Table) -> pa.Table:
-        columns = compare(tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"])))
-        return pa.table(list(columns), schema=result)
+        left, right = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
+        # A few heavy rows may leave some of their side's blocks empty.
+        return pa.table(list(compare(left, right)), schema=result) if len(left) and len(right) else result.empty_table()
 
     return tiles.groupBy(*group, "tile").applyInArrow(compare_sides, from_arrow_schema(result))

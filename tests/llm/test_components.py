@@ -37,10 +37,11 @@ def test_no_links_give_no_components(spark):
 
 
 def test_every_left_row_meets_every_right_row_of_its_group_once(spark):
-    rows = [(0, key, 1, key < 30) for key in range(80)] + [(1, 80, 1, True), (1, 81, 1, False), (2, 82, 1, True)]
+    rows = [(0, key, 1, key < 30) for key in range(80)] + [(1, 80, 99, True), (1, 81, 1, False), (2, 82, 1, True)]
     tiles = deal_into_tiles(small_table(spark, rows, "group int, id bigint, weight int, is_left boolean"), ["group"], 8)
 
     def pairs(left: pa.Table, right: pa.Table) -> list[list[int]]:
+        assert len(left) and len(right)
         met = list(product(left["id"].to_pylist(), right["id"].to_pylist()))
         return [[a for a, _ in met], [b for _, b in met]]
 
