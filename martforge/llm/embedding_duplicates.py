@@ -114,7 +114,7 @@ def _make_balls(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Itera
             ids, units = block["id"].to_numpy(), _units(block["vector"])
             balls, centres = maker.add(ids, units)
             radii = 2 * np.arcsin(np.linalg.norm(units - centres, axis=1) / 2)
-            of_founders = pa.array(list(centres.astype(np.float32)), mask=balls != ids)
+            of_founders = pa.array(list(centres.astype(np.float32)), pa.list_(pa.float32()), mask=balls != ids)
             names = [*block.column_names, "ball", "radius", "centre"]
             yield pa.record_batch([*block.columns, balls, radii, of_founders], names)
 

@@ -96,7 +96,8 @@ def fit_language_model(
     equal share of the sample, chosen by a hash of the text, so the model does not depend on the rows' order or
     partitioning. Without any usable row the model knows only ``UNDETERMINED``.
     """
-    excerpts = _sample_excerpts(docs.select(valid_text(text).alias("text"), F.col(lang).alias("lang")), training)
+    labelled = docs.select(valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    excerpts = _sample_excerpts(labelled, training)
     languages = tuple(sorted({language for language, _ in excerpts})) or (UNDETERMINED,)
     random = np.random.default_rng(training.seed)
     network = gru.Network.untrained(len(languages), training.units, random)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -23,24 +24,27 @@ SLICE_BYTES = 4 * 1024**2
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _LIBRARY_ARCHIVE = "martforge-workers.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the workers import this library even where it is not installed. Done once per application."""
-    if _is_shipped(spark, _LIBRARY_ARCHIVE) or not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(_share(spark, _LIBRARY_ARCHIVE, content.getvalue()))
+    with _shipping:
+        if _is_shipped(spark, _LIBRARY_ARCHIVE) or not _LIBRARY.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(_LIBRARY.rglob("*.py")):
+                archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(_share(spark, _LIBRARY_ARCHIVE, content.getvalue()))
 
 
 def ship_file(spark: SparkSession, label: str, content: bytes) -> str:
     """Give every executor, also a later one, a copy of ``content``. Returns its name for ``SparkFiles.get``."""
     name = f"{label}-{hashlib.sha256(content).hexdigest()[:32]}"
-    if not _is_shipped(spark, name):
-        spark.sparkContext.addFile(_share(spark, name, content))
+    with _shipping:
+        if not _is_shipped(spark, name):
+            spark.sparkContext.addFile(_share(spark, name, content))
     return name
 
 
