@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.workers import ship_library
+from martforge.llm.workers import prepare_workers
 from martforge.operators.joins import salted_join
 from martforge.sources.scratch import Iterates
 
@@ -26,7 +26,7 @@ _STARS = "node bigint, component bigint, at_home boolean, moved boolean"
 
 def link_components(links: DataFrame) -> DataFrame:
     """The smallest id, ``component``, that each other ``node`` reaches over the links ``a``-``b``."""
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     states = Iterates(links.sparkSession, "duplicate-groups")
 
     def save(stars: DataFrame) -> tuple[DataFrame, dict]:

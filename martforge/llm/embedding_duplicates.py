@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from martforge.llm.components import link_components, spanning_links
 from martforge.llm.spill_trees import BallMaker, SpillForest
 from martforge.llm.tiles import compare_tiles, deal_into_tiles
-from martforge.llm.workers import ship_library
+from martforge.llm.workers import prepare_workers
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -57,7 +57,7 @@ def group_similar_vectors(
     component. Vectors of different lengths are not compared. Rows with one id are one vector, that with the smallest
     hash if they differ; rows without an id are left out. No rows give none, and other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>"), label)
     rows = rows.toDF("id", "vector", "label").dropna(subset="id")
     members = materialize(_in_balls(rows, forest), "ball-members")

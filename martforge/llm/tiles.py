@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martforge.llm.workers import ship_library
+from martforge.llm.workers import prepare_workers
 from martforge.operators.joins import lookup_join
 
 
@@ -41,7 +41,7 @@ def compare_tiles(
     tiles: DataFrame, group: Sequence[str], compare: Callable[[pa.Table, pa.Table], Sequence], result: pa.Schema
 ) -> DataFrame:
     """Call ``compare`` with the left and the right rows of each tile. It returns the columns of ``result``."""
-    ship_library(tiles.sparkSession)
+    prepare_workers(tiles.sparkSession)
 
     def compare_sides(tile: pa.Table) -> pa.Table:
         left, right = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))

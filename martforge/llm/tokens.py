@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martforge.llm.byte_bpe import IDS, ByteBpe
 from martforge.llm.frames import unwrap, wrap
 from martforge.llm.transducer import Transducer, compile_transducer
-from martforge.llm.workers import ship_file, ship_library, slices, text_function, valid_text
+from martforge.llm.workers import prepare_workers, ship_file, slices, text_function, valid_text
 from martforge.sources.scratch import materialize, scratch_scope
 
 LEXICON_WORDS = 100_000
@@ -72,7 +72,7 @@ class Codec:
 def load_codec(spark: SparkSession, path: str | None = None) -> Codec:
     """Send a local ``tokenizers`` file to the executors; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_bytes()
-    ship_library(spark)
+    prepare_workers(spark)
     codec = Codec(ship_file(spark, "vocabulary", definition))
     _vocabulary(codec.vocabulary)
     return codec

@@ -28,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.workers import SLICE_BYTES, ship_library
+from martforge.llm.workers import SLICE_BYTES, prepare_workers
 from martforge.operators.joins import lookup_join
 from martforge.sources.files import Folder
 
@@ -81,7 +81,7 @@ def normalize_archives(spark: SparkSession, source: str, dest: str, level: int =
     if folder.names():
         raise FileExistsError(f"{dest} is not empty")
     folder.create()
-    ship_library(spark)
+    prepare_workers(spark)
     archives = spark.read.format("binaryFile").options(pathGlobFilter="*.gz", recursiveFileLookup=True).load(source)
     rewritten = archives.select("path").mapInArrow(partial(_normalize_all, folder.uri("."), level), "path string")
     rewritten.write.format("noop").mode("append").save()
@@ -100,7 +100,7 @@ def read_records(index: DataFrame) -> DataFrame:
     Returns the WARC ``headers`` by lower-case name, the ``http_head`` if the record holds an HTTP message, and
     the ``payload`` as it is stored.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     schema = "headers map<string, string>, http_head binary, payload binary"
     return index.select("archive", "offset", "length").mapInArrow(_fetch_all, schema)
 

@@ -20,15 +20,22 @@ from martforge.sources.files import Folder
 from martforge.sources.scratch import application_folder
 
 # Working arrays are a multiple of their text's size, so a batch is handled this many bytes at a time.
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _LIBRARY_ARCHIVE = "martforge-workers.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the workers import this library even where it is not installed. Done once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the workers import this library even where it is not installed, and keep their batches small.
+
+    Every Arrow batch is buffered several times outside the JVM's heap, so Spark's default size costs an executor
+    hundreds of megabytes. Results are lazy, so the smaller size stays set. A size that the session names is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
     with _shipping:
         if _is_shipped(spark, _LIBRARY_ARCHIVE) or not _LIBRARY.is_dir():
             return
@@ -52,10 +59,12 @@ def text_function(
     spark: SparkSession, apply: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Callable[[Column | str], Column]:
     """Make a column function of ``apply``, which maps a slice of :func:`valid_text` to as many values."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (apply(part) for texts in batches for part in slices(texts))
+        yield from (apply(part) for texts in batches for part in slices(texts))
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would otherwise copy the call into every filter on its result.
     function = F.arrow_udf(by_slices, from_arrow_type(result)).asNondeterministic()
