@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martforge.llm.workers import prepare_workers
 from martforge.operators.joins import lookup_join
+from martforge.sources.scratch import materialize_measured
+
+# As a share of a full block. Smaller blocks mean more copies of each row.
+_SMALLEST_BLOCK = 0.25
 
 
 def deal_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int) -> DataFrame:
@@ -19,19 +24,24 @@ def deal_into_tiles(members: DataFrame, group: Sequence[str], block_weight: int)
 
     ``members`` has an ``id``, a ``weight`` and the flag ``is_left``. Each side of a group is cut by a hash of the
     id into blocks of about ``block_weight``, and a tile is one left and one right block. So every left row meets
-    every right row of its group exactly once. A group with an empty side gives nothing.
+    every right row of its group exactly once. A group with an empty side gives nothing. If there would be fewer
+    full tiles than shuffle partitions, the blocks are made smaller, so that a few tiles do not hold most of the work.
     """
-    is_left = F.col("is_left")
-    blocks = members.groupBy(*group).agg(
-        F.ceil(F.sum(F.when(is_left, F.col("weight"))) / block_weight).alias("left_blocks"),
-        F.ceil(F.sum(F.when(~is_left, F.col("weight"))) / block_weight).alias("right_blocks"),
+    is_left, left, right = F.col("is_left"), F.col("left"), F.col("right")
+    weights = members.groupBy(*group).agg(
+        F.sum(F.when(is_left, F.col("weight"))).alias("left"), F.sum(F.when(~is_left, F.col("weight"))).alias("right")
     )
+    weights, measured = materialize_measured(weights.dropna(), "sides", area=F.sum(left.cast("double") * right))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(block_weight, max(_SMALLEST_BLOCK * block_weight, math.sqrt((measured["area"] or 0) / tasks)))
+    blocks = weights.withColumns({"left_blocks": F.ceil(left / side), "right_blocks": F.ceil(right / side)})
+
     own = F.pmod(F.xxhash64("id"), F.when(is_left, F.col("left_blocks")).otherwise(F.col("right_blocks")))
     others = F.when(is_left, F.col("right_blocks")).otherwise(F.col("left_blocks"))
     other = F.col("other")
     tile = F.when(is_left, own * F.col("right_blocks") + other).otherwise(other * F.col("right_blocks") + own)
     return (
-        lookup_join(members, blocks.dropna(), group)
+        lookup_join(members, blocks, group)
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .select(*members.columns, tile.alias("tile"))
     )
