@@ -7,6 +7,7 @@ spread explicitly here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -19,14 +20,16 @@ from martforge.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 1024**2
 ROWS_PER_SALT = 200_000
-MAX_SALTS = 10_000
-# Only this many keys are salted, which bounds their broadcast. No other key can then own more than
-# one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
+# So many salts for each task of the shuffle already spread a key over all of them.
+SALTS_PER_TASK = 8
+# Only this many keys for each task are salted, which bounds their broadcast. No other key can then own more than
+# one part in this many of an average task's rows, however large the table is.
+HOT_KEYS_PER_TASK = 4
 
 _HASH_ENTRY_BYTES = 32
 _SAMPLED_PER_SALT = 50
 _SALTING_COLUMNS = 3
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def may_be_hot(most_rows: int | None) -> bool:
@@ -90,12 +93,14 @@ def lookup_join(
 
 def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with too many rows for one task, and their ``_salts``, from the keys and their row counts."""
+    settings = sizes.sparkSession.conf
+    tasks = int(settings.get(_INITIAL_TASKS, None) or settings.get("spark.sql.shuffle.partitions"))
     return (
         sizes.toDF(*keys, "_rows")
         .where(F.col("_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        .limit(math.ceil(HOT_KEYS_PER_TASK * tasks))
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(SALTS_PER_TASK * tasks)).alias("_salts"))
     )
 
 

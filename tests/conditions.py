@@ -17,7 +17,7 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that a few rows take the paths that are meant for very many."""
     patch.setattr(joins, "BROADCAST_BYTES", 0)
     patch.setattr(joins, "ROWS_PER_SALT", 4)
-    patch.setattr(joins, "MAX_HOT_KEYS", 5)
+    patch.setattr(joins, "HOT_KEYS_PER_TASK", 5 / 8)
     patch.setattr(overlaps, "LARGE_GROUP", 3)
     patch.setattr(expand, "ROWS_PER_BLOCK", 2)
     patch.setattr(store, "MAX_UPSERTS", 2)

@@ -58,6 +58,15 @@ def test_joins_spread_a_key_that_owns_half_of_the_rows(spark, monkeypatch, hot_k
     assert busiest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize(("tasks", "expected"), [(10, (40, 80)), (5000, (20_000, 40_000))])
+def test_hot_keys_and_salts_grow_with_the_shuffle(spark, monkeypatch, tasks, expected):
+    monkeypatch.setattr(joins, "HOT_KEYS_PER_TASK", 4)
+    sizes = spark.range(30_000).withColumn("rows", F.lit(10**12))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        hot_keys = joins._hot_keys(sizes, ["id"])
+    assert hot_keys.agg(F.count("*"), F.max("_salts")).first() == expected
+
+
 def test_lookup_join_refuses_a_lookup_that_it_cannot_measure(spark):
     with pytest.raises(TypeError, match="cannot bound"):
         lookup_join(spark.range(3), spark.range(3).withColumn("map", F.create_map("id", "id")), ["id"])
