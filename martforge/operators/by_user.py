@@ -1,15 +1,16 @@
 """Arranging events by user, so that work per user needs no further shuffle.
 
 Ordinary users are hash-partitioned and stay whole at every size. The few accounts that would fill a slice on their
-own are kept apart and spread over all slices, and only their totals are shuffled later.
+own are counted first, kept apart and spread evenly.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,20 @@ SLICES_PER_CORE = 4
 # Spreading a user with no more rows than this is never worth it.
 MIN_HOT_ROWS = 1000
 
+# The hot users get this many times their share of the slices, but no more than all.
+_HOT_SPREAD = 3
+
 
 class ByUser(NamedTuple):
-    """The events of ``ordinary`` users, partitioned by user, and those of ``hot`` ones, spread evenly."""
+    """The events of ``ordinary`` users, partitioned by user, and those of ``hot`` ones, spread evenly.
+
+    ``size`` is the number of all events, and ``hot_sizes`` that of each hot user. They are fewer than the slices.
+    """
 
     ordinary: DataFrame
     hot: DataFrame
+    size: int
+    hot_sizes: Mapping[Any, int]
 
     @property
     def rows(self) -> DataFrame:
@@ -40,12 +49,10 @@ class ByUser(NamedTuple):
         return step(self.ordinary).union(step(self.hot))
 
     def heavy_activity(self, threshold: int = HEAVY_THRESHOLD) -> DataFrame:
-        """The heavy users' events, picked where they lie. Hot users are fewer than the slices, so few to broadcast."""
-        ordinary, hot = (
-            events.join(heavy_user_keys(user_activity(events), threshold).hint(join), "user_id", "left_semi")
-            for events, join in zip(self, ("shuffle_hash", "broadcast"), strict=True)
-        )
-        return ordinary.union(hot)
+        """The heavy users' events, picked where they lie, with no shuffle and no broadcast."""
+        heavy = heavy_user_keys(user_activity(self.ordinary), threshold).hint("shuffle_hash")
+        is_hot_and_heavy = F.col("user_id").isin([user for user, rows in self.hot_sizes.items() if rows > threshold])
+        return self.ordinary.join(heavy, "user_id", "left_semi").unionByName(self.hot.where(is_hot_and_heavy))
 
 
 def slice_count(spark: SparkSession, per_core: int = SLICES_PER_CORE) -> int:
@@ -61,9 +68,13 @@ def partition_by_user(events: DataFrame, key: str = "user_id", slices: int | Non
     slices = slices or slice_count(events.sparkSession)
     sizes = events.groupBy(key).count()
     busiest = sizes.withColumn("total", sizes.agg(F.sum("count")).scalar()).orderBy(F.desc("count")).take(slices)
-    hot_users = [user for user, rows, total in busiest if rows > max(total / slices, MIN_HOT_ROWS)]
-    is_hot = F.col(key).isNull() | F.col(key).isin([user for user in hot_users if user is not None])
-    return ByUser(events.where(~is_hot).repartition(slices, key), events.where(is_hot).repartition(slices))
+    total = busiest[0]["total"] if busiest else 0
+    apart = {user: rows for user, rows, _ in busiest if user is None or rows > max(total / slices, MIN_HOT_ROWS)}
+    hot_sizes = {user: rows for user, rows in apart.items() if user is not None}
+    hot_slices = min(slices, max(1, math.ceil(_HOT_SPREAD * slices * sum(apart.values()) / max(1, total))))
+    is_hot = F.col(key).isNull() | F.col(key).isin(list(hot_sizes))
+    ordinary, hot = events.where(~is_hot).repartition(slices, key), events.where(is_hot).repartition(hot_slices)
+    return ByUser(ordinary, hot, total, hot_sizes)
 
 
 @contextmanager
@@ -77,8 +88,9 @@ def kept_by_user(
     """
     with ExitStack() as arranged:
         with _cached(events, level):
-            parts = partition_by_user(events, slices=slices)
-            kept = ByUser(*(arranged.enter_context(_cached(part, level)) for part in parts))
+            kept = partition_by_user(events, slices=slices)
+            for part in (kept.ordinary, kept.hot):
+                arranged.enter_context(_cached(part, level))
             log.info("keeping %d events in the cache", kept.rows.count())
         yield kept
 

@@ -72,7 +72,7 @@ def run_measured(
         if setting.optimized:
             with recorder.step(spans.OPTIMIZATION_OVERHEAD):
                 kept = cleanup.enter_context(kept_by_user(events))
-                counts[spans.OPTIMIZATION_OVERHEAD] = kept.rows.count()
+                counts[spans.OPTIMIZATION_OVERHEAD] = kept.size
             stats = step(spans.CATEGORY_BASELINE, lambda: steps.category_stats(kept.rows))
             step(spans.USER_PROFILING, lambda: kept.per_user(steps.user_profiles))
             demand = step(spans.WHALE_PRODUCTS, lambda: steps.product_demand(kept.heavy_activity(threshold)))

@@ -126,8 +126,8 @@ def test_arranging_by_user_keeps_users_whole_at_any_size_but_spreads_a_hot_one(s
         placed = kept.rows.withColumn("task", F.spark_partition_id())
         tasks = dict(placed.groupBy("user_id").agg(F.count_distinct("task")).collect())
         assert "ENSURE_REQUIREMENTS" not in plan_of(steps.user_activity(kept.ordinary))
-        # Only the hot users' totals are shuffled.
-        assert kept.heavy_activity()._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+        assert "ENSURE_REQUIREMENTS" not in kept.heavy_activity()._jdf.queryExecution().executedPlan().toString()
+        assert [kept.heavy_activity(threshold).count() for threshold in (29_999, 30_000)] == [30_000, 0]
     assert tasks.pop(-1) == 8
     assert set(tasks.values()) == {1}
 
