@@ -1,6 +1,7 @@
 """Grouping near-duplicate embeddings with a forest of random-projection trees.
 
-1. Vectors that lie close together are gathered into balls, so that a cluster's pairs are never listed.
+1. Vectors that lie close together are gathered into balls, so that a cluster's pairs are never listed. Every tree
+   needs a copy of each centre, so a centre is rounded to one byte per component; the radius covers the rounding.
 2. Each tree splits the balls recursively, with an overlap at every cut. Spark does the upper levels, with cuts
    fitted on a sample of each cell, until a cell fits a task; the task grows the rest and compares within leaves.
 3. The triangle inequality settles tight balls and most pairs of them. The rest is verified in tiles of vectors.
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import FloatType
 
 from martforge.llm.components import link_components, spanning_links
 from martforge.llm.spill_trees import BallMaker, SpillForest
 from martforge.llm.tiles import compare_tiles, deal_into_tiles
-from martforge.llm.workers import prepare_workers
+from martforge.llm.workers import cut_bytes, flat_bytes, prepare_workers
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.scratch import materialize, materialize_measured
 
@@ -34,7 +36,7 @@ BLOCK_VECTORS = 1024
 TILE_VECTORS = 2048
 
 _ORDER_BITS = 48
-_MEMBERS = "id bigint, family bigint, vector array<double>, ball bigint, radius double, centre array<float>"
+_MEMBERS = "id bigint, family bigint, vector {}, ball bigint, radius double, centre binary"
 _CUTS = pa.schema(
     {"cell": pa.int64(), "count": pa.int64(), "nodes": pa.list_(pa.int64()), "cuts": pa.list_(pa.float64())}
 )
@@ -58,7 +60,10 @@ def group_similar_vectors(
     hash if they differ; rows without an id are left out. No rows give none, and other columns are ignored.
     """
     prepare_workers(vectors.sparkSession)
-    rows = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>"), label)
+    # Single precision is widened only inside the tasks, which halves what is shuffled.
+    is_single = vectors.select(F.col(vector)[0]).schema[0].dataType == FloatType()
+    stored = F.col(vector).cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col(key).cast("long"), stored, label)
     rows = rows.toDF("id", "vector", "label").dropna(subset="id")
     members = materialize(_in_balls(rows, forest), "ball-members")
     balls = members.groupBy("family", "ball").agg(
@@ -102,7 +107,7 @@ def _in_balls(rows: DataFrame, forest: SpillForest) -> DataFrame:
     leading = F.slice("vector", 1, _ORDER_BITS)
     signs = F.aggregate(leading, F.lit(0).cast("long"), lambda bits, value: 2 * bits + (value > 0).cast("long"))
     ordered = usable.withColumn("signs", signs).orderBy("family", "signs", "id").drop("signs")
-    return ordered.mapInArrow(partial(_make_balls, forest), _MEMBERS)
+    return ordered.mapInArrow(partial(_make_balls, forest), _MEMBERS.format(dict(rows.dtypes)["vector"]))
 
 
 def _make_balls(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +118,9 @@ def _make_balls(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Itera
         for block in of_family:
             ids, units = block["id"].to_numpy(), _units(block["vector"])
             balls, centres = maker.add(ids, units)
-            radii = 2 * np.arcsin(np.linalg.norm(units - centres, axis=1) / 2)
-            of_founders = pa.array(list(centres.astype(np.float32)), pa.list_(pa.float32()), mask=balls != ids)
+            rounded = _rounded(centres)
+            radii = 2 * np.arcsin(np.linalg.norm(units - _centres(rounded), axis=1) / 2)
+            of_founders = pc.if_else(balls == ids, rounded, None)
             names = [*block.column_names, "ball", "radius", "centre"]
             yield pa.record_batch([*block.columns, balls, radii, of_founders], names)
 
@@ -159,7 +165,7 @@ def _fit_cuts(forest: SpillForest, sample: pa.Table) -> pa.Table:
     cell, count = sample["cell"][0].as_py(), sample["count"][0].as_py()
     fit_above = max(min(SAMPLED_PER_CUT, len(sample) / 2), len(sample) * forest.cell_size / count / 2)
     cuts: dict[int, float] = {}
-    list(forest.descend(_matrix(sample["centre"]), sample["radius"].to_numpy(), cell, cuts, fit_above))
+    list(forest.descend(_centres(sample["centre"]), sample["radius"].to_numpy(), cell, cuts, fit_above))
     return pa.table([[cell], [count], [list(cuts)], [list(cuts.values())]], schema=_CUTS)
 
 
@@ -171,7 +177,7 @@ def _routed(cells: DataFrame, cuts: DataFrame, columns: list[str], forest: Spill
         if not len(balls):
             return balls
         stored = dict(zip(tree["nodes"], tree["cuts"], strict=True))
-        leaves = dict(forest.descend(_matrix(balls["centre"]), balls["radius"].to_numpy(), tree["cell"], stored))
+        leaves = dict(forest.descend(_centres(balls["centre"]), balls["radius"].to_numpy(), tree["cell"], stored))
         children = [np.random.default_rng([tree["cell"] % 2**64, node]).integers(2**63) for node in leaves]
         children = np.repeat(children, [len(rows) for rows in leaves.values()])
         return balls.take(np.concatenate(list(leaves.values()))).set_column(columns.index("cell"), "cell", [children])
@@ -196,7 +202,7 @@ def _in_block_pairs(cells: DataFrame, forest: SpillForest) -> DataFrame:
 
 
 def _compare_in_leaves(forest: SpillForest, cell: pa.Table) -> pa.Table:
-    centres, radii = _matrix(cell["centre"]), cell["radius"].to_numpy()
+    centres, radii = _centres(cell["centre"]), cell["radius"].to_numpy()
     leaves = forest.descend(centres, radii, cell["cell"][0].as_py(), {}, forest.leaf_size)
     pairs = [found for _, rows in leaves for found in forest.close_pairs(centres, radii, rows)]
     first, second, is_certain = np.concatenate(pairs, axis=1)
@@ -236,11 +242,21 @@ def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, count) for start, count in zip(starts, counts, strict=True))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _rounded(centres: np.ndarray) -> pa.Array:
+    """The direction of each centre in one signed byte per component."""
+    steps = np.rint(np.iinfo(np.int8).max * centres / np.abs(centres).max(axis=1, keepdims=True)).astype(np.int8)
+    return cut_bytes(steps.ravel(), np.arange(len(steps) + 1) * steps.shape[1]).cast(pa.binary())
+
+
+def _centres(rounded: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The unit vectors that :func:`_rounded` centres stand for."""
+    data, _ = flat_bytes(rounded.combine_chunks() if isinstance(rounded, pa.ChunkedArray) else rounded)
+    steps = data.view(np.int8).reshape(len(rounded), -1).astype(np.float32)
+    return steps / np.linalg.norm(steps, axis=1, keepdims=True)
 
 
 def _units(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Scaled by the largest component first, so that the squares neither overflow nor vanish."""
-    scaled = (matrix := _matrix(lists)) / np.abs(matrix).max(axis=1, keepdims=True)
+    matrix = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).astype(np.float64, copy=False)
+    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -53,6 +53,16 @@ def test_pairs_at_the_threshold_and_clusters_of_all_widths(spark, tmp_path):
     assert sorted(rows_of(queries.similar_vector_groups(spark, folder))) == all_pairs(vectors, labels)
 
 
+def test_rounding_the_centres_of_lopsided_single_precision_vectors_changes_no_link(spark):
+    random = np.random.default_rng(3)
+    singles = units(random.normal(size=(300, 256)) * np.r_[20, np.ones(255)])
+    near = turned(random, singles, 0.93 + random.choice([-1e-3, -1e-6, 1e-6, 1e-3], 300))
+    vectors, labels = np.concatenate([singles, near]).astype(np.float32).astype(float), np.zeros(600, int)
+    rows = table(spark, vectors, labels)
+    found = group_similar_vectors(rows.withColumn("embedding", rows["embedding"].cast("array<float>")))
+    assert sorted(rows_of(found)) == all_pairs(vectors, labels)
+
+
 @pytest.mark.parametrize("block", [16, 128], ids=["dense cell", "loose ball"])
 def test_a_label_too_large_for_a_task_is_split_and_a_wide_cluster_is_tiled(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_duplicates, "SAMPLED_PER_CELL", 200)
