@@ -12,7 +12,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -96,10 +96,15 @@ def redact_credentials(
     """Replace the value of every part that :func:`find_credentials` reports by ``MASK``.
 
     Overlapping values share one mask. All rows and columns stay, and so does a text without parts, null or not.
+    Only the texts that hold some shape take part in the join; the others are never shuffled.
     """
+    holds_shape = text_function(docs.sparkSession, partial(_holds_shape, tuple(shapes)), pa.bool_())
+    rows = wrap(docs, is_suspect=holds_shape(text))
+    suspects = unwrap(materialize(rows.where("is_suspect"), "suspects"))
     original, found = F.col("row")[text], F.col("credentials")
     masked = F.arrow_udf(_mask_values, "string")(F.when(found.isNotNull(), valid_text(original)), found)
-    return unwrap(_with_credentials(docs, shapes, reach, key, text), **{text: F.coalesce(masked, original)})
+    redacted = unwrap(_with_credentials(suspects, shapes, reach, key, text), **{text: F.coalesce(masked, original)})
+    return unwrap(rows.where(~F.col("is_suspect"))).union(redacted)
 
 
 def _with_credentials(docs: DataFrame, shapes: Sequence[Shape], reach: int, key: str, text: str) -> DataFrame:
@@ -114,6 +119,10 @@ def _with_credentials(docs: DataFrame, shapes: Sequence[Shape], reach: int, key:
     return lookup_join(rows, reported.groupBy(*ROW_KEY).agg(listed.alias("credentials")), ROW_KEY, "left")
 
 
+def _holds_shape(shapes: Sequence[Shape], texts: pa.Array) -> pa.Array:
+    return reduce(pc.or_, (pc.match_substring_regex(texts, shape.pattern) for shape in shapes), pc.is_null(texts))
+
+
 def _extract_parts(shapes: Sequence[Shape], texts: pa.Array) -> pa.Array:
     """RE2 picks the few texts that hold a shape, much faster than ``re``, which then gives the positions."""
     found: dict[int, list[int]] = {}
