@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.units import total
+from martforge.functions.units import mebibytes, total
 from martforge.operators.joins import lookup_join, salted_join
 from martforge.sources.event_log import decode_events, read_log_lines
 
@@ -13,6 +13,14 @@ _KINDS = ("ApplicationStart", "JobStart", "JobEnd", "StageSubmitted", "StageComp
 _AMOUNTS = ("input_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 _JOB_FIELDS = ("job_id", "job_result", "submitted_ms", "completed_ms", "stage_ids", "stages")
 _TASK_FIELDS = ("stage_id", "attempt_no", "succeeded", *_AMOUNTS)
+_STAGE_INFO = "struct<`Stage ID`: bigint, `Stage Attempt ID`: int, `Failure Reason`: string>"
+_TOTALLED = f"""
+    Event string, `Stage Info` {_STAGE_INFO}, `Stage Infos` array<{_STAGE_INFO}>,
+    `Task Metrics` struct<
+        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: bigint, `Local Bytes Read`: bigint>,
+        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>
+    >
+"""
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -20,6 +28,25 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return decode_events(read_log_lines(spark, path), _KINDS, ["app_id", *_JOB_FIELDS, *_TASK_FIELDS])
 
 
+def log_totals(spark: SparkSession, path: str) -> DataFrame:
+    """One row with the numbers of jobs, stage attempts and completed ones in a log, and the MiB shuffled in and out.
+
+    The log must be as Spark wrote it, with no line repeated. One narrow pass then gives the totals of its records.
+    """
+    kind, metrics = F.col("Event"), F.col("Task Metrics")
+    read, written = metrics["Shuffle Read Metrics"], metrics["Shuffle Write Metrics"]
+    stage = F.posexplode_outer(F.coalesce("Stage Infos", F.array("Stage Info"))).alias("place", "stage")
+    is_completed = (kind == "SparkListenerStageCompleted") & F.col("stage.Failure Reason").isNull()
+    mentions = spark.read.json(path, _TOTALLED).select("*", stage)
+    return mentions.agg(
+        F.count_if((kind == "SparkListenerJobStart") & (F.coalesce("place", F.lit(0)) == 0)).alias("total_jobs"),
+        F.count_distinct("stage.Stage ID", "stage.Stage Attempt ID").alias("total_stages"),
+        F.count_if(is_completed).alias("completed_stages"),
+        mebibytes(F.sum(read["Remote Bytes Read"] + read["Local Bytes Read"])).alias("shuffle_read_mb"),
+        mebibytes(F.sum(written["Shuffle Bytes Written"])).alias("shuffle_write_mb"),
+    )
+
+
 def stage_records(events: DataFrame) -> DataFrame:
     """The :func:`stage_attempts`, each with the ``app_id`` that its log names first."""
     return _with_app_ids(stage_attempts(events), events)

@@ -83,8 +83,7 @@ class RunRecorder:
 
     def report(self) -> DataFrame:
         """The run's report as one row. Its memory is the heap of the session's own JVM after the last step."""
-        figures = ["total_jobs", "total_stages", "completed_stages", *map(two_places, _SHUFFLE_VOLUMES)]
-        metrics = tuple(applications.app_totals(*self._records).select(figures).first() or (0, 0, 0, 0.0, 0.0))
+        metrics = self._totals()
         timings = {span.step: _seconds(span.end_ms - span.start_ms) for span in self._spans}
         wall_time = _seconds(self._spans[-1].end_ms - self._spans[0].start_ms)
         summary = "%s took %.2f s: %d jobs, %d stages of which %d completed, %.2f MiB shuffled in and %.2f out"
@@ -114,13 +113,21 @@ class RunRecorder:
             table = small_table(self.spark, rows, SCHEMAS[name])
             table.coalesce(1).write.mode("append").parquet(table_path(data_dir, name))
 
+    def _totals(self) -> tuple[int, int, int, float, float]:
+        figures = ["total_jobs", "total_stages", "completed_stages", *map(two_places, _SHUFFLE_VOLUMES)]
+        try:
+            return tuple(log_records.log_totals(self.spark, self._log_folder).select(figures).first())
+        except (PySparkException, Py4JError) as error:
+            log.warning("could not read the event log, so jobs, stages and shuffle are reported as 0: %s", error)
+            return 0, 0, 0, 0.0, 0.0
+
     @cached_property
     def _records(self) -> tuple[DataFrame, DataFrame]:
         """The stage and job records of what was recorded; none if the log cannot be read."""
         try:
             events = log_records.read_events(self.spark, self._log_folder)
         except (PySparkException, Py4JError) as error:
-            log.warning("could not read the event log, so jobs, stages and shuffle are reported as 0: %s", error)
+            log.warning("could not read the event log, so no stage or job is listed: %s", error)
             return tuple(small_table(self.spark, [], SCHEMAS[name]) for name in ("stage_records", "job_records"))
         records = log_records.stage_attempts(events), log_records.started_jobs(events)
         return tuple(table.withColumn("app_id", F.lit(self.spark.sparkContext.applicationId)) for table in records)

@@ -6,8 +6,9 @@ import json
 from collections import defaultdict
 
 from martforge.plans import experiments, queries
+from martforge.sources.event_log import logging_events
 from martforge.statements import statement
-from martforge.telemetry import spans
+from martforge.telemetry import applications, log_records, spans
 from martforge.telemetry.recorder import RunRecorder, RunSetting
 from tests.builders import event, events_table
 from tests.comparison import fetch
@@ -44,6 +45,16 @@ def test_a_run_appends_one_nested_report_with_its_real_shuffle_volume(spark, tmp
     assert metrics["shuffle_read_mb"] >= metrics["shuffle_write_mb"] > 0
 
 
+def test_the_totals_of_a_log_equal_those_of_its_records(spark, tmp_path):
+    with logging_events(spark, str(tmp_path)):
+        spark.range(0, 100_000, 1, 3).repartition(5).distinct().count()
+    totals, events = log_records.log_totals(spark, str(tmp_path)), log_records.read_events(spark, str(tmp_path))
+    of_records = applications.app_totals(log_records.stage_records(events), log_records.job_records(events))
+    found = totals.first()
+    assert found == of_records.select(totals.columns).first()
+    assert found.total_stages > found.completed_stages > 0
+
+
 def test_a_missing_event_log_does_not_cost_the_report(spark, caplog):
     recorder = RunRecorder(spark, RunSetting())
     with recorder.step("count"):
