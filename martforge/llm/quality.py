@@ -6,7 +6,9 @@ are counted as 64-bit hashes, so no text is shuffled unless the cleaned text is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,11 @@ from martforge.sources.scratch import materialize
 WINDOW_WORDS = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_SPACES = " \t\n\v\f\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -75,47 +79,59 @@ def keep_quality(
     return unwrap(_assess(docs, limits, key, text, host).where("kept"), **{text: F.col("clean_text")})
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of the ``STATISTICS`` of a text that is not null. Words are separated by ASCII white space."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+def _with_statistics(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``STATISTICS`` of a text that is not null. Those that no verdict needs cost nothing unless read."""
 
     def of_words(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.length(F.regexp_replace(text, _NOT_SYMBOLS, "")),
-            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            _words_in_repeated_windows(words),
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
         )
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(STATISTICS, values, strict=True)))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    unspaced = reduce(lambda rest, space: F.replace(rest, F.lit(space)), _SPACES, text)
+    # A generator keeps the optimizer from splitting the words again for each filter on their counts.
+    return rows.select("*", F.inline(F.array(let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)))).withColumns(
+        {
+            "word_chars": F.length(unspaced).cast("long"),
+            "n_symbols": F.length(F.regexp_replace(text, _NOT_SYMBOLS, "")).cast("long"),
+            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
+        }
+    )
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which their hashes show at less cost."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    """Hashes show cheaply which windows may repeat, in most texts none. Only those are compared by their words."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(WINDOW_WORDS)]
 
-    def covered(ordered: Column) -> Column:
+    def spelled_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        # A tag holds part of a window's hash above its start: plain numbers sort much faster than structs.
+        tags = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, _START_BITS)), spelled_out)
+        repeated = _with_twins(suspects, lambda suspect: suspect["text"])["start"]
+        places = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + WINDOW_WORDS - 1)))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.size(F.array_distinct(places))).otherwise(0)
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(words) > WINDOW_WORDS, let(hashes, covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:
-            return item["text"].isin(F.get(ordered, place - 1)["text"], F.get(ordered, place + 1)["text"])
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
 
-        repeated = F.filter(ordered, has_twin)["start"]
-        places = F.transform(repeated, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
-    )
-    return (
-        F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - WINDOW_WORDS, 0)
-        .otherwise(let(F.sort_array(windows), covered))
-    )
+    return let(F.sort_array(items), among)
 
 
 def _assess(docs: DataFrame, limits: QualityLimits, key: str, text: str, host: str) -> DataFrame:
@@ -126,15 +142,15 @@ def _assess(docs: DataFrame, limits: QualityLimits, key: str, text: str, host: s
         lookup_join(lines, _boilerplate(lines, limits), ["host", "line_hash"], "left_semi")
         .distinct()
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list("line_no").alias("removed"), F.sum("words").alias("removed_words"))
+        .agg(F.collect_list("line_no").alias("removed"))
     )
     # Written down, the removals join like any table, so a row that repeats very often can be split among tasks.
     removals = materialize(removals, "removals")
-    # A generator keeps the optimizer from computing the statistics again for each filter on them.
-    measured = rows.select("*", F.inline(F.array(text_statistics(F.coalesce(original, F.lit(""))))))
+    measured = _with_statistics(rows, F.coalesce(original, F.lit("")))
 
     words, removed = F.col("n_words"), F.col("removed")
-    left = words - F.col("removed_words")
+    removed_words = F.when(removed.isNull(), 0).otherwise(_words_in_lines(original, removed)).cast("long")
+    left = words - removed_words
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     depleted = removed.isNotNull() & ((left < limits.min_words) | (100 * left < limits.min_left_percent * words))
     return measured.join(removals.hint("shuffle_hash"), ROW_KEY, "left").withColumns(
@@ -143,7 +159,7 @@ def _assess(docs: DataFrame, limits: QualityLimits, key: str, text: str, host: s
             "depleted": depleted,
             "kept": ~failed & ~depleted,
             "removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-            "removed_words": F.coalesce("removed_words", F.lit(0)),
+            "removed_words": removed_words,
             "clean_text": F.when(removed.isNull(), original).otherwise(_without_lines(original, removed)),
         }
     )
@@ -156,7 +172,6 @@ def _hashed_lines(rows: DataFrame, text: Column) -> DataFrame:
         *ROW_KEY,
         "line_no",
         F.xxhash64(F.regexp_replace(F.lower("line"), _NOT_LETTERS, "")).alias("line_hash"),
-        F.regexp_count("line", F.lit(_WORD)).alias("words"),
     )
 
 
@@ -172,6 +187,11 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     return salted_join(repeated, host_sizes, ["host"]).where(F.col("documents") > limit).select("host", "line_hash")
 
 
+def _words_in_lines(text: Column, numbers: Column) -> Column:
+    chosen = let(F.split(text, "\n"), lambda lines: F.transform(numbers, lambda number: lines[number]))
+    return F.regexp_count(F.array_join(chosen, " "), F.lit(_WORD))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

@@ -41,6 +41,18 @@ def test_statistics_by_hand(spark):
     assert {row.text: row[1:] for row in found} == expected
 
 
+def test_windows_that_only_share_part_of_a_hash_do_not_repeat(spark):
+    # Among so many different windows, about ten pairs agree in 32 bits of their hashes.
+    text = " ".join(f"w{number}" for number in [*range(300_000), *range(5)])
+    assert assess_quality(documents(spark, [text])).select("n_repeat_words").first()[0] == 10
+
+
+def test_filtering_computes_only_the_statistics_that_decide(spark):
+    docs = documents(spark, [prose(0, 20)])
+    assert "regexp_replace" in plan_of(assess_quality(docs))
+    assert "regexp_replace" not in plan_of(keep_quality(docs))
+
+
 def test_boilerplate_goes_on_its_own_host_only_and_may_deplete_a_document(spark):
     footer = "Copyright {} by the made-up shop, which has all the very best offers!"
     bodies = [prose(seed, 30) for seed in range(6)] + ["two words"]
