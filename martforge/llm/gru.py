@@ -7,6 +7,7 @@ of them. The byte ``PAD`` fills the matrix and leaves the state as it is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +46,14 @@ class _Step(NamedTuple):
     after: np.ndarray
 
 
-def label_probabilities(network: Network, sequences: np.ndarray) -> np.ndarray:
-    """For bytes by position and sequence, the probabilities by position, label and sequence."""
-    return _probabilities(network, sequences, [_steps(network, direction, sequences) for direction in (0, 1)])
+def label_probabilities(network: Network, sequences: np.ndarray, context: int = 0) -> np.ndarray:
+    """For bytes by position and sequence, the probabilities by position, label and sequence.
+
+    The first and last ``context`` positions get none: each only warms up the direction that starts there.
+    """
+    end = len(sequences) - context
+    passes = [islice(_steps(network, direction, sequences), context, end) for direction in (0, 1)]
+    return _probabilities(network, sequences[context:end], passes)
 
 
 def gradients(network: Network, sequences: np.ndarray, labels: np.ndarray) -> Network:
@@ -101,7 +107,7 @@ def _steps(network: Network, direction: int, sequences: np.ndarray) -> Iterator[
     inputs, recurrent = network.inputs[direction], network.recurrent[direction]
     state = np.zeros((sequences.shape[1], recurrent.shape[-1]), recurrent.dtype)
     for column in sequences[_DIRECTIONS[direction]]:
-        gates, recalled = inputs.take(column, axis=1), state @ recurrent
+        gates, recalled = inputs.take(column, axis=1, mode="clip"), state @ recurrent
         switches, proposal = gates[:_PROPOSAL], gates[_PROPOSAL]
         switches += recalled[:_PROPOSAL]
         np.tanh(switches, out=switches)
@@ -117,10 +123,12 @@ def _steps(network: Network, direction: int, sequences: np.ndarray) -> Iterator[
 
 
 def _probabilities(network: Network, sequences: np.ndarray, passes: list) -> np.ndarray:
-    scores = np.tile(network.bias, (len(sequences), 1, sequences.shape[1]))
-    for outputs, order, steps in zip(network.outputs, _DIRECTIONS, passes, strict=True):
-        for score, step in zip(scores[order], steps, strict=True):
-            score += outputs @ step.after.T
+    votes = np.empty((2, *sequences.shape, len(network.bias)), network.bias.dtype)
+    by_unit = network.outputs.transpose(0, 2, 1).copy()
+    for own, outputs, order, steps in zip(votes, by_unit, _DIRECTIONS, passes, strict=True):
+        for vote, step in zip(own[order], steps, strict=True):
+            np.matmul(step.after, outputs, out=vote)
+    scores = np.add(votes.sum(axis=0).transpose(0, 2, 1), network.bias, order="C")
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=1, keepdims=True)

@@ -84,7 +84,7 @@ class LanguageModel:
             places = starts[some] + np.arange(-CONTEXT_BYTES, WINDOW_BYTES + CONTEXT_BYTES)[:, None]
             is_text = (places >= offsets[owners[some]]) & (places < offsets[owners[some] + 1])
             sequences = np.where(is_text, data.take(places, mode="clip"), gru.PAD)
-            yield owners[some], gru.label_probabilities(self.network, sequences)[core], is_text[core]
+            yield owners[some], gru.label_probabilities(self.network, sequences, CONTEXT_BYTES), is_text[core]
 
 
 def fit_language_model(

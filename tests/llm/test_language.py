@@ -57,6 +57,14 @@ def test_padding_changes_nothing_and_both_neighbours_matter():
     assert middle(9, 2, 3) != middle(1, 2, 3) != middle(1, 2, 9)
 
 
+def test_context_informs_the_labels_but_gets_none():
+    random = np.random.default_rng(0)
+    network, sequences = gru.Network.untrained(3, 4, random), random.integers(256, size=(12, 5))
+    inner = gru.label_probabilities(network, sequences, context=3)
+    assert inner == pytest.approx(gru.label_probabilities(network, sequences)[3:-3])
+    assert inner != pytest.approx(gru.label_probabilities(network, sequences[3:-3]))
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     truth = dict(read_corpus_table(spark, medium_dir, "documents").select("doc_id", "lang").collect())
     predictions = by_id(queries.language_predictions(spark, medium_dir))
