quality_report: keep the texts out of the last join

Symptom: The quality report shuffled 1.31 times its input, although it returns only numbers and flags.
Evidence: On 0.51 GB of documents, 571 of 666 MB were written by the documents' side of the join with the removed lines. Each text crossed it only to have the words of those lines counted.
Fix: The pass that already splits the words now notes how many each line has. Removed words are summed from those counts, so Spark drops the text before the shuffle unless the caller selects it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 566 -> 565 s, shuffle 0.82 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3359 -> 3290 s, shuffle 8.24 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 12.94 GB, longest task 75 -> 57 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 385 -> 358 s, shuffle 0.27 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -1,7 +1,7 @@
 """Quality rules in built-in functions only: repetition within a text, and boilerplate across a host's texts.
 
 Menus, footers and cookie banners give themselves away by standing in many documents of one host. Lines
-are counted as 64-bit hashes, so no text is shuffled unless the cleaned text is asked for.
+are counted as 64-bit hashes, so no text is shuffled unless the text, cleaned or not, is asked for.
 """
 
 from __future__ import annotations
@@ -80,18 +80,24 @@ def keep_quality(
 
 
 def _with_statistics(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the ``STATISTICS`` of a text that is not null. Those that no verdict needs cost nothing unless read."""
+    """Add the ``STATISTICS`` of a text that is not null. Those that no verdict needs cost nothing unless read.
 
-    def of_words(words: Column) -> Column:
+    ``line_words`` is the number of words in each line, so that removed words can be counted without the text.
+    """
+
+    def of_words(by_line: Column) -> Column:
+        words = F.flatten(by_line)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
+            let(words, _words_in_repeated_windows).cast("long").alias("n_repeat_words"),
+            F.transform(by_line, F.size).alias("line_words"),
         )
 
+    words_by_line = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     unspaced = reduce(lambda rest, space: F.replace(rest, F.lit(space)), _SPACES, text)
     # A generator keeps the optimizer from splitting the words again for each filter on their counts.
-    return rows.select("*", F.inline(F.array(let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)))).withColumns(
+    return rows.select("*", F.inline(F.array(let(words_by_line, of_words)))).withColumns(
         {
             "word_chars": F.length(unspaced).cast("long"),
             "n_symbols": F.length(F.regexp_replace(text, _NOT_SYMBOLS, "")).cast("long"),
@@ -149,7 +155,7 @@ def _assess(docs: DataFrame, limits: QualityLimits, key: str, text: str, host: s
     measured = _with_statistics(rows, F.coalesce(original, F.lit("")))
 
     words, removed = F.col("n_words"), F.col("removed")
-    removed_words = F.when(removed.isNull(), 0).otherwise(_words_in_lines(original, removed)).cast("long")
+    removed_words = F.when(removed.isNull(), 0).otherwise(_words_in_lines(F.col("line_words"), removed)).cast("long")
     left = words - removed_words
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     depleted = removed.isNotNull() & ((left < limits.min_words) | (100 * left < limits.min_left_percent * words))
@@ -187,9 +193,8 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     return salted_join(repeated, host_sizes, ["host"]).where(F.col("documents") > limit).select("host", "line_hash")
 
 
-def _words_in_lines(text: Column, numbers: Column) -> Column:
-    chosen = let(F.split(text, "\n"), lambda lines: F.transform(numbers, lambda number: lines[number]))
-    return F.regexp_count(F.array_join(chosen, " "), F.lit(_WORD))
+def _words_in_lines(line_words: Column, numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + line_words[number])
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

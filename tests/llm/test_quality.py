@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+from martforge.functions.units import BYTES_PER_MIB
 from martforge.llm import queries
 from martforge.llm.quality import STATISTICS, QualityLimits, assess_quality, keep_quality
+from martforge.sources.event_log import logging_events
 from martforge.sources.tables import small_table
 from martforge.statements import statement
-from tests.comparison import assert_matches_sql, plan_of
+from martforge.telemetry.log_records import log_totals
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpora import as_folder, by_id, documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -53,6 +56,25 @@ def test_filtering_computes_only_the_statistics_that_decide(spark):
     assert "regexp_replace" not in plan_of(keep_quality(docs))
 
 
+def test_verdicts_alone_shuffle_no_text(spark, tmp_path, as_if_large):
+    texts = [f"Home page\n{prose(seed, 5000)}" for seed in range(20)]
+    docs = spark.read.parquet(f"{as_folder(documents(spark, texts), tmp_path, 'documents')}/documents.parquet")
+    with logging_events(spark, str(tmp_path / "log")):
+        verdicts = rows_of(assess_quality(docs).select("doc_id", "kept", "removed_words"))
+    assert sorted(verdicts) == [(key, True, 2) for key in range(20)]
+    shuffled = log_totals(spark, str(tmp_path / "log")).first().shuffle_write_mb * BYTES_PER_MIB
+    assert 0 < shuffled < sum(map(len, texts)) / 10
+
+
+def test_removed_words_are_those_of_the_very_lines_that_go(spark):
+    # The menus have the same letters in different numbers of words. Lines without letters stand between them.
+    menus = ["Homepage", "Home page", " home\tpage 1 \r", "HOME - page - 22", "H o m e page 3"]
+    rows = [(7, f"\n \n{menu}\n1 2\n{prose(seed, 30)}\n\n{menu}\n", None) for seed, menu in enumerate(menus)]
+    rows += [rows[0], (None, rows[1][1], None), (7, None, None), (7, "", None), (7, "\n\n", None)]
+    found = assess_quality(small_table(spark, rows, SCHEMA)).select("n_words", "removed_lines", "removed_words")
+    assert sorted(rows_of(found)) == [(0, 0, 0)] * 3 + [(32 + gone, 2, gone) for gone in (2, 2, 4, 4, 6, 10, 12)]
+
+
 def test_boilerplate_goes_on_its_own_host_only_and_may_deplete_a_document(spark):
     footer = "Copyright {} by the made-up shop, which has all the very best offers!"
     bodies = [prose(seed, 30) for seed in range(6)] + ["two words"]
