@@ -60,14 +60,18 @@ def slice_count(spark: SparkSession, per_core: int = SLICES_PER_CORE) -> int:
     return per_core * spark.sparkContext.defaultParallelism
 
 
-def partition_by_user(events: DataFrame, key: str = "user_id", slices: int | None = None) -> ByUser:
+def partition_by_user(
+    events: DataFrame, key: str = "user_id", slices: int | None = None, size: int | None = None
+) -> ByUser:
     """Arrange the events, unchanged, by default in four slices per core.
 
     A user is hot with more rows than an average slice. The users are counted now, to find those.
+    ``size`` is the number of events, if the caller has counted them. It saves adding up the users' counts.
     """
     slices = slices or slice_count(events.sparkSession)
     sizes = events.groupBy(key).count()
-    busiest = sizes.withColumn("total", sizes.agg(F.sum("count")).scalar()).orderBy(F.desc("count")).take(slices)
+    all_rows = sizes.agg(F.sum("count")).scalar() if size is None else F.lit(size)
+    busiest = sizes.withColumn("total", all_rows).orderBy(F.desc("count")).take(slices)
     total = busiest[0]["total"] if busiest else 0
     apart = {user: rows for user, rows, _ in busiest if user is None or rows > max(total / slices, MIN_HOT_ROWS)}
     hot_sizes = {user: rows for user, rows in apart.items() if user is not None}
@@ -79,25 +83,28 @@ def partition_by_user(events: DataFrame, key: str = "user_id", slices: int | Non
 
 @contextmanager
 def kept_by_user(
-    events: DataFrame, slices: int | None = None, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+    events: DataFrame,
+    slices: int | None = None,
+    level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    size: int | None = None,
 ) -> Iterator[ByUser]:
     """Keep the events cached and arranged by user inside a block, and release them after it.
 
     The source is read once, into a first cache that is released as soon as the arranged one is filled. Both keep
-    their lineage, so blocks lost with an executor are computed again.
+    their lineage, so blocks lost with an executor are computed again. ``size`` is as in :func:`partition_by_user`.
     """
     with ExitStack() as arranged:
-        with _cached(events, level):
-            kept = partition_by_user(events, slices=slices)
+        with cached(events, level):
+            kept = partition_by_user(events, slices=slices, size=size)
             for part in (kept.ordinary, kept.hot):
-                arranged.enter_context(_cached(part, level))
+                arranged.enter_context(cached(part, level))
             log.info("keeping %d events in the cache", kept.rows.count())
         yield kept
 
 
 @contextmanager
-def _cached(rows: DataFrame, level: StorageLevel) -> Iterator[DataFrame]:
-    """A cache that the caller already holds is used, and stays."""
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Cache the rows inside a block. A cache that the caller already holds is used, and stays."""
     with ExitStack() as release:
         if rows.storageLevel == StorageLevel.NONE:
             release.callback(rows.persist(level).unpersist)

@@ -7,11 +7,11 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import mart as steps
-from martforge.operators.by_user import kept_by_user
+from martforge.operators.by_user import cached, kept_by_user
 from martforge.operators.mart import HEAVY_THRESHOLD, TOP_RANKS
 from martforge.operators.prepare import replicate
 from martforge.plans.mart import MART_TABLE, mart_input
@@ -65,13 +65,17 @@ def run_measured(
         counts[name] = measured["rows"]
         return result
 
-    with recorder.recording(), scratch_scope(spark), ExitStack() as cleanup:
+    with recorder.recording(), scratch_scope(spark), ExitStack() as cleanup, ExitStack() as until_arranged:
         with recorder.step(spans.LOAD_DATA):
             events = replicate(mart_input(load()), setting.multiply)
+            if setting.optimized:
+                # The count fills the cache from which the events are arranged, so the source is read only once.
+                until_arranged.enter_context(cached(events))
             counts[spans.LOAD_DATA] = events.count()
         if setting.optimized:
             with recorder.step(spans.OPTIMIZATION_OVERHEAD):
-                kept = cleanup.enter_context(kept_by_user(events))
+                kept = cleanup.enter_context(kept_by_user(events, size=counts[spans.LOAD_DATA]))
+                until_arranged.close()
                 counts[spans.OPTIMIZATION_OVERHEAD] = kept.size
             stats = step(spans.CATEGORY_BASELINE, lambda: steps.category_stats(kept.rows))
             step(spans.USER_PROFILING, lambda: kept.per_user(steps.user_profiles))
@@ -82,8 +86,10 @@ def run_measured(
             demand = step(spans.WHALE_PRODUCTS, lambda: steps.product_demand(steps.cohort_activity(events, cohort)))
         leaders = step(spans.WINDOW_RANKING, lambda: steps.top_products(demand, top))
         with recorder.step(spans.FINAL_AGGREGATION):
-            mart = publish(steps.attach_category_stats(leaders, stats), output, MART_TABLE)
-            counts[spans.FINAL_AGGREGATION] = mart.count()
+            written = Observation()
+            rows = steps.attach_category_stats(leaders, stats).observe(written, F.count("*").alias("rows"))
+            mart = publish(rows, output, MART_TABLE)
+            counts[spans.FINAL_AGGREGATION] = written.get["rows"]
     report = append_reports(recorder.report(), history)
     if telemetry:
         recorder.register(telemetry)

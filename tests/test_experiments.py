@@ -5,7 +5,12 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pytest
+from pyspark import StorageLevel
+
+from martforge.operators.by_user import partition_by_user
 from martforge.plans import experiments, queries
+from martforge.plans.mart import mart_input
 from martforge.sources.event_log import logging_events
 from martforge.statements import statement
 from martforge.telemetry import applications, log_records, spans
@@ -45,6 +50,44 @@ def test_a_run_appends_one_nested_report_with_its_real_shuffle_volume(spark, tmp
     assert metrics["shuffle_read_mb"] >= metrics["shuffle_write_mb"] > 0
 
 
+def test_an_optimized_run_reads_its_source_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    events = events_table(spark, [event()] * 60 + [event(2), event(None)])
+    events = events.mapInArrow(counting, events.schema)
+    setting = RunSetting(optimized=True)
+    run = experiments.run_measured(spark, lambda: events, setting, str(tmp_path / "mart"), str(tmp_path / "history"))
+    assert list(run.row_counts.values()) == [61, 61, 1, 2, 1, 1, 1]
+    assert reads.value == 62
+    assert mart_input(events).storageLevel == StorageLevel.NONE
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts"),
+    [
+        ([], [0, 0, 0, 0, 0, 0, 0]),
+        ([event(None), event(product=None), event(category=None), event(price=float("nan"))], [0, 0, 0, 0, 0, 0, 0]),
+        ([event(), event(), event(2), event(price=None)], [3, 3, 1, 2, 0, 0, 0]),
+    ],
+)
+def test_a_run_with_an_empty_mart_still_counts_every_step(spark, tmp_path, rows, counts):
+    events, setting = events_table(spark, rows), RunSetting(optimized=True)
+    run = experiments.run_measured(spark, lambda: events, setting, str(tmp_path / "mart"), str(tmp_path / "history"))
+    assert run.row_counts == dict(zip(spans.STANDARD_STEPS, counts, strict=True))
+
+
+def test_a_known_number_of_events_gives_the_same_hot_users(spark):
+    events = events_table(spark, [event(1)] * 3000 + [event(2)] * 1100 + [event(None)] * 400)
+    for size in (None, 4500):
+        kept = partition_by_user(events, slices=4, size=size)
+        assert (kept.size, kept.hot_sizes) == (4500, {1: 3000})
+
+
 def test_the_totals_of_a_log_equal_those_of_its_records(spark, tmp_path):
     with logging_events(spark, str(tmp_path)):
         spark.range(0, 100_000, 1, 3).repartition(5).distinct().count()
