@@ -34,7 +34,9 @@ def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
 
 def _append_new(store: TableStore, batch: DataFrame) -> None:
     """One aggregation over the batch and the stored rows of its few days both merges copies and finds old ones."""
-    known = store.read(EVENTS_TABLE, batch.schema, partitions=distinct_dates(batch, "event_day"))
+    # Finding the days reads the batch once more. The first batch, which holds the whole backlog, has no use for them.
+    days = distinct_dates(batch, "event_day") if EVENTS_TABLE in store else []
+    known = store.read(EVENTS_TABLE, batch.schema, partitions=days)
     copies = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
     events = copies.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
     store.append(EVENTS_TABLE, events.where("is_new").drop("is_new"), partition_by="event_day")

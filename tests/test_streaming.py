@@ -145,6 +145,29 @@ def test_rows_that_do_not_count_are_set_aside(spark, tmp_path, define, reasons):
     assert Counter(row.reason for row in spark.read.parquet(str(tmp_path / SET_ASIDE)).collect()) == reasons
 
 
+def test_the_first_batch_is_read_once_to_merge_its_copies(spark, tmp_path):
+    rows = [event(), event(), event(2), event(at=DAY)]
+    feed = delivery_feed(events_table(spark, rows), batches=1)
+    feed.release(0)
+    merging, setting_aside = distinct.distinct_events(feed.stream, str(tmp_path)).start(availableNow=True)
+    for query in (merging, setting_aside):
+        query.awaitTermination()
+    assert distinct.read_distinct_events(spark, str(tmp_path)).count() == 3
+    assert sum(progress.numInputRows for progress in merging.recentProgress) == len(rows)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_copies_with_nulls_are_stored_once_whichever_delivery_is_first(spark, tmp_path, order):
+    events = [event(session=None), event(session=""), event(session=None, brand="a"), event(session=None, brand="A ")]
+    rows = [event(user=None, at=-DAY), *events, events[0], event(session=None, late=3)]
+    feed = delivery_feed(events_table(spark, rows), batches=3)
+    job = distinct.distinct_events(feed.stream, str(tmp_path))
+    for number in order:
+        feed.release(number)
+        job.drain()
+    assert Counter(rows_of(distinct.read_distinct_events(spark, str(tmp_path)))) == Counter(row[:-1] for row in events)
+
+
 def test_a_running_query_lets_old_hours_go(spark, small_dir, tmp_path):
     batches = 8
     feed = delivery_feed(raw_events(spark, small_dir), batches)
