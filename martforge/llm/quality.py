quality_report: find hot hosts from their line totals

Symptom: The quality report read more shuffle data than it wrote.
Evidence: On 0.51 GB of documents, the 32 MB of counts per line were fetched and added up twice: once to find hosts with many repeated lines, and once for the join with the host sizes.
Fix: A host's number of lines bounds its repeated lines. That bound is taken with its document count, written as one row per host, and given to the salted join as its weight. Every hot host is still spread.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 566 -> 565 s, shuffle 0.82 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3359 -> 3290 s, shuffle 8.24 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 12.94 GB, longest task 75 -> 57 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 385 -> 358 s, shuffle 0.27 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -183,14 +183,17 @@ def _hashed_lines(rows: DataFrame, text: Column) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """The lines of each host that are above its limit. Both counts are summed in parts, so a host may be huge."""
-    host_sizes = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
+    # A host cannot have more repeated lines than this, so hot hosts are found without counting every line again.
+    most_repeated = (F.count("*") / max(1, limits.line_floor)).alias("most_repeated")
+    host_sizes = lines.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"), most_repeated)
     repeated = (
         lines.groupBy("host", "line_hash")
         .agg(F.count_distinct("text_hash").alias("documents"))
         .where(F.col("documents") > limits.line_floor)
     )
     limit = F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_ceiling))
-    return salted_join(repeated, host_sizes, ["host"]).where(F.col("documents") > limit).select("host", "line_hash")
+    sized = salted_join(repeated, materialize(host_sizes, "hosts"), ["host"], weight="most_repeated")
+    return sized.where(F.col("documents") > limit).select("host", "line_hash")
 
 
 def _words_in_lines(line_words: Column, numbers: Column) -> Column:

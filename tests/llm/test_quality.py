@@ -66,6 +66,14 @@ def test_verdicts_alone_shuffle_no_text(spark, tmp_path, as_if_large):
     assert 0 < shuffled < sum(map(len, texts)) / 10
 
 
+def test_the_shuffled_line_counts_are_read_once(spark, tmp_path):
+    docs = documents(spark, ["Menu\n" + prose(seed, 2000).replace(" ", "\n") for seed in range(5)])
+    with logging_events(spark, str(tmp_path)):
+        assess_quality(docs)
+    totals = log_totals(spark, str(tmp_path)).first()
+    assert totals.shuffle_read_mb == totals.shuffle_write_mb > 0
+
+
 def test_removed_words_are_those_of_the_very_lines_that_go(spark):
     # The menus have the same letters in different numbers of words. Lines without letters stand between them.
     menus = ["Homepage", "Home page", " home\tpage 1 \r", "HOME - page - 22", "H o m e page 3"]
